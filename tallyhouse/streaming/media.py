@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.instants import DAY, HOUR, micros_between, period_start, utc_date
+from tallyhouse.functions.instants import DAY, HOUR, SECOND, micros_between, period_start, utc_date
 from tallyhouse.operators import events, visits
 from tallyhouse.operators.events import AUDIO_ROUTES
 from tallyhouse.operators.requests import AccessRules, route_requests
@@ -32,13 +32,9 @@ MAX_VISIT_DELAY = DAY
 STALL_AFTER = HOUR
 
 
-def _interval(micros: int) -> str:
-    return f"{micros} microseconds"
-
-
 def _once(log: DataFrame, *more_keys: str) -> DataFrame:
     """Drop resent rows. A copy has its first row's ``logged_at``, so the watermark bounds the state."""
-    return log.withWatermark("logged_at", _interval(MAX_DISORDER)).dropDuplicates(["request_id", "logged_at", *more_keys])
+    return log.withWatermark("logged_at", f"{MAX_DISORDER} microseconds").dropDuplicates(["request_id", "logged_at", *more_keys])
 
 
 def _requests(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -53,7 +49,8 @@ def _pair(requests: DataFrame, deliveries: DataFrame, within: int, how: str, *mo
     """Join the two streams on the request, where their rows were logged at most ``within`` apart."""
     keys = ["request_id", *more_keys]
     others = _once(deliveries, *more_keys).withColumnsRenamed({name: f"delivery_{name}" for name in (*keys, "logged_at")})
-    gap = f"INTERVAL '{_interval(within)}'"
+    # A literal interval of 24 hours would count as a calendar day, which has 23 or 25 when clocks change.
+    gap = f"make_interval(0, 0, 0, 0, 0, 0, {within // SECOND})"
     conditions = [f"{key} = delivery_{key}" for key in keys]
     conditions += [f"delivery_logged_at >= logged_at - {gap}", f"delivery_logged_at <= logged_at + {gap}"]
     return _once(requests, *more_keys).join(others, F.expr(" AND ".join(conditions)), how)
@@ -100,8 +97,10 @@ def stream_stalled_deliveries(
         end.write.mode("append").parquet(end_folder)
 
     def until_end(log: DataFrame) -> DataFrame:
-        ends = spark.readStream.schema(end.schema).parquet(end_folder).withColumn("is_end", F.lit(True))
-        return log.withColumn("is_end", F.lit(False)).unionByName(ends, allowMissingColumns=True)
+        # The state's schema must not depend on whether a batch holds the end, so what is never null gets a value.
+        ends = spark.readStream.schema(end.schema).parquet(end_folder).selectExpr("*", "'' AS route", "true AS is_end")
+        marked = log.withColumn("is_end", F.lit(False))
+        return marked.unionByName(ends, allowMissingColumns=True).select(*marked.columns)
 
     def append(change: Transaction, pairs: DataFrame) -> None:
         stalled = rules.judge(pairs.where("NOT is_end")).where("outcome = 'accepted'")
