@@ -30,12 +30,11 @@ _SHORT_SYLLABLE = "[^aeiou]*[aeiou][^aeiouwxy]"
 
 
 def _base_form(term: Column) -> Column:
-    families = [family.split() for family in IRREGULAR_FORMS.split(",")]
-    pairs = ",".join(f"{form}:{base}" for base, *forms in families for form in forms)
-    bases = F.str_to_map(F.lit(pairs))
+    bases = {form: base for base, *forms in map(str.split, IRREGULAR_FORMS.split(",")) for form in forms}
     # "knives" is in the index as "knive".
-    listed = F.coalesce(F.try_element_at(bases, term), F.try_element_at(bases, F.concat(term, F.lit("s"))))
-    return F.coalesce(singular(listed), term)
+    bases |= {form.removesuffix("s"): base for form, base in bases.items()}
+    listed = F.str_to_map(F.lit(",".join(f"{form}:{base}" for form, base in bases.items())))
+    return F.when(term.rlike(f"^({'|'.join(bases)})$"), singular(listed[term])).otherwise(term)
 
 
 def inflection_key(term: Column) -> Column:
@@ -49,4 +48,5 @@ def inflection_key(term: Column) -> Column:
     key = _base_form(term)
     for pattern, replacement in rules:
         key = F.regexp_replace(key, pattern, replacement)
-    return key
+    # Never null, or a join on the key would run all the rules once more just to filter out nulls.
+    return F.coalesce(key, F.lit(""))

@@ -13,18 +13,17 @@ _IPV4 = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), F.translate(text, string.ascii_uppercase, string.ascii_lowercase)).otherwise(text)
 
 
-def named_value(entries: Column, name: Column) -> Column:
-    """The first non-null value that a map of parameters or cookies has under ``name``, ignoring ASCII case."""
-    wanted, size = ascii_lower(name), F.octet_length(name)
+def entry_names(entries: Column | str) -> Column:
+    """The names in a map of parameters or cookies, in order and in lower case; null where the value is null."""
+    return F.transform(F.map_entries(entries), lambda entry: F.when(entry["value"].isNotNull(), ascii_lower(entry["key"])))
 
-    def matches(key: Column, value: Column) -> Column:
-        # The cheap tests come first, so that few keys need folding.
-        return (F.octet_length(key) == size) & value.isNotNull() & ((key == name) | (ascii_lower(key) == wanted))
 
-    return F.get(F.map_values(F.map_filter(entries, matches)), 0)
+def named_value(entries: str, names: str, name: str) -> Column:
+    """The first non-null value under a lower-case ``name``. All three are SQL; ``names`` is the map's ``entry_names``."""
+    return F.expr(f"get(map_values({entries}), int(array_position({names}, {name})) - 1)")
 
 
 def non_empty(text: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money
 from tallyhouse.functions.months import checked_months, each_month, first_day, last_day
 from tallyhouse.operators.skew import attach, row_numbers
+from tallyhouse.sources.scratch import materialize
 
 PRICE = "monthly_price_in_cents"
 
@@ -119,7 +120,7 @@ def invoice_lines(subscriptions: DataFrame, users: DataFrame, months: Iterable[s
         .withColumns({"cents": money.share_floor(*share), "remainder": money.share_remainder(*share)})
     )
 
-    uneven = lines.where("remainder > 0")
+    uneven = materialize(lines.where("remainder > 0"))
     spare = uneven.groupBy(*bill).agg(F.expr("(2 * sum(remainder) DIV max(days_in_month) + 1) DIV 2 AS spare"))
     topped_up = (
         attach(row_numbers(uneven, bill, [F.desc("remainder"), "user_id"], "place"), spare, bill)

@@ -36,7 +36,7 @@ class PacingRatios(NamedTuple):
 def with_deliveries(requests: DataFrame, deliveries: DataFrame, how: str = "left") -> DataFrame:
     """Make transfers of judged requests. Repeated deliveries count once; ``delivery_logged_at`` is their log time."""
     once = deliveries.dropDuplicates(["request_id"]).withColumnRenamed("logged_at", "delivery_logged_at")
-    return requests.join(once, "request_id", how)
+    return requests.join(once.hint("merge"), "request_id", how)
 
 
 def _is_complete(payable_seconds: int) -> str:

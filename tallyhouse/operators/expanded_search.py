@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.inflection import inflection_key
 from tallyhouse.operators import search
-from tallyhouse.operators.skew import attach
 from tallyhouse.operators.text_index import TextIndex, document_terms, term_statistics
 from tallyhouse.sources.scratch import materialize
 
@@ -68,12 +67,7 @@ def search_inflected_forms(index: TextIndex, searches: DataFrame, master: DataFr
     weight = f"log10(({index.n_docs} + 0.5D) / (df + 0.5D)) * {K3 + 1}D * query_tf / ({K3}D + query_tf) AS weight"
     expanded = expand_queries(searches, term_statistics(index), thesaurus)
     expanded = materialize(expanded.selectExpr("query_id", "term", weight))
-    matches = (
-        search.postings_for(index, expanded)
-        .join(expanded, "term")
-        .groupBy("query_id", "code_id")
-        .agg(F.sum(search.as_points(F.col("weight") * search.saturation(index))).alias("points"))
-    )
+    matches = search.match_points(index, expanded)
     ceilings = expanded.groupBy("query_id").agg(F.sum(search.as_points(F.col("weight") * (search.K1 + 1))).alias("most"))
     rank_value = F.expr(f"int({MAX_RANK_VALUE} * points DIV greatest(most, 1)) AS rank_value")
     hits = search.keep_wanted_system(search.cut_to_top_n(matches, searches), master).join(ceilings, "query_id")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.web import named_value, non_empty
+from tallyhouse.functions.web import ascii_lower, entry_names, named_value
 
 # The grant modes that the stream route serves.
 STREAM_MODES = (
@@ -32,6 +32,12 @@ def preview_bytes(seconds: int = PREVIEW_SECONDS) -> Column:
     return F.expr(f"bigint(bit_rate) * {seconds * 125}")
 
 
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns behind a one-row generator. Otherwise Spark copies their expressions into every later filter."""
+    packed = rows.withColumn("_packed", F.struct(*(column.alias(name) for name, column in columns.items())))
+    return packed.selectExpr("*", "inline(array(_packed))")
+
+
 def route_requests(requests: DataFrame) -> DataFrame:
     """Replace the raw maps by what they say: route, token, track_ref, email, visitor_cookie and address.
 
@@ -40,25 +46,32 @@ def route_requests(requests: DataFrame) -> DataFrame:
     decoding has turned the "+" of tokens in parameters into spaces, which is undone here.
     Works row by row, on streams too.
     """
-    parameters = [named_value(F.col("query_params"), F.lit(name)).alias(name) for name in ("s", "d", "trid", "email", "sa")]
-    # Filters are not pushed through a generator, so a later filter on the route does not search the map again.
-    named = requests.withColumn("parameters", F.struct(*parameters)).selectExpr("*", "inline(array(parameters))")
     route = """CASE WHEN s IS NOT NULL THEN 'stream' WHEN d IS NOT NULL THEN 'download'
                     WHEN trid != '' AND email != '' THEN 'viral' WHEN sa != '' THEN 'sample' ELSE 'unrouted' END"""
-    token = F.when(F.expr("route = 'stream'"), named_value(F.col("cookies"), F.col("s"))).otherwise(
-        F.expr("replace(CASE route WHEN 'download' THEN d WHEN 'sample' THEN sa END, ' ', '+')")
+    token = """CASE route WHEN 'stream' THEN stream_token WHEN 'download' THEN replace(d, ' ', '+')
+                          WHEN 'sample' THEN replace(sa, ' ', '+') END"""
+    parameters = {name: named_value("query_params", "parameter_names", f"'{name}'") for name in ("s", "d", "trid", "email", "sa")}
+    parameters["s"] = ascii_lower(parameters["s"])
+
+    rows = _computed_once(requests, parameter_names=entry_names("query_params"), cookie_names=entry_names("cookies"))
+    rows = _computed_once(rows, **parameters).withColumns(
+        {
+            "route": F.expr(route),
+            "stream_token": named_value("cookies", "cookie_names", "s"),
+            "visitor_cookie": named_value("cookies", "cookie_names", f"'{VISITOR_COOKIE}'"),
+        }
     )
-    return named.withColumn("route", F.expr(route)).select(
+    return rows.selectExpr(
         "request_id",
         "session_id",
         "requested_at",
         "logged_at",
         "route",
-        token.alias("token"),
-        F.expr("if(route = 'viral', trid, NULL) AS track_ref"),
-        F.expr("if(route = 'viral', email, NULL) AS email"),
-        F.when(F.expr("route = 'viral'"), named_value(F.col("cookies"), F.lit(VISITOR_COOKIE))).alias("visitor_cookie"),
-        F.coalesce(non_empty(F.col("forwarded_for")), non_empty(F.col("remote_addr"))).alias("address"),
+        f"{token} AS token",
+        "if(route = 'viral', trid, NULL) AS track_ref",
+        "if(route = 'viral', email, NULL) AS email",
+        "if(route = 'viral', visitor_cookie, NULL) AS visitor_cookie",
+        "coalesce(nullif(forwarded_for, ''), nullif(remote_addr, '')) AS address",
     )
 
 
@@ -73,6 +86,9 @@ _OUTCOME = f"""CASE
     WHEN route = 'stream' AND mode NOT IN {STREAM_MODES} THEN 'invalid_mode'
     ELSE 'accepted' END"""
 
+# What acceptance on each route implies for the target. Spelling it out lets Spark skip all other grants.
+_SERVABLE = {"stream": "NOT is_track", "sample": "NOT is_track", "download": "uses_left > 0", "viral": "is_track"}
+
 
 @dataclass(frozen=True)
 class AccessRules:
@@ -92,8 +108,9 @@ class AccessRules:
             metered.unionByName(self.grants.where("token_id IS NULL"), allowMissingColumns=True)
             .join(media.select(*details), "media_id", "left")
             .selectExpr(
-                "concat('token:', token) AS target",
+                "concat(token, ':token') AS target",
                 "coalesce(mode, '') AS mode",
+                "false AS is_track",
                 "expires_at",
                 "token_id",
                 "uses_left",
@@ -103,7 +120,7 @@ class AccessRules:
         by_track = (
             media.groupBy("track_ref")
             .agg(F.min(F.struct(*details)).alias("first_edition"))
-            .selectExpr("concat('track:', track_ref) AS target", "first_edition.*")
+            .selectExpr("concat(track_ref, ':track') AS target", "true AS is_track", "first_edition.*")
         )
         return by_token.unionByName(by_track, allowMissingColumns=True)
 
@@ -112,9 +129,11 @@ class AccessRules:
 
         Only logged times count, and every request sees the opening ``uses_left``.
         """
-        target = F.expr("coalesce(concat('token:', token), concat('track:', track_ref))")
+        # A request that names nothing gets a key of its own, so that such requests do not meet in one task.
+        target = F.expr("coalesce(concat(token, ':token'), concat(track_ref, ':track'), concat(request_id, ':none'))")
         mode = F.expr(f"if(route = 'viral', '{VIRAL_MODE}', mode)")
-        resolved = routed.withColumn("target", target).join(self._targets(), "target", "left")
+        # Both sides grow with the traffic. The hint keeps well-compressed logs from being mistaken for small.
+        resolved = routed.withColumn("target", target).join(self._targets().hint("merge"), "target", "left")
         return resolved.withColumns({"outcome": F.expr(_OUTCOME), "mode": mode}).drop("target", "expires_at")
 
     def authorize(self, routed: DataFrame) -> DataFrame:
@@ -126,8 +145,14 @@ class AccessRules:
 
     def accepted(self, routed: DataFrame, *routes: str) -> DataFrame:
         """The accepted rows of ``authorize``, on the given routes or on all. Others are dropped early."""
-        wanted = routed.where(F.col("route").isin(*routes)) if routes else routed
-        return self.judge(wanted).where("stored AND outcome = 'accepted'").dropDuplicates(["request_id"])
+        routes = routes or tuple(_SERVABLE)
+        servable = " OR ".join(_SERVABLE[route] for route in routes)
+        judged = self.judge(routed.where(F.col("route").isin(*routes)))
+        return judged.where(f"stored AND ({servable}) AND outcome = 'accepted'").dropDuplicates(["request_id"])
+
+    def narrowed_to(self, routed: DataFrame) -> AccessRules:
+        """The same rules with only the grants that a small, written batch presents, so that the rest is not shuffled."""
+        return replace(self, grants=self.grants.join(routed.select("token").distinct(), "token", "left_semi"))
 
 
 def content_length(preview_seconds: int = PREVIEW_SECONDS) -> Column:

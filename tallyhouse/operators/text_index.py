@@ -29,9 +29,9 @@ class TextIndex:
         return cls(postings, key, n_docs, total_len or 0)
 
     @classmethod
-    def of_documents(cls, documents: DataFrame, key: str, column: str) -> TextIndex:
-        """Index documents in scratch space, for searches that need no stored index."""
-        return cls.measure(materialize(build_text_index(documents, key, column)), key)
+    def of_documents(cls, documents: DataFrame, key: str, column: str, only: DataFrame | None = None) -> TextIndex:
+        """``build_text_index`` in scratch space, for searches that need no stored index."""
+        return cls.measure(materialize(build_text_index(documents, key, column, only)), key)
 
     @property
     def avg_len(self) -> float:
@@ -59,18 +59,19 @@ def distinct_terms(rows: DataFrame, keys: Sequence[str], column: str) -> DataFra
     return _explode(rows.withColumn("_terms", F.array_distinct(terms(F.col(column)))), keys, "_terms", "term")
 
 
-def build_text_index(documents: DataFrame, key: str, column: str) -> DataFrame:
+def build_text_index(documents: DataFrame, key: str, column: str, only: DataFrame | None = None) -> DataFrame:
     """The postings of documents that are one row each.
 
-    The texts are shuffled by key before they are split, and counting needs no further shuffle.
+    The texts are shuffled by key before they are split, and counting needs no further shuffle. If
+    ``only`` some terms will be searched for, all others are counted together under the empty term.
     """
     split = documents.repartition(key).select(key, words(F.col(column)).alias("words"))
-    return (
-        _explode(split.selectExpr("*", "bigint(size(words)) AS doc_len"), [key, "doc_len"], "words", "word")
-        .groupBy(key, "doc_len", singular(F.col("word")).alias("term"))
-        .agg(F.count("*").alias("tf"))
-        .select("term", key, "tf", "doc_len")
-    )
+    found = _explode(split.selectExpr("*", "bigint(size(words)) AS doc_len"), [key, "doc_len"], "words", "word")
+    found = found.withColumn("term", singular(F.col("word")))
+    if only is not None:
+        wanted = materialize(only.selectExpr("term", "true AS wanted").distinct())
+        found = found.join(wanted, "term", "left").withColumn("term", F.expr("if(wanted, term, '')"))
+    return found.groupBy(key, "doc_len", "term").agg(F.count("*").alias("tf")).select("term", key, "tf", "doc_len")
 
 
 def index_parts(parts: DataFrame, key: str, column: str, counted: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import bulk_search, expanded_search, hierarchy, search, spelling, text_index
+from tallyhouse.operators import bulk_search, descriptions, expanded_search, hierarchy, search, spelling, text_index
 from tallyhouse.operators.skew import attach
 from tallyhouse.operators.text_index import TextIndex
 from tallyhouse.plans.documents import open_catalog, scan_valid_queue
@@ -64,8 +64,7 @@ def taxonomy_search_end_to_end(spark: SparkSession, input_dir: str, output_dir:
 
 def freetext_top_n(spark: SparkSession, input_dir: str, n: int = 10) -> DataFrame:
     """Search the general corpus ``documents`` with each whole passage of ``benchmark``, keeping the ``n`` best."""
-    documents, passages = scan_tables(spark, input_dir, "documents", "benchmark")
-    return search.freetext_top_n(TextIndex.of_documents(documents, "doc_id", "text"), passages, "item_id", "text", n)
+    return bulk_search.freetext_top_n(*scan_tables(spark, input_dir, "documents", "benchmark"), n)
 
 
 def search_within_system(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -107,5 +106,6 @@ def search_inflected_forms(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def match_descriptions(spark: SparkSession, input_dir: str, n: int = 2) -> DataFrame:
     """Search with every queued description at once, and propose its ``n`` best codes."""
-    queue = scan_table(spark, input_dir, "description_queue").dropDuplicates(["id"])
-    return bulk_search.match_texts(scratch_index(spark, input_dir), queue, "id", "description", n)
+    documents, queue = scan_tables(spark, input_dir, "code_documents", "description_queue")
+    queued = descriptions.pending_batch(queue).select("id", "description")
+    return bulk_search.freetext_top_n(documents, queued, n).select("id", "rank", "code_id", "score")

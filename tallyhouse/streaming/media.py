@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.instants import DAY, HOUR, SECOND, micros_between, period_start, utc_date
+from tallyhouse.functions.instants import DAY, HOUR, micros_between, period_start, utc_date
 from tallyhouse.operators import events, visits
 from tallyhouse.operators.events import AUDIO_ROUTES
 from tallyhouse.operators.requests import AccessRules, route_requests
@@ -31,6 +31,8 @@ MAX_REPORT_DELAY = 2 * HOUR
 MAX_VISIT_DELAY = DAY
 STALL_AFTER = HOUR
 
+_TO_JUDGE = ("request_id", "requested_at", "logged_at", "route", "token", "track_ref")
+
 
 def _once(log: DataFrame, *more_keys: str) -> DataFrame:
     """Drop resent rows. A copy has its first row's ``logged_at``, so the watermark bounds the state."""
@@ -49,17 +51,18 @@ def _pair(requests: DataFrame, deliveries: DataFrame, within: int, how: str, *mo
     """Join the two streams on the request, where their rows were logged at most ``within`` apart."""
     keys = ["request_id", *more_keys]
     others = _once(deliveries, *more_keys).withColumnsRenamed({name: f"delivery_{name}" for name in (*keys, "logged_at")})
-    # A literal interval of 24 hours would count as a calendar day, which has 23 or 25 when clocks change.
-    gap = f"make_interval(0, 0, 0, 0, 0, 0, {within // SECOND})"
+    # Added in halves: Spark takes 24 hours for a calendar day, which has 23 or 25 when the clocks change.
+    half = f"INTERVAL {within // 2} MICROSECONDS"
     conditions = [f"{key} = delivery_{key}" for key in keys]
-    conditions += [f"delivery_logged_at >= logged_at - {gap}", f"delivery_logged_at <= logged_at + {gap}"]
+    conditions += [f"delivery_logged_at >= logged_at - {half} - {half}", f"delivery_logged_at <= logged_at + {half} + {half}"]
     return _once(requests, *more_keys).join(others, F.expr(" AND ".join(conditions)), how)
 
 
 def _delivered(spark: SparkSession, input_dir: str, rules: AccessRules, deliveries: DataFrame, *routes: str) -> DataFrame:
     """A batch of deliveries with their accepted requests. Only the batch's own requests are routed and judged."""
     requests = scan_table(spark, input_dir, "media_requests").join(deliveries, "request_id", "left_semi")
-    return events.with_deliveries(rules.accepted(route_requests(requests), *routes), deliveries, "inner")
+    routed = materialize(route_requests(requests).where(F.col("route").isin(*routes)).select(*_TO_JUDGE))
+    return events.with_deliveries(rules.narrowed_to(routed).accepted(routed, *routes), deliveries, "inner")
 
 
 def stream_playback_events(spark: SparkSession, input_dir: str, landing_dir: str, output_dir: str) -> DataFrame:
@@ -67,13 +70,13 @@ def stream_playback_events(spark: SparkSession, input_dir: str, landing_dir: str
     rules = inputs.scan_rules(spark, input_dir)
 
     def append(change: Transaction, pairs: DataFrame) -> None:
-        played = events.playback_events(rules.judge(pairs)).select(
+        played = events.playback_events(rules.narrowed_to(pairs).judge(pairs)).select(
             "request_id", "event_tag", "event_at", "media_id", "mode", utc_date("event_at").alias("event_date")
         )
         change.append("live_events", played, partition_by="event_date")
 
     requests = _requests(spark, landing_dir).where(F.col("route").isin(*AUDIO_ROUTES))
-    requests = requests.select("request_id", "requested_at", "logged_at", "route", "token", "track_ref")
+    requests = requests.select(*_TO_JUDGE)
     store = TableStore(spark, output_dir)
     drain(_pair(requests, _deliveries(spark, landing_dir).drop("paced_bytes"), MAX_PAIRING_GAP, "inner"), store, "live_events", append)
     return store.read("live_events").drop("event_date")
@@ -103,15 +106,15 @@ def stream_stalled_deliveries(
         return marked.unionByName(ends, allowMissingColumns=True).select(*marked.columns)
 
     def append(change: Transaction, pairs: DataFrame) -> None:
-        stalled = rules.judge(pairs.where("NOT is_end")).where("outcome = 'accepted'")
+        stalled = rules.narrowed_to(pairs).judge(pairs.where("NOT is_end")).where("outcome = 'accepted'")
         deadline = F.timestamp_micros(F.unix_micros("logged_at") + STALL_AFTER)
         change.append("stall_alerts", stalled.select("request_id", "route", deadline.alias("deadline")))
 
     requests = _requests(spark, landing_dir).where("route != 'unrouted'")
-    requests = requests.select("request_id", "requested_at", "logged_at", "route", "token", "track_ref")
+    requests = requests.select(*_TO_JUDGE)
     closings = _deliveries(spark, landing_dir).where("ended_at IS NOT NULL").select("request_id", "logged_at")
     pairs = _pair(until_end(requests), until_end(closings), STALL_AFTER, "left", "is_end")
-    drain(pairs.where("delivery_request_id IS NULL"), store, "stall_alerts", append)
+    drain(pairs.where("delivery_request_id IS NULL"), store, "stall_alerts", append, emits_on_watermark=True)
     return store.read("stall_alerts")
 
 
@@ -160,7 +163,8 @@ def stream_refusal_rates(spark: SparkSession, input_dir: str, landing_dir: str,
 
     def count(change: Transaction, requests: DataFrame) -> None:
         windows = (
-            rules.judge(requests)
+            rules.narrowed_to(requests)
+            .judge(requests)
             .groupBy(F.window("requested_at", "1 hour", "15 minutes").start.alias("window_start"), "route")
             .agg(F.expr("count(*) AS n_requests"), F.expr("count_if(outcome != 'accepted') AS n_refused"))
         )
@@ -169,7 +173,7 @@ def stream_refusal_rates(spark: SparkSession, input_dir: str, landing_dir: str,
     in_time = micros_between("requested_at", "logged_at") <= MAX_REPORT_DELAY
     requests = _requests(spark, landing_dir).where("route != 'unrouted'").where(in_time)
     store = TableStore(spark, output_dir)
-    drain(_once(requests.select("request_id", "requested_at", "logged_at", "route", "token", "track_ref")), store, "refusal_windows", count)
+    drain(_once(requests.select(*_TO_JUDGE)), store, "refusal_windows", count)
     return store.read("refusal_windows").withColumn("refused_share", F.expr("n_refused / n_requests"))
 
 
