@@ -19,12 +19,11 @@ _RUN_LENGTH = 4096
 
 
 def track_leads(heard: DataFrame) -> DataFrame:
-    """(media_id, lead_id, strength) from distinct (session_id, media_id, first_at). The work is linear in the rows."""
-    placed = row_numbers(heard, ["session_id"], ["first_at", "media_id"], "place")
+    """(media_id, lead_id, strength) from each session's tracks and their ``place`` in its order of discovery."""
     run = Window.partitionBy("session_id", F.expr(f"place DIV {_RUN_LENGTH}")).orderBy("place")
     earlier = F.array(*(F.lag("media_id", distance + 1).over(run) for distance in range(NEIGHBOURHOOD)))
     neighbours = (
-        placed.select("media_id", earlier.alias("earlier"))
+        heard.select("media_id", earlier.alias("earlier"))
         .selectExpr("media_id AS a", "explode(earlier) AS b")
         .where("b IS NOT NULL")
         .selectExpr("inline(array((a AS media_id, b AS lead_id), (b AS media_id, a AS lead_id)))")
@@ -41,7 +40,8 @@ def recommend_tracks(listens: DataFrame, n: int = 5) -> DataFrame:
 
     Tracks are ranked by the summed leads to them, then by their number of sessions.
     """
-    heard = materialize(listens.groupBy("session_id", "media_id").agg(F.min("ended_at").alias("first_at")))
+    heard = listens.groupBy("session_id", "media_id").agg(F.min("ended_at").alias("first_at"))
+    heard = materialize(row_numbers(heard, ["session_id"], ["first_at", "media_id"], "place"))
     chart, _ = consecutive_ids(heard.groupBy("media_id").count(), [F.desc("count"), "media_id"], "chart_place")
     chart = chart.selectExpr("media_id AS lead_id", "chart_place")
 
@@ -49,7 +49,7 @@ def recommend_tracks(listens: DataFrame, n: int = 5) -> DataFrame:
     leads = track_leads(heard).join(chart, "lead_id").withColumn("points", F.expr("bigint(strength * 1e6)"))
     led = heard.join(materialize(leads), "media_id").select("session_id", "lead_id", "chart_place", "points")
     # A session that has heard k tracks finds n unheard ones among the first k + n of the chart.
-    places = heard.groupBy("session_id").count().selectExpr("session_id", f"explode(sequence(1, count + {n})) AS chart_place")
+    places = heard.selectExpr("session_id", f"explode(sequence(if(place = 1, 1, place + {n}), place + {n})) AS chart_place")
     charted = places.join(chart, "chart_place").withColumn("points", F.lit(0))
 
     unheard = (

@@ -49,15 +49,14 @@ def predict_churn(users: DataFrame, today: date, horizon: date) -> DataFrame:
     def expected_departures(days_per_band: list[str]) -> str:
         return " + ".join(f"{rate!r}D * {days}" for rate, days in zip(rates, days_per_band))
 
-    factor = f"(count_if(ended) + {PRIOR_DEPARTURES}) / (sum({expected_departures(lived)}) + {PRIOR_DEPARTURES})"
+    expected = expected_departures([f"sum({days})" for days in lived])
+    factor = f"(count_if(ended) + {PRIOR_DEPARTURES}) / ({expected} + {PRIOR_DEPARTURES})"
     customers = periods.groupBy("customer_id").agg(F.expr(f"{factor} AS factor"))
     ahead = expected_departures(_days_per_band("tenure", f"tenure + {(horizon - today).days - 1}"))
-    return (
-        attach(periods.where("active"), customers, "customer_id")
-        .repartition(*SEAT)
-        .groupBy(*SEAT)
-        .agg(F.expr(f"min(if(ended, 1, 1 - exp(-factor * ({ahead})))) AS p_churn"))
-    )
+    # A seat with several open periods is as safe as the safest of them. One that ends today is certain to go.
+    seats = periods.where("active").groupBy(*SEAT).agg(F.expr(f"min(if(ended, NULL, {ahead})) AS exposure"))
+    seats = attach(seats, customers, "customer_id")
+    return seats.selectExpr(*SEAT, "coalesce(1 - exp(-factor * exposure), 1) AS p_churn")
 
 
 def backtest_churn(users: DataFrame, today: date, horizon: date) -> DataFrame:

@@ -20,12 +20,12 @@ def learn_thesaurus(
     brands, do not displace it and so do not count. Evidence is counted in codes rather than rows, so
     one busy code cannot create a rule. ``confidence`` is the share of the codes with the customer word
     that show the substitution, ``lift`` compares it with chance, and ``n_codes * ln(lift)`` must reach
-    ``min_evidence``. Numbers are ignored.
+    ``min_evidence``. Numbers, and codes without a wording to compare with, are ignored.
     """
     words = F.filter(F.array_distinct(text.terms(F.col("description"))), lambda term: ~term.rlike(r"\p{N}"))
     differences = materialize(
         history.select("code_id", words.alias("said"))
-        .join(master.select("code_id", words.alias("official")), "code_id")
+        .join(master.where("description IS NOT NULL").select("code_id", words.alias("official")), "code_id")
         .selectExpr("code_id", "array_except(said, official) AS added", "array_except(official, said) AS omitted")
     )
     n_all = differences.agg(F.count_distinct("code_id")).first()[0]
@@ -38,9 +38,10 @@ def learn_thesaurus(
     substitutions = (
         attach(added, spread("added", "term", "n_adding"), "term")
         .select("code_id", "term", "n_adding", F.explode("omitted").alias("synonym"))
-        .groupBy("term", "synonym", "n_adding")
+        # Grouping by the plain term would reuse the join's partitioning, and keep a hot term from being split.
+        .groupBy(F.struct("term", "synonym").alias("pair"), "n_adding")
         .agg(F.count_distinct("code_id").alias("n_codes"))
-        .withColumn("confidence", F.expr("n_codes / n_adding"))
+        .selectExpr("pair.*", "n_codes", "n_codes / n_adding AS confidence")
         .where((F.col("n_codes") >= min_codes) & (F.col("confidence") >= min_confidence))
     )
     return (

@@ -19,7 +19,7 @@ from tallyhouse.sources.scratch import materialize
 
 PRICE = "monthly_price_in_cents"
 
-# Aggregates over a customer's user rows, for the month from {first} to {last}.
+# Aggregates over user rows, for the month from {first} to {last}.
 _USER_DAYS = """sum(if(activated_on IS NULL, 0,
                        greatest(datediff(least(deactivated_on, {last}), greatest(activated_on, {first})) + 1, 0)))"""
 _OPENING_USERS = "count_if(activated_on <= {first} AND coalesce(deactivated_on >= {first}, true))"
@@ -54,24 +54,27 @@ def prorated_charges(subscriptions: DataFrame, users: DataFrame, months: Iterabl
     )
 
 
-def _subscription_months(subscriptions: DataFrame, users: DataFrame, months: Iterable[str], **measures: str) -> DataFrame:
-    """One row per month and subscription, or customer without one, with ``measures`` of the customer's users.
+def _monthly_totals(users: DataFrame, keys: list[str], months: list[str], **measures: str) -> DataFrame:
+    """Each measure per key, as an array with one value per month.
 
-    All months are summed side by side, so each task shuffles one row per customer, however large.
+    All months are summed side by side, so each task shuffles one row per key, however many rows it has.
     """
-    months = checked_months(months)
     bounds = [{"first": f"DATE'{first_day(month)}'", "last": f"DATE'{last_day(month)}'"} for month in months]
-    totals = users.groupBy("customer_id").agg(
-        *(
-            F.expr(f"array({', '.join(measure.format(**month) for month in bounds)}) AS {name}")
-            for name, measure in measures.items()
-        )
-    )
-    return (
-        subscriptions.join(totals, "customer_id", "full")
-        .select("*", each_month(months))
-        .withColumns({name: F.expr(f"coalesce({name}[month_number], 0)") for name in measures})
-    )
+    arrays = {name: ", ".join(measure.format(**month) for month in bounds) for name, measure in measures.items()}
+    return users.groupBy(*keys).agg(*(F.expr(f"array({values}) AS {name}") for name, values in arrays.items()))
+
+
+def _by_month(totals: DataFrame, months: list[str], *measures: str) -> DataFrame:
+    """One row per month from the arrays of ``_monthly_totals``. A missing array counts as zeros."""
+    values = {name: F.expr(f"coalesce({name}[month_number], 0)") for name in measures}
+    return totals.select("*", each_month(months)).withColumns(values)
+
+
+def _subscription_months(subscriptions: DataFrame, users: DataFrame, months: Iterable[str], **measures: str) -> DataFrame:
+    """One row per month and subscription, or customer without one, with ``measures`` of the customer's users."""
+    months = checked_months(months)
+    totals = _monthly_totals(users, ["customer_id"], months, **measures)
+    return _by_month(subscriptions.join(totals, "customer_id", "full"), months, *measures)
 
 
 def charge_cents() -> Column:
@@ -110,13 +113,12 @@ def invoice_lines(subscriptions: DataFrame, users: DataFrame, months: Iterable[s
     A line without a remainder, such as a whole month, never gets a spare cent. So only the other
     lines are ranked, and a large customer's are ranked across tasks.
     """
-    bill = ["subscription_id", "month"]
+    months, bill = checked_months(months), ["subscription_id", "month"]
     share = (F.col(PRICE), F.col("days"), F.col("days_in_month"))
-    seats = users.join(subscriptions.where(F.col(PRICE).isNotNull()), "customer_id")
+    seats = _monthly_totals(users, ["customer_id", "user_id"], months, days=_USER_DAYS)
     lines = (
-        active_spans(seats.repartition("subscription_id", "user_id"), months)
-        .groupBy(*bill, "user_id", PRICE, "days_in_month")
-        .agg(F.sum("days").alias("days"))
+        _by_month(seats.join(subscriptions.where(F.col(PRICE).isNotNull()), "customer_id"), months, "days")
+        .where("days > 0")
         .withColumns({"cents": money.share_floor(*share), "remainder": money.share_remainder(*share)})
     )
 

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_measured
 
 Order = Sequence[Column | str]
 
@@ -37,7 +37,8 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     # Slice bounds come from a sample, so they are fixed on disk before two branches read them.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    cut = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, measured = materialize_measured(cut, n_slices="coalesce(max(_slice), 0) + 1")
     part = F.struct("_slice", *keys).alias("_part")
 
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,7 +49,8 @@ def _running(
 
     so_far = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.select("*", part, aggregate(value).over(so_far).alias("_local"))
+        sliced.repartitionById(measured["n_slices"], "_slice")
+        .select("*", part, aggregate(value).over(so_far).alias("_local"))
         .join(carried, "_part", "left")
         .select(*rows.columns, combine(F.col("_local"), F.col("_carried")).alias(name))
     )
@@ -56,7 +58,7 @@ def _running(
 
 def running_sum(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including this one."""
-    return _running(rows, keys, order, value, name, F.sum, lambda *sums: sum(map(F.zeroifnull, sums)))
+    return _running(rows, keys, order, value, name, F.sum, lambda a, b: F.coalesce(a + b, a, b))
 
 
 def running_max(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:

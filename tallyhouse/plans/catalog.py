@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import descriptions, text_index
+from tallyhouse.operators.skew import attach
 from tallyhouse.operators.text_index import TextIndex
 from tallyhouse.sources.scratch import materialize, materialize_measured
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
@@ -70,7 +71,8 @@ class CodeCatalog:
                     change.append("queue", descriptions.pending_batch(arrived))
             if history is not None and "history" not in state:
                 change.replace("history", history)
-                change.mark(last_history_id=descriptions.highest_id(history) or 0)
+                last_id = descriptions.highest_id(history) or 0
+                change.mark(opening_history_id=last_id, last_history_id=last_id)
 
     def documents(self, only: DataFrame | None = None) -> DataFrame:
         """Whole documents (code_id, description, n_rows), of all codes or ``only`` some; ``n_rows`` were appended."""
@@ -129,7 +131,7 @@ class CodeCatalog:
         """Start the documents afresh from ``path_descriptions``, and append each code's whole history again."""
         taxable = _as_opening_parts(paths.where("is_taxable"))
         with self.store.transaction() as change:
-            archived = change.before.read("history").join(taxable, "code_id", "left_semi")
+            archived = attach(change.before.read("history"), taxable.select("code_id"), "code_id", "left_semi")
             change.replace("document_parts", taxable.unionByName(archived))
             change.mark(seeded=True, appended_through=change.before.marks["last_history_id"], indexed=None)
 
@@ -137,7 +139,8 @@ class CodeCatalog:
         """Append, archive and purge the queue rows up to ``cutoff``, all together or not at all."""
         with self.store.transaction() as change:
             queue = change.before.read("queue")
-            if self.fold_rows(change, queue.where(F.col("id") <= cutoff), master):
+            due = queue.where(F.col("id") <= cutoff)
+            if self.fold_rows(change, due, master) or not due.isEmpty():
                 change.replace("queue", descriptions.purge_batch(queue, cutoff))
 
     @staticmethod
@@ -157,8 +160,10 @@ class CodeCatalog:
         archived, last_id = descriptions.with_identity(batch.where("status = 'valid'"), state.marks["last_history_id"])
         archived = archived.drop("queue_id")
         change.append("history", archived)
-        change.append("document_parts", archived.join(_opening_texts(state), "code_id", "left_semi"))
-        change.mark(last_history_id=last_id, appended_through=last_id)
+        change.mark(last_history_id=last_id)
+        if "document_parts" in state:
+            change.append("document_parts", archived.join(_opening_texts(state), "code_id", "left_semi"))
+            change.mark(appended_through=last_id)
         return measured["n_rows"]
 
     def refresh_index(self, from_scratch: bool = False) -> None:

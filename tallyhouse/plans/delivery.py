@@ -117,14 +117,14 @@ def load_events(store: TableStore, rules: AccessRules, logged: DataFrame, delive
     with store.transaction() as change:
         state = change.before
         since, load_run = state.marks.get("loaded_until"), state.marks.get("load_run", 0) + 1
+        logged_at = F.col("logged_at")
+        is_new = F.lit(True) if since is None else logged_at >= F.timestamp_micros(F.lit(since))
         if until is None:
-            newest = logged.select("logged_at").union(delivered.select("logged_at"))
-            until = newest.agg(F.unix_micros(F.max("logged_at")) + 1).first()[0] or since or 0
+            times = logged.select(logged_at).union(delivered.select(logged_at)).where(is_new)
+            until = times.agg(F.unix_micros(F.max(logged_at)) + 1).first()[0] or since or 0
         if since is not None and until <= since:
             return
-        is_new = F.col("logged_at") < F.timestamp_micros(F.lit(until))
-        if since is not None:
-            is_new &= F.col("logged_at") >= F.timestamp_micros(F.lit(since))
+        is_new &= logged_at < F.timestamp_micros(F.lit(until))
 
         asked = rules.authorize(requests.route_requests(logged.where(is_new)))
         asked = asked.selectExpr("request_id", "requested_at", "route", "mode", "outcome", f"{load_run} AS request_run")

@@ -3,28 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators import description_audits, descriptions, hierarchy
-from tallyhouse.plans.catalog import CodeCatalog
+from tallyhouse.plans.catalog_inputs import open_catalog, scan_valid_queue
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import scan_table, scan_tables
 
 
-def scan_valid_queue(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The queue rows that the next refresh would accept."""
-    return descriptions.valid_rows(*scan_tables(spark, input_dir, "description_queue", "code_master"))
-
-
-def open_catalog(spark: SparkSession, input_dir: str, output_dir: str | None, *tables: str) -> CodeCatalog:
-    """The catalog in ``output_dir``, after loading some of 'documents', 'history' and 'queue' from the input."""
-    sources = {"documents": "code_documents", "history": "description_history", "queue": "description_queue"}
-    catalog = CodeCatalog(TableStore(spark, output_dir))
-    catalog.load(**{table: scan_table(spark, input_dir, sources[table]) for table in tables})
-    return catalog
-
-
 def seed_code_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert every taxable code's inherited descriptions into the stored documents, so that search finds it by them.
 
@@ -61,23 +47,36 @@ def rebuild_documents_from_history(spark: SparkSession, input_dir: str, output_d
 
 
 def archive_batch(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the valid queue rows to the table ``archive`` under consecutive new ids, leaving documents alone.
+    """Append the valid queue rows to the stored history under consecutive new ids. A retry adds nothing twice.
 
-    The table starts as a copy of the history and remembers each new row's queue id, so a retry adds nothing.
+    Returns the history, with ``is_new`` on the rows that the opening table did not have.
     """
-    store = TableStore(spark, output_dir)
-    with store.transaction() as change:
-        is_first_run = "archive" not in change.before
-        opening = scan_table(spark, input_dir, "description_history").withColumn("queue_id", F.expr("bigint(NULL)"))
-        archive = opening if is_first_run else change.before.read("archive")
-        last_id = descriptions.highest_id(archive) or 0
-        new = scan_valid_queue(spark, input_dir).join(archive.selectExpr("queue_id AS id").dropna(), "id", "left_anti")
-        added, new_last_id = descriptions.with_identity(new, last_id)
-        if is_first_run:
-            change.append("archive", opening.unionByName(added))
-        elif new_last_id > last_id:
-            change.append("archive", added)
-    return store.read("archive").selectExpr("id", "code_id", "description", "queue_id IS NOT NULL AS is_new")
+    queue, master = scan_tables(spark, input_dir, "description_queue", "code_master")
+    catalog = open_catalog(spark, input_dir, output_dir, "history")
+    with catalog.store.transaction() as change:
+        catalog.fold_rows(change, queue, master)
+    state = catalog.store.snapshot()
+    return state.read("history").selectExpr("*", f"id > {state.marks['opening_history_id']} AS is_new")
+
+
+def merge_taxable(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview seeding without storing anything: the documents whose text it would insert or change."""
+    master, documents = scan_tables(spark, input_dir, "code_master", "code_documents")
+    merged = descriptions.merge_taxable(documents, hierarchy.path_descriptions(master))
+    return descriptions.document_changes(documents, merged)
+
+
+def append_descriptions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the next refresh without storing anything: the documents that would grow, with their new text."""
+    texts = concat_descriptions(spark, input_dir)
+    return descriptions.append_descriptions(scan_table(spark, input_dir, "code_documents"), texts).where("n_rows > 0")
+
+
+def append_with_identity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the history id that each valid queue row will get, to trace rows once their queue id is gone."""
+    last_id = descriptions.highest_id(scan_table(spark, input_dir, "description_history")) or 0
+    numbered, _ = descriptions.with_identity(scan_valid_queue(spark, input_dir), last_id)
+    return numbered
 
 
 def pending_batch(spark: SparkSession, input_dir: str, cutoff: int | None = None) -> DataFrame:

@@ -58,12 +58,23 @@ REBUILD_DOCUMENTS_FROM_HISTORY = f"""
 WITH RECURSIVE {REACHED}, {appended("(FROM reached WHERE is_taxable)", "description_history", "rebuilt")}
 SELECT * FROM rebuilt"""
 
-ARCHIVE_BATCH = f"""
+MERGE_TAXABLE = f"""
+WITH RECURSIVE {SEEDED}
+FROM seeded s WHERE NOT EXISTS (
+    FROM code_documents d WHERE d.code_id = s.code_id AND d.description IS NOT DISTINCT FROM s.description)"""
+
+APPEND_DESCRIPTIONS = f"WITH {REFRESHED} SELECT * FROM refreshed WHERE n_rows > 0"
+
+APPEND_WITH_IDENTITY = f"""
 WITH {VALID}
+SELECT (SELECT coalesce(max(id), 0) FROM description_history) + row_number() OVER (ORDER BY v.id) AS id,
+       code_id, description, v.id AS queue_id
+FROM valid v"""
+
+ARCHIVE_BATCH = f"""
 SELECT *, false AS is_new FROM description_history
 UNION ALL
-SELECT (SELECT coalesce(max(id), 0) FROM description_history) + row_number() OVER (ORDER BY id), code_id, description, true
-FROM valid"""
+SELECT id, code_id, description, true FROM ({APPEND_WITH_IDENTITY})"""
 
 PENDING_BATCH = """
 SELECT DISTINCT *,

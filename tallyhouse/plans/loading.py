@@ -17,14 +17,19 @@ from tallyhouse.sources.tables import scan_table
 
 
 def load_queue_files(
-    spark: SparkSession, input_dir: str, landing_dir: str, output_dir: str | None = None, file_format: str = "csv"
+    spark: SparkSession,
+    input_dir: str,
+    landing_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "csv",
+    crlf: bool = False,
 ) -> DataFrame:
     """Load customers' CSV or JSON-lines description files, and check them against ``code_master``.
 
     Writes valid rows to ``loaded_queue``, invalid ones to ``rejected_descriptions`` and broken
     records to ``unreadable_descriptions``. Returns the first two, with their ``copies`` and ``status``.
     """
-    parsed = landing.parse_records(spark, landing_dir, file_format, "description_queue", required=["id"])
+    parsed = landing.parse_records(spark, landing_dir, file_format, "description_queue", ["id"], crlf)
     checked = materialize(with_status(collapse_copies(parsed.rows, "id"), scan_table(spark, input_dir, "code_master")))
     store = TableStore(spark, output_dir)
     with store.transaction() as change:

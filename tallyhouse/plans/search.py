@@ -7,16 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import bulk_search, descriptions, expanded_search, hierarchy, search, spelling, text_index
 from tallyhouse.operators.skew import attach
 from tallyhouse.operators.text_index import TextIndex
-from tallyhouse.plans.documents import open_catalog, scan_valid_queue
+from tallyhouse.plans.catalog_inputs import open_catalog, scan_valid_queue, scratch_index
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import scan_table, scan_tables
 
 
-def scratch_index(spark: SparkSession, input_dir: str) -> TextIndex:
-    """An index of the input's documents, for reports that leave the stored one alone."""
-    return TextIndex.of_documents(scan_table(spark, input_dir, "code_documents"), "code_id", "description")
-
-
 def document_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split the documents into terms, one row per occurrence, to see what the index makes of a text."""
     return text_index.document_terms(scan_table(spark, input_dir, "code_documents"), ["code_id"], "description")

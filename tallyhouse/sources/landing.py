@@ -30,11 +30,14 @@ class Parsed(NamedTuple):
     unreadable: DataFrame
 
 
-def parse_records(spark: SparkSession, folder: str, file_format: str, table: str, required: list[str]) -> Parsed:
+def parse_records(
+    spark: SparkSession, folder: str, file_format: str, table: str, required: list[str], crlf: bool = False
+) -> Parsed:
     """Parse all ``csv`` or ``json`` files below ``folder``, compressed or not, under a table's schema.
 
     A record is unreadable if it breaks the format or the schema, or lacks a ``required`` column.
-    The files are parsed once, however often the two results are used.
+    ``crlf`` says that CSV lines end the Windows way. The files are parsed once,
+    however often the two results are used.
     """
     if file_format not in ("csv", "json"):
         raise ValueError(f"Unknown file format {file_format!r}; expected 'csv' or 'json'.")
@@ -44,7 +47,7 @@ def parse_records(spark: SparkSession, folder: str, file_format: str, table: str
     )
     if file_format == "csv":
         # Spark reads both empty fields and fields equal to nullValue as null; no text equals this one.
-        reader = reader.options(**CSV_DIALECT, nullValue=uuid4().hex)
+        reader = reader.options(**CSV_DIALECT, nullValue=uuid4().hex).option("lineSep", "\r\n" if crlf else "\n")
     records = reader.load(folder)
     columns = records.columns[:-1]
 

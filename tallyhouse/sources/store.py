@@ -28,6 +28,10 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import scratch_folder
 
 
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The tables and marks of one commit."""
@@ -91,6 +95,8 @@ class Transaction:
             raise ValueError(f"Table {name} is written twice in one transaction.")
         spark = self.before.spark
         kept = list(filter(keep, self.before.tables.get(name, {}).get("folders", [])))
+        if kept and _column_types(rows.schema) != _column_types(StructType.fromJson(self.before.tables[name]["schema"])):
+            raise ValueError(f"The new rows of table {name} have other columns than the stored ones.")
         folder = f"write=w{uuid4().hex}"
         path = f"{self.before.root}/{name}/{folder}"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.documents import open_catalog
+from tallyhouse.plans.catalog_inputs import open_catalog
 from tallyhouse.sources.tables import scan_table, stream_table
 from tallyhouse.streaming.sink import drain
 

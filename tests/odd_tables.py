@@ -63,7 +63,8 @@ class OddTables:
             return row_id, self._hot(ids[5], [*ids[:60], *ids[108:125], 9999, *odd_codes]), self._text(3)
 
         queue = [filed(row_id, None, -5) for row_id in (*range(-3, 150), *range(4090, 4110), 2**40, 2**40 + 1)]
-        queue += [(200, ids[5], "é" * 8000), (201, ids[5], "📦" * 8001), (202, None, "x " * 4001), (203, ids[6], " ".join(WORDS))]
+        queue += [(200, ids[5], "é" * 8000), (201, ids[5], "📦" * 8001), (202, None, "x " * 4001)]
+        queue += [(203, ids[6], " ".join(WORDS)), (204, 9999, "retired code"), (205, -5, "the roots' marker")]
         misspelt = ["stel", "bras berrry", "ткан", "部", "z", "rpoe", "grösse", "unheardof", "glassware"]
         return {
             "code_master": [

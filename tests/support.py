@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,15 +23,47 @@ from tallyhouse.sources.store import Snapshot, TableStore
 from tallyhouse.sources.tables import SCHEMAS, table_path
 
 
-class Stopped(BaseException):
-    """Stands for the process being killed, which no retry in the job can catch."""
+class Stopped(Exception):
+    """Stands for the process being killed."""
 
 
-class StopsBeforeCommit(TableStore):
-    """A store whose writer dies after it has written its files."""
+@contextmanager
+def stop_at_commit(number: int, published: bool = False) -> Iterator[None]:
+    """Let the block die at its ``number``-th commit: with all files written, and before or after it is published."""
+    publish, commits = TableStore.publish, count(1)
 
-    def publish(self, snapshot: Snapshot) -> None:
-        raise Stopped
+    def dying(store: TableStore, snapshot: Snapshot) -> None:
+        current = next(commits)
+        if current < number or (published and current == number):
+            publish(store, snapshot)
+        # A dead process commits nothing more, whatever retries the job has.
+        if current >= number:
+            raise Stopped("Stopped")
+
+    with patch.object(TableStore, "publish", dying), pytest.raises((Stopped, StreamingQueryException), match="Stopped"):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan after the query has run and adaptive execution has had its say."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _arrow(rows: Iterable[tuple], schema: str) -> pa.Table:
