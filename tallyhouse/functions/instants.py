@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,13 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
+def parse_micros(text: str) -> int:
+    """An ISO date or time as microseconds since 1970. Without an offset it is taken as UTC."""
+    instant = datetime.fromisoformat(text)
+    since_epoch = instant.replace(tzinfo=instant.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)
+    return since_epoch // timedelta(microseconds=1)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``; negative if ``end`` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)

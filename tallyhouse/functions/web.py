@@ -13,16 +13,18 @@ _IPV4 = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
-    return F.when(text.rlike("[A-Z]"), F.translate(text, string.ascii_uppercase, string.ascii_lowercase)).otherwise(text)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def entry_names(entries: Column | str) -> Column:
     """The names in a map of parameters or cookies, in order and in lower case; null where the value is null."""
-    return F.transform(F.map_entries(entries), lambda entry: F.when(entry["value"].isNotNull(), ascii_lower(entry["key"])))
+    pairs = F.map_entries(entries)
+    return F.transform(pairs, lambda pair: F.when(pair["value"].isNotNull(), ascii_lower(pair["key"])))
 
 
 def named_value(entries: str, names: str, name: str) -> Column:
-    """The first non-null value under a lower-case ``name``. All three are SQL; ``names`` is the map's ``entry_names``."""
+    """The first non-null value under a lower-case ``name``, given the map's ``entry_names``. All three are SQL."""
     return F.expr(f"get(map_values({entries}), int(array_position({names}, {name})) - 1)")
 
 

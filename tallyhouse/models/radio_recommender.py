@@ -31,12 +31,13 @@ def track_leads(heard: DataFrame) -> DataFrame:
         .count()
     )
     totals = neighbours.groupBy("media_id").agg(F.sum("count").alias("total"))
-    leads = attach(neighbours, totals, "media_id").selectExpr("media_id", "lead_id", f"count / (total + {SHRINKAGE}) AS strength")
+    strength = f"count / (total + {SHRINKAGE}) AS strength"
+    leads = attach(neighbours, totals, "media_id").selectExpr("media_id", "lead_id", strength)
     return leads.where(F.col("strength") >= MIN_STRENGTH)
 
 
 def recommend_tracks(listens: DataFrame, n: int = 5) -> DataFrame:
-    """``n`` unheard tracks per session of ``listens`` (session_id, media_id, ended_at), as (session_id, rank, media_id).
+    """(session_id, rank, media_id): ``n`` unheard tracks per session of ``listens`` (session_id, media_id, ended_at).
 
     Tracks are ranked by the summed leads to them, then by their number of sessions.
     """
@@ -49,7 +50,8 @@ def recommend_tracks(listens: DataFrame, n: int = 5) -> DataFrame:
     leads = track_leads(heard).join(chart, "lead_id").withColumn("points", F.expr("bigint(strength * 1e6)"))
     led = heard.join(materialize(leads), "media_id").select("session_id", "lead_id", "chart_place", "points")
     # A session that has heard k tracks finds n unheard ones among the first k + n of the chart.
-    places = heard.selectExpr("session_id", f"explode(sequence(if(place = 1, 1, place + {n}), place + {n})) AS chart_place")
+    own_places = f"sequence(if(place = 1, 1, place + {n}), place + {n})"
+    places = heard.selectExpr("session_id", f"explode({own_places}) AS chart_place")
     charted = places.join(chart, "chart_place").withColumn("points", F.lit(0))
 
     unheard = (

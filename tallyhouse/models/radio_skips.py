@@ -42,6 +42,7 @@ class SkipModel:
         """Add ``p_unpaid``, strictly between 0 and 1. Null and unseen values have no effect."""
         scored = plays.withColumn("log_odds", F.lit(self.intercept))
         for factor, effects in self.effects:
-            scored = scored.join(effects, factor, "left").selectExpr(*plays.columns, "log_odds + coalesce(effect, 0) AS log_odds")
+            joined = scored.join(effects, factor, "left")
+            scored = joined.selectExpr(*plays.columns, "log_odds + coalesce(effect, 0) AS log_odds")
         bounded = f"least(greatest(log_odds, -{_MAX_LOG_ODDS}), {_MAX_LOG_ODDS})"
         return scored.selectExpr(*plays.columns, f"1 / (1 + exp(-{bounded})) AS p_unpaid")

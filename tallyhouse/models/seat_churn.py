@@ -62,4 +62,5 @@ def predict_churn(users: DataFrame, today: date, horizon: date) -> DataFrame:
 def backtest_churn(users: DataFrame, today: date, horizon: date) -> DataFrame:
     """``predict_churn`` beside what happened: (customer_id, user_id, churned, p_churn)."""
     stayed = billable_periods(users).where(is_active_on(horizon)).selectExpr(*SEAT, "true AS stayed").distinct()
-    return predict_churn(users, today, horizon).join(stayed, SEAT, "left").selectExpr(*SEAT, "stayed IS NULL AS churned", "p_churn")
+    compared = predict_churn(users, today, horizon).join(stayed, SEAT, "left")
+    return compared.selectExpr(*SEAT, "stayed IS NULL AS churned", "p_churn")

@@ -38,10 +38,9 @@ def replay_ledger(transfers: DataFrame) -> DataFrame:
     and a second one without the later downloads' spending gives the balances.
     """
     # Spending comes before the checks of the same instant, but never before its own check.
-    entries = f"""inline(array(
-        (requested_at AS at, 1 AS phase, 0 AS spends),
-        if({IS_REDEMPTION}, (greatest(ended_at, requested_at) AS at, int(ended_at <= requested_at) AS phase, 1 AS spends),
-           NULL)))"""
+    check = "struct(requested_at AS at, 1 AS phase, 0 AS spends)"
+    spending = "struct(greatest(ended_at, requested_at) AS at, int(ended_at <= requested_at) AS phase, 1 AS spends)"
+    entries = f"inline(array({check}, if({IS_REDEMPTION}, {spending}, NULL)))"
     order = ["at", "phase", "request_id", "spends"]
     downloads = transfers.where(IS_DOWNLOAD).selectExpr("token_id", "uses_left", "requested_at", "request_id", entries)
     ledger = materialize(downloads.where("spends IS NOT NULL"))

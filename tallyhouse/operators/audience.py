@@ -62,11 +62,8 @@ def preview_to_download(transfers: DataFrame, within_micros: int = DAY) -> DataF
 
 def campaign_report(downloads: DataFrame) -> DataFrame:
     """Reach of each promoted track in ``viral_downloads``. A contact is won by the track it took first."""
-    downloads = materialize(
-        downloads.select(
-            "request_id", "media_id", "downloaded_at", "visitor_cookie", "ip_number", contact(F.col("email")).alias("contact")
-        )
-    )
+    needed = ["request_id", "media_id", "downloaded_at", "visitor_cookie", "ip_number"]
+    downloads = materialize(downloads.select(*needed, contact(F.col("email")).alias("contact")))
     won = (
         downloads.where("contact IS NOT NULL")
         .groupBy("contact")
@@ -127,9 +124,12 @@ def weekly_listeners(sketches: DataFrame) -> DataFrame:
 
 def audience_overlap(transfers: DataFrame) -> DataFrame:
     """Estimated sessions in either and in both of every two modes, from one theta sketch per mode."""
-    sketches = _known_listeners(transfers).groupBy("mode").agg(F.theta_sketch_agg("session_id", SKETCH_BITS).alias("sketch"))
+    sketch = F.theta_sketch_agg("session_id", SKETCH_BITS).alias("sketch")
+    sketches = _known_listeners(transfers).groupBy("mode").agg(sketch)
     modes, _ = consecutive_ids(sketches, ["mode"], "place")
-    later = modes.where("place > 1").selectExpr("mode AS mode_b", "sketch AS b", "explode(sequence(1, place - 1)) AS place")
+    later = modes.where("place > 1").selectExpr(
+        "mode AS mode_b", "sketch AS b", "explode(sequence(1, place - 1)) AS place"
+    )
     return (
         later.join(modes.selectExpr("mode AS mode_a", "sketch AS a", "place"), "place")
         .selectExpr("*", f"theta_sketch_estimate(theta_union(a, b, {SKETCH_BITS})) AS approx_either")
@@ -154,4 +154,5 @@ def listening_quantiles(transfers: DataFrame, percents: tuple[int, ...] = (10, 5
             F.percentile_approx(F.expr(events.ELAPSED_MICROS) / SECOND, fractions, QUANTILE_ACCURACY).alias("seconds"),
         )
     )
-    return modes.selectExpr("mode", "n_plays", *(f"seconds[{place}] AS p{percent}" for place, percent in enumerate(percents)))
+    percentiles = (f"seconds[{place}] AS p{percent}" for place, percent in enumerate(percents))
+    return modes.selectExpr("mode", "n_plays", *percentiles)

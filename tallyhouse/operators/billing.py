@@ -31,11 +31,12 @@ def users_without_start(users: DataFrame) -> DataFrame:
 
 
 def active_spans(users: DataFrame, months: Iterable[str]) -> DataFrame:
-    """Clip each row to every month in which it is billable, adding (month, start_date, end_date, days, days_in_month)."""
+    """Clip each row to its billable months, adding (month, start_date, end_date, days, days_in_month)."""
     return (
         users.where("activated_on IS NOT NULL")
         .select("*", each_month(months))
-        .selectExpr("*", "greatest(activated_on, first_day) AS start_date", "least(deactivated_on, last_day) AS end_date")
+        .withColumn("start_date", F.greatest("activated_on", "first_day"))
+        .withColumn("end_date", F.least("deactivated_on", "last_day"))
         .where("start_date <= end_date")
         .withColumn("days", F.expr("datediff(end_date, start_date) + 1"))
         .select(*users.columns, "month", "start_date", "end_date", "days", "days_in_month")
@@ -70,7 +71,9 @@ def _by_month(totals: DataFrame, months: list[str], *measures: str) -> DataFrame
     return totals.select("*", each_month(months)).withColumns(values)
 
 
-def _subscription_months(subscriptions: DataFrame, users: DataFrame, months: Iterable[str], **measures: str) -> DataFrame:
+def _subscription_months(
+    subscriptions: DataFrame, users: DataFrame, months: Iterable[str], **measures: str
+) -> DataFrame:
     """One row per month and subscription, or customer without one, with ``measures`` of the customer's users."""
     months = checked_months(months)
     totals = _monthly_totals(users, ["customer_id"], months, **measures)
@@ -108,7 +111,7 @@ def advance_and_final_bills(subscriptions: DataFrame, users: DataFrame, months:
 
 
 def invoice_lines(subscriptions: DataFrame, users: DataFrame, months: Iterable[str]) -> DataFrame:
-    """Split each bill into whole cents per user by largest remainder: (subscription_id, month, user_id, days, line_cents).
+    """Split each bill among its users by largest remainder: (subscription_id, month, user_id, days, line_cents).
 
     A line without a remainder, such as a whole month, never gets a spare cent. So only the other
     lines are ranked, and a large customer's are ranked across tasks.

@@ -112,7 +112,7 @@ def viral_downloads(transfers: DataFrame) -> DataFrame:
 
 
 def request_errors(transfers: DataFrame) -> DataFrame:
-    """Faulty requests and failed deliveries, with ``reason`` and ``error_at``. Expiry and spent allowances are no errors."""
+    """Faulty requests and failed deliveries, with ``reason`` and ``error_at``. Expired or spent tokens are no fault."""
     faulty = "outcome IN ('missing_cookie', 'bad_token', 'missing_media', 'invalid_mode')"
     return transfers.where(f"{faulty} OR (outcome = 'accepted' AND end_reason = 'error')").selectExpr(
         "*",
@@ -126,7 +126,7 @@ def delivery_rate_audit(transfers: DataFrame, ratios: PacingRatios = PacingRatio
 
     The arithmetic is decimal, so ``ahead_ms`` is rounded down from the exact quotient.
     """
-    ratio = f"CASE WHEN {IS_RADIO} THEN {ratios.radio} WHEN mode = 'sample' THEN {ratios.sample} ELSE {ratios.library} END"
+    ratio = f"if({IS_RADIO}, {ratios.radio}, if(mode = 'sample', {ratios.sample}, {ratios.library}))"
     return (
         started_plays(transfers)
         .where("mode != 'sample_link' AND ended_at IS NOT NULL AND paced_bytes IS NOT NULL AND bit_rate > 0")

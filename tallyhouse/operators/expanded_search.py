@@ -68,7 +68,8 @@ def search_inflected_forms(index: TextIndex, searches: DataFrame, master: DataFr
     expanded = expand_queries(searches, term_statistics(index), thesaurus)
     expanded = materialize(expanded.selectExpr("query_id", "term", weight))
     matches = search.match_points(index, expanded)
-    ceilings = expanded.groupBy("query_id").agg(F.sum(search.as_points(F.col("weight") * (search.K1 + 1))).alias("most"))
+    most = F.sum(search.as_points(F.col("weight") * (search.K1 + 1))).alias("most")
+    ceilings = expanded.groupBy("query_id").agg(most)
     rank_value = F.expr(f"int({MAX_RANK_VALUE} * points DIV greatest(most, 1)) AS rank_value")
     hits = search.keep_wanted_system(search.cut_to_top_n(matches, searches), master).join(ceilings, "query_id")
     return hits.select("query_id", "code_id", "rank", rank_value, search.as_score(), "system_id")

@@ -35,7 +35,8 @@ def extract_previews(
     audio = (
         media.where("content IS NOT NULL AND bit_rate > 0")
         .withColumn("wanted", preview_bytes(preview_seconds))
-        .selectExpr("media_id", "content", "length(content) AS size", f"wanted + pmod(-wanted, {buffer_bytes}) AS budget")
+        .withColumn("budget", F.expr(f"wanted + pmod(-wanted, {buffer_bytes})"))
+        .selectExpr("media_id", "content", "length(content) AS size", "budget")
     )
     # Audio can be many times larger in memory than its files suggest; the hint rules out broadcasting it.
     excerpts = (
@@ -45,7 +46,7 @@ def extract_previews(
             "bigint(floor(array_min(fractions) * size)) AS first_byte",
             "least(bigint(floor(array_max(fractions) * size)) + budget, size) AS end_byte",
         )
-        .withColumn("excerpt", F.expr("substring(content, least(first_byte, size) + 1, greatest(end_byte - first_byte, 0))"))
+        .selectExpr("*", "substring(content, least(first_byte, size) + 1, greatest(end_byte - first_byte, 0)) excerpt")
         .repartition("media_id", "zone")
     )
     return (

@@ -23,6 +23,8 @@ STREAM_MODES = (
     "waveform",
 )
 VIRAL_MODE = "viral_download"
+# The query parameters that decide the route, and the cookie that identifies a visitor to a promotion.
+ROUTING_PARAMETERS = ("s", "d", "trid", "email", "sa")
 VISITOR_COOKIE = "vradio"
 PREVIEW_SECONDS = 30
 
@@ -50,7 +52,7 @@ def route_requests(requests: DataFrame) -> DataFrame:
                     WHEN trid != '' AND email != '' THEN 'viral' WHEN sa != '' THEN 'sample' ELSE 'unrouted' END"""
     token = """CASE route WHEN 'stream' THEN stream_token WHEN 'download' THEN replace(d, ' ', '+')
                           WHEN 'sample' THEN replace(sa, ' ', '+') END"""
-    parameters = {name: named_value("query_params", "parameter_names", f"'{name}'") for name in ("s", "d", "trid", "email", "sa")}
+    parameters = {name: named_value("query_params", "parameter_names", f"'{name}'") for name in ROUTING_PARAMETERS}
     parameters["s"] = ascii_lower(parameters["s"])
 
     rows = _computed_once(requests, parameter_names=entry_names("query_params"), cookie_names=entry_names("cookies"))
@@ -151,7 +153,7 @@ class AccessRules:
         return judged.where(f"stored AND ({servable}) AND outcome = 'accepted'").dropDuplicates(["request_id"])
 
     def narrowed_to(self, routed: DataFrame) -> AccessRules:
-        """The same rules with only the grants that a small, written batch presents, so that the rest is not shuffled."""
+        """These rules with only the grants that a small, written batch presents, so that the rest is not shuffled."""
         return replace(self, grants=self.grants.join(routed.select("token").distinct(), "token", "left_semi"))
 
 

@@ -31,20 +31,19 @@ def daily_active_users(users: DataFrame, first: date, last: date) -> DataFrame:
     Periods become +1 and -1 changes that are summed per day before any window sees them. Nothing is
     expanded per user and day, and no window holds more than one row per day.
     """
-    periods = (
-        billable_periods(users)
-        .groupBy(*SEAT, F.greatest("activated_on", F.lit(first)).alias("start"))
-        .agg(F.max(F.least("deactivated_on", F.lit(last))).alias("end"))
+    periods = billable_periods(users).select(
+        *SEAT,
+        F.greatest("activated_on", F.lit(first)).alias("start"),
+        F.least("deactivated_on", F.lit(last)).alias("end"),
     )
+    rows = periods.selectExpr("*", "1 AS rows", "0 AS seats")
+    # A seat counts from the first day that none of its earlier periods covers.
     earlier = Window.partitionBy(*SEAT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    first_uncovered = F.greatest("start", F.date_add(F.max("end").over(earlier), 1))
-    seats = periods.select("customer_id", first_uncovered.alias("start"), "end", F.expr("0 AS rows"), F.expr("1 AS seats"))
-    rows = billable_periods(users).selectExpr(
-        "customer_id",
-        f"greatest(activated_on, DATE'{first}') AS start",
-        f"least(deactivated_on, DATE'{last}') AS end",
-        "1 AS rows",
-        "0 AS seats",
+    seats = (
+        periods.groupBy(*SEAT, "start")
+        .agg(F.max("end").alias("end"))
+        .withColumn("start", F.greatest("start", F.date_add(F.max("end").over(earlier), 1)))
+        .selectExpr("*", "0 AS rows", "1 AS seats")
     )
     changes = (
         rows.unionByName(seats)
@@ -61,9 +60,11 @@ def daily_active_users(users: DataFrame, first: date, last: date) -> DataFrame:
             "next_change": F.lead("day").over(by_day),
         }
     )
-    return levels.where("n_users > 0").selectExpr(
-        "customer_id", "explode(sequence(0, datediff(next_change, day) - 1)) AS later", "day", "n_users", "n_distinct_users"
-    ).selectExpr("customer_id", "date_add(day, later) AS day", "n_users", "n_distinct_users")
+    return (
+        levels.where("n_users > 0")
+        .selectExpr("*", "explode(sequence(0, datediff(next_change, day) - 1)) AS later")
+        .selectExpr("customer_id", "date_add(day, later) AS day", "n_users", "n_distinct_users")
+    )
 
 
 def double_billed_seats(users: DataFrame, months: Iterable[str]) -> DataFrame:

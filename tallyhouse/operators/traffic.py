@@ -95,7 +95,8 @@ def peak_concurrency(transfers: DataFrame) -> DataFrame:
             F.expr("max(n_open) AS peak"),
             F.expr("min_by(micros, struct(-n_open, micros)) AS micros"),
         )
-        .selectExpr("timestamp_micros(hour) AS hour_start", "n_deliveries", "peak", "timestamp_micros(hour + micros) AS peak_at")
+        .withColumn("peak_at", F.expr("timestamp_micros(hour + micros)"))
+        .selectExpr("timestamp_micros(hour) AS hour_start", "n_deliveries", "peak", "peak_at")
     )
 
 

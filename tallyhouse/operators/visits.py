@@ -34,10 +34,11 @@ def merge_visits(fragments: DataFrame) -> DataFrame:
     """Join fragments, or earlier results, that overlap or lie at most ``MAX_PAUSE`` apart."""
     in_order = Window.partitionBy("session_id").orderBy("first_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    totals = (F.sum(count).alias(count) for count in _COUNTS)
     return (
         fragments.withColumn("after_pause", micros_between(reached, "first_at") > MAX_PAUSE)
         .withColumn("visit", F.count_if("after_pause").over(in_order))
         .groupBy("session_id", "visit")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *(F.sum(n).alias(n) for n in _COUNTS))
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *totals)
         .drop("visit")
     )

@@ -58,7 +58,8 @@ def billing_true_up(
     with store.transaction() as change:
         issued = change.before.read("issued_bills").where(in_months)
         final = both.selectExpr(*key, "customer_id", "final_cents AS cents", "true AS is_final")
-        change.replace_partitions("issued_bills", final.unionByName(issued.join(final, key, "left_anti")), "month", months)
+        merged = final.unionByName(issued.join(final, key, "left_anti"))
+        change.replace_partitions("issued_bills", merged, "month", months)
         differences = issued.join(both.select(*key, "final_cents"), key).where("final_cents != cents")
         adjustments = differences.selectExpr(
             *key, "customer_id", "cents AS advance_cents", "final_cents", "final_cents - cents AS adjustment_cents"

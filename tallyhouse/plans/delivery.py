@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.instants import utc_date
+from tallyhouse.functions.instants import parse_micros
 from tallyhouse.operators import allowances, events, previews, requests
 from tallyhouse.operators.events import AUDIO_ROUTES
-from tallyhouse.operators.requests import AccessRules
 from tallyhouse.plans import media_inputs as inputs
-from tallyhouse.sources.scratch import materialize, materialize_measured
-from tallyhouse.sources.store import TableStore, Transaction
+from tallyhouse.plans.media_tables import load_events, open_allowances, spend_allowances, write_event_log
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import scan_table, scan_tables
 
 DEFAULT_LOAD_CUTS = ("2024-02-26", "2024-03-04", "2024-03-11")
@@ -58,7 +55,9 @@ def download_events(spark: SparkSession, input_dir: str) -> DataFrame:
 def viral_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Attribute each completed promotional download to an email, a visitor and a network address."""
     downloads = events.viral_downloads(inputs.scan_transfers(spark, input_dir, "viral"))
-    return downloads.select("request_id", "media_id", "downloaded_at", "email", "visitor_cookie", "visitor_id", "ip_number")
+    return downloads.select(
+        "request_id", "media_id", "downloaded_at", "email", "visitor_cookie", "visitor_id", "ip_number"
+    )
 
 
 def delivery_rate_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -72,28 +71,14 @@ def request_errors(spark: SparkSession, input_dir: str) -> DataFrame:
     return errors.select("request_id", "session_id", "reason", "error_at")
 
 
-def write_event_log(change: Transaction, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append to a log by ``event_date`` the rows whose ``key`` it lacks. Only the days of ``rows`` are read back."""
-    rows = rows.withColumn("event_date", utc_date("event_at"))
-    if table in change.before:
-        rows, days = materialize_measured(rows, first="min(event_date)", last="max(event_date)")
-        logged = change.before.read(table).where(F.col("event_date").between(days["first"], days["last"]))
-        rows = rows.join(logged, list(key), "left_anti").select(*rows.columns)
-    change.append(table, rows, partition_by="event_date")
-
-
 def media_event_log(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge the requests, match their deliveries, and append to ``event_log``, ``viral_log`` and ``error_log``.
 
     The three logs change in one commit and never get a row twice. Returns all their rows, with a ``log_name``.
     """
-    transfers = inputs.scan_all_transfers(spark, input_dir)
-    transfers = materialize(
-        transfers.select(
-            *("request_id", "session_id", "requested_at", "route", "media_id", "mode", "outcome", "email"),
-            *("started_at", "ended_at", "end_reason"),
-        )
-    )
+    asked = ["request_id", "session_id", "requested_at", "route", "media_id", "mode", "outcome", "email"]
+    sent = ["started_at", "ended_at", "end_reason"]
+    transfers = materialize(inputs.scan_all_transfers(spark, input_dir).select(*asked, *sent))
     logs = {
         "event": (events.delivery_events(transfers), "event_tag", "event_at"),
         "viral": (transfers.where(events.IS_VIRAL_DOWNLOAD), "email", "ended_at"),
@@ -102,52 +87,11 @@ def media_event_log(spark: SparkSession, input_dir: str, output_dir: str | None
     store = TableStore(spark, output_dir)
     with store.transaction() as change:
         for name, (rows, entry, time) in logs.items():
-            entries = rows.selectExpr("request_id", f"{entry} AS entry", "session_id", "media_id", f"{time} AS event_at")
-            write_event_log(change, f"{name}_log", entries, ["request_id", "entry"])
+            columns = ["request_id", f"{entry} AS entry", "session_id", "media_id", f"{time} AS event_at"]
+            write_event_log(change, f"{name}_log", rows.selectExpr(columns), ["request_id", "entry"])
     state = store.snapshot()
-    return reduce(DataFrame.unionByName, (state.read(f"{name}_log").selectExpr(f"'{name}' AS log_name", "*") for name in logs))
-
-
-def load_events(store: TableStore, rules: AccessRules, logged: DataFrame, delivered: DataFrame, until: int | None) -> None:
-    """One load of the table ``events``: the rows logged since the last load and before ``until``, in microseconds.
-
-    Without ``until`` it takes all that is left. A request or delivery whose partner has not arrived
-    waits in a stored table for later loads. Events, waiting rows and progress are one commit.
-    """
-    with store.transaction() as change:
-        state = change.before
-        since, load_run = state.marks.get("loaded_until"), state.marks.get("load_run", 0) + 1
-        logged_at = F.col("logged_at")
-        is_new = F.lit(True) if since is None else logged_at >= F.timestamp_micros(F.lit(since))
-        if until is None:
-            times = logged.select(logged_at).union(delivered.select(logged_at)).where(is_new)
-            until = times.agg(F.unix_micros(F.max(logged_at)) + 1).first()[0] or since or 0
-        if since is not None and until <= since:
-            return
-        is_new &= logged_at < F.timestamp_micros(F.lit(until))
-
-        asked = rules.authorize(requests.route_requests(logged.where(is_new)))
-        asked = asked.selectExpr("request_id", "requested_at", "route", "mode", "outcome", f"{load_run} AS request_run")
-        sent = delivered.where(is_new).select("request_id", "started_at", "ended_at", "end_reason")
-        transfers = materialize(
-            events.with_deliveries(
-                asked.unionByName(state.read("waiting_requests", like=asked)),
-                sent.unionByName(state.read("waiting_deliveries", like=sent)),
-                "full",
-            )
-        )
-        change.replace("waiting_requests", transfers.where("started_at IS NULL").select(*asked.columns))
-        change.replace("waiting_deliveries", transfers.where("outcome IS NULL").select(*sent.columns))
-
-        # A download's start needs no delivery, so a request that had to wait has logged it already.
-        new_events = events.delivery_events(transfers).where(
-            f"request_run = {load_run} OR route != 'download' OR event_tag != concat(mode, '_start')"
-        )
-        new_events = new_events.select(
-            "request_id", "event_tag", "event_at", utc_date("event_at").alias("event_date"), F.lit(load_run).alias("load_run")
-        )
-        change.append("events", new_events, partition_by="event_date")
-        change.mark(loaded_until=until, load_run=load_run)
+    stored = (state.read(f"{name}_log").selectExpr(f"'{name}' AS log_name", "*") for name in logs)
+    return reduce(DataFrame.unionByName, stored)
 
 
 def media_event_log_incremental(
@@ -160,34 +104,16 @@ def media_event_log_incremental(
     """
     store, rules = TableStore(spark, output_dir), inputs.scan_rules(spark, input_dir)
     logged, delivered = scan_tables(spark, input_dir, "media_requests", "media_deliveries")
-    ends = sorted(round(datetime.fromisoformat(cut).replace(tzinfo=UTC).timestamp() * 1e6) for cut in cuts)
-    for until in (*ends, None):
+    for until in (*sorted(map(parse_micros, cuts)), None):
         load_events(store, rules, logged, delivered, until)
     return store.read("events")
 
 
-def open_allowances(store: TableStore, rules: AccessRules) -> AccessRules:
-    """Store the opening allowances unless that has been done. Returns rules that judge against those stored."""
-    with store.transaction() as change:
-        if "allowances" not in change.before:
-            change.replace("allowances", allowances.opening_balances(rules.tokens))
-    return replace(rules, tokens=store.read("allowances").selectExpr("token_id", "opening_uses AS uses_left"))
-
-
-def spend_allowances(change: Transaction, transfers: DataFrame) -> None:
-    """Spend one use per completed download that the ledger ``redemptions`` does not list yet, and list it."""
-    redeemed = events.redemptions(transfers).select("request_id", "token_id", "ended_at")
-    new = redeemed.join(change.before.read("redemptions", like=redeemed), "request_id", "left_anti")
-    new, measured = materialize_measured(new, n_rows="count(*)")
-    if measured["n_rows"]:
-        change.append("redemptions", new)
-        change.replace("allowances", allowances.redeem_tokens(change.before.read("allowances"), new))
-
-
 def redeem_tokens(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored ``allowances``: one use per completed download that is not promotional, and never twice."""
     store = TableStore(spark, output_dir)
-    downloads = open_allowances(store, inputs.scan_rules(spark, input_dir)).accepted(inputs.scan_routed(spark, input_dir), "download")
+    rules = open_allowances(store, inputs.scan_rules(spark, input_dir))
+    downloads = rules.accepted(inputs.scan_routed(spark, input_dir), "download")
     with store.transaction() as change:
         spend_allowances(change, events.with_deliveries(downloads, scan_table(spark, input_dir, "media_deliveries")))
     return store.read("allowances").select("token_id", "redeemed", "uses_left")

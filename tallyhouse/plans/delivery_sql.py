@@ -7,7 +7,8 @@ def _value_of(entries: str, name: str) -> str:
     def fold(text: str) -> str:
         return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
-    return f"list_filter(map_entries({entries}), lambda e: e.value IS NOT NULL AND {fold('e.key')} = {fold(name)})[1].value"
+    matches = f"e.value IS NOT NULL AND {fold('e.key')} = {fold(name)}"
+    return f"list_filter(map_entries({entries}), lambda e: {matches})[1].value"
 
 
 def utc_date_of(column: str) -> str:
@@ -15,10 +16,14 @@ def utc_date_of(column: str) -> str:
     return f"make_timestamp(epoch_us({column}))::DATE"
 
 
+_PARAMETERS = ", ".join(
+    f"{_value_of('query_params', repr(name))} AS {name}" for name in ("s", "d", "trid", "email", "sa")
+)
+
 ROUTED = f"""
 named AS (
     SELECT DISTINCT ON (request_id) *,
-           {", ".join(f"{_value_of('query_params', repr(name))} AS {name}" for name in ("s", "d", "trid", "email", "sa"))}
+           {_PARAMETERS}
     FROM media_requests
 ),
 routed AS (
@@ -54,9 +59,11 @@ authorized AS (
                        THEN 'invalid_mode' END
                WHEN 'download' THEN CASE
                    WHEN NOT has_grant THEN 'bad_token' WHEN NOT is_live THEN 'expired'
-                   WHEN coalesce(uses_left, 0) <= 0 THEN 'token_rejected' WHEN o.media_id IS NULL THEN 'missing_media' END
+                   WHEN coalesce(uses_left, 0) <= 0 THEN 'token_rejected'
+                   WHEN o.media_id IS NULL THEN 'missing_media' END
                WHEN 'viral' THEN CASE WHEN o.media_id IS NULL THEN 'missing_media' END
-               WHEN 'sample' THEN CASE WHEN NOT has_grant THEN 'bad_token' WHEN o.media_id IS NULL THEN 'missing_media' END
+               WHEN 'sample' THEN CASE
+                   WHEN NOT has_grant THEN 'bad_token' WHEN o.media_id IS NULL THEN 'missing_media' END
            END, 'accepted') AS outcome
     FROM granted g LEFT JOIN media_objects o ON o.media_id = g.media_id
 )"""
@@ -83,7 +90,8 @@ playback AS (
 finished AS (FROM served WHERE end_reason = 'eof' AND ended_at IS NOT NULL),
 redemptions AS (FROM finished WHERE route = 'download' AND mode != 'viral_download'),
 downloads AS (
-    SELECT request_id, mode || '_start' AS event_tag, requested_at AS event_at, media_id FROM served WHERE route = 'download'
+    SELECT request_id, mode || '_start' AS event_tag, requested_at AS event_at, media_id
+    FROM served WHERE route = 'download'
     UNION ALL
     SELECT request_id, mode || '_complete', ended_at, media_id FROM redemptions
 ),
@@ -100,7 +108,8 @@ errors AS (
     SELECT request_id, session_id, outcome AS reason, requested_at AS error_at FROM authorized
     WHERE outcome NOT IN ('accepted', 'expired', 'token_rejected', 'unrouted')
     UNION ALL
-    SELECT request_id, session_id, 'delivery_failed', coalesce(ended_at, started_at) FROM served WHERE end_reason = 'error'
+    SELECT request_id, session_id, 'delivery_failed', coalesce(ended_at, started_at)
+    FROM served WHERE end_reason = 'error'
 )"""
 
 ROUTE_REQUESTS = f"WITH {ROUTED} SELECT request_id, route, token FROM routed"
@@ -111,7 +120,8 @@ DELIVERY_MANIFEST = f"""
 WITH {AUTHORIZED}
 SELECT request_id,
        CASE WHEN route = 'stream' AND mode = 'waveform' THEN 'application/xml'
-            WHEN route IN ('download', 'viral') AND media_tag = 'wav' THEN 'audio/x-wav' ELSE 'audio/mpeg' END AS content_type,
+            WHEN route IN ('download', 'viral') AND media_tag = 'wav' THEN 'audio/x-wav'
+            ELSE 'audio/mpeg' END AS content_type,
        content_length, CASE WHEN route IN ('download', 'viral') THEN file_name END AS file_name
 FROM authorized WHERE outcome = 'accepted'"""
 
@@ -131,7 +141,8 @@ REQUEST_ERRORS = f"WITH {EVENTS} SELECT * FROM errors"
 DELIVERY_RATE_AUDIT = f"""
 WITH {EVENTS},
 paced AS (
-    SELECT request_id, bit_rate * CASE WHEN mode LIKE '%radio' THEN 5 WHEN mode = 'sample' THEN 6 ELSE 8 END::HUGEINT AS quarters,
+    SELECT request_id,
+           bit_rate::HUGEINT * CASE WHEN mode LIKE '%radio' THEN 5 WHEN mode = 'sample' THEN 6 ELSE 8 END AS quarters,
            paced_bytes::HUGEINT * 32000 - quarters * micros AS ahead
     FROM plays WHERE mode != 'sample_link' AND bit_rate > 0 AND ahead IS NOT NULL
 )
@@ -159,7 +170,8 @@ known AS (
     FROM (SELECT * EXCLUDE (mode) FROM playback UNION ALL FROM downloads) JOIN served USING (request_id)
 )
 SELECT request_id, event_tag, event_at, {utc_date_of("event_at")} AS event_date,
-       CASE WHEN known_at < TIMESTAMPTZ '2024-02-26 00:00:00+00' THEN 1 WHEN known_at < TIMESTAMPTZ '2024-03-04 00:00:00+00' THEN 2
+       CASE WHEN known_at < TIMESTAMPTZ '2024-02-26 00:00:00+00' THEN 1
+            WHEN known_at < TIMESTAMPTZ '2024-03-04 00:00:00+00' THEN 2
             WHEN known_at < TIMESTAMPTZ '2024-03-11 00:00:00+00' THEN 3 ELSE 4 END AS load_run
 FROM known"""
 
@@ -188,7 +200,8 @@ SELECT request_id, token_id, balance, balance > 0 AS admitted FROM replay"""
 
 EXTRACT_PREVIEWS = """
 SELECT token, media_id,
-       CASE mode WHEN 'sample' THEN 0 ELSE floor(offset_fraction::DECIMAL(38, 8) * octet_length(content)) END::BIGINT AS start_byte,
+       CASE mode WHEN 'sample' THEN 0
+            ELSE floor(offset_fraction::DECIMAL(38, 8) * octet_length(content)) END::BIGINT AS start_byte,
        greatest(least((bit_rate::BIGINT * 3750 + 511) // 512 * 512, octet_length(content) - start_byte), 0) AS n_bytes,
        md5(content[start_byte + 1:start_byte + n_bytes]) AS clip_md5
 FROM media_grants JOIN media_objects USING (media_id)

@@ -39,7 +39,7 @@ def weekly_description_refresh(
 
 
 def rebuild_documents_from_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild documents and index for a new edition of the codes, keeping the customer text that reseeding would lose."""
+    """Rebuild documents and index for a new edition of the codes, keeping the customer text that reseeding loses."""
     catalog = open_catalog(spark, input_dir, output_dir, "history")
     catalog.rebuild(hierarchy.path_descriptions(scan_table(spark, input_dir, "code_master")))
     catalog.refresh_index()
@@ -107,13 +107,13 @@ def concat_descriptions_global(spark: SparkSession, input_dir: str, output_dir:
 
 
 def conflicting_descriptions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find wordings that customers filed under different codes, with the majority code and their lowest common branch."""
+    """Find wordings filed under different codes, with the majority code and their lowest common branch."""
     history, master = scan_tables(spark, input_dir, "description_history", "code_master")
     return description_audits.conflicting_descriptions(history, hierarchy.code_paths(master))
 
 
 def document_coverage_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find codes that search cannot find, documents that should be gone, and queued text that would stay unsearchable."""
+    """Find codes that search cannot find, documents that should be gone, and queued text with nowhere to go."""
     master, documents = scan_tables(spark, input_dir, "code_master", "code_documents")
     return description_audits.document_coverage(master, documents, scan_valid_queue(spark, input_dir))
 

@@ -7,7 +7,8 @@ from tallyhouse.plans.trees_sql import REACHED
 def terms_of(column: str) -> str:
     """The list of a text's terms. DuckDB also strips accents from scripts other than Latin."""
     return rf"""list_transform(
-        list_filter(regexp_extract_all(strip_accents(lower({column})), '[\pL\pN]+'), lambda w: w NOT IN {tuple(STOP_WORDS)}),
+        list_filter(regexp_extract_all(strip_accents(lower({column})), '[\pL\pN]+'),
+                    lambda w: w NOT IN {tuple(STOP_WORDS)}),
         lambda w: CASE WHEN length(w) <= 3 THEN w
                        WHEN regexp_matches(w, '[^ae]ies$') THEN w[:-4] || 'y'
                        WHEN regexp_matches(w, '[^us]s$') THEN w[:-2] ELSE w END)"""
@@ -103,11 +104,13 @@ FROM code_documents JOIN escaped USING (code_id) GROUP BY code_id, description""
 CONFLICTING_DESCRIPTIONS = rf"""
 WITH RECURSIVE {REACHED},
 filed AS (
-    SELECT trim(regexp_replace(lower(h.description), '[ \t\n\r]+', ' ', 'g'), ' ') AS wording, code_id, path, count(*) AS n
+    SELECT trim(regexp_replace(lower(h.description), '[ \t\n\r]+', ' ', 'g'), ' ') AS wording,
+           code_id, path, count(*) AS n
     FROM description_history h JOIN reached USING (code_id) GROUP BY ALL
 ),
 conflicts AS (
-    SELECT wording, sum(n)::BIGINT AS n_rows, count(*) AS n_codes, first(code_id ORDER BY n DESC, code_id) AS top_code_id
+    SELECT wording, sum(n)::BIGINT AS n_rows, count(*) AS n_codes,
+           first(code_id ORDER BY n DESC, code_id) AS top_code_id
     FROM filed WHERE wording != '' GROUP BY wording HAVING count(*) > 1
 ),
 above AS (
@@ -119,8 +122,10 @@ FROM conflicts LEFT JOIN (FROM above JOIN reached USING (code_id)) USING (wordin
 DOCUMENT_COVERAGE_AUDIT = f"""
 WITH {VALID},
 found AS (
-    SELECT code_id, 'missing_document' AS finding FROM code_master ANTI JOIN code_documents USING (code_id) WHERE is_taxable
-    UNION SELECT code_id, 'stale_document' FROM code_documents ANTI JOIN (FROM code_master WHERE is_taxable) USING (code_id)
+    SELECT code_id, 'missing_document' AS finding
+    FROM code_master ANTI JOIN code_documents USING (code_id) WHERE is_taxable
+    UNION SELECT code_id, 'stale_document'
+    FROM code_documents ANTI JOIN (FROM code_master WHERE is_taxable) USING (code_id)
     UNION SELECT code_id, 'blank_document' FROM code_documents WHERE coalesce(len({terms_of("description")}), 0) = 0
     UNION SELECT code_id, 'lost_text' FROM valid ANTI JOIN code_documents USING (code_id) WHERE description IS NOT NULL
 )
@@ -130,7 +135,8 @@ DESCRIPTION_FINDABILITY = f"""
 WITH {VALID},
 compared AS (
     SELECT code_id, {terms_of("v.description")} AS asked, held
-    FROM valid v JOIN (SELECT code_id, coalesce({terms_of("description")}, []) AS held FROM code_documents) USING (code_id)
+    FROM valid v
+    JOIN (SELECT code_id, coalesce({terms_of("description")}, []) AS held FROM code_documents) USING (code_id)
 )
 SELECT code_id, count(*) AS n_rows, count(*) FILTER (list_has_any(held, asked)) AS n_found,
        count(*) FILTER (list_has_all(held, asked)) AS n_covered,

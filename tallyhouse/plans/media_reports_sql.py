@@ -35,7 +35,8 @@ PEAK_CONCURRENT_DELIVERIES = f"""
 WITH {EVENTS},
 clipped AS (
     SELECT hour, greatest(epoch_us(started_at), hour) AS opens, epoch_us(ended_at) AS closes
-    FROM (SELECT *, unnest(range(epoch_us(started_at) // 3600000000 * 3600000000, epoch_us(ended_at), 3600000000)) AS hour
+    FROM (SELECT *, epoch_us(started_at) // 3600000000 * 3600000000 AS first_hour,
+                 unnest(range(first_hour, epoch_us(ended_at), 3600000000)) AS hour
           FROM served WHERE ended_at > started_at)
 ),
 levels AS (
@@ -65,7 +66,8 @@ SELECT media_id, finding, count(token) AS n_grants FROM found LEFT JOIN media_gr
 TOP_TRACKS_DAILY = f"""
 WITH {EVENTS},
 tracks AS (
-    SELECT {utc_date_of("ended_at")} AS day, media_id, file_name, count(*) AS n_plays, count(DISTINCT session_id) AS n_sessions
+    SELECT {utc_date_of("ended_at")} AS day, media_id, file_name,
+           count(*) AS n_plays, count(DISTINCT session_id) AS n_sessions
     FROM closed WHERE complete AND (mode = 'lib' OR mode LIKE '%radio') GROUP BY ALL
 )
 SELECT day, media_id, row_number() OVER (PARTITION BY day ORDER BY n_plays DESC, media_id)::INT AS rank,
@@ -85,15 +87,17 @@ _CONTACTS = f"{EVENTS}, contacts AS (SELECT *, nullif(trim(lower(email), ' '), '
 
 VIRAL_CAMPAIGN_REPORT = f"""
 WITH {_CONTACTS}
-SELECT media_id, count(*) AS n_downloads, count(DISTINCT contact) AS n_contacts, count(contact) FILTER (turn = 1) AS n_won,
-       count(*) - count(visitor_cookie) AS n_new_visitors, count(DISTINCT ip_number) FILTER (ip_number != 0) AS n_addresses
+SELECT media_id, count(*) AS n_downloads, count(DISTINCT contact) AS n_contacts,
+       count(contact) FILTER (turn = 1) AS n_won, count(*) - count(visitor_cookie) AS n_new_visitors,
+       count(DISTINCT ip_number) FILTER (ip_number != 0) AS n_addresses
 FROM (SELECT *, row_number() OVER (PARTITION BY contact ORDER BY downloaded_at, request_id) AS turn FROM contacts)
 GROUP BY media_id"""
 
 VIRAL_VISITOR_CLUSTERS = f"""
 WITH RECURSIVE {_CONTACTS},
 traits AS MATERIALIZED (
-    SELECT request_id::VARCHAR AS a, unnest(['email ' || contact, 'cookie ' || nullif(visitor_cookie, '')]) AS b FROM contacts
+    SELECT request_id::VARCHAR AS a, unnest(['email ' || contact, 'cookie ' || nullif(visitor_cookie, '')]) AS b
+    FROM contacts
 ),
 steps AS MATERIALIZED (SELECT a, b FROM traits WHERE b IS NOT NULL UNION ALL SELECT b, a FROM traits),
 linked AS (
@@ -109,6 +113,7 @@ WITH {EVENTS}
 SELECT media_id, date_trunc('week', {utc_date_of("started_at")})::DATE, count(*), count(DISTINCT session_id)
 FROM plays WHERE session_id IS NOT NULL GROUP BY ALL"""
 
-TRUE_AUDIENCES = f"WITH {EVENTS} SELECT mode, list(DISTINCT session_id) FROM plays WHERE session_id IS NOT NULL GROUP BY mode"
+TRUE_AUDIENCES = f"""
+WITH {EVENTS} SELECT mode, list(DISTINCT session_id) FROM plays WHERE session_id IS NOT NULL GROUP BY mode"""
 
 TRUE_DURATIONS = f"WITH {EVENTS} SELECT mode, list(micros / 1e6) FROM closed WHERE micros >= 0 GROUP BY mode"

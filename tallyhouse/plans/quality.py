@@ -26,7 +26,9 @@ def duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
         "media_requests": "request_id",
         "media_deliveries": "request_id",
     }
-    return _by_table({name: constraints.duplicate_keys(scan_table(spark, input_dir, name), key) for name, key in keys.items()})
+    return _by_table(
+        {name: constraints.duplicate_keys(scan_table(spark, input_dir, name), key) for name, key in keys.items()}
+    )
 
 
 def orphan_rows(spark: SparkSession, input_dir: str) -> DataFrame:

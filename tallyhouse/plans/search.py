@@ -33,7 +33,8 @@ def search_codes(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Answer all saved searches from the stored index with the best codes, their documents and their tariff system."""
     catalog = open_catalog(spark, input_dir, output_dir, "documents")
     catalog.refresh_index()
-    hits = materialize(search.search_codes(catalog.index(), *scan_tables(spark, input_dir, "search_queries", "code_master")))
+    searches, master = scan_tables(spark, input_dir, "search_queries", "code_master")
+    hits = materialize(search.search_codes(catalog.index(), searches, master))
     found = attach(hits, catalog.documents(only=hits), "code_id")
     return found.select("query_id", "code_id", "rank", "score", "description", "system_id")
 

@@ -45,13 +45,18 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def schema(self, name: str) -> StructType:
+        """A table's columns."""
+        if name not in self:
+            raise LookupError(f"Table {name} has not been written to {self.root}.")
+        return StructType.fromJson(self.tables[name]["schema"])
+
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table's rows. With ``like``, a table that was never written is empty and has its columns."""
         if like is not None and name not in self:
             return like.limit(0)
-        table, base = self.tables[name], f"{self.root}/{name}"
-        schema = StructType.fromJson(table["schema"])
-        paths = [f"{base}/{folder}" for folder in table["folders"]]
+        schema, base = self.schema(name), f"{self.root}/{name}"
+        paths = [f"{base}/{folder}" for folder in self.tables[name]["folders"]]
         reader = self.spark.read.schema(schema)
         if paths:
             reader = reader.option("basePath", base)
@@ -95,7 +100,7 @@ class Transaction:
             raise ValueError(f"Table {name} is written twice in one transaction.")
         spark = self.before.spark
         kept = list(filter(keep, self.before.tables.get(name, {}).get("folders", [])))
-        if kept and _column_types(rows.schema) != _column_types(StructType.fromJson(self.before.tables[name]["schema"])):
+        if kept and _column_types(rows.schema) != _column_types(self.before.schema(name)):
             raise ValueError(f"The new rows of table {name} have other columns than the stored ones.")
         folder = f"write=w{uuid4().hex}"
         path = f"{self.before.root}/{name}/{folder}"

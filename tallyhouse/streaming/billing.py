@@ -26,9 +26,11 @@ def stream_monthly_charges(
 
     def upsert(change: Transaction, totals: DataFrame) -> None:
         touched = [row.month for row in totals.select("month").distinct().collect()]
-        bills = totals.join(subscriptions, "customer_id").select(*key, "customer_id", "user_days", billing.charge_cents())
+        priced = totals.join(subscriptions, "customer_id")
+        bills = priced.select(*key, "customer_id", "user_days", billing.charge_cents())
         stored = change.before.read("live_bills", like=bills).where(F.col("month").isin(touched))
-        change.replace_partitions("live_bills", bills.unionByName(stored.join(bills, key, "left_anti")), "month", touched)
+        merged = bills.unionByName(stored.join(bills, key, "left_anti"))
+        change.replace_partitions("live_bills", merged, "month", touched)
 
     spans = billing.active_spans(stream_table(spark, landing_dir, "subscription_users"), months)
     totals = spans.groupBy("customer_id", "month", "days_in_month").agg(F.sum("days").alias("user_days"))

@@ -1,11 +1,8 @@
 """Live views of the request and delivery logs.
 
-Both logs are expected to land in the order of ``logged_at``, give or take ``MAX_DISORDER``. That
-column carries the watermarks: it is stamped by the collector, so a client with a wrong clock cannot
-push them forward. Whether a row is late for a report is a rule on the row's own two times, which
-makes every result independent of where batches are cut.
-
-Joins with grants and other large static tables happen per batch in the sink, where Spark can split a hot token.
+Whether a row is too late for a report is a rule on the row's own two times, so no result depends on
+where batches are cut. Joins with grants and other large static tables happen per batch in the sink,
+where Spark can split a hot token.
 """
 
 from __future__ import annotations
@@ -17,26 +14,20 @@ from tallyhouse.functions.instants import DAY, HOUR, micros_between, period_star
 from tallyhouse.operators import events, visits
 from tallyhouse.operators.events import AUDIO_ROUTES
 from tallyhouse.operators.requests import AccessRules, route_requests
-from tallyhouse.plans import media_inputs as inputs
-from tallyhouse.plans.delivery import open_allowances, spend_allowances
-from tallyhouse.sources import folders
+from tallyhouse.plans.media_inputs import scan_rules
+from tallyhouse.plans.media_tables import open_allowances, spend_allowances
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
 from tallyhouse.sources.tables import scan_table, stream_table
+from tallyhouse.streaming.logs import MAX_DISORDER, each_once, end_signal, pair_logs
 from tallyhouse.streaming.sink import add_counts, drain
 
-MAX_DISORDER = HOUR
 MAX_PAIRING_GAP = DAY
 MAX_REPORT_DELAY = 2 * HOUR
 MAX_VISIT_DELAY = DAY
 STALL_AFTER = HOUR
 
-_TO_JUDGE = ("request_id", "requested_at", "logged_at", "route", "token", "track_ref")
-
-
-def _once(log: DataFrame, *more_keys: str) -> DataFrame:
-    """Drop resent rows. A copy has its first row's ``logged_at``, so the watermark bounds the state."""
-    return log.withWatermark("logged_at", f"{MAX_DISORDER} microseconds").dropDuplicates(["request_id", "logged_at", *more_keys])
+_TO_JUDGE = ["request_id", "requested_at", "logged_at", "route", "token", "track_ref"]
 
 
 def _requests(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -47,74 +38,55 @@ def _deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
     return stream_table(spark, landing_dir, "media_deliveries")
 
 
-def _pair(requests: DataFrame, deliveries: DataFrame, within: int, how: str, *more_keys: str) -> DataFrame:
-    """Join the two streams on the request, where their rows were logged at most ``within`` apart."""
-    keys = ["request_id", *more_keys]
-    others = _once(deliveries, *more_keys).withColumnsRenamed({name: f"delivery_{name}" for name in (*keys, "logged_at")})
-    # Added in halves: Spark takes 24 hours for a calendar day, which has 23 or 25 when the clocks change.
-    half = f"INTERVAL {within // 2} MICROSECONDS"
-    conditions = [f"{key} = delivery_{key}" for key in keys]
-    conditions += [f"delivery_logged_at >= logged_at - {half} - {half}", f"delivery_logged_at <= logged_at + {half} + {half}"]
-    return _once(requests, *more_keys).join(others, F.expr(" AND ".join(conditions)), how)
+def _judged(rules: AccessRules, batch: DataFrame) -> DataFrame:
+    return rules.narrowed_to(batch).judge(batch)
 
 
-def _delivered(spark: SparkSession, input_dir: str, rules: AccessRules, deliveries: DataFrame, *routes: str) -> DataFrame:
+def _transfers(rules: AccessRules, requests: DataFrame, deliveries: DataFrame, *routes: str) -> DataFrame:
     """A batch of deliveries with their accepted requests. Only the batch's own requests are routed and judged."""
-    requests = scan_table(spark, input_dir, "media_requests").join(deliveries, "request_id", "left_semi")
-    routed = materialize(route_requests(requests).where(F.col("route").isin(*routes)).select(*_TO_JUDGE))
+    routed = route_requests(requests.join(deliveries, "request_id", "left_semi"))
+    routed = materialize(routed.where(F.col("route").isin(*routes)).select(_TO_JUDGE))
     return events.with_deliveries(rules.narrowed_to(routed).accepted(routed, *routes), deliveries, "inner")
 
 
 def stream_playback_events(spark: SparkSession, input_dir: str, landing_dir: str, output_dir: str) -> DataFrame:
-    """Append playback events to the table ``live_events`` as requests pair up with deliveries logged within 24 hours."""
-    rules = inputs.scan_rules(spark, input_dir)
+    """Append playback events to ``live_events`` as requests pair up with deliveries logged within 24 hours."""
+    rules, store = scan_rules(spark, input_dir), TableStore(spark, output_dir)
 
     def append(change: Transaction, pairs: DataFrame) -> None:
-        played = events.playback_events(rules.narrowed_to(pairs).judge(pairs)).select(
+        played = events.playback_events(_judged(rules, pairs)).select(
             "request_id", "event_tag", "event_at", "media_id", "mode", utc_date("event_at").alias("event_date")
         )
         change.append("live_events", played, partition_by="event_date")
 
-    requests = _requests(spark, landing_dir).where(F.col("route").isin(*AUDIO_ROUTES))
-    requests = requests.select(*_TO_JUDGE)
-    store = TableStore(spark, output_dir)
-    drain(_pair(requests, _deliveries(spark, landing_dir).drop("paced_bytes"), MAX_PAIRING_GAP, "inner"), store, "live_events", append)
+    requests = _requests(spark, landing_dir).where(F.col("route").isin(*AUDIO_ROUTES)).select(_TO_JUDGE)
+    deliveries = _deliveries(spark, landing_dir).drop("paced_bytes")
+    drain(pair_logs(requests, deliveries, MAX_PAIRING_GAP, "inner"), store, "live_events", append)
     return store.read("live_events").drop("event_date")
 
 
 def stream_stalled_deliveries(
     spark: SparkSession, input_dir: str, landing_dir: str, output_dir: str, logs_ended: bool = False
 ) -> DataFrame:
-    """Append an alert to ``stall_alerts`` for each accepted request whose transfer is not reported closed within an hour.
+    """Raise an alert for each accepted request whose transfer is not reported closed within an hour.
 
-    An alert is raised once both logs have moved past the request's deadline. ``logs_ended`` declares
-    that no more rows will come, which raises the alerts of the requests that are still waiting.
+    An alert goes to ``stall_alerts`` once both logs have moved past the request's deadline.
+    ``logs_ended`` raises the alerts of all requests that still wait, and closes this stream for good.
     """
-    rules, store = inputs.scan_rules(spark, input_dir), TableStore(spark, output_dir)
+    rules, store = scan_rules(spark, input_dir), TableStore(spark, output_dir)
 
-    # The end is a row of its own in both streams, dated far enough ahead to pass every deadline.
-    end_folder = f"{store.root}/_progress/end_of_logs"
-    end = spark.sql("SELECT 0L AS request_id, TIMESTAMP'9999-01-01 00:00:00Z' AS logged_at")
-    folders.make_folder(spark, end_folder)
-    if logs_ended:
-        end.write.mode("append").parquet(end_folder)
-
-    def until_end(log: DataFrame) -> DataFrame:
-        # The state's schema must not depend on whether a batch holds the end, so what is never null gets a value.
-        ends = spark.readStream.schema(end.schema).parquet(end_folder).selectExpr("*", "'' AS route", "true AS is_end")
-        marked = log.withColumn("is_end", F.lit(False))
-        return marked.unionByName(ends, allowMissingColumns=True).select(*marked.columns)
-
-    def append(change: Transaction, pairs: DataFrame) -> None:
-        stalled = rules.narrowed_to(pairs).judge(pairs.where("NOT is_end")).where("outcome = 'accepted'")
+    def append(change: Transaction, unmatched: DataFrame) -> None:
+        stalled = _judged(rules, unmatched.where("NOT is_end")).where("outcome = 'accepted'")
         deadline = F.timestamp_micros(F.unix_micros("logged_at") + STALL_AFTER)
         change.append("stall_alerts", stalled.select("request_id", "route", deadline.alias("deadline")))
 
-    requests = _requests(spark, landing_dir).where("route != 'unrouted'")
-    requests = requests.select(*_TO_JUDGE)
+    # The end signal has no route, and the state's schema must allow for that from the first batch on.
+    requests = _requests(spark, landing_dir).withColumn("route", F.expr("nullif(route, 'unrouted')"))
+    requests = requests.where("route IS NOT NULL").select(_TO_JUDGE)
     closings = _deliveries(spark, landing_dir).where("ended_at IS NOT NULL").select("request_id", "logged_at")
-    pairs = _pair(until_end(requests), until_end(closings), STALL_AFTER, "left", "is_end")
-    drain(pairs.where("delivery_request_id IS NULL"), store, "stall_alerts", append, emits_on_watermark=True)
+    end = end_signal(spark, f"{store.root}/_progress/end_of_logs", logs_ended)
+    unmatched = pair_logs(requests, closings, STALL_AFTER, "left", end).where("delivery_request_id IS NULL")
+    drain(unmatched, store, "stall_alerts", append, emits_on_watermark=True)
     return store.read("stall_alerts")
 
 
@@ -123,18 +95,21 @@ def stream_payable_radio_hourly(spark: SparkSession, input_dir: str, landing_dir
 
     Plays logged more than two hours after their end are not counted, but kept in ``late_radio_plays``.
     """
-    rules = inputs.scan_rules(spark, input_dir)
+    rules, store = scan_rules(spark, input_dir), TableStore(spark, output_dir)
+    requests, key = scan_table(spark, input_dir, "media_requests"), ["hour_start", "mode"]
 
     def count(change: Transaction, deliveries: DataFrame) -> None:
-        plays = events.closed_plays(_delivered(spark, input_dir, rules, deliveries, *AUDIO_ROUTES)).where(events.IS_RADIO)
-        plays = materialize(plays.select("request_id", "media_id", "mode", "complete", "ended_at", "delivery_logged_at"))
+        plays = materialize(
+            events.closed_plays(_transfers(rules, requests, deliveries, *AUDIO_ROUTES))
+            .where(events.IS_RADIO)
+            .select("request_id", "media_id", "mode", "complete", "ended_at", "delivery_logged_at")
+        )
         is_late = micros_between("ended_at", "delivery_logged_at") > MAX_REPORT_DELAY
         in_time = plays.where(~is_late).withColumn("hour_start", period_start("ended_at", HOUR))
         change.append("late_radio_plays", plays.where(is_late))
-        add_counts(change, "radio_hours", events.payable_radio_plays(in_time, "hour_start", "mode"), ["hour_start", "mode"])
+        add_counts(change, "radio_hours", events.payable_radio_plays(in_time, *key), key)
 
-    store = TableStore(spark, output_dir)
-    drain(_once(_deliveries(spark, landing_dir)), store, "radio_hours", count)
+    drain(each_once(_deliveries(spark, landing_dir)), store, "radio_hours", count)
     return store.read("radio_hours")
 
 
@@ -144,11 +119,12 @@ def stream_token_redemption(spark: SparkSession, input_dir: str, landing_dir: st
     It shares its tables with ``redeem_tokens``, whose ledger recognises a repeat however late it
     comes. Returns the allowances that have been used.
     """
-    store = TableStore(spark, output_dir)
-    rules = open_allowances(store, inputs.scan_rules(spark, input_dir))
+    store, requests = TableStore(spark, output_dir), scan_table(spark, input_dir, "media_requests")
+    rules = open_allowances(store, scan_rules(spark, input_dir))
 
     def spend(change: Transaction, deliveries: DataFrame) -> None:
-        spend_allowances(change, _delivered(spark, input_dir, rules, deliveries, "download"))
+        once = materialize(deliveries.distinct())
+        spend_allowances(change, _transfers(rules, requests, once, "download"))
 
     drain(_deliveries(spark, landing_dir).where(events.IS_FULLY_SENT), store, "allowances", spend)
     return store.read("allowances").where("redeemed > 0").drop("opening_uses")
@@ -159,42 +135,42 @@ def stream_refusal_rates(spark: SparkSession, input_dir: str, landing_dir: str,
 
     Requests logged more than two hours after they were made are left out.
     """
-    rules = inputs.scan_rules(spark, input_dir)
+    rules, store = scan_rules(spark, input_dir), TableStore(spark, output_dir)
 
     def count(change: Transaction, requests: DataFrame) -> None:
         windows = (
-            rules.narrowed_to(requests)
-            .judge(requests)
+            _judged(rules, requests)
             .groupBy(F.window("requested_at", "1 hour", "15 minutes").start.alias("window_start"), "route")
             .agg(F.expr("count(*) AS n_requests"), F.expr("count_if(outcome != 'accepted') AS n_refused"))
         )
         add_counts(change, "refusal_windows", windows, ["window_start", "route"])
 
     in_time = micros_between("requested_at", "logged_at") <= MAX_REPORT_DELAY
-    requests = _requests(spark, landing_dir).where("route != 'unrouted'").where(in_time)
-    store = TableStore(spark, output_dir)
-    drain(_once(requests.select(*_TO_JUDGE)), store, "refusal_windows", count)
+    requests = _requests(spark, landing_dir).where("route != 'unrouted'").where(in_time).select(_TO_JUDGE)
+    drain(each_once(requests), store, "refusal_windows", count)
     return store.read("refusal_windows").withColumn("refused_share", F.expr("n_refused / n_requests"))
 
 
 def stream_listening_visits(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
     """Cut each session's requests into visits as they arrive; a pause of over 30 minutes starts a new one.
 
-    Requests logged more than 24 hours late are left out. Any other can still extend or join visits,
-    so these stay in ``open_visits`` until that is impossible, and then move to ``closed_visits``. Returns both.
+    Requests logged more than 24 hours late are left out. Any other can still extend or join visits, so
+    these stay in ``open_visits`` until that is impossible, and then move to ``closed_visits``. Returns both.
     """
+    store = TableStore(spark, output_dir)
 
     def merge(change: Transaction, requests: DataFrame) -> None:
         clock = requests.agg(F.unix_micros(F.max("logged_at"))).first()[0] or 0
         fragments = visits.visit_fragments(requests)
-        merged = materialize(visits.merge_visits(fragments.unionByName(change.before.read("open_visits", like=fragments))))
+        still_open = change.before.read("open_visits", like=fragments)
+        merged = materialize(visits.merge_visits(fragments.unionByName(still_open)))
         is_closed = F.unix_micros("last_at") < clock - MAX_DISORDER - MAX_VISIT_DELAY - visits.MAX_PAUSE
         change.append("closed_visits", merged.where(is_closed))
         change.replace("open_visits", merged.where(~is_closed))
 
     in_time = micros_between("requested_at", "logged_at") <= MAX_VISIT_DELAY
     requests = _requests(spark, landing_dir).where("session_id IS NOT NULL").where(in_time)
-    store = TableStore(spark, output_dir)
-    drain(_once(requests.select("request_id", "logged_at", "session_id", "requested_at", "route")), store, "visits", merge)
+    requests = requests.select("request_id", "logged_at", "session_id", "requested_at", "route")
+    drain(each_once(requests), store, "visits", merge)
     state = store.snapshot()
     return state.read("closed_visits").unionByName(state.read("open_visits"))

@@ -86,8 +86,10 @@ class OddTables:
         def user() -> tuple:
             start = self._pick(date(2022, 12, 31), date(2024, 1, 31), date(2024, 6, 30), date(2024, 12, 1))
             start += timedelta(days=self._pick(-200, -14, 0, 0, 1, 10, 29, 31))
-            end = self._pick(None, date(2099, 1, 1), *(start + timedelta(days=n) for n in (-3, -1, 0, 1, 10, 14, 45, 400)))
-            return self._hot(1, range(30)), self._pick("A", None), self._hot(1, range(9)), self._pick(*[start] * 9, None), end
+            ends = [start + timedelta(days=n) for n in (-3, -1, 0, 1, 10, 14, 45, 400)]
+            end = self._pick(None, date(2099, 1, 1), *ends)
+            who = self._hot(1, range(30)), self._pick("A", None), self._hot(1, range(9))
+            return *who, self._pick(*[start] * 9, None), end
 
         prices = [359, 45, 5, -45, 0, None, 2**53 + 1, 1, 100, 77]
         customers = [1, 1, 2, 3, 4, 5, 6, 7, 50, 3]
@@ -114,14 +116,17 @@ class OddTables:
         at = START + timedelta(minutes=30 * self._hot(50, range(-4, 150))) + self._pick(0, 0, 0, 1) * MICROSECOND
         delay = timedelta(hours=self._pick(0, 0, 0, 0, 0, -1, 2, 24)) + self._pick(0, 0, 1) * MICROSECOND
         session = self._hot(1, [*range(12), None])
-        return request_id, session, at, parameters, cookies, *self.random.choices(ADDRESSES, k=2), self._text(), at + delay
+        addresses = self.random.choices(ADDRESSES, k=2)
+        return request_id, session, at, parameters, cookies, *addresses, self._text(), at + delay
 
     def _delivery(self, request_id: int, requested_at: datetime, logged_at: datetime) -> tuple:
         started = requested_at + timedelta(seconds=self._pick(0, 0, 0, 1, -1))
         ended = started + timedelta(seconds=self._pick(-5, 0, 2, 29.999999, 30, 30, 1800, 3600, 9000))
-        logged = logged_at + timedelta(hours=self._pick(0, 0, 0, 0, 1, -1, 24, -24)) + self._pick(0, 0, 1, -1) * MICROSECOND
+        logged = logged_at + timedelta(hours=self._pick(0, 0, 0, 0, 1, -1, 24, -24))
+        logged += self._pick(0, 0, 1, -1) * MICROSECOND
         reason = self._pick(*["eof"] * 8, "disconnect", "disconnect", "error", "EOF", None)
-        return request_id, started, self._pick(*[ended] * 12, None), reason, self._pick(0, 4688, 7500, 2**45, -1, None), logged
+        ended = self._pick(*[ended] * 12, None)
+        return request_id, started, ended, reason, self._pick(0, 4688, 7500, 2**45, -1, None), logged
 
     def _media(self) -> dict[str, list[tuple]]:
         def media(media_id: int) -> tuple:
@@ -132,17 +137,19 @@ class OddTables:
 
         def grant(number: int) -> tuple:
             expires = self._pick(*[START + timedelta(days=9)] * 8, START + timedelta(hours=25), None)
-            fraction = self._pick(None, *map(Decimal, ("0", "0.7", "0.70000001", "0.7004", "0.99999999", "1", "9.5", "-0.1")))
+            fraction = self._pick(None, *map(Decimal, "0 0.7 0.70000001 0.7004 0.99999999 1 9.5 -0.1".split()))
             mode = self._pick(*MODES * 2, *ODD_MODES)
-            return f"t+{number}/x", self._hot(1, [*range(26), None]), mode, expires, fraction, self._hot(0, [*range(9), None])
+            media_id, token_id = self._hot(1, [*range(26), None]), self._hot(0, [*range(9), None])
+            return f"t+{number}/x", media_id, mode, expires, fraction, token_id
 
         grants = [("hot+token", 1, "artist_radio", START + timedelta(days=9), None, 1), *map(grant, range(120))]
         requests = [self._request(number, [row[0] for row in grants]) for number in range(900)]
         deliveries = [self._delivery(row[0], row[2], row[8]) for row in requests if self.random.random() < 0.92]
+        deliveries += [self._delivery(-number, START, START) for number in range(1, 20)]
         return {
             "media_objects": [media(number) for number in range(24)],
             "media_tokens": list(enumerate([7, 12, 1, 2, 3, 0, -1, None])),
             "media_grants": grants,
             "media_requests": self._with_repeats(requests),
-            "media_deliveries": self._with_repeats(deliveries + [self._delivery(-n, START, START) for n in range(1, 20)]),
+            "media_deliveries": self._with_repeats(deliveries),
         }

@@ -98,8 +98,10 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows, in an order that depends only on their values. Timestamps are in UTC."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    columns = (column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
-    return sorted(zip(*(column.to_pylist() for column in columns)), key=lambda row: [(value is None, value) for value in row])
+    utc = pa.timestamp("us", "UTC")
+    columns = [(column.cast(utc) if pa.types.is_timestamp(column.type) else column) for column in table.columns]
+    listed = zip(*(column.to_pylist() for column in columns))
+    return sorted(listed, key=lambda row: [(value is None, value) for value in row])
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:

@@ -23,8 +23,8 @@ def test_bills_worked_out_by_hand(spark, tmp_path):
     cases = [
         ("one leaves, one stays", 359, [(date(2021, 11, 4), april(10)), (date(2021, 12, 4), None)], 479),
         ("no users", 359, [], 0),
-        ("a half rounds up", 5, [(april(16), None)], 3),
-        ("a negative half rounds down", -5, [(april(16), None)], -3),
+        ("a half goes up", 5, [(april(16), None)], 3),
+        ("a negative half goes down", -5, [(april(16), None)], -3),
         ("a tie that floats miss", 45, [(april(10), None)], 32),
         ("rounded once, not per user", 10, [(april(1), april(1))] * 3, 1),
         ("reversed dates", 359, [(april(20), april(10))], 0),

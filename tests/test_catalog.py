@@ -16,10 +16,24 @@ from tallyhouse.sources.tables import scan_table
 from tests.support import frame, stop_at_commit, tuples, write_tables
 
 TABLES = {
-    "code_master": [(1, 0, "Animals"), (2, 1, "Cows", False), (3, 2, "Beef", True, 1), (4, 2, "Beef cuts", True, 2), (7, 2, "Milk", True, 1)],
+    "code_master": [
+        (1, 0, "Animals"),
+        (2, 1, "Cows", False),
+        (3, 2, "Beef", True, 1),
+        (4, 2, "Beef cuts", True, 2),
+        (7, 2, "Milk", True, 1),
+    ],
     "code_documents": [(3, "x"), (4, None), (7, "z")],
     "description_history": [(40, 3, "old")],
-    "description_queue": [(1, 3, "ribs"), (2, 4, "b&c"), (3, 3, None), (4, 2, "herd"), (4, 2, "herd"), (6, 99, "stray"), (9, 7, "late")],
+    "description_queue": [
+        (1, 3, "ribs"),
+        (2, 4, "b&c"),
+        (3, 3, None),
+        (4, 2, "herd"),
+        (4, 2, "herd"),
+        (6, 99, "stray"),
+        (9, 7, "late"),
+    ],
     "search_queries": [(1, "cows beef", 1, 2), (2, "rib", None, None)],
 }
 REFRESHED = [(3, "x ribs", 2), (4, " b&c", 1), (7, "z late", 1)]
@@ -109,7 +123,8 @@ def test_the_index_catches_up_with_any_mix_of_changes(spark, catalog, master):
     assert tuples(catalog.documents()) == [(3, " Cows Beef", 1), (4, " Cows Beef cuts", 0), (7, " Cows Milk late", 1)]
     assert_index_is_current(catalog)
 
-    changes = catalog.replace_documents(frame(spark, [(3, None), (7, " Cows Milk late"), (8, "Goats")], "code_documents"))
+    edition = frame(spark, [(3, None), (7, " Cows Milk late"), (8, "Goats")], "code_documents")
+    changes = catalog.replace_documents(edition)
     assert tuples(changes) == [(3, "updated"), (4, "deleted"), (8, "inserted")]
     catalog.refresh_index()
     assert_index_is_current(catalog)

@@ -57,7 +57,10 @@ def test_log_entries_worked_out_by_hand(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "sql", "commit"),
-    [(delivery.media_event_log, delivery_sql.MEDIA_EVENT_LOG, 1), (delivery.redeem_tokens, delivery_sql.REDEEM_TOKENS, 2)],
+    [
+        (delivery.media_event_log, delivery_sql.MEDIA_EVENT_LOG, 1),
+        (delivery.redeem_tokens, delivery_sql.REDEEM_TOKENS, 2),
+    ],
     ids=["event log", "allowances"],
 )
 def test_stops_and_overlapping_logs_count_nothing_twice(spark, odd_rows, odd_dir, tmp_path, job, sql, commit):

@@ -18,6 +18,11 @@ from tests.support import frame
 a_few_batches = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
 
+def batch_of(values: st.SearchStrategy) -> st.SearchStrategy:
+    """Many values per example, because each example costs a Spark job."""
+    return st.lists(values, min_size=100, max_size=100)
+
+
 def apply(spark, function, values, schema="value string"):
     rows = frame(spark, [value if isinstance(value, tuple) else (value,) for value in values], schema)
     return [row[0] for row in rows.select(function(*map(F.col, rows.columns))).collect()]
@@ -49,7 +54,7 @@ def plain_terms(value: str) -> list[str]:
 
 
 @a_few_batches
-@given(st.lists(st.text("aeiustnhoTHISÉñßøǻя7́̈  ,\n_", max_size=25), min_size=100, max_size=100))
+@given(batch_of(st.text("aeiustnhoTHISÉñßøǻя7́̈  ,\n_", max_size=25)))
 def test_terms_equal_a_plain_reading_of_the_rules(spark, values):
     assert apply(spark, text.terms, values) == [plain_terms(value) for value in values]
 
@@ -72,7 +77,8 @@ def test_escaping_happens_once_per_character(spark):
 
 def test_only_plain_ipv4_addresses_get_a_number(spark):
     cases = {"192.0.2.1": 3221225985, "000.0.01.255": 511, "": 0, None: 0}
-    cases |= dict.fromkeys(["192.0.2.256", "192.0.2", "192.0.2.1\n", "192.0.2.1, 192.0.2.2", "0192.0.2.1", "::1", "١.٢.٣.٤"])
+    cases |= dict.fromkeys(["192.0.2.256", "192.0.2", "192.0.2.1\n", "192.0.2.1, 192.0.2.2", "0192.0.2.1"])
+    cases |= dict.fromkeys(["::1", "١.٢.٣.٤"])
     assert apply(spark, web.ip_number, cases) == list(cases.values())
 
 
@@ -82,12 +88,13 @@ def test_dates_are_utc_on_both_sides_of_1970(spark):
 
 
 @a_few_batches
-@given(st.lists(st.tuples(st.integers(-(2**58), 2**58), st.integers(0, 800), st.integers(28, 31)), min_size=100, max_size=100))
+@given(batch_of(st.tuples(st.integers(-(2**58), 2**58), st.integers(0, 800), st.integers(28, 31))))
 def test_prorating_is_exact_where_the_product_would_overflow(spark, bills):
     def exact(price: int, days: int, days_in_month: int) -> int:
         return math.floor(Fraction(abs(price) * days, days_in_month) + Fraction(1, 2)) * (-1 if price < 0 else 1)
 
-    assert apply(spark, money.prorated_cents, bills, "price bigint, days bigint, n int") == [exact(*bill) for bill in bills]
+    charged = apply(spark, money.prorated_cents, bills, "price bigint, days bigint, days_in_month int")
+    assert charged == [exact(*bill) for bill in bills]
 
 
 @pytest.mark.parametrize("names", [["2024-1"], ["2024-13"], ["2024-01-01"], ["2024-01\n"], ["24-01"], "2024-01", []])

@@ -25,14 +25,16 @@ def plain_closure(parents: dict[int, int | None]) -> set[tuple]:
 
 
 def test_paths_skip_the_root_and_turn_null_below_a_null(spark):
-    codes = [(1, 0, "Animals"), (2, 1, "Cows"), (3, 2, "Beef"), (5, 1, None), (6, 5, "Wool"), (8, 0, None), (9, 8, "Oak")]
+    codes = [(1, 0, "Animals"), (2, 1, "Cows"), (3, 2, "Beef"), (5, 1, None), (6, 5, "Wool"), (8, 0), (9, 8, "Oak")]
     paths = hierarchy.path_descriptions(frame(spark, codes, "code_master")).select("code_id", "description")
     assert dict(tuples(paths)) == {1: "", 2: " Cows", 3: " Cows Beef", 5: None, 6: None, 8: "", 9: " Oak"}
 
 
 @pytest.mark.parametrize("job", [trees.hierarchy_closure, documents.seed_code_documents])
 def test_stored_jobs_take_100_levels_and_write_nothing_for_101(spark, tmp_path, job):
-    deep, too_deep = (write_tables(tmp_path / str(n), {"code_master": chain(n), "code_documents": []}) for n in (101, 102))
+    deep, too_deep = (
+        write_tables(tmp_path / str(n), {"code_master": chain(n), "code_documents": []}) for n in (101, 102)
+    )
     assert job(spark, deep).count() in (101, 101 * 102 // 2)
     with pytest.raises(hierarchy.TooDeepError):
         job(spark, too_deep, str(tmp_path / "out"))
@@ -61,7 +63,8 @@ def test_an_edited_closure_equals_one_built_afresh(spark, odd_dir, odd_rows, tmp
     trees.hierarchy_closure(spark, odd_dir, store.root)
     for _ in range(2):
         before, codes = plain_closure(parents), [*parents, 9999, 5000]
-        edits = {code: (generator.choice([*codes, None, code]), generator.random() < 0.3) for code in generator.sample(codes, 12)}
+        edited = generator.sample(codes, 12)
+        edits = {code: (generator.choice([*codes, None, code]), generator.random() < 0.3) for code in edited}
         edits[9999] = (codes[0], False)
         parents |= {code: parent for code, (parent, _) in edits.items()}
         parents = {code: parent for code, parent in parents.items() if not (code in edits and edits[code][1])}
@@ -71,4 +74,5 @@ def test_an_edited_closure_equals_one_built_afresh(spark, odd_dir, odd_rows, tmp
         after = plain_closure(parents)
         stored = tuples(store.read("closure"))
         assert (len(stored), set(stored)) == (len(after), after)
-        assert {(change == "inserted", *pair) for change, *pair in tuples(changes)} == {(p in after, *p) for p in before ^ after}
+        expected = {("inserted" if pair in after else "deleted", *pair) for pair in before ^ after}
+        assert set(tuples(changes)) == expected

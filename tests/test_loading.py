@@ -7,6 +7,7 @@ import gzip
 import json
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
@@ -22,26 +23,40 @@ def json_lines(table: str, rows: list[tuple]) -> str:
     return "".join(json.dumps(dict(zip(names, row)), default=datetime.isoformat) + "\n" for row in rows)
 
 
-@pytest.mark.parametrize(("file_format", "line_end"), [("csv", "\n"), ("csv", "\r\n"), ("json", "\n")])
-def test_descriptions_survive_the_round_trip(spark, odd_rows, odd_dir, tmp_path, file_format, line_end):
-    queue, landing = odd_rows["description_queue"], tmp_path / "landing"
-    records = [*queue, ("x", 1, "bad id"), (None, 1, "no id")]
-    landing.mkdir()
-    with open(landing / f"queue.{file_format}", "w", encoding="utf-8", newline="") as file:
+def land_queue(folder: Path, records: list[tuple], file_format: str, line_end: str = "\n") -> str:
+    folder.mkdir()
+    with open(folder / f"queue.{file_format}", "w", encoding="utf-8", newline="") as file:
         if file_format == "csv":
             writer = csv.writer(file, quoting=csv.QUOTE_STRINGS, lineterminator=line_end)
             writer.writerows([("id", "code_id", "description"), *records])
         else:
             file.write(json_lines("description_queue", records))
+    return str(folder)
+
+
+@pytest.mark.parametrize(("file_format", "line_end"), [("csv", "\n"), ("csv", "\r\n"), ("json", "\n")])
+def test_descriptions_survive_the_round_trip(spark, odd_rows, odd_dir, tmp_path, file_format, line_end):
+    awkward = ['"', '""', "\\", "\n", "\r", ",", "﻿a", "a b\x85", "\\\\N", "'"]
+    queue = odd_rows["description_queue"] + [(300 + n, 1, text) for n, text in enumerate(awkward)]
+    landing = land_queue(tmp_path / "landing", [*queue, ("x", 1, "bad id"), (None, 1, "no id")], file_format, line_end)
 
     store = TableStore(spark, str(tmp_path / "out"))
-    loaded = tuples(loading.load_queue_files(spark, odd_dir, str(landing), store.root, file_format, line_end == "\r\n"))
+    loaded = tuples(loading.load_queue_files(spark, odd_dir, landing, store.root, file_format, line_end == "\r\n"))
     assert {row[:3]: row[3] for row in loaded} == Counter(queue)
     assert {row[4] for row in loaded} == {"valid", "null_code", "unknown_code", "too_long"}
     unreadable = sorted(text for _, text in tuples(store.read("unreadable_descriptions")))
     assert len(unreadable) == 2 and all(any(hint in text for text in unreadable) for hint in ("bad id", "no id"))
 
 
+@pytest.mark.parametrize(
+    "file_format",
+    ["json", pytest.param("csv", marks=pytest.mark.xfail(strict=True, reason="Spark's CSV parser drops them"))],
+)
+def test_nul_characters_survive(spark, odd_dir, tmp_path, file_format):
+    landing = land_queue(tmp_path / "landing", [(1, 1, 'a"\0b')], file_format)
+    assert tuples(loading.load_queue_files(spark, odd_dir, landing, file_format=file_format))[0][2] == 'a"\0b'
+
+
 def test_request_logs_survive_the_round_trip(spark, odd_rows, odd_dir, tmp_path):
     lines = json_lines("media_requests", odd_rows["media_requests"])
     day = tmp_path / "landing" / "2024-03-09"
@@ -59,7 +74,8 @@ def test_only_media_files_are_loaded_and_their_bytes_are_kept(spark, tmp_path):
     landing = tmp_path / "landing"
     (landing / "more").mkdir(parents=True)
     media = {"7.mp3": bytes(range(256)), "more/8.xml": b"<wave/>", "-9.wav": b"\x1f\x8b\x00"}
-    for name, content in {**media, **dict.fromkeys(["notes.txt", "intro.mp3", "7.mp3.bak", f"{10**30}.mp3"], b"x")}.items():
+    others = dict.fromkeys(["notes.txt", "intro.mp3", "7.mp3.bak", f"{10**30}.mp3"], b"x")
+    for name, content in (media | others).items():
         (landing / name).write_bytes(content)
     assert tuples(loading.load_media_files(spark, str(landing))) == [
         (-9, "wav", 3, media["-9.wav"]),

@@ -17,13 +17,17 @@ from tests.support import frame, run_sql, tuples, write_tables
 SPLIT = datetime(2024, 3, 11, tzinfo=UTC)
 
 
+def known_code_rows(folder: str, table: str) -> list[tuple]:
+    return tuples(run_sql(folder, f"SELECT DISTINCT * FROM {table} SEMI JOIN code_master USING (code_id)"))
+
+
 def commonest(counts: Counter):
     return min(counts, key=lambda value: (-counts[value], value))
 
 
 def test_suggestions_beat_looking_up_the_same_text_and_know_when_they_are_right(spark, medium_dir):
     history, queue = (
-        tuples(run_sql(medium_dir, f"SELECT DISTINCT * FROM {name} SEMI JOIN code_master USING (code_id) WHERE description NOT NULL"))
+        [row for row in known_code_rows(medium_dir, name) if row[2] is not None]
         for name in ("description_history", "description_queue")
     )
     by_text, overall = defaultdict(Counter), Counter(code for _, code, _ in history)
@@ -50,7 +54,7 @@ def test_suggestions_cover_odd_rows_and_ignore_the_filed_code(spark, odd_rows, o
 
 def test_deliberately_swapped_codes_are_flagged(spark, medium_dir, tmp_path):
     tables = {name: tuples(run_sql(medium_dir, f"FROM {name}")) for name in ("code_master", "description_history")}
-    queue = tuples(run_sql(medium_dir, "SELECT DISTINCT * FROM description_queue SEMI JOIN code_master USING (code_id)"))
+    queue = known_code_rows(medium_dir, "description_queue")
     swapped = {row[0]: other[1] for row, other in zip(queue[::10], queue[5::10]) if row[1] != other[1]}
     tables["description_queue"] = [(n, swapped.get(n, code), text) for n, code, text in queue]
 
@@ -66,7 +70,8 @@ def test_the_thesaurus_learns_substitutes_and_not_brands_or_habits_of_one_code(s
     filed += [(n, f"Couches {nouns[n]} 42") for n in range(4)] + [(n, f"acme sofa {nouns[n]}") for n in range(4)]
     filed += [(50, "plain gizmo")] * 40 + [(999, "couch"), (12345, "couch")]
     history = [(n, *row) for n, row in enumerate(filed)]
-    learned = thesaurus.learn_thesaurus(frame(spark, history, "description_history"), frame(spark, master, "code_master"))
+    archived = frame(spark, history, "description_history")
+    learned = thesaurus.learn_thesaurus(archived, frame(spark, master, "code_master"))
     assert [row[:4] for row in tuples(learned)] == [("couche", "sofa", 4, 1.0)]
 
     tables = {"code_master": master, "description_history": history, "search_queries": [(1, "couch", None, 10)]}
@@ -89,7 +94,8 @@ def test_skip_predictions_do_not_see_how_later_plays_end(spark, odd_rows, odd_di
     folders = odd_dir, write_tables(tmp_path, {**odd_rows, "media_deliveries": stretched})
     real, changed = (tuples(predictions.predict_radio_skips(spark, folder)) for folder in folders)
     later = f"SELECT request_id, NOT complete FROM closed WHERE mode LIKE '%radio' AND started_at >= '{SPLIT}'"
-    assert [row[:2] for row in real] == tuples(run_sql(odd_dir, f"WITH {EVENTS} {later}")) != [row[:2] for row in changed]
+    labels = tuples(run_sql(odd_dir, f"WITH {EVENTS} {later}"))
+    assert [row[:2] for row in real] == labels != [row[:2] for row in changed]
     assert [row[2] for row in real] == pytest.approx([row[2] for row in changed])
     assert all(0 < p < 1 for *_, p in real)
 
@@ -122,7 +128,8 @@ def test_recommendations_beat_the_chart(spark, large_dir):
         (heard if at < SPLIT else later)[session].add(track)
     sessions = Counter(track for tracks in heard.values() for track in tracks)
     chart = sorted(sessions, key=lambda track: (-sessions[track], track))
-    baseline = sum(bool(later[s].intersection([t for t in chart if t not in tracks][:5])) for s, tracks in heard.items())
+    charted = {session: [track for track in chart if track not in tracks][:5] for session, tracks in heard.items()}
+    baseline = sum(not later[session].isdisjoint(tracks) for session, tracks in charted.items())
 
     proposed = tuples(predictions.recommend_radio_tracks(spark, large_dir))
     assert [row[:2] for row in proposed] == [(session, rank) for session in sorted(heard) for rank in range(1, 6)]
@@ -133,13 +140,15 @@ def test_recommendations_beat_the_chart(spark, large_dir):
 def test_a_session_gets_all_unheard_tracks_if_few_are_left(spark):
     heard = {1: range(9), 2: range(7), 3: [8, 8]}
     listens = [(session, track, SPLIT) for session, tracks in heard.items() for track in tracks]
-    proposed = tuples(radio_recommender.recommend_tracks(frame(spark, listens, "session_id long, media_id long, ended_at timestamp")))
+    listens = frame(spark, listens, "session_id bigint, media_id bigint, ended_at timestamp")
+    proposed = tuples(radio_recommender.recommend_tracks(listens))
     assert Counter(session for session, _, _ in proposed) == {2: 2, 3: 5}
     assert {track for session, _, track in proposed if session == 2} == {7, 8}
 
 
 @pytest.mark.parametrize(
-    "name", ["suggest_codes", "learn_search_thesaurus", "predict_radio_skips", "predict_seat_churn", "recommend_radio_tracks"]
+    "name",
+    ["suggest_codes", "learn_search_thesaurus", "predict_radio_skips", "predict_seat_churn", "recommend_radio_tracks"],
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, name):
     assert tuples(getattr(predictions, name)(spark, empty_dir)) == []

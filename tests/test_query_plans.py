@@ -20,6 +20,10 @@ def as_if_large(spark):
         yield
 
 
+def all_bills(spark, folder: str):
+    return billing.monthly_charges(*scan_tables(spark, folder, "subscriptions", "subscription_users"), DEFAULT_MONTHS)
+
+
 def shuffle_keys(plan: str) -> list[str]:
     return sorted(re.findall(r"[-:] Exchange hashpartitioning\((\w+)#", plan))
 
@@ -36,14 +40,14 @@ def test_promotional_downloads_do_not_read_the_grants(spark, odd_dir):
 
 def test_generated_code_stays_small_enough_for_the_jit(spark, odd_dir):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        bills = billing.monthly_charges(*scan_tables(spark, odd_dir, "subscriptions", "subscription_users"), DEFAULT_MONTHS)
+        bills = all_bills(spark, odd_dir)
         for rows in (delivery.playback_events(spark, odd_dir), media_reports.shared_grant_audit(spark, odd_dir), bills):
             code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
             assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
 def test_billing_shuffles_each_table_once_and_sums_before_it(spark, odd_dir):
-    plan = executed_plan(billing.monthly_charges(*scan_tables(spark, odd_dir, "subscriptions", "subscription_users"), DEFAULT_MONTHS))
+    plan = executed_plan(all_bills(spark, odd_dir))
     assert shuffle_keys(plan) == ["customer_id"] * 2
     assert "partial_sum" in plan and "name:string" not in plan
 

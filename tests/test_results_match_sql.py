@@ -16,7 +16,8 @@ def stated_jobs() -> dict[str, tuple]:
     found = {}
     for module in MODULES:
         jobs, statements = (vars(import_module(f"tallyhouse.plans.{module}{suffix}")) for suffix in ("", "_sql"))
-        found |= {name: (job, statements[name.upper()]) for name, job in jobs.items() if callable(job) and name.upper() in statements}
+        stated = [name for name, job in jobs.items() if callable(job) and name.upper() in statements]
+        found |= {name: (jobs[name], statements[name.upper()]) for name in stated}
     return found
 
 

@@ -20,7 +20,8 @@ def test_every_method_finds_exactly_the_best_matches(spark, broadcast_bytes):
 
     docs = {doc: {term: generator.choice([0, 1, 2, 5]) for term in some_terms(6)} for doc in range(-5, 400)}
     base = {doc: generator.choice([-3, 0, 0, 1]) for doc in docs}
-    queries = dict(enumerate([*(some_terms(generator.randint(1, 5)) for _ in range(150)), vocabulary[:25], ["unknown"]]))
+    short = [some_terms(generator.randint(1, 5)) for _ in range(150)]
+    queries = dict(enumerate([*short, vocabulary[:25], ["unknown"]]))
 
     expected = []
     for query, terms in queries.items():
@@ -28,7 +29,8 @@ def test_every_method_finds_exactly_the_best_matches(spark, broadcast_bytes):
         ranked = sorted((-base[doc] - sum(points), doc) for doc, points in shared.items() if points)
         expected += [(query, doc, -loss, rank) for rank, (loss, doc) in enumerate(ranked[:3], 1)]
 
-    asked = frame(spark, [(query, term) for query, terms in queries.items() for term in terms], "query bigint, term string")
+    pairs = [(query, term) for query, terms in queries.items() for term in terms]
+    asked = frame(spark, pairs, "query bigint, term string")
     rows = [(term, doc, points, base[doc]) for doc, held in docs.items() for term, points in held.items()]
     weights = frame(spark, rows, "term string, doc bigint, points bigint, base bigint")
     assert tuples(top_matches.best_matches(asked, weights, 3, broadcast_bytes)) == sorted(expected)
@@ -66,13 +68,14 @@ def test_suggestions_equal_a_comparison_with_the_whole_vocabulary(spark):
 
 
 def test_expanded_search_finds_forms_and_synonyms(spark):
-    texts = [(1, "woven fibres"), (2, "weaving looms"), (3, "kitchen knives"), (4, "moulded tubes"), (5, "tubs"), (6, None)]
+    texts = list(enumerate(["woven fibres", "weaving looms", "kitchen knives", "moulded tubes", "tin tubs", None], 1))
     index = TextIndex.of_documents(frame(spark, texts, "code_documents"), "code_id", "description")
     asked = ["weave fiber", "knife", "molding", "tubing", "of the", None]
     searches = frame(spark, [(number, text, None, 5) for number, text in enumerate(asked)], "search_queries")
     master = frame(spark, [(code,) for code, _ in texts], "code_master")
 
-    hits = tuples(expanded_search.search_inflected_forms(index, searches, master, expanded_search.spelling_thesaurus(spark)))
+    thesaurus = expanded_search.spelling_thesaurus(spark)
+    hits = tuples(expanded_search.search_inflected_forms(index, searches, master, thesaurus))
     assert [hit[:3] for hit in hits] == [(0, 1, 1), (0, 2, 2), (1, 3, 1), (2, 4, 1), (3, 4, 1)]
     # One occurrence in a document of average length earns 1 / 2.2 of what a term can.
     assert [hit[3] for hit in hits] == [303, 151, 454, 454, 454]

@@ -23,7 +23,9 @@ def crowded_dir(spark, tmp_path_factory) -> str:
         "media_tokens": [],
     }
     folder = write_tables(tmp_path_factory.mktemp("crowded"), tables)
-    plays = spark.range(0, 200_000, 1, 4).selectExpr("id AS request_id", "timestamp_seconds(1708300800 + id * 5) AS logged_at")
+    plays = spark.range(0, 200_000, 1, 4).selectExpr(
+        "id AS request_id", "timestamp_seconds(1708300800 + id * 5) AS logged_at"
+    )
     plays.selectExpr(
         "*",
         "logged_at AS requested_at",
