@@ -62,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
                 default=argparse.SUPPRESS,
                 **_OPTION_KINDS[parameter.annotation.removesuffix(" | None")],
             )
+        command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
         command.add_argument("--save", metavar="DIR", help="write the result as Parquet to this new folder")
         command.add_argument("--show", metavar="N", type=int, help="print the first N rows of the result")
     return parser
@@ -71,11 +72,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that ``arguments`` name, in the active session or a new one."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    name, save, show = (options.pop(key) for key in ("job", "save", "show"))
+    name, conf, save, show = (options.pop(key) for key in ("job", "conf", "save", "show"))
     if not (save or show or "output_dir" in options):
         parser.error(f"{name} is a report: give --save or --show")
 
-    result = jobs()[name](SparkSession.getActiveSession() or build_session(f"tallyhouse {name}"), **options)
+    settings = dict(setting.split("=", 1) for setting in conf)
+    spark = SparkSession.getActiveSession() or build_session(f"tallyhouse {name}", settings)
+    result = jobs()[name](spark, **options)
     if save:
         result.write.parquet(save)
     if show:

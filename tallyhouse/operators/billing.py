@@ -76,8 +76,12 @@ def _subscription_months(
 ) -> DataFrame:
     """One row per month and subscription, or customer without one, with ``measures`` of the customer's users."""
     months = checked_months(months)
-    totals = _monthly_totals(users, ["customer_id"], months, **measures)
-    return _by_month(subscriptions.join(totals, "customer_id", "full"), months, *measures)
+    # Spark would add this filter to only one of the two joins below, and then read the users twice.
+    totals = _monthly_totals(users.where("customer_id IS NOT NULL"), ["customer_id"], months, **measures)
+    # Not one full outer join, which Spark cannot split for a customer with very many subscriptions.
+    subscribed = attach(subscriptions, totals, "customer_id", "left")
+    unsubscribed = totals.join(subscriptions.select("customer_id").distinct(), "customer_id", "left_anti")
+    return _by_month(subscribed.unionByName(unsubscribed, allowMissingColumns=True), months, *measures)
 
 
 def charge_cents() -> Column:

@@ -77,7 +77,7 @@ def route_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-# The checks in the order in which the server makes them. A sample link never expires, whatever its grant says.
+# The checks in order. The sample route checks neither expiry nor mode, and a null mode means that no grant was found.
 _OUTCOME = f"""CASE
     WHEN route = 'unrouted' THEN 'unrouted'
     WHEN route = 'stream' AND token IS NULL THEN 'missing_cookie'

@@ -76,7 +76,8 @@ def double_billed_seats(users: DataFrame, months: Iterable[str]) -> DataFrame:
     several = users.groupBy(*SEAT).count().where("count > 1")
     return (
         active_spans(attach(users, several, SEAT, "left_semi"), months)
-        .groupBy(*SEAT, "month")
+        # Grouping by the plain columns would reuse the join's partitioning, and keep a hot seat from being split.
+        .groupBy(F.struct(*SEAT, "month").alias("seat_month"))
         .agg(
             F.expr("count(*) AS n_spans"),
             F.expr("sum(days) AS billed_days"),
@@ -84,6 +85,7 @@ def double_billed_seats(users: DataFrame, months: Iterable[str]) -> DataFrame:
         )
         .withColumn("excess_days", F.expr("billed_days - distinct_days"))
         .where("excess_days > 0")
+        .select("seat_month.*", "n_spans", "billed_days", "distinct_days", "excess_days")
     )
 
 

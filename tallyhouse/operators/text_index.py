@@ -94,14 +94,14 @@ def refresh_text_index(postings: DataFrame, outdated: DataFrame, parts: DataFram
     Only ``parts`` are split into terms: a document that grew keeps its counts, and the postings of
     untouched documents are carried over as they are.
     """
-    touched = (
+    touched = materialize(
         parts.select(key, F.lit(True).alias("grows"))
         .unionByName(outdated.select(key, F.lit(False).alias("grows")))
         .groupBy(key)
         .agg(F.bool_and("grows").alias("grows"))
     )
-    carried = attach(postings, touched, key, "left_anti")
-    growing = attach(postings, touched.where("grows"), key, "left_semi")
+    carried = postings.join(touched, key, "left_anti")
+    growing = postings.join(touched.where("grows"), key, "left_semi")
     return index_parts(parts, key, column, counted=growing).unionByName(carried)
 
 

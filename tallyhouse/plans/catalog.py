@@ -14,6 +14,9 @@ Tables:
     The queue ids already handled, so that a row that is sent again counts once, however late.
 ``postings``
     The full-text index. It lags behind the documents until ``refresh_index`` runs.
+
+Marks: ``changed_in`` is the last version in ``document_changes``, and ``appended_through`` the last
+history id appended. ``indexed`` holds both as they were when the index was last refreshed.
 """
 
 from __future__ import annotations
@@ -147,11 +150,12 @@ class CodeCatalog:
     def fold_rows(change: Transaction, rows: DataFrame, master: DataFrame) -> int:
         """Append, archive or quarantine the ``rows`` that are new, as part of ``change``. Returns their number.
 
-        A valid row of a code without a document is archived, but becomes searchable only after ``rebuild``.
+        ``rows`` must hold each id once. A valid row of a code without a document is archived, but
+        becomes searchable only after ``rebuild``.
         """
         state = change.before
-        checked = descriptions.pending_batch(descriptions.with_status(rows, master))
-        batch, measured = materialize_measured(_unseen(checked, state, "receipts"), n_rows="count(*)")
+        checked = descriptions.with_status(_unseen(rows, state, "receipts"), master)
+        batch, measured = materialize_measured(checked, n_rows="count(*)")
         if not measured["n_rows"]:
             return 0
         change.append("receipts", batch.select("id"))

@@ -54,7 +54,7 @@ def archive_batch(spark: SparkSession, input_dir: str, output_dir: str | None =
     queue, master = scan_tables(spark, input_dir, "description_queue", "code_master")
     catalog = open_catalog(spark, input_dir, output_dir, "history")
     with catalog.store.transaction() as change:
-        catalog.fold_rows(change, queue, master)
+        catalog.fold_rows(change, descriptions.pending_batch(queue), master)
     state = catalog.store.snapshot()
     return state.read("history").selectExpr("*", f"id > {state.marks['opening_history_id']} AS is_new")
 

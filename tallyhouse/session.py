@@ -29,4 +29,9 @@ SETTINGS = {
 
 def build_session(app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and checkpoint folder come from the deployment."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        # A stream keeps state per partition, and the default of 200 is far too many for one machine.
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

@@ -46,10 +46,11 @@ def test_generated_code_stays_small_enough_for_the_jit(spark, odd_dir):
             assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
-def test_billing_shuffles_each_table_once_and_sums_before_it(spark, odd_dir):
+def test_billing_reads_the_users_once_and_sums_them_before_their_shuffle(spark, odd_dir):
     plan = executed_plan(all_bills(spark, odd_dir))
-    assert shuffle_keys(plan) == ["customer_id"] * 2
-    assert "partial_sum" in plan and "name:string" not in plan
+    assert plan.count("subscription_users.parquet") == 1
+    assert re.search(r"Exchange hashpartitioning\(customer_id.*\n.*partial_sum", plan)
+    assert "name:string" not in plan
 
 
 def test_searches_filter_the_index_scan_and_cut_before_the_shuffle(spark, odd_dir):

@@ -10,17 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import skew
 from tallyhouse.operators.components import connected_components
-from tests.support import executed_plan, frame, settings, tuples
-
-# Makes a few thousand rows behave like a large table: no broadcasts, no merging of small partitions.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
+from tests.support import AS_IF_LARGE, executed_plan, frame, settings, tuples
 
 
 @pytest.fixture
