@@ -58,11 +58,12 @@ def pair_logs(
 ) -> DataFrame:
     """Join each request to its delivery if the two were logged at most ``within`` microseconds apart.
 
-    The columns that both have get the prefix ``delivery_`` on that side.
+    That may be up to a day. The columns that both have get the prefix ``delivery_`` on that side.
     """
     shared = {name: f"delivery_{name}" for name in ("request_id", "logged_at", "is_end")}
-    # Added in halves: Spark takes 24 hours for a calendar day, which has 23 or 25 when the clocks change.
-    half = f"INTERVAL {within // 2} MICROSECONDS"
+    # Spark takes an interval of 24 hours for a calendar day, which has 23 or 25 when the clocks change.
+    # So it is added in two parts. They must differ, or Spark counts only one when it expires state.
+    most, rest = f"INTERVAL {within - 1} MICROSECONDS", "INTERVAL 1 MICROSECOND"
     condition = f"""request_id = delivery_request_id AND is_end = delivery_is_end
-        AND delivery_logged_at >= logged_at - {half} - {half} AND delivery_logged_at <= logged_at + {half} + {half}"""
+        AND delivery_logged_at >= logged_at - {most} - {rest} AND delivery_logged_at <= logged_at + {most} + {rest}"""
     return each_once(requests, end).join(each_once(deliveries, end).withColumnsRenamed(shared), F.expr(condition), how)
