@@ -30,8 +30,19 @@ SETTINGS = {
 def build_session(app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and checkpoint folder come from the deployment."""
     spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
-    if context.master.startswith("local") and not context.getConf().contains(partitions):
-        # A stream keeps state per partition, and the default of 200 is far too many for one machine.
-        spark.conf.set(partitions, context.defaultParallelism)
+    if spark.sparkContext.master.startswith("local"):
+        _size_for_one_machine(spark)
     return spark
+
+
+def _size_for_one_machine(spark: SparkSession) -> None:
+    """Unless told otherwise, use one shuffle partition per core, and all cores even for a few megabytes."""
+    context = spark.sparkContext
+    sizes = {
+        "spark.sql.shuffle.partitions": context.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    for name, size in sizes.items():
+        if not context.getConf().contains(name):
+            spark.conf.set(name, size)
