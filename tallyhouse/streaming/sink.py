@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import materialize_measured
 from tallyhouse.sources.store import TableStore, Transaction
 
@@ -30,17 +32,21 @@ def drain(
     ``after_commit`` runs after every batch, replayed or not. Only a stream that ``emits_on_watermark``
     gets Spark's extra batch without input at the end; others clear their old state with the next input.
     """
-    mark = f"last_batch_of_{name}"
+    mark, checkpoint = f"stream_{name}", f"{store.root}/_progress/{name}"
 
     def commit(batch: DataFrame, number: int) -> None:
         # Stateful operators must run once per batch, even on a replay. Reading their output back in the
         # caller's session also restores adaptive execution, which is off inside a stateful stream.
         rows, measured = materialize_measured(batch, store.spark, n_rows="count(*)")
+        stream_id = json.loads(folders.read_text(store.spark, f"{checkpoint}/metadata"))["id"]
         with store.transaction() as change:
             last = change.before.marks.get(mark)
-            if last is None or (number > last and measured["n_rows"]):
+            if last is not None and last["id"] != stream_id:
+                raise RuntimeError(f"The checkpoint {checkpoint} was replaced; going on would count old rows again.")
+            # The first batch is applied even if it is empty, so that the tables exist.
+            if last is None or (number > last["batch"] and measured["n_rows"]):
                 apply(change, rows)
-                change.mark(**{mark: number})
+                change.mark(**{mark: {"id": stream_id, "batch": number}})
         if after_commit is not None:
             after_commit()
 
@@ -51,7 +57,7 @@ def drain(
         usual = settings.get(setting)
         settings.set(setting, emits_on_watermark)
         try:
-            query = writer.option("checkpointLocation", f"{store.root}/_progress/{name}").start()
+            query = writer.option("checkpointLocation", checkpoint).start()
         finally:
             settings.set(setting, usual)
     query.awaitTermination()
