@@ -75,6 +75,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, conf, save, show = (options.pop(key) for key in ("job", "conf", "save", "show"))
     if not (save or show or "output_dir" in options):
         parser.error(f"{name} is a report: give --save or --show")
+    if not all("=" in setting for setting in conf):
+        parser.error("--conf takes KEY=VALUE")
 
     settings = dict(setting.split("=", 1) for setting in conf)
     spark = SparkSession.getActiveSession() or build_session(f"tallyhouse {name}", settings)
