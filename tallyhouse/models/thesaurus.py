@@ -13,14 +13,15 @@ from tallyhouse.sources.scratch import materialize
 def learn_thesaurus(
     history: DataFrame, master: DataFrame, min_codes: int = 2, min_confidence: float = 0.5, min_evidence: float = 9.0
 ) -> DataFrame:
-    """Substitutions that recur under several codes, as (term, synonym, n_codes, confidence, lift).
+    """Customers' substitutes for official terms, as (term, synonym, n_codes, confidence, lift).
 
     A description *substitutes* ``term`` for ``synonym`` if it has the first and lacks the second, while
     its code's official wording does the opposite. Words that merely go with an official term, such as
     brands, do not displace it and so do not count. Evidence is counted in codes rather than rows, so
     one busy code cannot create a rule. ``confidence`` is the share of the codes with the customer word
     that show the substitution, ``lift`` compares it with chance, and ``n_codes * ln(lift)`` must reach
-    ``min_evidence``. Numbers, and codes without a wording to compare with, are ignored.
+    ``min_evidence``. A word that is one edit from a long official term needs only one code, since that
+    is hardly chance. Numbers, and codes without a wording to compare with, are ignored.
     """
     words = F.filter(F.array_distinct(text.terms(F.col("description"))), lambda term: ~term.rlike(r"\p{N}"))
     differences = materialize(
@@ -32,20 +33,23 @@ def learn_thesaurus(
 
     def spread(array: str, word: str, count: str) -> DataFrame:
         listed = differences.select("code_id", F.explode(array).alias(word))
-        return listed.groupBy(word).agg(F.count_distinct("code_id").alias(count)).where(F.col(count) >= min_codes)
+        return listed.groupBy(word).agg(F.count_distinct("code_id").alias(count))
 
+    is_misspelling = F.expr("length(synonym) > 4 AND levenshtein(term, synonym, 1) = 1")
     added = differences.selectExpr("code_id", "omitted", "explode(added) AS term")
     substitutions = (
         attach(added, spread("added", "term", "n_adding"), "term")
         .select("code_id", "term", "n_adding", F.explode("omitted").alias("synonym"))
+        .where((F.col("n_adding") >= min_codes) | is_misspelling)
         # Grouping by the plain term would reuse the join's partitioning, and keep a hot term from being split.
         .groupBy(F.struct("term", "synonym").alias("pair"), "n_adding")
         .agg(F.count_distinct("code_id").alias("n_codes"))
         .selectExpr("pair.*", "n_codes", "n_codes / n_adding AS confidence")
-        .where((F.col("n_codes") >= min_codes) & (F.col("confidence") >= min_confidence))
+        .where(F.col("confidence") >= min_confidence)
     )
+    recurs = (F.col("n_codes") >= min_codes) & (F.col("n_codes") * F.log("lift") >= min_evidence)
     return (
         attach(substitutions, spread("omitted", "synonym", "n_omitting"), "synonym")
         .selectExpr("term", "synonym", "n_codes", "confidence", f"confidence * {n_all} / n_omitting AS lift")
-        .where(F.col("n_codes") * F.log("lift") >= min_evidence)
+        .where(recurs | is_misspelling)
     )

@@ -63,16 +63,17 @@ def test_deliberately_swapped_codes_are_flagged(spark, medium_dir, tmp_path):
     assert len(flagged - swapped.keys()) < 0.04 * len(queue)
 
 
-def test_the_thesaurus_learns_substitutes_and_not_brands_or_habits_of_one_code(spark, tmp_path):
+def test_the_thesaurus_learns_substitutes_and_typos_but_not_brands_or_habits_of_one_code(spark, tmp_path):
     nouns = [f"ware{first}{second}" for first in "bcdfghjklm" for second in "bcdfghjklm"]
     master = [(n, 0, f"{'sofa' if n < 4 else 'plain'} {noun}") for n, noun in enumerate(nouns)] + [(999, 0, None)]
     filed = [(code, text) for code, _, text in master]
     filed += [(n, f"Couches {nouns[n]} 42") for n in range(4)] + [(n, f"acme sofa {nouns[n]}") for n in range(4)]
     filed += [(50, "plain gizmo")] * 40 + [(999, "couch"), (12345, "couch")]
+    filed += [(60, f"plainn {nouns[60]}")]
     history = [(n, *row) for n, row in enumerate(filed)]
     archived = frame(spark, history, "description_history")
     learned = thesaurus.learn_thesaurus(archived, frame(spark, master, "code_master"))
-    assert [row[:4] for row in tuples(learned)] == [("couche", "sofa", 4, 1.0)]
+    assert [row[:4] for row in tuples(learned)] == [("couche", "sofa", 4, 1.0), ("plainn", "plain", 1, 1.0)]
 
     tables = {"code_master": master, "description_history": history, "search_queries": [(1, "couch", None, 10)]}
     folder = write_tables(tmp_path, {**tables, "code_documents": [(code, text) for code, _, text in master]})
