@@ -12,6 +12,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority under which Spark finds it, for use by other libraries."""
+    files, location = _open(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     files, location = _open(spark, folder)

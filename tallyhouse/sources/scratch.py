@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -44,3 +46,15 @@ def materialize_measured(
     observation = Observation()
     observed = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items()))
     return materialize(observed, session), observation.get
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each query's shuffle files as soon as it ends, for a block whose steps all store their results."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
