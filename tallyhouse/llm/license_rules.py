@@ -9,11 +9,13 @@ from __future__ import annotations
 # From least to most restrictive.
 CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
 
-# Every sentence that can belong to a notice has one of these.
+# Every known sentence has one of these, even before it is normalised.
 CUES = (
-    "licens", "licenc", "copyright", "©", "rights reserved", "public domain", "permission", "redistribut",
-    "warrant", "liable", "acknowledg", "misrepresent", "this notice", "ed under", "able under",
+    "licens", "licenc", "copyright", "©", "reserved", "domain", "permission", "distribut", "software", "acknowledg",
+    "altered", "under", "subject", "governed", "gnu",
 )
+# A sentence that is not known still counts as legal wording if it has this.
+LEGAL_WORD = "licens|copyright"
 
 
 def _named_licenses() -> dict[str, tuple[str, str]]:
@@ -94,7 +96,7 @@ SENTENCES = {
     "ApacheCopy": "you may obtain a copy of the license at",
     "ApacheAsIs": "distributed under the license is distributed on an as is basis",
     "ApacheSee": "see the license for the specific language governing permissions",
-    "GnuLater": "or(?: at your option)?(?: any)? later",
+    "GnuLater": r"(?<=\d |license )or(?: at your option)?(?: any)? later",
     "GnuAsIs": "distributed in the hope that it will be useful but without any warranty",
     "GnuSee": "see the gnu .{0,30}license for more details",
     "GnuCopy": "you should have received a copy of the gnu",

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import let
-from tallyhouse.llm.license_rules import CATEGORIES, CUES, NEGATION, RESERVED, RULES, SENTENCES
+from tallyhouse.llm.license_rules import CATEGORIES, CUES, LEGAL_WORD, NEGATION, RESERVED, RULES, SENTENCES
 
 # The identifiers of a sentence that sounds legal but is not known, and of any other sentence.
 UNKNOWN, _PROSE = "Unknown", "Prose"
@@ -46,8 +46,8 @@ def _identifiers(sentence: Column) -> Column:
     names = F.split(F.lit(" ".join(SENTENCES)), " ")
     placed = F.zip_with(places, names, lambda place, name: F.struct(place.alias("place"), name.alias("id")))
     known = F.sort_array(F.filter(placed, lambda entry: entry.place > 0))["id"]
-    legal = let(known, lambda found: F.when(F.size(found) > 0, found).otherwise(F.lit([UNKNOWN])))
-    return F.when(_has_cue(sentence), legal).otherwise(F.lit([_PROSE]))
+    other = F.array(F.when(sentence.rlike(LEGAL_WORD), UNKNOWN).otherwise(_PROSE))
+    return let(F.when(_has_cue(sentence), known), lambda found: F.when(F.size(found) > 0, found).otherwise(other))
 
 
 def _lookup(entries: Mapping[str, object]) -> Column:
@@ -83,8 +83,6 @@ def scan_licenses(text: Column | str) -> Column:
 
     def sequence(lowered: Column) -> Column:
         sentences = F.filter(F.transform(F.split(lowered, _SENTENCE_END), _normalised), lambda s: s.rlike(r"\p{L}"))
-        # Wrapping may part the words of a cue, so a text qualifies by the last word of one.
-        may_be_legal = reduce(or_, map(lowered.contains, dict.fromkeys(cue.split()[-1] for cue in CUES)))
-        return F.when(may_be_legal, F.flatten(F.transform(sentences, _identifiers))).otherwise(F.lit([_PROSE]))
+        return F.when(_has_cue(lowered), F.flatten(F.transform(sentences, _identifiers))).otherwise(F.lit([_PROSE]))
 
     return let(let(F.lower(F.coalesce(text, F.lit(""))), sequence), _verdict)
