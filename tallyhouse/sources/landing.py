@@ -36,8 +36,8 @@ def parse_records(
     """Parse all ``csv`` or ``json`` files below ``folder``, compressed or not, under a table's schema.
 
     A record is unreadable if it breaks the format or the schema, or lacks a ``required`` column.
-    ``crlf`` says that CSV lines end the Windows way. A CSV header with other names is an error, and
-    Spark's CSV parser can drop NUL characters. The files are parsed once for both results.
+    ``crlf`` says that CSV lines end the Windows way. A CSV header with other names is an error. The files
+    are parsed once for both results.
     """
     if file_format not in ("csv", "json"):
         raise ValueError(f"Unknown file format {file_format!r}; expected 'csv' or 'json'.")
@@ -49,6 +49,8 @@ def parse_records(
         # Spark reads both empty fields and fields equal to nullValue as null; no text equals this one.
         reader = reader.options(**CSV_DIALECT, nullValue=uuid4().hex, enforceSchema="false")
         reader = reader.option("lineSep", "\r\n" if crlf else "\n")
+        # By default this role falls to NUL, which the parser then drops from quoted text.
+        reader = reader.option("charToEscapeQuoteEscaping", '"')
     records = reader.load(folder)
     columns = records.columns[:-1]
 

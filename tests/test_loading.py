@@ -7,6 +7,7 @@ import gzip
 import json
 from collections import Counter
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -48,13 +49,12 @@ def test_descriptions_survive_the_round_trip(spark, odd_rows, odd_dir, tmp_path,
     assert len(unreadable) == 2 and all(any(hint in text for text in unreadable) for hint in ("bad id", "no id"))
 
 
-@pytest.mark.parametrize(
-    "file_format",
-    ["json", pytest.param("csv", marks=pytest.mark.xfail(strict=True, reason="Spark's CSV parser drops them"))],
-)
-def test_nul_characters_survive(spark, odd_dir, tmp_path, file_format):
-    landing = land_queue(tmp_path / "landing", [(1, 1, 'a"\0b')], file_format)
-    assert tuples(loading.load_queue_files(spark, odd_dir, landing, file_format=file_format))[0][2] == 'a"\0b'
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_every_mix_of_nul_characters_and_quotes_survives(spark, odd_dir, tmp_path, file_format):
+    texts = ["".join(letters) for size in range(5) for letters in product('a"\0,\n', repeat=size)]
+    landing = land_queue(tmp_path / "landing", [(n, 1, text) for n, text in enumerate(texts)], file_format)
+    loaded = tuples(loading.load_queue_files(spark, odd_dir, landing, file_format=file_format))
+    assert [row[2] for row in loaded] == texts
 
 
 def test_request_logs_survive_the_round_trip(spark, odd_rows, odd_dir, tmp_path):
