@@ -1,63 +1,71 @@
-"""New tracks for a session, from what other sessions played around the tracks that it knows."""
+"""New tracks for a session, from the chart of the sessions that share its taste.
+
+Taste groups come from label propagation between sessions and tracks (Barber and Clark, "Detecting network
+communities by propagating labels under constraints", 2009). Every listen takes part in every round, and a
+round is linear in the listens: tracks are never paired with each other.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import attach, consecutive_ids, row_numbers, top_k
-from tallyhouse.sources.scratch import materialize
-
-# Two tracks are neighbours if a session discovered them at most this many tracks apart.
-NEIGHBOURHOOD = 8
-# A track leads to another that makes up this share of its neighbours, so to 100 others at most.
-MIN_STRENGTH = 0.01
-# Neighbours assumed besides those seen, which weakens the leads of rarely played tracks.
-SHRINKAGE = 40
-# A session's discoveries are read in runs of this many, so that a shared player spreads over tasks.
-_RUN_LENGTH = 4096
-
-
-def track_leads(heard: DataFrame) -> DataFrame:
-    """(media_id, lead_id, strength) from each session's tracks and their ``place`` in its order of discovery."""
-    run = Window.partitionBy("session_id", F.expr(f"place DIV {_RUN_LENGTH}")).orderBy("place")
-    earlier = F.array(*(F.lag("media_id", distance + 1).over(run) for distance in range(NEIGHBOURHOOD)))
-    neighbours = (
-        heard.select("media_id", earlier.alias("earlier"))
-        .selectExpr("media_id AS a", "explode(earlier) AS b")
-        .where("b IS NOT NULL")
-        .selectExpr("inline(array((a AS media_id, b AS lead_id), (b AS media_id, a AS lead_id)))")
-        .groupBy("media_id", "lead_id")
-        .count()
+from tallyhouse.operators.skew import attach, row_numbers, top_k
+from tallyhouse.sources.scratch import materialize, materialize_measured
+
+ROUNDS = 6
+
+
+def _choose(votes: DataFrame, member: str, total: int) -> DataFrame:
+    """Put each ``member`` into the ``taste`` that its votes favour most beyond that taste's share of all votes."""
+    sizes = votes.groupBy("taste").agg(F.expr(f"sum(weight) / {total} AS share"))
+    return materialize(
+        attach(votes, sizes, "taste")
+        .groupBy(member, "taste")
+        .agg(F.expr(f"sum(weight) - max({member}_weight * share) AS excess"))
+        .groupBy(member)
+        .agg(F.expr("max(struct(excess, taste)).taste AS taste"))
     )
-    totals = neighbours.groupBy("media_id").agg(F.sum("count").alias("total"))
-    strength = f"count / (total + {SHRINKAGE}) AS strength"
-    leads = attach(neighbours, totals, "media_id").selectExpr("media_id", "lead_id", strength)
-    return leads.where(F.col("strength") >= MIN_STRENGTH)
+
+
+def taste_groups(heard: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """(session_id, taste) from distinct (session_id, media_id, n_sessions), the last being the track's audience."""
+    # A track that everybody hears says little about taste. Whole numbers add up the same in any order.
+    votes = heard.selectExpr("session_id", "media_id", "bigint(1e6 / sqrt(n_sessions)) + 1 AS weight")
+    weighted = votes
+    for member in ("session_id", "media_id"):
+        weighted = attach(weighted, votes.groupBy(member).agg(F.sum("weight").alias(f"{member}_weight")), member)
+    votes, measured = materialize_measured(weighted, total="coalesce(sum(weight), 1)")
+
+    sessions = _choose(votes.withColumn("taste", F.col("media_id")), "session_id", **measured)
+    for _ in range(rounds - 1):
+        tracks = _choose(votes.join(sessions, "session_id"), "media_id", **measured)
+        sessions = _choose(votes.join(tracks, "media_id"), "session_id", **measured)
+    return sessions
 
 
 def recommend_tracks(listens: DataFrame, n: int = 5) -> DataFrame:
-    """(session_id, rank, media_id): ``n`` unheard tracks per session of ``listens`` (session_id, media_id, ended_at).
+    """(session_id, rank, media_id): ``n`` unheard tracks per session of ``listens`` (session_id, media_id).
 
-    Tracks are ranked by the summed leads to them, then by their number of sessions.
+    They are the tracks with most sessions in the session's taste group, and after those, with most of all.
     """
-    heard = listens.groupBy("session_id", "media_id").agg(F.min("ended_at").alias("first_at"))
-    heard = materialize(row_numbers(heard, ["session_id"], ["first_at", "media_id"], "place"))
-    chart, _ = consecutive_ids(heard.groupBy("media_id").count(), [F.desc("count"), "media_id"], "chart_place")
-    chart = chart.selectExpr("media_id AS lead_id", "chart_place")
-
-    # Whole numbers add up the same in any order, so ties fall the same way on every run.
-    leads = track_leads(heard).join(chart, "lead_id").withColumn("points", F.expr("bigint(strength * 1e6)"))
-    led = heard.join(materialize(leads), "media_id").select("session_id", "lead_id", "chart_place", "points")
-    # A session that has heard k tracks finds n unheard ones among the first k + n of the chart.
-    own_places = f"sequence(if(place = 1, 1, place + {n}), place + {n})"
-    places = heard.selectExpr("session_id", f"explode({own_places}) AS chart_place")
-    charted = places.join(chart, "chart_place").withColumn("points", F.lit(0))
+    heard = materialize(listens.select("session_id", "media_id").distinct())
+    heard = attach(heard, heard.groupBy("media_id").agg(F.expr("count(*) AS n_sessions")), "media_id")
+    heard = materialize(row_numbers(heard, ["session_id"], ["media_id"], "number"))
+    # Every listen counts in two charts: its taste group's and the general one.
+    members = heard.join(taste_groups(heard), "session_id").selectExpr(
+        *heard.columns, "inline(array((false AS is_general, taste), (true AS is_general, 0L AS taste)))"
+    )
+    chart_key = ["is_general", "taste"]
+    counted = materialize(members.groupBy(*chart_key, "media_id", "n_sessions").count())
+    charts = row_numbers(counted, chart_key, [F.desc("count"), F.desc("n_sessions"), "media_id"], "place")
 
+    # A session that has heard k tracks finds n unheard ones among the first k + n of a chart.
+    own_places = f"explode(sequence(if(number = 1, 1, number + {n}), number + {n})) AS place"
     unheard = (
-        led.unionByName(charted)
-        .groupBy("session_id", F.col("lead_id").alias("media_id"))
-        .agg(F.sum("points").alias("points"), F.min("chart_place").alias("chart_place"))
+        attach(members.selectExpr("session_id", *chart_key, own_places), charts, [*chart_key, "place"])
+        .groupBy("session_id", "media_id")
+        .agg(F.expr("min(struct(is_general, place)) AS standing"))
         .join(heard, ["session_id", "media_id"], "left_anti")
     )
-    return top_k(unheard, ["session_id"], [F.desc("points"), "chart_place"], n).select("session_id", "rank", "media_id")
+    return top_k(unheard, ["session_id"], ["standing"], n).select("session_id", "rank", "media_id")

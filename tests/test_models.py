@@ -147,6 +147,14 @@ def test_a_session_gets_all_unheard_tracks_if_few_are_left(spark):
     assert {track for session, _, track in proposed if session == 2} == {7, 8}
 
 
+def test_all_tracks_of_a_very_long_session_count(spark):
+    heard = {1: range(5000), 2: [*range(4990), *range(5000, 5003)]}
+    listens = [(session, track) for session, tracks in heard.items() for track in tracks]
+    proposed = radio_recommender.recommend_tracks(frame(spark, listens, "session_id bigint, media_id bigint"), n=10)
+    unheard = [(1, track) for track in range(5000, 5003)] + [(2, track) for track in range(4990, 5000)]
+    assert tuples(proposed.drop("rank")) == unheard
+
+
 @pytest.mark.parametrize(
     "name",
     ["suggest_codes", "learn_search_thesaurus", "predict_radio_skips", "predict_seat_churn", "recommend_radio_tracks"],
