@@ -1,7 +1,7 @@
 """Trees of codes stored as (code_id, parent_id): closure, inherited text, roll-ups and defects.
 
-Everything rests on one upward walk per code. Walks are extended by the finished stretches of other
-walks (pointer jumping), so a tree 16 levels deep takes two passes and one of 256 levels four. A
+Nearly everything rests on one upward walk per code. Walks are extended by the finished stretches of
+other walks (pointer jumping), so a tree 16 levels deep takes two passes and one of 256 levels four. A
 pass holds one row per code, and its joins are plain look-ups that Spark splits for a hot parent.
 
 Roots are the rows with the least non-null ``parent_id``, by convention a marker such as 0.
@@ -10,6 +10,7 @@ Roots are the rows with the least non-null ``parent_id``, by convention a marker
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,9 +150,40 @@ def closure_count(closure: DataFrame) -> DataFrame:
     return by_depth.withColumn("total_pairs", by_depth.agg(F.sum("n_pairs")).scalar())
 
 
-def hierarchy_branch(closure: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The closure rows below the ``chosen`` codes, each of which must be listed once."""
-    return attach(closure, chosen.selectExpr("code_id AS ancestor"), "ancestor", "left_semi")
+def hierarchy_branch(master: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The closure rows below the ``chosen`` codes, each of which must be listed once.
+
+    The trees are descended from those codes, so no other pair is built. Going down, only the chosen code
+    itself can come round again, and the descent stops there.
+    """
+    children = master.selectExpr("parent_id AS descendant", "code_id")
+    level, found, depth = chosen.selectExpr("code_id AS ancestor", "code_id AS descendant"), [], -1
+    while True:
+        levels = []
+        for depth in range(depth + 1, depth + _HOPS_PER_PASS + 2):
+            pair = ["ancestor", "code_id AS descendant", f"{depth} AS depth"]
+            levels.append(level.join(children, "descendant").selectExpr(pair))
+            level = levels[-1].where("ancestor != descendant")
+        is_open = f"depth = {depth} AND ancestor != descendant"
+        pairs, measured = materialize_measured(reduce(DataFrame.union, levels), n_open=f"count_if({is_open})")
+        found.append(pairs)
+        if not measured["n_open"]:
+            return reduce(DataFrame.union, found)
+        level = pairs.where(is_open)
+
+
+def relatives(closure: DataFrame, code_id: int | None) -> DataFrame:
+    """(relation, code_id, distance) for a code itself, all 'below' it and all 'above'; no rows for an unknown one."""
+    opened = F.lit(code_id).cast("bigint")
+    trail = closure.where(F.col("descendant") == opened)
+    listed = (
+        trail.where("depth = 0")
+        .selectExpr("'self' AS relation", "descendant AS code_id", "0 AS distance")
+        .union(trail.selectExpr("'above'", "ancestor", "depth + 1"))
+        .union(closure.where(F.col("ancestor") == opened).selectExpr("'below'", "descendant", "depth + 1"))
+    )
+    # The roots' marker and unknown parents have descendants too, but are no codes.
+    return listed.limit(0) if trail.isEmpty() else listed
 
 
 def closure_changes(closure: DataFrame, edits: DataFrame, max_depth: int | None = MAX_DEPTH) -> DataFrame:
@@ -161,7 +193,7 @@ def closure_changes(closure: DataFrame, edits: DataFrame, max_depth: int | None
     codes and the codes below them walk again, and only until they meet a code that stays as it is.
     """
     edits = materialize(edits)
-    below = hierarchy_branch(closure, edits).select("descendant")
+    below = attach(closure, edits.selectExpr("code_id AS ancestor"), "ancestor", "left_semi").select("descendant")
     old = materialize(closure.join(below.union(edits.select("code_id")).distinct(), "descendant", "left_semi"))
 
     old_links = old.where("depth = 0").selectExpr("descendant AS code_id", "ancestor AS parent_id")

@@ -27,6 +27,13 @@ def hierarchy_closure(spark: SparkSession, input_dir: str, output_dir: str | Non
     return store.read("closure")
 
 
+def browse_branch(spark: SparkSession, input_dir: str, output_dir: str, code_id: int | None) -> DataFrame:
+    """Open one code: list it, its whole branch and the trail above it from the closure stored in ``output_dir``."""
+    listed = hierarchy.relatives(TableStore(spark, output_dir).read("closure"), code_id)
+    described = listed.join(scan_table(spark, input_dir, "code_master"), "code_id")
+    return described.select(*listed.columns, "parent_id", "description", "is_taxable")
+
+
 def edit_closure(store: TableStore, edits: DataFrame) -> DataFrame:
     """Apply edits (code_id, parent_id, deleted) to a stored closure in one commit. Returns the rows that changed."""
     with store.transaction() as change:
@@ -45,7 +52,7 @@ def hierarchy_branch(spark: SparkSession, input_dir: str) -> DataFrame:
     """List all codes below the non-taxable headings that customers filed under, so that they can pick a finer one."""
     master, queue = scan_tables(spark, input_dir, "code_master", "description_queue")
     headings = master.where("NOT is_taxable").join(queue.select("code_id").distinct(), "code_id", "left_semi")
-    branches = hierarchy.hierarchy_branch(hierarchy.hierarchy_closure(master, None), headings)
+    branches = hierarchy.hierarchy_branch(master, materialize(headings.select("code_id")))
     described = branches.join(master.withColumnRenamed("code_id", "descendant"), "descendant")
     return described.select("ancestor", "descendant", "depth", "description", "is_taxable")
 

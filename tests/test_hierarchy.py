@@ -76,3 +76,28 @@ def test_an_edited_closure_equals_one_built_afresh(spark, odd_dir, odd_rows, tmp
         assert (len(stored), set(stored)) == (len(after), after)
         expected = {("inserted" if pair in after else "deleted", *pair) for pair in before ^ after}
         assert set(tuples(changes)) == expected
+
+
+def test_nested_chosen_codes_and_cycles_each_get_their_branch(spark):
+    cycle = [(20, 22), (21, 20), (22, 21), (23, 21)]
+    master = frame(spark, [*chain(8), *cycle], "code_master")
+    chosen = master.where("code_id IN (2, 6, 8, 20)")
+    assert tuples(hierarchy.hierarchy_branch(master, chosen)) == [
+        *((2, code, code - 3) for code in range(3, 9)),
+        *[(6, 7, 0), (6, 8, 1)],
+        *[(20, 20, 2), (20, 21, 0), (20, 22, 1), (20, 23, 1)],
+    ]
+
+
+def test_browsing_lists_only_codes_and_reads_only_the_stored_closure(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", {"code_master": [*chain(4), (9, 9)]})
+    store = TableStore(spark, str(tmp_path / "out"))
+    trees.hierarchy_closure(spark, folder, store.root)
+
+    def opened(code_id: int | None) -> list[tuple]:
+        return [row[:3] for row in tuples(trees.browse_branch(spark, folder, store.root, code_id))]
+
+    assert opened(2) == [("above", 1, 1), ("below", 3, 1), ("below", 4, 2), ("self", 2, 0)]
+    assert opened(9) == [("above", 9, 1), ("below", 9, 1), ("self", 9, 0)]
+    assert opened(0) == opened(77) == opened(None) == []
+    assert store.snapshot().version == 1
