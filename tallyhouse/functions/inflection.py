@@ -21,7 +21,7 @@ IRREGULAR_FORMS = """
     index indices, keep kept, knife knives, leaf leaves, lens lenses, loaf loaves, make made, man men,
     matrix matrices, melt molten, mouse mice, mow mown, ox oxen, pay paid, person people, ride rode ridden,
     run ran, saw sawn, scarf scarves, sell sold, send sent, sew sewn, shear shorn, shelf shelves,
-    shrink shrank shrunk, sow sown, spin spun, stick stuck, take took taken, tear tore torn, tie tied tying,
+    shrink shrank shrunk, sow sown, spin spun, stick stuck, take took taken, tear tore torn,
     tooth teeth, wear wore worn, weave wove woven, wind wound, wolf wolves, woman women, write wrote written
 """
 
@@ -40,10 +40,18 @@ def _base_form(term: Column) -> Column:
 def inflection_key(term: Column) -> Column:
     """The same text for glaze, glazed and glazing, for dry and dried, or for weave and woven."""
     rules = (
-        ("(?<=..)ied$", "y"),
-        (f"^({_SHORT_SYLLABLE})(?:ed|ing)$", "$1e"),
-        (f"^(.*{_VOWEL}.*?)(?:([bdgmnprt])\\2)?(?:(?<!e)ed|ing)$", "$1$2"),
-        (f"^(?!{_SHORT_SYLLABLE}e$)(..+)e$", "$1"),
+        # The index has "ties" as "ty" and "cookies" as "cooky"; their other forms follow it.
+        ("(?<=.)ied?$", "y"),
+        (f"^({_SHORT_SYLLABLE})(?:ed|ing)$|^([^aeiou]+y)ed$", "$1$2e"),
+        # A consonant is doubled only after a single vowel that follows a consonant: stirring, but not earring.
+        (f"^(?![^aeiou]*err)(.*(?:[^aeiou]|qu){_VOWEL})([bdgmnprt])\\2(?:ed|ing)$", "$1$2ing"),
+        (f"^(.*{_VOWEL}.*?)(?:(?<!e)ed|ing)$", "$1"),
+        (f"({_VOWEL}[^aeiou]+|^fr)eed$", "$1ee"),
+        (f"^(?!(?:{_SHORT_SYLLABLE}|[^aeiou]+y)e$)(..+)e$", "$1"),
+        ("([aeiou].*[aeiou]l)l$", "$1"),
+        # The index takes the "s" of canvas for a plural and that of menus for none; it goes from all such words.
+        (f"({_VOWEL}[^aeiou]+[aeiou]*[aiu]|ia)s$", "$1"),
+        ("^([aeiou][^aeiousy])s$", "$1"),
     )
     key = _base_form(term)
     for pattern, replacement in rules:

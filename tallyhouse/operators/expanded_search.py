@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import text
 from tallyhouse.functions.inflection import inflection_key
 from tallyhouse.operators import search
-from tallyhouse.operators.text_index import TextIndex, document_terms, term_statistics
+from tallyhouse.operators.skew import attach
+from tallyhouse.operators.text_index import TextIndex, document_terms
 from tallyhouse.sources.scratch import materialize
 
 # British and American spellings that are common in descriptions of goods.
@@ -33,43 +37,47 @@ MAX_RANK_VALUE = 1000
 
 
 def spelling_thesaurus(spark: SparkSession) -> DataFrame:
-    """``SPELLING_VARIANTS`` as a thesaurus (term, synonym)."""
-    rows = ", ".join(f"('{british}', '{american}')" for british, american in SPELLING_VARIANTS)
+    """``SPELLING_VARIANTS`` as a thesaurus (term, synonym), with a row for each direction."""
+    rows = ", ".join(f"{pair}, {pair[::-1]}" for pair in SPELLING_VARIANTS)
     return spark.sql(f"SELECT * FROM VALUES {rows} AS thesaurus(term, synonym)")
 
 
-def expand_queries(searches: DataFrame, vocabulary: DataFrame, thesaurus: DataFrame) -> DataFrame:
-    """The indexed terms that each search stands for, as (query_id, term, df, query_tf).
+def expand_words(words: DataFrame, vocabulary: DataFrame, thesaurus: DataFrame) -> DataFrame:
+    """The indexed terms that each inflection key ``word`` stands for, as (word, term).
 
-    A row (term, synonym) of ``thesaurus`` works in both directions and for all forms of both words.
+    A row (term, synonym) of ``thesaurus`` lets any form of the term find any form of the synonym, but not the
+    other way round. Case and accents are ignored, as are entries that are not single words.
     """
-    key = inflection_key(F.col("term")).alias("key")
-    asked = document_terms(searches, ["query_id"], "query_text").groupBy("query_id", "term").count()
-    asked = asked.select("query_id", key, "count")
-    synonyms = (
-        thesaurus.select(key, inflection_key(F.col("synonym")).alias("other"))
-        .selectExpr("inline(array(struct(key, other), struct(other AS key, key AS other)))")
-        .where("key != other")
-        .distinct()
+    entries = thesaurus.select(*(text.terms(F.col(name)).alias(name) for name in ("term", "synonym")))
+    single = materialize(
+        entries.where("size(term) = 1 AND size(synonym) = 1").selectExpr("term[0] AS word", "synonym[0] AS key")
     )
-    meant = asked.unionByName(asked.join(synonyms, "key").selectExpr("query_id", "other AS key", "count"))
-    forms = vocabulary.select("term", "df", key)
-    return meant.join(forms, "key").groupBy("query_id", "term", "df").agg(F.sum("count").alias("query_tf"))
+    synonyms = single.select(*(inflection_key(F.col(name)).alias(name) for name in single.columns))
+    meant = words.selectExpr("word", "word AS key").union(synonyms.join(words, "word", "left_semi")).distinct()
+    return meant.join(vocabulary.withColumn("key", inflection_key(F.col("term"))), "key").select("word", "term")
 
 
 def search_inflected_forms(index: TextIndex, searches: DataFrame, master: DataFrame, thesaurus: DataFrame) -> DataFrame:
-    """Answer saved searches over all forms and synonyms, each of which counts as a term of its own.
+    """Answer saved searches over all forms and synonyms.
 
-    ``score`` is Okapi BM25 with the weight ``log10((N + 0.5) / (df + 0.5))``. ``rank_value`` puts it on
-    a scale from 0 to 1000, where 1000 is the most that the expanded query could score. As in
+    All that one query word stands for counts as one term with one document frequency, so a rare form weighs no
+    more than a common one. ``score`` is Okapi BM25 with the weight ``log10((N + 0.5) / (df + 0.5))``.
+    ``rank_value`` puts it on a scale from 0 to 1000, where 1000 is the most that the query could score. As in
     ``search_codes``, the cut to ``top_n`` comes before the system filter.
     """
-    weight = f"log10(({index.n_docs} + 0.5D) / (df + 0.5D)) * {K3 + 1}D * query_tf / ({K3}D + query_tf) AS weight"
-    expanded = expand_queries(searches, term_statistics(index), thesaurus)
-    expanded = materialize(expanded.selectExpr("query_id", "term", weight))
-    matches = search.match_points(index, expanded)
+    asked = document_terms(searches, ["query_id"], "query_text").groupBy("query_id", "term").count()
+    asked = asked.groupBy("query_id", inflection_key(F.col("term")).alias("word")).agg(F.sum("count").alias("query_tf"))
+    asked = materialize(asked)
+    forms = materialize(expand_words(asked, index.postings.select("term").distinct(), thesaurus))
+    pooled = index.postings.join(forms, "term").groupBy(F.col("word").alias("term"), index.key, "doc_len")
+    pooled = materialize(pooled.agg(F.sum("tf").alias("tf")))
+
+    weight = f"log10(({index.n_docs} + 0.5D) / (count + 0.5D)) * {K3 + 1}D * query_tf / ({K3}D + query_tf) AS weight"
+    weighted = attach(asked.withColumnRenamed("word", "term"), pooled.groupBy("term").count(), "term")
+    weighted = materialize(weighted.selectExpr("query_id", "term", weight))
+    matches = search.match_points(replace(index, postings=pooled), weighted)
     most = F.sum(search.as_points(F.col("weight") * (search.K1 + 1))).alias("most")
-    ceilings = expanded.groupBy("query_id").agg(most)
+    ceilings = weighted.groupBy("query_id").agg(most)
     rank_value = F.expr(f"int({MAX_RANK_VALUE} * points DIV greatest(most, 1)) AS rank_value")
     hits = search.keep_wanted_system(search.cut_to_top_n(matches, searches), master).join(ceilings, "query_id")
     return hits.select("query_id", "code_id", "rank", rank_value, search.as_score(), "system_id")

@@ -88,21 +88,17 @@ def index_parts(parts: DataFrame, key: str, column: str, counted: DataFrame | No
     return attach(counts, lengths, key).select("term", key, "tf", "doc_len")
 
 
-def refresh_text_index(postings: DataFrame, outdated: DataFrame, parts: DataFrame, key: str, column: str) -> DataFrame:
-    """Drop the postings of the ``outdated`` keys and add the text of ``parts``.
+def posting_changes(withdrawn: DataFrame | None, parts: DataFrame, key: str, column: str) -> DataFrame:
+    """(term, <key>, tf): by how much counts change if ``withdrawn`` postings go and the text of ``parts`` is added."""
+    counts = document_terms(parts, [key], column).withColumn("tf", F.lit(1).cast("bigint"))
+    if withdrawn is not None:
+        counts = counts.unionByName(withdrawn.selectExpr(key, "term", "-tf AS tf"))
+    return net_counts(counts, ["term", key], "tf")
 
-    Only ``parts`` are split into terms: a document that grew keeps its counts, and the postings of
-    untouched documents are carried over as they are.
-    """
-    touched = materialize(
-        parts.select(key, F.lit(True).alias("grows"))
-        .unionByName(outdated.select(key, F.lit(False).alias("grows")))
-        .groupBy(key)
-        .agg(F.bool_and("grows").alias("grows"))
-    )
-    carried = postings.join(touched, key, "left_anti")
-    growing = postings.join(touched.where("grows"), key, "left_semi")
-    return index_parts(parts, key, column, counted=growing).unionByName(carried)
+
+def net_counts(changes: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The sum of a signed ``column`` per key, where it is not 0."""
+    return changes.groupBy(*keys).agg(F.sum(column).alias(column)).where(F.col(column) != 0)
 
 
 def term_statistics(index: TextIndex) -> DataFrame:

@@ -12,8 +12,11 @@ Tables:
     Descriptions that wait, that were accepted, and that were rejected with a ``reason``.
 ``receipts``
     The queue ids already handled, so that a row that is sent again counts once, however late.
-``postings``
-    The full-text index. It lags behind the documents until ``refresh_index`` runs.
+``source_digests``
+    A hash of each input document as last taken in, by which later edits of the input are noticed.
+``postings``, ``posting_changes``, ``length_changes``
+    The full-text index as last built from scratch, and the signed changes to term counts and document lengths
+    that add up to the current one. It lags behind the documents until ``refresh_index`` runs.
 
 Marks: ``changed_in`` is the last version in ``document_changes``, and ``appended_through`` the last
 history id appended. ``indexed`` holds both as they were when the index was last refreshed.
@@ -23,7 +26,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import descriptions, text_index
@@ -47,6 +50,24 @@ def _appended_texts(state: Snapshot, after: int | None = None) -> DataFrame:
     return state.read("document_parts").where("id IS NOT NULL" if after is None else f"id > {after}")
 
 
+def _replaced_codes(state: Snapshot) -> DataFrame | None:
+    """The codes whose documents were inserted, overwritten or deleted since the last indexing, if there are any."""
+    changed_in = state.marks["indexed"]["changed_in"]
+    if state.marks.get("changed_in", 0) == changed_in:
+        return None
+    return state.read("document_changes").where(F.col("version") > changed_in).select("code_id")
+
+
+def _term_counts(state: Snapshot) -> DataFrame:
+    """Signed rows (term, code_id, tf) that add up to the index."""
+    built = state.read("postings").drop("doc_len")
+    return built.unionByName(state.read("posting_changes")) if state.marks["index_is_amended"] else built
+
+
+def _digests(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("code_id", "xxhash64(description) AS description")
+
+
 def _unseen(rows: DataFrame, state: Snapshot, *tables: str) -> DataFrame:
     for name in tables:
         if name in state:
@@ -54,6 +75,13 @@ def _unseen(rows: DataFrame, state: Snapshot, *tables: str) -> DataFrame:
     return rows
 
 
+def with_row_counts(rows: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Add one column per keyword: the number of rows that its table has for the row's code."""
+    for column, table in tables.items():
+        rows = rows.join(table.groupBy("code_id").agg(F.count("*").alias(column)), "code_id", "left")
+    return rows.fillna(0, list(tables))
+
+
 class CodeCatalog:
     """Search documents with their queue, history and index. Every method that writes is one commit."""
 
@@ -68,6 +96,7 @@ class CodeCatalog:
             state = change.before
             if documents is not None and "document_parts" not in state:
                 change.replace("document_parts", _as_opening_parts(documents))
+                change.replace("source_digests", _digests(documents))
             if queue is not None:
                 arrived = _unseen(queue, state, "receipts", "queue")
                 if "queue" not in state or not arrived.isEmpty():
@@ -77,32 +106,59 @@ class CodeCatalog:
                 last_id = descriptions.highest_id(history) or 0
                 change.mark(opening_history_id=last_id, last_history_id=last_id)
 
-    def documents(self, only: DataFrame | None = None) -> DataFrame:
-        """Whole documents (code_id, description, n_rows), of all codes or ``only`` some; ``n_rows`` were appended."""
+    def follow_source(self, documents: DataFrame) -> None:
+        """Take in what changed in the input's ``documents`` since they were last seen. Appended text is kept."""
+        if "source_digests" not in self.store.snapshot():
+            return self.load(documents)
+        with self.store.transaction() as change:
+            edits = descriptions.document_changes(change.before.read("source_digests"), _digests(documents))
+            edits = materialize(edits.drop("description"))
+            if not edits.isEmpty():
+                self._apply(change, edits.join(documents, "code_id", "left"), keep_appended=True)
+                change.replace("source_digests", _digests(documents))
+
+    def documents(self, only: DataFrame | None = None, counted_after: int | None = None) -> DataFrame:
+        """Whole documents (code_id, description, n_rows), of all codes or ``only`` some.
+
+        ``n_rows`` counts the appended rows, or those with a history id above ``counted_after``.
+        """
         state = self.store.snapshot()
         opening, appended = _opening_texts(state), _appended_texts(state)
         if only is not None:
             opening, appended = (parts.join(only, "code_id", "left_semi") for parts in (opening, appended))
         if state.marks.get("appended_through") is None:
             return opening.selectExpr("code_id", "description", "0L AS n_rows")
-        return descriptions.append_descriptions(opening, descriptions.concat_descriptions(appended))
+        whole = descriptions.append_descriptions(opening, descriptions.concat_descriptions(appended))
+        if counted_after is None:
+            return whole
+        return with_row_counts(whole.drop("n_rows"), n_rows=appended.where(F.col("id") > counted_after))
 
     def document_lengths(self) -> DataFrame:
         """(code_id, n_chars) without putting any document together; null for a null document."""
         n_chars = "sum(if(id IS NULL, length(description), coalesce(length(description) + 1, 0))) AS n_chars"
         return self.store.read("document_parts").groupBy("code_id").agg(F.expr(n_chars))
 
-    def with_row_counts(self, rows: DataFrame, **tables: str) -> DataFrame:
-        """Add one column per keyword: the number of rows that the named table has for the row's code."""
+    def index(self) -> TextIndex:
+        """The index as last refreshed. A filter on its terms reaches the files."""
         state = self.store.snapshot()
-        for column, table in tables.items():
-            rows = rows.join(state.read(table).groupBy("code_id").agg(F.count("*").alias(column)), "code_id", "left")
-        return rows.fillna(0, list(tables))
+        postings = state.read("postings")
+        if state.marks["index_is_amended"]:
+            lengths = text_index.net_counts(state.read("length_changes"), ["code_id"], "doc_len")
+            counts = text_index.net_counts(_term_counts(state), ["term", "code_id"], "tf")
+            postings = attach(counts, lengths, "code_id").select(postings.columns)
+        return TextIndex(postings, "code_id", *state.marks["index_totals"])
 
-    def index(self) -> TextIndex:
-        """The index as last refreshed."""
+    @property
+    def indexed_through(self) -> int | None:
+        """The last history id whose text the index has."""
+        return (self.store.snapshot().marks.get("indexed") or {}).get("through")
+
+    def stale_codes(self) -> DataFrame:
+        """The codes whose documents were inserted, changed or deleted since the index was last refreshed."""
         state = self.store.snapshot()
-        return TextIndex(state.read("postings"), "code_id", *state.marks["index_totals"])
+        grown = _appended_texts(state, after=self.indexed_through).where("description IS NOT NULL").select("code_id")
+        replaced = _replaced_codes(state)
+        return (grown if replaced is None else grown.union(replaced)).distinct()
 
     @property
     def is_seeded(self) -> bool:
@@ -121,10 +177,22 @@ class CodeCatalog:
         with self.store.transaction() as change:
             return self._apply(change, descriptions.document_changes(self.documents(), documents))
 
+    def follow_master(self, master: DataFrame) -> None:
+        """Delete the documents of retired codes, and give each taxable code without one its own description."""
+        with self.store.transaction() as change:
+            opening = _opening_texts(change.before)
+            retired = opening.join(master, "code_id", "left_anti").drop("id").withColumn("action", F.lit("deleted"))
+            new = master.where("is_taxable").join(opening, "code_id", "left_anti")
+            edits = materialize(retired.unionByName(new.selectExpr("code_id", "description", "'inserted' AS action")))
+            if not edits.isEmpty():
+                self._apply(change, edits)
+
     @staticmethod
-    def _apply(change: Transaction, changes: DataFrame) -> DataFrame:
+    def _apply(change: Transaction, changes: DataFrame, keep_appended: bool = False) -> DataFrame:
         changes, version = materialize(changes), change.before.version + 1
-        kept = change.before.read("document_parts").join(changes, "code_id", "left_anti")
+        parts = change.before.read("document_parts").join(changes.select("code_id", "action"), "code_id", "left")
+        is_spared = F.lit(keep_appended) & F.expr("action = 'updated' AND id IS NOT NULL")
+        kept = parts.where(F.col("action").isNull() | is_spared).drop("action")
         change.replace("document_parts", kept.unionByName(_as_opening_parts(changes.where("action != 'deleted'"))))
         change.append("document_changes", changes.selectExpr(f"{version}L AS version", "code_id", "action"))
         change.mark(changed_in=version)
@@ -171,31 +239,51 @@ class CodeCatalog:
         return measured["n_rows"]
 
     def refresh_index(self, from_scratch: bool = False) -> None:
-        """Bring the index up to date. Unless it is built ``from_scratch``, only text that it has not seen is split."""
+        """Bring the index up to date.
+
+        Only text that the index has not seen is split, and only changes are written. Building it
+        ``from_scratch`` now and then folds those in, which spares searches their summing.
+        """
         with self.store.transaction() as change:
             state = change.before
             indexed = None if from_scratch else state.marks.get("indexed")
             current = {"changed_in": state.marks.get("changed_in", 0), "through": state.marks.get("appended_through")}
-            if indexed == current:
-                return
-            if indexed is not None:
-                postings = self._updated_postings(state, **indexed)
-            elif current["through"] is None:
-                postings = text_index.build_text_index(_opening_texts(state), "code_id", "description")
-            else:
-                postings = text_index.index_parts(state.read("document_parts"), "code_id", "description")
-            change.replace("postings", postings.sortWithinPartitions("term"))
-            written = TextIndex.measure(change.staged().read("postings"), "code_id")
-            change.mark(indexed=current, index_totals=[written.n_docs, written.total_len])
+            if indexed != current:
+                totals = self._build_index(change) if indexed is None else self._amend_index(change)
+                change.mark(indexed=current, index_totals=totals, index_is_amended=indexed is not None)
+
+    @staticmethod
+    def _build_index(change: Transaction) -> list[int]:
+        state = change.before
+        if state.marks.get("appended_through") is None:
+            postings = text_index.build_text_index(_opening_texts(state), "code_id", "description")
+        else:
+            postings = text_index.index_parts(state.read("document_parts"), "code_id", "description")
+        change.replace("postings", postings.sortWithinPartitions("term"))
+        totals, lengths = Observation(), change.staged().read("postings").select("code_id", "doc_len").distinct()
+        measures = F.expr("count(*) AS n_docs"), F.expr("coalesce(sum(doc_len), 0) AS total_len")
+        change.replace("length_changes", lengths.observe(totals, *measures))
+        change.staged()
+        return [totals.get["n_docs"], totals.get["total_len"]]
 
     @staticmethod
-    def _updated_postings(state: Snapshot, changed_in: int, through: int | None) -> DataFrame:
-        parts = _appended_texts(state, after=through)
-        outdated = parts.select("code_id").limit(0)
-        if state.marks.get("changed_in", 0) > changed_in:
-            outdated = state.read("document_changes").where(F.col("version") > changed_in).select("code_id")
-            parts = parts.unionByName(_opening_texts(state).join(outdated, "code_id", "left_semi"))
-        return text_index.refresh_text_index(state.read("postings"), outdated, parts, "code_id", "description")
+    def _amend_index(change: Transaction) -> list[int]:
+        state = change.before
+        parts, withdrawn = _appended_texts(state, after=state.marks["indexed"]["through"]), None
+        if (replaced := _replaced_codes(state)) is not None:
+            anew = state.read("document_parts").join(replaced, "code_id", "left_semi")
+            parts = parts.join(replaced, "code_id", "left_anti").unionByName(anew)
+            withdrawn = _term_counts(state).join(replaced, "code_id", "left_semi")
+        changes = materialize(text_index.posting_changes(withdrawn, parts, "code_id", "description"))
+        growth = text_index.net_counts(changes.withColumnRenamed("tf", "doc_len"), ["code_id"], "doc_len")
+        write = change.append if state.marks["index_is_amended"] else change.replace
+        write("posting_changes", changes.sortWithinPartitions("term"))
+        change.append("length_changes", growth)
+
+        before = state.read("length_changes").join(growth, "code_id", "left_semi")
+        touched = growth.join(before.groupBy("code_id").agg(F.sum("doc_len").alias("old")), "code_id", "left").fillna(0)
+        gained = touched.selectExpr("sum(int(old + doc_len > 0) - int(old > 0))", "sum(doc_len)").first()
+        return [total + (gain or 0) for total, gain in zip(state.marks["index_totals"], gained)]
 
     def refresh_cycle(self, master: DataFrame, cutoff: int | None = None) -> None:
         """One scheduled run: fold in the queue up to ``cutoff`` (by default all of it), then refresh the index.

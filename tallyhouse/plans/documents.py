@@ -31,11 +31,13 @@ def weekly_description_refresh(
     """Append queued descriptions to their codes' documents, archive and purge them, then refresh the index.
 
     This is the job to schedule. The first run copies the opening tables to ``output_dir``, and every
-    run takes in the queue rows that are new. Returns the documents with the ``n_rows`` appended to each.
+    run takes in the queue rows that are new. Returns the documents with the ``n_rows`` that this run
+    appended to each, or that the stopped run which it completes did.
     """
     catalog = open_catalog(spark, input_dir, output_dir, "documents", "history", "queue")
+    finished_through = catalog.indexed_through
     catalog.refresh_cycle(scan_table(spark, input_dir, "code_master"), cutoff)
-    return catalog.documents()
+    return catalog.documents(counted_after=finished_through)
 
 
 def rebuild_documents_from_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

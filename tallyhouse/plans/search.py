@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import bulk_search, descriptions, expanded_search, hierarchy, search, spelling, text_index
 from tallyhouse.operators.skew import attach
 from tallyhouse.operators.text_index import TextIndex
+from tallyhouse.plans.catalog import CodeCatalog
 from tallyhouse.plans.catalog_inputs import open_catalog, scan_valid_queue, scratch_index
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import scan_table, scan_tables
@@ -17,28 +19,77 @@ def document_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     return text_index.document_terms(scan_table(spark, input_dir, "code_documents"), ["code_id"], "description")
 
 
+def _following_input(spark: SparkSession, input_dir: str, output_dir: str | None) -> CodeCatalog:
+    catalog = open_catalog(spark, input_dir, output_dir)
+    catalog.follow_source(scan_table(spark, input_dir, "code_documents"))
+    return catalog
+
+
 def build_text_index(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the stored full-text index from scratch, ignoring case, accents, plurals and English stop words."""
-    catalog = open_catalog(spark, input_dir, output_dir, "documents")
+    """Build the stored full-text index from scratch, ignoring case, accents, plurals and English stop words.
+
+    A rerun first takes in the changes to ``code_documents``, and keeps the customer text appended meanwhile.
+    """
+    catalog = _following_input(spark, input_dir, output_dir)
     catalog.refresh_index(from_scratch=True)
     return catalog.index().postings
 
 
+def refresh_text_index(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fold in the queue, add and delete documents to match ``code_master``, and re-index only what changed.
+
+    Returns the index, with ``reindexed`` on the rows of inserted and changed documents.
+    """
+    master = scan_table(spark, input_dir, "code_master")
+    catalog = open_catalog(spark, input_dir, output_dir, "documents", "history", "queue")
+    catalog.refresh_index()
+    catalog.fold_queue(master, descriptions.highest_id(catalog.store.read("queue")) or 0)
+    catalog.follow_master(master)
+    stale = catalog.stale_codes().withColumn("reindexed", F.lit(True))
+    catalog.refresh_index()
+    postings = catalog.index().postings
+    return attach(postings, stale, "code_id", "left").selectExpr(*postings.columns, "reindexed IS TRUE AS reindexed")
+
+
 def term_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the vocabulary with frequencies and weights, to tune the stop list and see what drives ranks."""
     return text_index.term_statistics(scratch_index(spark, input_dir))
 
 
-def search_codes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer all saved searches from the stored index with the best codes, their documents and their tariff system."""
-    catalog = open_catalog(spark, input_dir, output_dir, "documents")
-    catalog.refresh_index()
-    searches, master = scan_tables(spark, input_dir, "search_queries", "code_master")
+def _answer(catalog: CodeCatalog, searches: DataFrame, master: DataFrame) -> DataFrame:
     hits = materialize(search.search_codes(catalog.index(), searches, master))
     found = attach(hits, catalog.documents(only=hits), "code_id")
     return found.select("query_id", "code_id", "rank", "score", "description", "system_id")
 
 
+def search_codes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer all saved searches from the stored index with the best codes, their documents and their tariff system."""
+    catalog = _following_input(spark, input_dir, output_dir)
+    catalog.refresh_index()
+    return _answer(catalog, *scan_tables(spark, input_dir, "search_queries", "code_master"))
+
+
+def search_text(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    text: str,
+    top_n: int | None = None,
+    system_id: int | None = None,
+) -> DataFrame:
+    """Search the index stored in ``output_dir`` for one text, and list the hits best first. Nothing is changed.
+
+    The text is only words; quotes and signs mean nothing. As for a saved search, there are 2 hits by default,
+    and the cut comes before the filter on ``system_id``.
+    """
+    asked = spark.sql(
+        "SELECT 0L AS query_id, string(:text) AS query_text, bigint(:system_id) AS system_id, int(:top_n) AS top_n",
+        {"text": text, "system_id": system_id, "top_n": top_n},
+    )
+    hits = _answer(open_catalog(spark, input_dir, output_dir), asked, scan_table(spark, input_dir, "code_master"))
+    return hits.drop("query_id").orderBy("rank")
+
+
 def taxonomy_search_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Seed the documents, index them, fold in the queued descriptions, refresh the index and answer the saved searches.
 
@@ -93,11 +144,31 @@ def search_unknown_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     return spelling.suggest_terms(text_index.distinct_terms(searches, ["query_id"], "query_text"), vocabulary)
 
 
-def search_inflected_forms(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Answer the saved searches over all English inflections and spelling variants, with rank values from 0 to 1000."""
+def search_inflected_forms(spark: SparkSession, input_dir: str, thesaurus: str | None = None) -> DataFrame:
+    """Answer the saved searches over all English inflections and synonyms, with rank values from 0 to 1000.
+
+    ``thesaurus`` names a Parquet table (term, synonym) in which a search for the term also finds the synonym.
+    British and American spellings always find each other.
+    """
     searches, master = scan_tables(spark, input_dir, "search_queries", "code_master")
-    thesaurus = expanded_search.spelling_thesaurus(spark)
-    return expanded_search.search_inflected_forms(scratch_index(spark, input_dir), searches, master, thesaurus)
+    synonyms = expanded_search.spelling_thesaurus(spark)
+    if thesaurus:
+        synonyms = synonyms.union(spark.read.schema(synonyms.schema).parquet(thesaurus))
+    return expanded_search.search_inflected_forms(scratch_index(spark, input_dir), searches, master, synonyms)
+
+
+def evaluate_search_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replay queued descriptions as searches, to see how often the chosen code is found and how much the history helps.
+
+    The 'official' corpus has each taxable code's inherited wording, and the 'enriched' one its history too.
+    """
+    master, history = scan_tables(spark, input_dir, "code_master", "description_history")
+    official = materialize(hierarchy.path_descriptions(master).where("is_taxable").select("code_id", "description"))
+    filed = history.join(official, "code_id", "left_semi")
+    queued = scan_valid_queue(spark, input_dir).join(official, "code_id", "left_semi")
+    plain = TextIndex.of_documents(official, "code_id", "description")
+    enriched = materialize(text_index.index_parts(filed, "code_id", "description", counted=plain.postings))
+    return bulk_search.search_quality(queued, official=plain, enriched=TextIndex.measure(enriched, "code_id"))
 
 
 def match_descriptions(spark: SparkSession, input_dir: str, n: int = 2) -> DataFrame:

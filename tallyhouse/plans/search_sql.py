@@ -112,3 +112,31 @@ closest AS (
     QUALIFY row_number() OVER (PARTITION BY term ORDER BY distance, df DESC, suggestion) = 1
 )
 SELECT query_id, term, suggestion, distance, df FROM missing LEFT JOIN closest USING (term)"""
+
+REFRESH_TEXT_INDEX = f"""
+WITH {REFRESHED},
+current AS (
+    SELECT code_id, description FROM refreshed SEMI JOIN code_master USING (code_id)
+    UNION ALL
+    SELECT code_id, description FROM code_master ANTI JOIN code_documents USING (code_id) WHERE is_taxable
+)
+SELECT *, code_id IN (SELECT code_id FROM (FROM current EXCEPT FROM code_documents)) AS reindexed
+FROM ({postings_of("current")})"""
+
+EVALUATE_SEARCH_QUALITY = f"""
+WITH RECURSIVE {REACHED}, {VALID}, official AS (FROM reached WHERE is_taxable),
+{appended("official", "description_history", "enriched")},
+searches AS (SELECT id AS query_id, code_id, description AS query_text FROM valid SEMI JOIN official USING (code_id)),
+kinds AS (
+    SELECT query_id, code_id, bool_or(term NOT IN (SELECT term FROM ({postings_of("official")}))) AS has_unofficial_term
+    FROM (SELECT query_id, code_id, unnest({terms_of("query_text")}) AS term FROM searches) GROUP BY query_id, code_id
+),
+ranks AS (
+    SELECT 'official' AS corpus, * FROM kinds LEFT JOIN {_matches_of("official", "searches")} USING (query_id, code_id)
+    UNION ALL
+    SELECT 'enriched', * FROM kinds LEFT JOIN {_matches_of("enriched", "searches")} USING (query_id, code_id)
+)
+SELECT corpus, has_unofficial_term, count(*) AS n_searches, count(*) FILTER (rank = 1) AS n_top1,
+       count(*) FILTER (rank <= 2) AS n_top2, count(*) FILTER (rank <= 10) AS n_top10,
+       avg(CASE WHEN rank <= 10 THEN 1 / rank ELSE 0 END) AS mrr
+FROM ranks GROUP BY ALL"""

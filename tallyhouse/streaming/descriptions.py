@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.descriptions import pending_batch
+from tallyhouse.plans.catalog import with_row_counts
 from tallyhouse.plans.catalog_inputs import open_catalog
 from tallyhouse.sources.tables import scan_table, stream_table
 from tallyhouse.streaming.sink import drain
@@ -25,4 +26,5 @@ def stream_description_refresh(spark: SparkSession, input_dir: str, landing_dir:
         lambda change, rows: catalog.fold_rows(change, pending_batch(rows), master),
         after_commit=catalog.refresh_index,
     )
-    return catalog.with_row_counts(catalog.documents().drop("n_rows"), n_history="history", n_terms="postings")
+    counted = {"n_history": catalog.store.read("history"), "n_terms": catalog.index().postings}
+    return with_row_counts(catalog.documents().drop("n_rows"), **counted)

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tallyhouse.operators import hierarchy
+from tallyhouse.operators import descriptions, hierarchy
 from tallyhouse.operators.text_index import TextIndex
 from tallyhouse.plans import documents, search
 from tallyhouse.plans.catalog import CodeCatalog
@@ -78,7 +78,7 @@ def test_rows_above_the_cutoff_wait_and_a_late_lower_id_is_not_lost(spark, sourc
 
     write_tables(source, {"description_queue": [(5, 3, "more ribs"), (1, 3, "ribs")]})
     result = documents.weekly_description_refresh(spark, source, catalog.store.root)
-    assert tuples(result) == [(3, "x ribs more ribs", 3), *REFRESHED[1:]]
+    assert tuples(result) == [(3, "x ribs more ribs", 1), (4, " b&c", 0), (7, "z late", 1)]
     assert_index_is_current(catalog)
 
 
@@ -99,7 +99,8 @@ def test_a_restart_after_the_commit_only_refreshes_the_index(catalog, master):
     stopped = catalog.store.snapshot().tables
 
     catalog.refresh_cycle(master)
-    assert [name for name, table in catalog.store.snapshot().tables.items() if table != stopped[name]] == ["postings"]
+    changed = {name for name, table in catalog.store.snapshot().tables.items() if table != stopped.get(name)}
+    assert changed == {"posting_changes", "length_changes"}
     assert_index_is_current(catalog)
 
 
@@ -135,6 +136,38 @@ def test_the_index_catches_up_with_any_mix_of_changes(spark, catalog, master):
     assert_index_is_current(catalog)
 
 
+def test_a_one_row_batch_leaves_the_stored_postings_in_place(catalog, master):
+    catalog.refresh_index()
+    built = catalog.store.read("postings").inputFiles()
+    catalog.refresh_cycle(master, cutoff=1)
+    assert catalog.store.read("postings").inputFiles() == built
+    assert tuples(catalog.store.read("posting_changes")) == [("rib", 3, 1)]
+    assert tuples(catalog.index().postings) == [("rib", 3, 1, 2), ("x", 3, 1, 2), ("z", 7, 1, 1)]
+
+    catalog.refresh_index(from_scratch=True)
+    catalog.refresh_cycle(master)
+    assert_index_is_current(catalog)
+
+
+def test_refreshing_the_index_never_puts_a_document_together(spark, source):
+    write_tables(source, {"code_master": [(8, 2, "Goats", True)], "code_documents": [(99, "retired"), (1, "same")]})
+    with patch.object(descriptions, "concat_descriptions", side_effect=AssertionError):
+        postings = tuples(search.refresh_text_index(spark, source).select("code_id", "term", "reindexed"))
+    assert postings[0] == (1, "same", False) and all(row[2] for row in postings[1:])
+    assert [row[1] for row in postings[1:]] == ["rib", "x", "b", "c", "late", "z", "goat"]
+
+
+def test_a_rerun_indexes_the_changed_input_and_keeps_customer_text(spark, source, catalog, tmp_path):
+    documents.weekly_description_refresh(spark, source, catalog.store.root)
+    edition = write_tables(tmp_path / "edition", {**TABLES, "code_documents": [(3, "copper"), (8, "wool")]})
+    rebuilt = search.build_text_index(spark, edition, catalog.store.root)
+    assert tuples(rebuilt) == [("copper", 3, 1, 2), ("rib", 3, 1, 2), ("wool", 8, 1, 1)]
+
+    hits = search.search_codes(spark, source, catalog.store.root)
+    assert tuples(hits.select("code_id", "description")) == [(3, "x ribs")]
+    assert_index_is_current(catalog)
+
+
 def test_the_whole_job_seeds_only_once(spark, source, catalog):
     hits = tuples(search.taxonomy_search_end_to_end(spark, source, catalog.store.root))
     # Codes 3 and 4 are the two best for the first search, and only then is code 4's system ruled out.

@@ -1,18 +1,23 @@
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.inflection import inflection_key
+from tallyhouse.functions.text import singular
 from tallyhouse.operators import expanded_search, spelling, top_matches
 from tallyhouse.operators import search as ranking
 from tallyhouse.operators.text_index import TextIndex
 from tallyhouse.plans import search, search_sql
-from tests.support import assert_matches_sql, frame, tuples
+from tallyhouse.sources.store import TableStore
+from tests.support import assert_matches_sql, frame, tuples, write_tables
 
 
-@pytest.mark.parametrize("broadcast_bytes", [10**6, 1000, 0], ids=["blocks", "combinations", "join"])
-def test_every_method_finds_exactly_the_best_matches(spark, broadcast_bytes):
+@pytest.mark.parametrize("k", [1, 3, 50])
+def test_pruning_finds_exactly_the_best_matches(spark, k):
     generator, vocabulary = random.Random(11), [f"t{n}" for n in range(60)]
 
     def some_terms(count: int) -> list[str]:
@@ -27,13 +32,13 @@ def test_every_method_finds_exactly_the_best_matches(spark, broadcast_bytes):
     for query, terms in queries.items():
         shared = {doc: [held[term] for term in terms if term in held] for doc, held in docs.items()}
         ranked = sorted((-base[doc] - sum(points), doc) for doc, points in shared.items() if points)
-        expected += [(query, doc, -loss, rank) for rank, (loss, doc) in enumerate(ranked[:3], 1)]
+        expected += [(query, doc, -loss, rank) for rank, (loss, doc) in enumerate(ranked[:k], 1)]
 
     pairs = [(query, term) for query, terms in queries.items() for term in terms]
     asked = frame(spark, pairs, "query bigint, term string")
     rows = [(term, doc, points, base[doc]) for doc, held in docs.items() for term, points in held.items()]
     weights = frame(spark, rows, "term string, doc bigint, points bigint, base bigint")
-    assert tuples(top_matches.best_matches(asked, weights, 3, broadcast_bytes)) == sorted(expected)
+    assert tuples(top_matches.best_matches(asked, weights, k)) == sorted(expected)
 
 
 def test_searches_too_many_to_broadcast_give_the_same_hits(spark, odd_dir, monkeypatch):
@@ -78,4 +83,52 @@ def test_expanded_search_finds_forms_and_synonyms(spark):
     hits = tuples(expanded_search.search_inflected_forms(index, searches, master, thesaurus))
     assert [hit[:3] for hit in hits] == [(0, 1, 1), (0, 2, 2), (1, 3, 1), (2, 4, 1), (3, 4, 1)]
     # One occurrence in a document of average length earns 1 / 2.2 of what a term can.
-    assert [hit[3] for hit in hits] == [303, 151, 454, 454, 454]
+    # Two of five documents have a form of "weave", which so weighs log(5.5 / 2.5) against log(5.5 / 1.5) for "fiber".
+    assert [hit[3] for hit in hits] == [454, 171, 454, 454, 454]
+
+
+def test_forms_of_a_word_share_a_key_and_other_words_do_not(spark):
+    families = """
+        tie ties tied tying, cookie cookies, pie pies, die dies died, dye dyes dyed dyeing, hoodie hoodies, menu menus,
+        canvas canvases, virus viruses, add adds added adding, label labelled labeled, enamel enamelled, roll rolled,
+        agree agrees agreed agreeing, free freed, seed seeded, see, ear ears, earring earrings, her, herring herrings,
+        stir stirred, equip equipped, tan tanned, tape taped, tap tapped, dry dries dried drying, box boxes boxed,
+        tea teas, tease teased, diver, diverse, ad ads, release releases released
+    """
+    rows = [(number, word) for number, family in enumerate(families.split(",")) for word in family.split()]
+    keys = frame(spark, rows, "family int, word string").select("family", inflection_key(singular(F.col("word"))))
+    found = sorted(set(tuples(keys)))
+    assert [family for family, _ in found] == list(range(len({key for _, key in found}))), found
+
+
+def test_a_given_thesaurus_works_one_way_and_a_typo_does_not_outrank_the_word(spark, tmp_path):
+    texts = list(enumerate(["copper wire", "copper wire", "plain cloth coppr", "plain cloth"], 1))
+    searches = [(1, "copper", None, 5), (2, "coppr", None, 5)]
+    tables = {"code_documents": texts, "code_master": [(code,) for code, _ in texts], "search_queries": searches}
+    thesaurus, entries = str(tmp_path / "thesaurus"), [("Coppr", "COPPERS"), (None, "x"), ("of", "")]
+    frame(spark, entries, "term string, synonym string").write.parquet(thesaurus)
+    hits = search.search_inflected_forms(spark, write_tables(tmp_path, tables), thesaurus)
+    assert [hit[:3] for hit in tuples(hits)] == [(1, 1, 1), (1, 2, 2), (2, 1, 1), (2, 2, 2), (2, 3, 3)]
+
+
+def test_scores_and_system_filters_worked_out_by_hand(spark, tmp_path):
+    tables = {
+        "code_documents": [(1, "beef beef"), (2, "beef of cows and oxen, fresh"), (3, "wool yarn, dyed"), (4, "of")],
+        "code_master": [(code, 0, None, True, system) for code, system in ((1, 2), (2, 1), (3, 1))],
+        "search_queries": [(1, "beef", 1, 1), (2, "Beef cow", None, None)],
+    }
+    # Three documents have terms, three on average. Two have "beef" and one has "cow".
+    beef, cow = math.log(1 + 1.5 / 2.5), math.log(1 + 2.5 / 1.5)
+    twice_in_two, once_in_four = 4.4 / (2 + 1.2 * 0.75), 2.2 / (1 + 1.2 * 1.25)
+    ranked = [(2, 1, pytest.approx((beef + cow) * once_in_four)), (1, 2, pytest.approx(beef * twice_in_two))]
+
+    folder, store = write_tables(tmp_path / "in", tables), TableStore(spark, str(tmp_path / "out"))
+    assert [hit[1:4] for hit in tuples(search.search_codes(spark, folder, store.root))] == ranked[::-1]
+    within = tuples(search.search_within_system(spark, folder))
+    assert within[0] == (1, 2, 1, pytest.approx(beef * once_in_four), True) and len(within) == 3
+
+    indexed = store.snapshot()
+    assert [hit[:3] for hit in search.search_text(spark, folder, store.root, "'cows' & \"BEEF").collect()] == ranked
+    assert search.search_text(spark, folder, store.root, "beef", top_n=1, system_id=1).isEmpty()
+    assert search.search_text(spark, folder, store.root, "of the").isEmpty()
+    assert store.snapshot() == indexed
