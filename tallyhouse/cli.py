@@ -27,6 +27,7 @@ JOB_MODULES = (
 _OPTION_KINDS = {
     "str": {},
     "int": {"type": int},
+    "Decimal": {"metavar": "NUMBER"},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "*"},

@@ -29,6 +29,19 @@ def redeem_tokens(balances: DataFrame, redemptions: DataFrame) -> DataFrame:
     )
 
 
+def spend_uses(balances: DataFrame, redemptions: DataFrame) -> DataFrame:
+    """(token_id, uses_left) after one use per redemption. Spending stops at 0; null and negative balances stay."""
+    spent = redemptions.groupBy("token_id").agg(F.count("*").alias("n_spent"))
+    uses_left = "if(uses_left > 0 AND n_spent > 0, int(greatest(uses_left - n_spent, 0)), uses_left) AS uses_left"
+    return balances.join(spent, "token_id", "left").selectExpr("token_id", uses_left)
+
+
+def add_uses(balances: DataFrame, top_ups: DataFrame) -> DataFrame:
+    """(token_id, uses_left) after ``top_ups`` (token_id, added_uses). A null or unknown balance starts from 0."""
+    entries = balances.select("token_id", "uses_left").union(top_ups.select("token_id", "added_uses").dropna())
+    return entries.groupBy("token_id").agg(F.expr("int(sum(uses_left)) AS uses_left"))
+
+
 def replay_ledger(transfers: DataFrame) -> DataFrame:
     """Recheck downloads in time order, as (request_id, token_id, balance, admitted).
 

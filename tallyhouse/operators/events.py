@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ IS_FULLY_SENT = "end_reason = 'eof' AND ended_at IS NOT NULL"
 IS_DOWNLOAD = "outcome = 'accepted' AND route = 'download'"
 IS_REDEMPTION = f"{IS_FULLY_SENT} AND mode != '{VIRAL_MODE}'"
 IS_VIRAL_DOWNLOAD = f"outcome = 'accepted' AND route = 'viral' AND {IS_FULLY_SENT}"
+IS_PROMOTION = f"outcome = 'accepted' AND route IN ('viral', 'download') AND mode = '{VIRAL_MODE}'"
+IS_AUDIO = f"route IN {AUDIO_ROUTES} AND NOT (route = 'stream' AND mode = 'waveform')"
 _IS_CLOSED = "mode != 'sample_link' AND ended_at IS NOT NULL AND end_reason IN ('eof', 'disconnect')"
 
 
@@ -32,6 +35,14 @@ class PacingRatios(NamedTuple):
     sample: Decimal = Decimal("1.5")
     library: Decimal = Decimal("2")
 
+    @classmethod
+    def checked(cls, *ratios: Decimal | float | str) -> PacingRatios:
+        """Raises ``ValueError`` unless each ratio is above 0 and below 1000, with at most three decimals."""
+        for ratio in map(str, ratios):
+            if not re.fullmatch(r"[0-9]{1,3}(\.[0-9]{1,3}0*)?", ratio) or not Decimal(ratio):
+                raise ValueError(f"{ratio} is no pacing ratio above 0 and below 1000 with at most three decimals.")
+        return cls(*(Decimal(str(ratio)) for ratio in ratios))
+
 
 def with_deliveries(requests: DataFrame, deliveries: DataFrame, how: str = "left") -> DataFrame:
     """Make transfers of judged requests. Repeated deliveries count once; ``delivery_logged_at`` is their log time."""
@@ -51,10 +62,7 @@ def _emit(transfers: DataFrame, *events: tuple[str, str]) -> DataFrame:
 
 def started_plays(transfers: DataFrame) -> DataFrame:
     """The accepted audio requests whose delivery began. Streaming a waveform is no play."""
-    return transfers.where(
-        f"outcome = 'accepted' AND route IN {AUDIO_ROUTES} AND started_at IS NOT NULL "
-        "AND NOT (route = 'stream' AND mode = 'waveform')"
-    )
+    return transfers.where(f"outcome = 'accepted' AND started_at IS NOT NULL AND {IS_AUDIO}")
 
 
 def closed_plays(transfers: DataFrame, payable_seconds: int = PAYABLE_SECONDS) -> DataFrame:
@@ -97,20 +105,30 @@ def payable_radio_plays(plays: DataFrame, *keys: str) -> DataFrame:
     return radio.agg(F.expr("count_if(complete) AS payable"), F.expr("count_if(NOT complete) AS unpaid"))
 
 
-def viral_downloads(transfers: DataFrame) -> DataFrame:
-    """The completed promotional downloads, with ``downloaded_at``, ``visitor_id`` and ``ip_number``.
+def promotional_downloads(transfers: DataFrame) -> DataFrame:
+    """The completed promotional downloads, from links (route 'viral') and from grants, with who made them.
 
-    A visitor without a cookie gets an id derived from the request, so that reruns agree.
+    Only links name an email, a visitor and an address. A visitor without a cookie gets an id derived from
+    the request, so that reruns agree.
     """
-    return transfers.where(IS_VIRAL_DOWNLOAD).withColumns(
-        {
-            "downloaded_at": F.col("ended_at"),
-            "visitor_id": F.expr("coalesce(visitor_cookie, md5(concat('visitor:', request_id)))"),
-            "ip_number": ip_number(F.col("address")),
-        }
+    by_link = F.expr("route = 'viral'")
+    return transfers.where(f"{IS_PROMOTION} AND {IS_FULLY_SENT}").select(
+        "request_id",
+        "route",
+        "media_id",
+        F.col("ended_at").alias("downloaded_at"),
+        "email",
+        "visitor_cookie",
+        F.when(by_link, F.expr("coalesce(visitor_cookie, md5(concat('visitor:', request_id)))")).alias("visitor_id"),
+        F.when(by_link, ip_number(F.col("address"))).alias("ip_number"),
     )
 
 
+def viral_downloads(transfers: DataFrame) -> DataFrame:
+    """The ``promotional_downloads`` that came from links."""
+    return promotional_downloads(transfers.where("route = 'viral'")).drop("route")
+
+
 def request_errors(transfers: DataFrame) -> DataFrame:
     """Faulty requests and failed deliveries, with ``reason`` and ``error_at``. Expired or spent tokens are no fault."""
     faulty = "outcome IN ('missing_cookie', 'bad_token', 'missing_media', 'invalid_mode')"
@@ -122,7 +140,7 @@ def request_errors(transfers: DataFrame) -> DataFrame:
 
 
 def delivery_rate_audit(transfers: DataFrame, ratios: PacingRatios = PacingRatios()) -> DataFrame:
-    """How far each paced play ran ahead of its allowed rate: (request_id, allowed_kbps, ahead_bits, ahead_ms).
+    """How far each paced play ran ahead of its rate: (request_id, media_id, allowed_kbps, ahead_bits, ahead_ms).
 
     The arithmetic is decimal, so ``ahead_ms`` is rounded down from the exact quotient.
     """
@@ -134,6 +152,7 @@ def delivery_rate_audit(transfers: DataFrame, ratios: PacingRatios = PacingRatio
         .selectExpr("*", f"CAST(paced_bytes AS DECIMAL(19)) * 8000 - allowed * {ELAPSED_MICROS} AS millibits")
         .selectExpr(
             "request_id",
+            "media_id",
             "double(allowed) AS allowed_kbps",
             "double(millibits) / 1000 AS ahead_bits",
             "if(millibits > 0, millibits DIV (allowed * 1000), 0) AS ahead_ms",

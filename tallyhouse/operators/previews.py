@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import findings
@@ -14,6 +14,12 @@ BUFFER_BYTES = 512
 _ZONES = 1024
 
 
+def clip_budget(preview_seconds: int = PREVIEW_SECONDS, buffer_bytes: int = BUFFER_BYTES) -> Column:
+    """The most bytes in a clip at the row's ``bit_rate``: a preview's worth, in whole buffers."""
+    wanted = preview_bytes(preview_seconds)
+    return wanted + F.pmod(-wanted, F.lit(buffer_bytes))
+
+
 def preview_cuts(grants: DataFrame) -> DataFrame:
     """Where each sample grant's clip starts, as (token, media_id, offset_fraction). Only links have an offset."""
     fraction = "CAST(if(mode = 'sample', 0, offset_fraction) AS DECIMAL(9, 8)) AS offset_fraction"
@@ -34,8 +40,7 @@ def extract_previews(
     )
     audio = (
         media.where("content IS NOT NULL AND bit_rate > 0")
-        .withColumn("wanted", preview_bytes(preview_seconds))
-        .withColumn("budget", F.expr(f"wanted + pmod(-wanted, {buffer_bytes})"))
+        .withColumn("budget", clip_budget(preview_seconds, buffer_bytes))
         .selectExpr("media_id", "content", "length(content) AS size", "budget")
     )
     # Audio can be many times larger in memory than its files suggest; the hint rules out broadcasting it.

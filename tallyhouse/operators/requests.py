@@ -114,6 +114,7 @@ class AccessRules:
                 "coalesce(mode, '') AS mode",
                 "false AS is_track",
                 "expires_at",
+                "offset_fraction",
                 "token_id",
                 "uses_left",
                 *details,
@@ -163,12 +164,13 @@ def content_length(preview_seconds: int = PREVIEW_SECONDS) -> Column:
 
 
 def delivery_manifest(accepted: DataFrame, preview_seconds: int = PREVIEW_SECONDS) -> DataFrame:
-    """What is announced for each accepted request: (request_id, content_type, content_length, file_name)."""
+    """What each accepted request is told: (request_id, media_id, content_type, content_length, file_name)."""
     is_file = "route IN ('download', 'viral')"
     content_type = f"""CASE WHEN route = 'stream' AND mode = 'waveform' THEN 'application/xml'
                             WHEN {is_file} AND media_tag = 'wav' THEN 'audio/x-wav' ELSE 'audio/mpeg' END"""
     return accepted.select(
         "request_id",
+        "media_id",
         F.expr(content_type).alias("content_type"),
         content_length(preview_seconds).alias("content_length"),
         F.expr(f"if({is_file}, file_name, NULL) AS file_name"),

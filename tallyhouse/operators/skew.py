@@ -27,6 +27,20 @@ def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def near_ids(batch: DataFrame, column: str, n_ranges: int = 32) -> Column:
+    """A filter that passes all ids of a written ``batch``, with which a scan sorted by them skips most others.
+
+    It has at most ``n_ranges`` ranges, so one straggler does not pull in all that lies between it and the rest.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    share = (F.col(column).cast("double") - low) / float(high - low + 1)
+    cell = F.least(F.floor(share * n_ranges), F.lit(n_ranges - 1)).alias("cell")
+    ranges = batch.groupBy(cell).agg(F.min(column), F.max(column)).dropna().collect()
+    return F.expr(" OR ".join(f"({column} >= {first} AND {column} <= {last})" for _, first, last in ranges))
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import HOUR, SECOND, utc_date
 from tallyhouse.operators.constraints import findings
+from tallyhouse.operators.events import IS_AUDIO
+from tallyhouse.operators.previews import clip_budget
 from tallyhouse.operators.requests import content_length
+from tallyhouse.sources.scratch import materialize
+
+_SKETCHES_PER_MERGE = 512
 
 
 def outcome_report(authorized: DataFrame) -> DataFrame:
@@ -100,15 +105,47 @@ def peak_concurrency(transfers: DataFrame) -> DataFrame:
     )
 
 
+def bytes_served(transfers: DataFrame, media: DataFrame) -> DataFrame:
+    """The traffic of accepted transfers by day, route and mode.
+
+    Audio opens with a burst the size of a preview clip, and all but sample links then go on at a set pace.
+    Anything else is a file, whose bytes are only known if it was sent to its end.
+    """
+    sizes = materialize(media.selectExpr("media_id", "bigint(length(content)) AS size"))
+    clip = "greatest(least(budget, size - floor(skipped * size)), 0)"
+    burst = f"if(bit_rate > 0 AND size > 0 AND skipped >= 0, {clip}, 0)"
+    return (
+        transfers.where("started_at IS NOT NULL")
+        .join(sizes, "media_id")
+        .withColumns({"budget": clip_budget(), "day": utc_date("started_at")})
+        .selectExpr("*", f"{IS_AUDIO} AS is_audio", "if(mode = 'sample_link', offset_fraction, 0) AS skipped")
+        .groupBy("day", "route", "mode")
+        .agg(
+            F.expr("count(*) AS n_transfers"),
+            F.expr(f"sum(if(is_audio, bigint({burst}), 0)) AS burst_bytes"),
+            F.expr("sum(if(is_audio AND mode != 'sample_link', coalesce(paced_bytes, 0), 0)) AS paced_bytes"),
+            F.expr("sum(if(NOT is_audio AND end_reason = 'eof', coalesce(size, 0), 0)) AS file_bytes"),
+            F.expr("count_if(NOT is_audio AND NOT end_reason <=> 'eof') AS n_partial_files"),
+        )
+    )
+
+
 def heavy_addresses(requests: DataFrame, share: float = 0.002) -> DataFrame:
     """Addresses with at least ``share`` of the requests, as (remote_addr, approx_requests, total_requests).
 
-    One pass keeps a frequent-items sketch of fixed size per task. Its error stays below a quarter of
-    ``share``, so every such address is reported and none with under half of ``share``.
+    One pass keeps a frequent-items sketch of fixed size per task, and these are merged in two levels. The
+    error stays below a quarter of ``share``, so every such address is reported and none with under half of it.
     """
     most_reported = int(2 / share) + 1
-    summary = requests.where("remote_addr != ''").selectExpr(
-        f"approx_top_k(remote_addr, {most_reported}, {10 * most_reported}) AS leaders", "count(*) AS total_requests"
+    tracked = 10 * most_reported
+    summary = (
+        requests.where("remote_addr != ''")
+        .selectExpr("remote_addr", f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS merge")
+        .groupBy("merge")
+        .agg(F.expr(f"approx_top_k_accumulate(remote_addr, {tracked}) AS sketch"), F.expr("count(*) AS n_requests"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n_requests) AS total_requests"))
+        .selectExpr(f"approx_top_k_estimate(sketch, {most_reported}) AS leaders", "total_requests")
     )
     return summary.selectExpr("inline(leaders) AS (remote_addr, approx_requests)", "total_requests").where(
         F.col("approx_requests") >= F.col("total_requests") * (0.75 * share)

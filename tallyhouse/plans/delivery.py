@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import parse_micros
 from tallyhouse.operators import allowances, events, previews, requests
-from tallyhouse.operators.events import AUDIO_ROUTES
+from tallyhouse.operators.events import AUDIO_ROUTES, PacingRatios
 from tallyhouse.plans import media_inputs as inputs
-from tallyhouse.plans.media_tables import load_events, open_allowances, spend_allowances, write_event_log
+from tallyhouse.plans import media_tables
+from tallyhouse.plans.media_tables import open_allowances, run_load, spend_allowances, write_event_log
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import scan_table, scan_tables
 
 DEFAULT_LOAD_CUTS = ("2024-02-26", "2024-03-04", "2024-03-11")
+STANDARD_RATIOS = PacingRatios()
+# What ``compare_delivery_settings`` compares: the three pacing ratios, preview seconds and buffer bytes.
+COMPARED_SETTINGS = {
+    "standard": (*STANDARD_RATIOS, requests.PREVIEW_SECONDS, previews.BUFFER_BYTES),
+    "lean": (Decimal("1"), Decimal("1.25"), Decimal("1.75"), 20, 1024),
+}
 
 
 def route_requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -31,7 +40,7 @@ def authorize_requests(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def delivery_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
     """State the content type, declared size and file name of every accepted request."""
-    return requests.delivery_manifest(inputs.scan_accepted(spark, input_dir))
+    return requests.delivery_manifest(inputs.scan_accepted(spark, input_dir)).drop("media_id")
 
 
 def playback_events(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -54,15 +63,12 @@ def download_events(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def viral_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Attribute each completed promotional download to an email, a visitor and a network address."""
-    downloads = events.viral_downloads(inputs.scan_transfers(spark, input_dir, "viral"))
-    return downloads.select(
-        "request_id", "media_id", "downloaded_at", "email", "visitor_cookie", "visitor_id", "ip_number"
-    )
+    return events.viral_downloads(inputs.scan_transfers(spark, input_dir, "viral"))
 
 
 def delivery_rate_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how far each audio delivery ran ahead of the rate that its mode allows."""
-    return events.delivery_rate_audit(inputs.scan_transfers(spark, input_dir, *AUDIO_ROUTES))
+    return events.delivery_rate_audit(inputs.scan_transfers(spark, input_dir, *AUDIO_ROUTES)).drop("media_id")
 
 
 def request_errors(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -102,13 +108,48 @@ def media_event_log_incremental(
     Runs one load up to each UTC date or time in ``cuts`` and a last one for the rest. Loads that
     ``output_dir`` has seen are skipped, so a schedule can call this with no cuts as the logs grow.
     """
-    store, rules = TableStore(spark, output_dir), inputs.scan_rules(spark, input_dir)
-    logged, delivered = scan_tables(spark, input_dir, "media_requests", "media_deliveries")
+    store = TableStore(spark, output_dir)
     for until in (*sorted(map(parse_micros, cuts)), None):
-        load_events(store, rules, logged, delivered, until)
+        run_load(store, input_dir, "events", until, media_tables.add_events)
     return store.read("events")
 
 
+def promotional_download_log(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, cuts: Sequence[str] = DEFAULT_LOAD_CUTS
+) -> DataFrame:
+    """Keep the ``promotional_log`` of downloads from links and grants, with each one's email, visitor and address.
+
+    It is loaded in the same runs as ``media_event_log_incremental``, and a rerun adds nothing twice.
+    """
+    store = TableStore(spark, output_dir)
+    for until in (*sorted(map(parse_micros, cuts)), None):
+        run_load(store, input_dir, "promotions", until, media_tables.add_promotions)
+    return store.read("promotional_log")
+
+
+def weekly_download_allowances(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    until: str | None = None,
+    top_ups: str | None = None,
+) -> DataFrame:
+    """Judge new downloads against the stored balances, so that earlier spending and top-ups decide who is served.
+
+    One call is one run, over the rows logged since the last and before the UTC time ``until``. ``top_ups`` names
+    a Parquet table (token_id, added_uses) that is added first, once per path. Returns every download judged so
+    far, with the balance that it saw, the run that counted its redemption, and the balance now.
+    """
+    store = TableStore(spark, output_dir)
+    if top_ups:
+        media_tables.top_up(store, scan_table(spark, input_dir, "media_tokens"), spark.read.parquet(top_ups), top_ups)
+    run_load(store, input_dir, "downloads", parse_micros(until) if until else None, media_tables.judge_downloads)
+
+    state = store.snapshot()
+    judged = state.read("download_outcomes").join(state.read("counted_redemptions"), "request_id", "left")
+    return judged.join(state.read("balances"), "token_id", "left").select(*judged.columns, "uses_left")
+
+
 def redeem_tokens(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored ``allowances``: one use per completed download that is not promotional, and never twice."""
     store = TableStore(spark, output_dir)
@@ -141,3 +182,52 @@ def extract_previews(spark: SparkSession, input_dir: str, output_dir: str | None
         change.replace("clip_tokens", cuts)
         change.replace("clips", previews.extract_previews(cuts, media))
     return token_clips(store).select("token", "media_id", "start_byte", "n_bytes", "clip_md5")
+
+
+def delivery_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    radio_ratio: Decimal = STANDARD_RATIOS.radio,
+    sample_ratio: Decimal = STANDARD_RATIOS.sample,
+    library_ratio: Decimal = STANDARD_RATIOS.library,
+    preview_seconds: int = requests.PREVIEW_SECONDS,
+    buffer_bytes: int = previews.BUFFER_BYTES,
+) -> DataFrame:
+    """Store the ``manifest``, preview clips and ``pacing_audit`` under given settings, and total them per track.
+
+    A malformed setting raises ``ValueError`` before anything is written.
+    """
+    ratios = PacingRatios.checked(radio_ratio, sample_ratio, library_ratio)
+    if not all(type(size) is int and 0 < size < 1 << 24 for size in (preview_seconds, buffer_bytes)):
+        raise ValueError("Preview seconds and buffer bytes must be whole numbers above 0 and below 2 ** 24.")
+
+    grants, media = scan_tables(spark, input_dir, "media_grants", "media_objects")
+    asked = ["request_id", "route", "outcome", "mode", "media_id", "bit_rate", "media_tag", "file_name", "length"]
+    transfers = inputs.scan_transfers(spark, input_dir).select(*asked, "started_at", "ended_at", "paced_bytes")
+    transfers, cuts, store = materialize(transfers), previews.preview_cuts(grants), TableStore(spark, output_dir)
+    with store.transaction() as change:
+        change.replace("manifest", requests.delivery_manifest(transfers, preview_seconds))
+        change.replace("pacing_audit", events.delivery_rate_audit(transfers, ratios))
+        change.replace("clip_tokens", cuts)
+        change.replace("clips", previews.extract_previews(cuts, media, preview_seconds, buffer_bytes))
+
+    totals = media.select("media_id")
+    for rows, *measures in (
+        (store.read("manifest"), "count(*) AS n_accepted", "sum(content_length) AS declared_bytes"),
+        (token_clips(store), "count(*) AS n_clips", "sum(n_bytes) AS clip_bytes"),
+        (store.read("pacing_audit"), "count_if(ahead_bits > 0) AS n_ahead", "sum(ahead_ms) AS total_ahead_ms"),
+    ):
+        totals = totals.join(rows.groupBy("media_id").agg(*map(F.expr, measures)), "media_id", "left")
+    return totals.fillna(0)
+
+
+def compare_delivery_settings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run ``delivery_job`` under the standard and under leaner settings, each in its own folder, to compare tracks."""
+    runs = (
+        delivery_job(spark, input_dir, output_dir and f"{output_dir}/{name}", *settings).select(
+            F.lit(name).alias("settings"), "*"
+        )
+        for name, settings in COMPARED_SETTINGS.items()
+    )
+    return reduce(DataFrame.unionByName, runs)

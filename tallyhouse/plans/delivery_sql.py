@@ -206,3 +206,83 @@ SELECT token, media_id,
        md5(content[start_byte + 1:start_byte + n_bytes]) AS clip_md5
 FROM media_grants JOIN media_objects USING (media_id)
 WHERE content IS NOT NULL AND bit_rate > 0 AND (mode = 'sample' OR mode = 'sample_link' AND offset_fraction >= 0)"""
+
+
+def _run_of(column: str) -> str:
+    cuts = (f"({column} >= TIMESTAMPTZ '2024-{day} 00:00:00+00')::INT" for day in ("02-26", "03-04", "03-11"))
+    return f"(1 + {' + '.join(cuts)})"
+
+
+PROMOTIONAL_DOWNLOAD_LOG = f"""
+WITH {EVENTS}
+SELECT request_id, route, f.media_id, ended_at AS downloaded_at, v.email, v.visitor_cookie, visitor_id, ip_number,
+       {utc_date_of("ended_at")} AS event_date, {_run_of("greatest(logged_at, delivery_logged_at)")} AS load_run
+FROM finished f LEFT JOIN viral v USING (request_id)
+WHERE v.request_id IS NOT NULL OR route = 'download' AND mode = 'viral_download'"""
+
+
+def downloads_in_weekly_runs(balance_before_run: dict[int, str]) -> str:
+    """Downloads judged in four weekly runs. ``balance_before_run`` restates ``uses_left`` before some of them."""
+    runs = "".join(
+        f""",
+seen_{run} AS MATERIALIZED (SELECT token_id, {balance_before_run.get(run, "uses_left")} AS uses FROM left_{run - 1}),
+judged_{run} AS MATERIALIZED (
+    SELECT a.*, uses AS uses_seen,
+           CASE WHEN NOT has_grant THEN 'bad_token' WHEN NOT is_live THEN 'expired'
+                WHEN coalesce(uses, 0) <= 0 THEN 'token_rejected' WHEN is_stored THEN 'accepted'
+                ELSE 'missing_media' END AS outcome
+    FROM asked a LEFT JOIN seen_{run} USING (token_id) WHERE load_run = {run}
+    {f"UNION ALL FROM judged_{run - 1}" if run > 1 else ""}
+),
+left_{run} AS MATERIALIZED (
+    SELECT token_id, CASE WHEN uses > 0 THEN greatest(uses - count(request_id), 0) ELSE uses END::INT AS uses_left
+    FROM seen_{run} LEFT JOIN (FROM judged_{run} WHERE outcome = 'accepted' AND ended_run = {run}) USING (token_id)
+    GROUP BY token_id, uses
+)"""
+        for run in range(1, 5)
+    )
+    return f"""
+WITH {EVENTS}, left_0 AS (FROM media_tokens),
+asked AS MATERIALIZED (
+    SELECT request_id, token_id, has_grant, is_live, media_id IN (SELECT media_id FROM media_objects) AS is_stored,
+           {_run_of("logged_at")} AS load_run,
+           CASE WHEN end_reason = 'eof' AND ended_at IS NOT NULL AND mode != 'viral_download'
+                THEN {_run_of("greatest(logged_at, delivery_logged_at)")} END AS ended_run
+    FROM granted LEFT JOIN deliveries USING (request_id) WHERE route = 'download'
+){runs}
+SELECT request_id, load_run, token_id, uses_seen, outcome,
+       CASE outcome WHEN 'accepted' THEN ended_run END AS redeemed_run, uses_left
+FROM judged_4 LEFT JOIN left_4 USING (token_id)"""
+
+
+def _track_totals(name: str, quarters: tuple[int, int, int], seconds: int, buffer: int) -> str:
+    radio, sample, library = quarters
+    return f"""(
+WITH {EVENTS},
+declared AS (
+    SELECT media_id, count(*) AS n,
+           sum(CASE route WHEN 'sample' THEN bit_rate::BIGINT * 125 * {seconds} ELSE content_length END) AS total
+    FROM served GROUP BY ALL
+),
+clipped AS (
+    SELECT media_id, count(*) AS n,
+           sum(greatest(least((bit_rate::BIGINT * 125 * {seconds} + {buffer - 1}) // {buffer} * {buffer},
+                              octet_length(content) - start_byte), 0)) AS total
+    FROM ({EXTRACT_PREVIEWS}) JOIN media_objects USING (media_id) GROUP BY ALL
+),
+paced AS (
+    SELECT media_id, bit_rate::HUGEINT * CASE WHEN mode LIKE '%radio' THEN {radio}
+                                              WHEN mode = 'sample' THEN {sample} ELSE {library} END AS rate,
+           paced_bytes::HUGEINT * 32000 - rate * micros AS ahead
+    FROM plays WHERE mode != 'sample_link' AND bit_rate > 0 AND ahead > 0
+),
+early AS (SELECT media_id, count(*) AS n, sum(ahead // (rate * 1000)) AS total FROM paced GROUP BY ALL)
+SELECT '{name}' AS settings, media_id, coalesce(d.n, 0) AS n_accepted, coalesce(d.total, 0)::BIGINT AS declared_bytes,
+       coalesce(c.n, 0) AS n_clips, coalesce(c.total, 0)::BIGINT AS clip_bytes,
+       coalesce(e.n, 0) AS n_ahead, coalesce(e.total, 0)::BIGINT AS total_ahead_ms
+FROM media_objects LEFT JOIN declared d USING (media_id) LEFT JOIN clipped c USING (media_id)
+LEFT JOIN early e USING (media_id))"""
+
+
+COMPARE_DELIVERY_SETTINGS = f"""
+{_track_totals("standard", (5, 6, 8), 30, 512)} UNION ALL {_track_totals("lean", (4, 5, 7), 20, 1024)}"""

@@ -31,6 +31,11 @@ def peak_concurrent_deliveries(spark: SparkSession, input_dir: str) -> DataFrame
     return traffic.peak_concurrency(inputs.scan_transfers(spark, input_dir))
 
 
+def bytes_served_daily(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Account for each day's outgoing traffic by route and mode: opening bursts, paced audio and whole files."""
+    return traffic.bytes_served(inputs.scan_transfers(spark, input_dir), scan_table(spark, input_dir, "media_objects"))
+
+
 def approx_heavy_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the addresses that send 0.2% of the requests or more, without counting every address."""
     return traffic.heavy_addresses(scan_table(spark, input_dir, "media_requests"))

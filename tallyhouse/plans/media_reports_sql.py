@@ -117,3 +117,20 @@ TRUE_AUDIENCES = f"""
 WITH {EVENTS} SELECT mode, list(DISTINCT session_id) FROM plays WHERE session_id IS NOT NULL GROUP BY mode"""
 
 TRUE_DURATIONS = f"WITH {EVENTS} SELECT mode, list(micros / 1e6) FROM closed WHERE micros >= 0 GROUP BY mode"
+
+BYTES_SERVED_DAILY = f"""
+WITH {EVENTS},
+sized AS (
+    SELECT s.*, request_id IN (SELECT request_id FROM playback) AS is_audio, octet_length(content) AS size,
+           CASE s.mode WHEN 'sample_link' THEN offset_fraction::DECIMAL(38, 8) ELSE 0 END AS fraction,
+           least((s.bit_rate::BIGINT * 3750 + 511) // 512 * 512, size - floor(fraction * size)::BIGINT) AS burst
+    FROM served s JOIN media_objects o ON o.media_id = s.media_id LEFT JOIN media_grants g ON g.token = s.token
+    WHERE started_at IS NOT NULL
+)
+SELECT {utc_date_of("started_at")} AS day, route, mode, count(*) AS n_transfers,
+       coalesce(sum(burst) FILTER (is_audio AND burst > 0 AND bit_rate > 0 AND size > 0 AND fraction >= 0), 0)::BIGINT
+           AS burst_bytes,
+       coalesce(sum(sized.paced_bytes) FILTER (is_audio AND mode != 'sample_link'), 0)::BIGINT AS paced_bytes,
+       coalesce(sum(size) FILTER (NOT is_audio AND end_reason = 'eof'), 0)::BIGINT AS file_bytes,
+       count(*) FILTER (NOT is_audio AND end_reason IS DISTINCT FROM 'eof') AS n_partial_files
+FROM sized GROUP BY ALL"""

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.instants import utc_date
 from tallyhouse.operators import allowances, events
 from tallyhouse.operators.requests import AccessRules, route_requests
+from tallyhouse.operators.skew import near_ids
+from tallyhouse.plans.media_inputs import scan_rules
 from tallyhouse.sources.scratch import materialize, materialize_measured
 from tallyhouse.sources.store import TableStore, Transaction
+from tallyhouse.sources.tables import scan_tables
 
 
 def write_event_log(change: Transaction, table: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -25,49 +28,102 @@ def write_event_log(change: Transaction, table: str, rows: DataFrame, key: Seque
     change.append(table, rows, partition_by="event_date")
 
 
-def load_events(
-    store: TableStore, rules: AccessRules, requests: DataFrame, deliveries: DataFrame, until: int | None
-) -> None:
-    """One load of the table ``events``: the rows logged since the last load and before ``until``, in microseconds.
+@dataclass(frozen=True)
+class Load:
+    """One run of an incremental job: its number, and the routed requests and deliveries logged since the last."""
+
+    change: Transaction
+    run: int
+    rules: AccessRules
+    requests: DataFrame
+    deliveries: DataFrame
+
+    def pair(self, judged: DataFrame, waiting: str, matters: str) -> DataFrame:
+        """Join the new requests and deliveries with each other and with those that waited; ``came_in`` is a run.
+
+        Rows without a partner are listed too, and stay in the tables ``<waiting>_requests`` and
+        ``<waiting>_deliveries``. A request stays only if it ``matters``, given as SQL.
+        """
+        asked = judged.withColumn("came_in", F.lit(self.run))
+        sent = self.deliveries.select("request_id", "started_at", "ended_at", "end_reason")
+        transfers = materialize(
+            events.with_deliveries(
+                asked.unionByName(self.change.before.read(f"{waiting}_requests", like=asked)),
+                sent.unionByName(self.change.before.read(f"{waiting}_deliveries", like=sent)),
+                "full",
+            ).where(f"came_in IS NULL OR ({matters})")
+        )
+        self.change.replace(f"{waiting}_requests", transfers.where("started_at IS NULL").select(*asked.columns))
+        self.change.replace(f"{waiting}_deliveries", transfers.where("came_in IS NULL").select(*sent.columns))
+        return transfers
+
 
-    Without ``until`` it takes all that is left. Both logs must be complete up to that time. A request
-    or delivery whose partner has not been logged yet waits in a stored table for later loads.
+def run_load(store: TableStore, input_dir: str, name: str, until: int | None, apply: Callable[[Load], None]) -> None:
+    """In one commit, ``apply`` the rows logged since the last load of this ``name`` and before ``until``.
+
+    ``until`` is in microseconds; without it the load takes all that is left. Both logs must be complete up to
+    that time. A load that has nothing to add to the last one is skipped.
     """
+    requests, deliveries = scan_tables(store.spark, input_dir, "media_requests", "media_deliveries")
     with store.transaction() as change:
-        since, logged_at = change.before.marks.get("loaded_until"), F.col("logged_at")
+        since, run = change.before.marks.get(f"{name}_load", (None, 0))
+        logged_at = F.col("logged_at")
         is_new = F.lit(True) if since is None else logged_at >= F.timestamp_micros(F.lit(since))
         if until is None:
             times = requests.select(logged_at).union(deliveries.select(logged_at)).where(is_new)
             until = times.agg(F.unix_micros(F.max(logged_at)) + 1).first()[0] or since or 0
         if since is None or since < until:
             is_new &= logged_at < F.timestamp_micros(F.lit(until))
-            load_run = change.before.marks.get("load_run", 0) + 1
-            authorized = rules.authorize(route_requests(requests.where(is_new)))
-            _add_events(change, authorized, deliveries.where(is_new), load_run)
-            change.mark(loaded_until=until, load_run=load_run)
-
-
-def _add_events(change: Transaction, authorized: DataFrame, deliveries: DataFrame, load_run: int) -> None:
-    asked = authorized.selectExpr("request_id", "requested_at", "route", "mode", "outcome", f"{load_run} AS came_in")
-    sent = deliveries.select("request_id", "started_at", "ended_at", "end_reason")
-    transfers = materialize(
-        events.with_deliveries(
-            asked.unionByName(change.before.read("waiting_requests", like=asked)),
-            sent.unionByName(change.before.read("waiting_deliveries", like=sent)),
-            "full",
-        )
-    )
-    change.replace("waiting_requests", transfers.where("started_at IS NULL").select(*asked.columns))
-    change.replace("waiting_deliveries", transfers.where("outcome IS NULL").select(*sent.columns))
+            routed = route_requests(requests.where(is_new))
+            apply(Load(change, run + 1, scan_rules(store.spark, input_dir), routed, deliveries.where(is_new)))
+            change.mark(**{f"{name}_load": [until, run + 1]})
+
 
+def add_events(load: Load) -> None:
+    """Append a load's playback and download events to the table ``events``."""
+    judged = load.rules.authorize(load.requests).select("request_id", "requested_at", "route", "mode", "outcome")
     # A download's start needs no delivery, so a request that had to wait has logged it already.
     new_events = (
-        events.delivery_events(transfers)
-        .where(f"came_in = {load_run} OR route != 'download' OR event_tag != concat(mode, '_start')")
+        events.delivery_events(load.pair(judged, "waiting", matters="outcome = 'accepted' AND route != 'viral'"))
+        .where(f"came_in = {load.run} OR route != 'download' OR event_tag != concat(mode, '_start')")
         .select("request_id", "event_tag", "event_at")
-        .withColumns({"event_date": utc_date("event_at"), "load_run": F.lit(load_run)})
+        .withColumns({"event_date": utc_date("event_at"), "load_run": F.lit(load.run)})
     )
-    change.append("events", new_events, partition_by="event_date")
+    load.change.append("events", new_events, partition_by="event_date")
+
+
+def add_promotions(load: Load) -> None:
+    """Append a load's completed promotional downloads to the table ``promotional_log``."""
+    asked = ["request_id", "route", "media_id", "mode", "outcome", "email", "visitor_cookie", "address"]
+    transfers = load.pair(load.rules.authorize(load.requests).select(asked), "waiting_promotion", events.IS_PROMOTION)
+    dated = {"event_date": utc_date("downloaded_at"), "load_run": F.lit(load.run)}
+    load.change.append("promotional_log", events.promotional_downloads(transfers).withColumns(dated), "event_date")
+
+
+def judge_downloads(load: Load) -> None:
+    """Judge a load's downloads against the stored ``balances``, and then spend a use for each that was completed."""
+    balances = load.change.before.read("balances") if "balances" in load.change.before else load.rules.tokens
+    downloads = replace(load.rules, tokens=balances).authorize(load.requests.where("route = 'download'"))
+    downloads = materialize(downloads.select("request_id", "route", "mode", "token_id", "uses_left", "outcome"))
+    verdict = ["request_id", f"{load.run} AS load_run", "token_id", "uses_left AS uses_seen", "outcome"]
+    load.change.append("download_outcomes", downloads.selectExpr(verdict))
+
+    # The other requests only claim their deliveries, which would otherwise wait for them.
+    others = load.requests.where("route != 'download'").select("request_id").distinct()
+    judged = downloads.unionByName(others, allowMissingColumns=True)
+    redeemed = events.redemptions(load.pair(judged, "waiting_download", events.IS_DOWNLOAD))
+    load.change.append("counted_redemptions", redeemed.selectExpr("request_id", f"{load.run} AS redeemed_run"))
+    load.change.replace("balances", allowances.spend_uses(balances, redeemed))
+
+
+def top_up(store: TableStore, opening: DataFrame, top_ups: DataFrame, receipt: str) -> None:
+    """Add ``top_ups`` (token_id, added_uses) to the stored ``balances``, unless this ``receipt`` was used before."""
+    with store.transaction() as change:
+        receipts = change.before.marks.get("top_ups", [])
+        if receipt not in receipts:
+            balances = change.before.read("balances") if "balances" in change.before else opening
+            change.replace("balances", allowances.add_uses(balances, top_ups))
+            change.mark(top_ups=[*receipts, receipt])
 
 
 def open_allowances(store: TableStore, rules: AccessRules) -> AccessRules:
@@ -83,8 +139,11 @@ def open_allowances(store: TableStore, rules: AccessRules) -> AccessRules:
 def spend_allowances(change: Transaction, transfers: DataFrame) -> None:
     """Spend one use per completed download that the ledger ``redemptions`` does not list yet, and list it."""
     redeemed = events.redemptions(transfers).select("request_id", "token_id", "ended_at")
-    new = redeemed.join(change.before.read("redemptions", like=redeemed), "request_id", "left_anti")
-    new, measured = materialize_measured(new, n_rows="count(*)")
+    if "redemptions" in change.before:
+        redeemed = materialize(redeemed)
+        listed = change.before.read("redemptions").where(near_ids(redeemed, "request_id"))
+        redeemed = redeemed.join(listed, "request_id", "left_anti")
+    new, measured = materialize_measured(redeemed, n_rows="count(*)")
     if measured["n_rows"]:
-        change.append("redemptions", new)
+        change.append("redemptions", new.sortWithinPartitions("request_id"))
         change.replace("allowances", allowances.redeem_tokens(change.before.read("allowances"), new))

@@ -26,6 +26,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def file_versions(spark: SparkSession, path: str) -> list[int]:
+    """The number and total size of the files at or below a path, and the time at which the path last changed."""
+    files, location = _open(spark, path)
+    summary = files.getContentSummary(location)
+    return [summary.getFileCount(), summary.getLength(), files.getFileStatus(location).getModificationTime()]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     files, location = _open(spark, folder)
@@ -43,7 +50,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+    """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken.
+
+    Only on HDFS does that also settle a race between two writers; elsewhere, callers must take turns.
+    """
     files, location = _open(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = files.create(draft, False)

@@ -13,7 +13,7 @@ carries *marks*, small values with which jobs record their progress. Nothing is
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -32,6 +32,10 @@ def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
 
+def _partition_value(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The tables and marks of one commit."""
@@ -51,12 +55,21 @@ class Snapshot:
             raise LookupError(f"Table {name} has not been written to {self.root}.")
         return StructType.fromJson(self.tables[name]["schema"])
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A table's rows. With ``like``, a table that was never written is empty and has its columns."""
+    def partitions(self, name: str) -> set[str]:
+        """The values by which a partitioned table is divided; none if it was never written."""
+        return set(map(_partition_value, self.tables.get(name, {}).get("folders", [])))
+
+    def read(self, name: str, like: DataFrame | None = None, partitions: Container[str] | None = None) -> DataFrame:
+        """A table's rows, or those of some ``partitions``.
+
+        With ``like``, a table that was never written is empty and has its columns.
+        """
         if like is not None and name not in self:
             return like.limit(0)
         schema, base = self.schema(name), f"{self.root}/{name}"
         paths = [f"{base}/{folder}" for folder in self.tables[name]["folders"]]
+        if partitions is not None:
+            paths = [path for path in paths if _partition_value(path) in partitions]
         reader = self.spark.read.schema(schema)
         if paths:
             reader = reader.option("basePath", base)

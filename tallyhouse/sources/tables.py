@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import folders
+
 SCHEMAS = {
     # Tariff codes and search.
     "code_master": "code_id bigint, parent_id bigint, description string, is_taxable boolean, system_id bigint",
@@ -54,6 +56,11 @@ def scan_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [scan_table(spark, folder, name) for name in names]
 
 
+def tables_version(spark: SparkSession, folder: str, *names: str) -> list[list[int]]:
+    """A small JSON value that changes when files of these tables are added, removed or replaced."""
+    return [folders.file_versions(spark, table_path(folder, name)) for name in names]
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the files that arrive in a table's folder as a stream, under its declared schema."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(folder, name))

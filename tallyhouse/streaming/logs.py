@@ -1,69 +1,75 @@
-"""Stateful steps on the request and delivery streams.
+"""State for the request and delivery streams that does not depend on the order in which files land.
 
-Both logs must land in the order of ``logged_at``, give or take ``MAX_DISORDER``. That column carries
-the watermarks: the collector stamps it, so a client with a wrong clock cannot push them forward.
+A watermark would silently drop the rows of a collector that falls behind. Instead, a job keeps the few columns
+that it needs in a *journal*, a table by day of ``logged_at`` that is only appended to and commits together with
+the job's results. A copy has the same ``logged_at`` as its original and a partner lies within a known gap, so a
+batch reads only the days around its own rows, however late it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.instants import HOUR
-from tallyhouse.sources import folders
-
-MAX_DISORDER = HOUR
-
-
-def _thin_out_copies(log: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch, so that a flood of one row does not all go to one task.
-
-    Unlike its batch form, a stream's ``dropDuplicates`` has no such step before its shuffle.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(np.asarray(batch["request_id"]), return_index=True)[1])
-
-    return log.mapInArrow(first_of_each, log.schema)
-
-
-def end_signal(spark: SparkSession, folder: str, ended: bool) -> DataFrame:
-    """A stream that is empty until the logs have ``ended``, and then has a row dated beyond every deadline."""
-    end = spark.sql("SELECT 0L AS request_id, TIMESTAMP'9999-01-01 00:00:00Z' AS logged_at")
-    folders.make_folder(spark, folder)
-    if ended:
-        end.write.mode("append").parquet(folder)
-    return spark.readStream.schema(end.schema).parquet(folder)
-
-
-def each_once(log: DataFrame, end: DataFrame | None = None) -> DataFrame:
-    """Drop resent rows. A copy has the same ``logged_at`` as the first row, so the watermark bounds the state.
-
-    The row of an ``end_signal`` moves the watermark and passes through with ``is_end`` set.
-    """
-    rows = _thin_out_copies(log).withColumn("is_end", F.lit(False))
-    if end is not None:
-        rows = rows.unionByName(end.withColumn("is_end", F.lit(True)), allowMissingColumns=True)
-    timed = rows.withWatermark("logged_at", f"{MAX_DISORDER} microseconds")
-    return timed.dropDuplicates(["request_id", "logged_at", "is_end"])
-
-
-def pair_logs(
-    requests: DataFrame, deliveries: DataFrame, within: int, how: str, end: DataFrame | None = None
-) -> DataFrame:
-    """Join each request to its delivery if the two were logged at most ``within`` microseconds apart.
-
-    That may be up to a day. The columns that both have get the prefix ``delivery_`` on that side.
-    """
-    shared = {name: f"delivery_{name}" for name in ("request_id", "logged_at", "is_end")}
-    # Spark takes an interval of 24 hours for a calendar day, which has 23 or 25 when the clocks change.
-    # So it is added in two parts. They must differ, or Spark counts only one when it expires state.
-    most, rest = f"INTERVAL {within - 1} MICROSECONDS", "INTERVAL 1 MICROSECOND"
-    condition = f"""request_id = delivery_request_id AND is_end = delivery_is_end
-        AND delivery_logged_at >= logged_at - {most} - {rest} AND delivery_logged_at <= logged_at + {most} + {rest}"""
-    return each_once(requests, end).join(each_once(deliveries, end).withColumnsRenamed(shared), F.expr(condition), how)
+from tallyhouse.functions.instants import DAY, micros_between, parse_micros, utc_date
+from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.sources.store import Snapshot, Transaction
+
+
+def both_logs(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Two streams as one, in which ``is_request`` tells their rows apart."""
+    asked, sent = requests.withColumn("is_request", F.lit(True)), deliveries.withColumn("is_request", F.lit(False))
+    return asked.unionByName(sent, allowMissingColumns=True)
+
+
+def logged_between(state: Snapshot, journal: str, first: int, last: int) -> DataFrame:
+    """The rows of a journal that were logged from ``first`` to ``last``, in microseconds."""
+    wanted = range(first // DAY, last // DAY + 1)
+    days = {day for day in state.partitions(journal) if parse_micros(day) // DAY in wanted}
+    rows = state.read(journal, partitions=days).drop("logged_date")
+    return rows.where(F.col("logged_at").between(*(F.timestamp_micros(F.lit(micros)) for micros in (first, last))))
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The ``new`` rows of a batch, each once. All were logged from ``first`` to ``last``."""
+
+    before: Snapshot
+    journal: str
+    new: DataFrame
+    first: int
+    last: int
+
+    @classmethod
+    def record(cls, change: Transaction, journal: str, rows: DataFrame) -> Arrivals:
+        """Add to ``journal`` those of ``rows`` (request_id, logged_at, ...) that it does not have yet."""
+        span = {"first": "coalesce(unix_micros(min(logged_at)), 0)", "last": "coalesce(unix_micros(max(logged_at)), 0)"}
+        new = rows.distinct()
+        if journal in change.before:
+            known = logged_between(change.before, journal, *rows.selectExpr(*span.values()).first())
+            new = new.join(known, "request_id", "left_anti")
+        new, measured = materialize_measured(new, **span)
+        change.append(journal, new.withColumn("logged_date", utc_date("logged_at")), partition_by="logged_date")
+        return cls(change.before, journal, new, **measured)
+
+    def earlier_near(self, other: Arrivals, within: int) -> DataFrame:
+        """The rows of earlier batches that may have been logged ``within`` microseconds of ``other``'s new ones."""
+        if self.journal not in self.before:
+            return self.new.limit(0)
+        return logged_between(self.before, self.journal, other.first - within, other.last + within)
+
+
+def pair_logs(requests: DataFrame, deliveries: DataFrame, within: int, how: str = "inner") -> DataFrame:
+    """Join each request to its delivery if the two were logged at most ``within`` microseconds apart."""
+    sent = deliveries.withColumnsRenamed({"request_id": "delivery_request_id", "logged_at": "delivery_logged_at"})
+    is_near = F.abs(micros_between("logged_at", "delivery_logged_at")) <= within
+    return requests.join(sent, F.expr("request_id = delivery_request_id") & is_near, how).drop("delivery_request_id")
+
+
+def new_pairs(requests: Arrivals, deliveries: Arrivals, within: int) -> DataFrame:
+    """The pairs of ``pair_logs`` that this batch completes."""
+    sent = deliveries.new.unionByName(deliveries.earlier_near(requests, within))
+    waited = pair_logs(requests.earlier_near(deliveries, within), deliveries.new, within)
+    return pair_logs(requests.new, sent, within).unionByName(waited)

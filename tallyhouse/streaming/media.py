@@ -1,12 +1,14 @@
 """Live views of the request and delivery logs.
 
-Whether a row is too late for a report is a rule on the row's own two times, so no result depends on
-where batches are cut. Joins with grants and other large static tables happen per batch in the sink,
-where Spark can split a hot token.
+Files may land in any order. Whether a row is too late for a report is a rule on the row's own two times, so no
+count depends on where batches are cut. Joins with grants and other large static tables happen per batch in the
+sink, where Spark can split a hot token.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +16,21 @@ from tallyhouse.functions.instants import DAY, HOUR, micros_between, period_star
 from tallyhouse.operators import events, visits
 from tallyhouse.operators.events import AUDIO_ROUTES
 from tallyhouse.operators.requests import AccessRules, route_requests
-from tallyhouse.plans.media_inputs import scan_rules
+from tallyhouse.operators.skew import near_ids
+from tallyhouse.plans.media_inputs import scan_accepted, scan_routed, scan_rules
 from tallyhouse.plans.media_tables import open_allowances, spend_allowances
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_measured
 from tallyhouse.sources.store import TableStore, Transaction
-from tallyhouse.sources.tables import scan_table, stream_table
-from tallyhouse.streaming.logs import MAX_DISORDER, each_once, end_signal, pair_logs
+from tallyhouse.sources.tables import stream_table, tables_version
+from tallyhouse.streaming.logs import Arrivals, both_logs, logged_between, new_pairs, pair_logs
 from tallyhouse.streaming.sink import add_counts, drain
 
 MAX_PAIRING_GAP = DAY
 MAX_REPORT_DELAY = 2 * HOUR
 MAX_VISIT_DELAY = DAY
 STALL_AFTER = HOUR
+# An alert waits this long after its deadline, in case the delivery log lags behind the request log.
+ALERT_GRACE = HOUR
 
 _TO_JUDGE = ["request_id", "requested_at", "logged_at", "route", "token", "track_ref"]
 
@@ -35,33 +40,46 @@ def _requests(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return stream_table(spark, landing_dir, "media_deliveries")
+    return stream_table(spark, landing_dir, "media_deliveries").drop("paced_bytes")
 
 
 def _judged(rules: AccessRules, batch: DataFrame) -> DataFrame:
     return rules.narrowed_to(batch).judge(batch)
 
 
-def _transfers(rules: AccessRules, requests: DataFrame, deliveries: DataFrame, *routes: str) -> DataFrame:
-    """A batch of deliveries with their accepted requests. Only the batch's own requests are routed and judged."""
-    routed = route_requests(requests.join(deliveries, "request_id", "left_semi"))
-    routed = materialize(routed.where(F.col("route").isin(*routes)).select(_TO_JUDGE))
-    return events.with_deliveries(rules.narrowed_to(routed).accepted(routed, *routes), deliveries, "inner")
+def _transfers(
+    change: Transaction, table: str, input_dir: str, accepted: Callable[[], DataFrame], deliveries: DataFrame
+) -> DataFrame:
+    """A batch of deliveries with their ``accepted`` static requests.
+
+    Those are judged once, and again only if the input's files change. They are kept in ``table``, in ranges
+    of ``request_id``, of which a batch reads the ones that it touches.
+    """
+    state = change.before
+    version = tables_version(state.spark, input_dir, "media_requests", "media_grants", "media_tokens", "media_objects")
+    if state.marks.get(table) != version:
+        narrow = materialize(accepted().select("request_id", "route", "outcome", "media_id", "mode", "token_id"))
+        change.replace(table, narrow.repartitionByRange("request_id").sortWithinPartitions("request_id"))
+        change.mark(**{table: version})
+        state = change.staged()
+    return events.with_deliveries(state.read(table).where(near_ids(deliveries, "request_id")), deliveries, "inner")
 
 
 def stream_playback_events(spark: SparkSession, input_dir: str, landing_dir: str, output_dir: str) -> DataFrame:
     """Append playback events to ``live_events`` as requests pair up with deliveries logged within 24 hours."""
     rules, store = scan_rules(spark, input_dir), TableStore(spark, output_dir)
+    requests = _requests(spark, landing_dir).where(F.col("route").isin(*AUDIO_ROUTES)).select(_TO_JUDGE)
+    deliveries = _deliveries(spark, landing_dir)
 
-    def append(change: Transaction, pairs: DataFrame) -> None:
-        played = events.playback_events(_judged(rules, pairs)).select(
+    def append(change: Transaction, rows: DataFrame) -> None:
+        asked = Arrivals.record(change, "playback_requests", rows.where("is_request").select(requests.columns))
+        sent = Arrivals.record(change, "playback_deliveries", rows.where("NOT is_request").select(deliveries.columns))
+        played = events.playback_events(_judged(rules, materialize(new_pairs(asked, sent, MAX_PAIRING_GAP)))).select(
             "request_id", "event_tag", "event_at", "media_id", "mode", utc_date("event_at").alias("event_date")
         )
         change.append("live_events", played, partition_by="event_date")
 
-    requests = _requests(spark, landing_dir).where(F.col("route").isin(*AUDIO_ROUTES)).select(_TO_JUDGE)
-    deliveries = _deliveries(spark, landing_dir).drop("paced_bytes")
-    drain(pair_logs(requests, deliveries, MAX_PAIRING_GAP, "inner"), store, "live_events", append)
+    drain(both_logs(requests, deliveries), store, "live_events", append)
     return store.read("live_events").drop("event_date")
 
 
@@ -70,23 +88,43 @@ def stream_stalled_deliveries(
 ) -> DataFrame:
     """Raise an alert for each accepted request whose transfer is not reported closed within an hour.
 
-    An alert goes to ``stall_alerts`` once both logs have moved past the request's deadline.
-    ``logs_ended`` raises the alerts of all requests that still wait, and closes this stream for good.
+    An alert goes to ``stall_alerts`` once any row of either log is an hour past the request's deadline, so it
+    comes even if nothing closes or the delivery log falls silent. A timely closing that lands after that
+    withdraws nothing, and is listed in ``late_closings``. ``logs_ended`` raises the alerts of all that still wait.
     """
     rules, store = scan_rules(spark, input_dir), TableStore(spark, output_dir)
 
-    def append(change: Transaction, unmatched: DataFrame) -> None:
-        stalled = _judged(rules, unmatched.where("NOT is_end")).where("outcome = 'accepted'")
-        deadline = F.timestamp_micros(F.unix_micros("logged_at") + STALL_AFTER)
-        change.append("stall_alerts", stalled.select("request_id", "route", deadline.alias("deadline")))
-
-    # The end signal has no route, and the state's schema must allow for that from the first batch on.
-    requests = _requests(spark, landing_dir).withColumn("route", F.expr("nullif(route, 'unrouted')"))
-    requests = requests.where("route IS NOT NULL").select(_TO_JUDGE)
-    closings = _deliveries(spark, landing_dir).where("ended_at IS NOT NULL").select("request_id", "logged_at")
-    end = end_signal(spark, f"{store.root}/_progress/end_of_logs", logs_ended)
-    unmatched = pair_logs(requests, closings, STALL_AFTER, "left", end).where("delivery_request_id IS NULL")
-    drain(unmatched, store, "stall_alerts", append, emits_on_watermark=True)
+    def alert(change: Transaction, through: int, overdue: DataFrame | None = None) -> None:
+        """Judge the requests logged up to ``through`` that have not been, including ``overdue`` new ones."""
+        state = change.staged()
+        due = logged_between(state, "watched_requests", state.marks["stalls_judged_through"] + 1, through)
+        due = due if overdue is None else due.unionByName(overdue)
+        due, measured = materialize_measured(due, oldest=f"coalesce(unix_micros(min(logged_at)), {through})")
+        closings = logged_between(state, "watched_closings", measured["oldest"] - STALL_AFTER, through + STALL_AFTER)
+        stalled = _judged(rules, materialize(pair_logs(due, closings, STALL_AFTER, "left_anti")))
+        deadline = F.timestamp_micros(F.unix_micros("logged_at") + STALL_AFTER).alias("deadline")
+        change.append("stall_alerts", stalled.where("outcome = 'accepted'").select("request_id", "route", deadline))
+        change.mark(stalls_judged_through=through)
+
+    def watch(change: Transaction, rows: DataFrame) -> None:
+        asked = Arrivals.record(change, "watched_requests", rows.where("route != 'unrouted'").select(_TO_JUDGE))
+        closed = rows.where("ended_at IS NOT NULL").select("request_id", "logged_at")
+        closings = Arrivals.record(change, "watched_closings", closed)
+        newest = rows.agg(F.unix_micros(F.max("logged_at"))).first()[0] or 0
+        clock = max(newest, change.before.marks.get("stalls_clock", newest))
+        judged = change.before.marks.get("stalls_judged_through", asked.first - 1)
+        change.mark(stalls_clock=clock, stalls_judged_through=judged)
+
+        was_judged = F.unix_micros("logged_at") <= judged
+        missed = pair_logs(asked.earlier_near(closings, STALL_AFTER).where(was_judged), closings.new, STALL_AFTER)
+        change.append("late_closings", missed.select("request_id", "delivery_logged_at"))
+        alert(change, max(judged, clock - STALL_AFTER - ALERT_GRACE), asked.new.where(was_judged))
+
+    logs = both_logs(_requests(spark, landing_dir), _deliveries(spark, landing_dir))
+    drain(logs.select(*_TO_JUDGE, "ended_at"), store, "stall_alerts", watch)
+    if logs_ended:
+        with store.transaction() as change:
+            alert(change, change.before.marks["stalls_clock"])
     return store.read("stall_alerts")
 
 
@@ -95,21 +133,22 @@ def stream_payable_radio_hourly(spark: SparkSession, input_dir: str, landing_dir
 
     Plays logged more than two hours after their end are not counted, but kept in ``late_radio_plays``.
     """
-    rules, store = scan_rules(spark, input_dir), TableStore(spark, output_dir)
-    requests, key = scan_table(spark, input_dir, "media_requests"), ["hour_start", "mode"]
+    store, key = TableStore(spark, output_dir), ["hour_start", "mode"]
+
+    def accepted() -> DataFrame:
+        return scan_accepted(spark, input_dir, *AUDIO_ROUTES).where(events.IS_RADIO)
 
     def count(change: Transaction, deliveries: DataFrame) -> None:
-        plays = materialize(
-            events.closed_plays(_transfers(rules, requests, deliveries, *AUDIO_ROUTES))
-            .where(events.IS_RADIO)
-            .select("request_id", "media_id", "mode", "complete", "ended_at", "delivery_logged_at")
-        )
+        sent = Arrivals.record(change, "radio_deliveries", deliveries).new
+        transfers = _transfers(change, "radio_requests", input_dir, accepted, sent)
+        columns = ["request_id", "media_id", "mode", "complete", "ended_at", "delivery_logged_at"]
+        plays = materialize(events.closed_plays(transfers).select(columns))
         is_late = micros_between("ended_at", "delivery_logged_at") > MAX_REPORT_DELAY
         in_time = plays.where(~is_late).withColumn("hour_start", period_start("ended_at", HOUR))
         change.append("late_radio_plays", plays.where(is_late))
         add_counts(change, "radio_hours", events.payable_radio_plays(in_time, *key), key)
 
-    drain(each_once(_deliveries(spark, landing_dir)), store, "radio_hours", count)
+    drain(_deliveries(spark, landing_dir), store, "radio_hours", count)
     return store.read("radio_hours")
 
 
@@ -119,12 +158,14 @@ def stream_token_redemption(spark: SparkSession, input_dir: str, landing_dir: st
     It shares its tables with ``redeem_tokens``, whose ledger recognises a repeat however late it
     comes. Returns the allowances that have been used.
     """
-    store, requests = TableStore(spark, output_dir), scan_table(spark, input_dir, "media_requests")
+    store = TableStore(spark, output_dir)
     rules = open_allowances(store, scan_rules(spark, input_dir))
 
+    def accepted() -> DataFrame:
+        return rules.accepted(scan_routed(spark, input_dir), "download")
+
     def spend(change: Transaction, deliveries: DataFrame) -> None:
-        once = materialize(deliveries.distinct())
-        spend_allowances(change, _transfers(rules, requests, once, "download"))
+        spend_allowances(change, _transfers(change, "download_requests", input_dir, accepted, deliveries))
 
     drain(_deliveries(spark, landing_dir).where(events.IS_FULLY_SENT), store, "allowances", spend)
     return store.read("allowances").where("redeemed > 0").drop("opening_uses")
@@ -133,44 +174,46 @@ def stream_token_redemption(spark: SparkSession, input_dir: str, landing_dir: st
 def stream_refusal_rates(spark: SparkSession, input_dir: str, landing_dir: str, output_dir: str) -> DataFrame:
     """Watch each route's share of refused requests over an hour that slides by quarters, in ``refusal_windows``.
 
-    Requests logged more than two hours after they were made are left out.
+    Requests logged more than two hours after they were made are not counted, but kept in ``late_requests``.
     """
     rules, store = scan_rules(spark, input_dir), TableStore(spark, output_dir)
 
     def count(change: Transaction, requests: DataFrame) -> None:
+        asked = Arrivals.record(change, "rated_requests", requests).new
+        is_late = micros_between("requested_at", "logged_at") > MAX_REPORT_DELAY
+        change.append("late_requests", asked.where(is_late))
         windows = (
-            _judged(rules, requests)
+            _judged(rules, asked.where(~is_late))
             .groupBy(F.window("requested_at", "1 hour", "15 minutes").start.alias("window_start"), "route")
             .agg(F.expr("count(*) AS n_requests"), F.expr("count_if(outcome != 'accepted') AS n_refused"))
         )
         add_counts(change, "refusal_windows", windows, ["window_start", "route"])
 
-    in_time = micros_between("requested_at", "logged_at") <= MAX_REPORT_DELAY
-    requests = _requests(spark, landing_dir).where("route != 'unrouted'").where(in_time).select(_TO_JUDGE)
-    drain(each_once(requests), store, "refusal_windows", count)
+    drain(_requests(spark, landing_dir).where("route != 'unrouted'").select(_TO_JUDGE), store, "refusal_windows", count)
     return store.read("refusal_windows").withColumn("refused_share", F.expr("n_refused / n_requests"))
 
 
 def stream_listening_visits(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
-    """Cut each session's requests into visits as they arrive; a pause of over 30 minutes starts a new one.
+    """Cut each session's requests into ``visits`` as they arrive; a pause of over 30 minutes starts a new one.
 
-    Requests logged more than 24 hours late are left out. Any other can still extend or join visits, so
-    these stay in ``open_visits`` until that is impossible, and then move to ``closed_visits``. Returns both.
+    Requests logged more than 24 hours after they were made are kept in ``late_visit_requests``. Any other can
+    extend or join visits, and a batch rewrites only the days on which a visit within its reach can have ended.
     """
     store = TableStore(spark, output_dir)
 
     def merge(change: Transaction, requests: DataFrame) -> None:
-        clock = requests.agg(F.unix_micros(F.max("logged_at"))).first()[0] or 0
-        fragments = visits.visit_fragments(requests)
-        still_open = change.before.read("open_visits", like=fragments)
-        merged = materialize(visits.merge_visits(fragments.unionByName(still_open)))
-        is_closed = F.unix_micros("last_at") < clock - MAX_DISORDER - MAX_VISIT_DELAY - visits.MAX_PAUSE
-        change.append("closed_visits", merged.where(is_closed))
-        change.replace("open_visits", merged.where(~is_closed))
-
-    in_time = micros_between("requested_at", "logged_at") <= MAX_VISIT_DELAY
-    requests = _requests(spark, landing_dir).where("session_id IS NOT NULL").where(in_time)
-    requests = requests.select("request_id", "logged_at", "session_id", "requested_at", "route")
-    drain(each_once(requests), store, "visits", merge)
-    state = store.snapshot()
-    return state.read("closed_visits").unionByName(state.read("open_visits"))
+        asked = Arrivals.record(change, "visit_requests", requests).new
+        is_late = micros_between("requested_at", "logged_at") > MAX_VISIT_DELAY
+        change.append("late_visit_requests", asked.where(is_late))
+
+        fragments = materialize(visits.visit_fragments(asked.where(~is_late)))
+        reach = F.timestamp_micros(F.unix_micros(F.min("first_at")) - visits.MAX_PAUSE)
+        first_day = fragments.select(utc_date(reach).cast("string")).first()[0]
+        days = {day for day in change.before.partitions("visits") if first_day and day >= first_day}
+        stored = change.before.read("visits", like=fragments, partitions=days).drop("last_date")
+        merged = visits.merge_visits(fragments.unionByName(stored)).withColumn("last_date", utc_date("last_at"))
+        change.replace_partitions("visits", merged, "last_date", days)
+
+    requests = _requests(spark, landing_dir).where("session_id IS NOT NULL")
+    drain(requests.select("request_id", "logged_at", "session_id", "requested_at", "route"), store, "visits", merge)
+    return store.read("visits").drop("last_date")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,6 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import materialize_measured
 from tallyhouse.sources.store import TableStore, Transaction
 
-_starting = threading.Lock()
-
 
 def drain(
     stream: DataFrame,
@@ -23,14 +20,12 @@ def drain(
     apply: Callable[[Transaction, DataFrame], object],
     output_mode: str = "append",
     after_commit: Callable[[], None] | None = None,
-    emits_on_watermark: bool = False,
 ) -> None:
     """Pass all that has arrived to ``apply``, batch by batch, and stop.
 
     The stream resumes from its checkpoint in the store's folder. A batch's number is committed with
     its writes, so a batch that Spark replays after a failure is recognised and changes nothing.
-    ``after_commit`` runs after every batch, replayed or not. Only a stream that ``emits_on_watermark``
-    gets Spark's extra batch without input at the end; others clear their old state with the next input.
+    ``after_commit`` runs after every batch, replayed or not.
     """
     mark, checkpoint = f"stream_{name}", f"{store.root}/_progress/{name}"
 
@@ -51,16 +46,7 @@ def drain(
             after_commit()
 
     writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(availableNow=True)
-    # A stream copies the session's settings as it starts, so the caller's value can be put back at once.
-    settings, setting = store.spark.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
-    with _starting:
-        usual = settings.get(setting)
-        settings.set(setting, emits_on_watermark)
-        try:
-            query = writer.option("checkpointLocation", checkpoint).start()
-        finally:
-            settings.set(setting, usual)
-    query.awaitTermination()
+    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
 
 
 def add_counts(change: Transaction, table: str, counts: DataFrame, keys: Sequence[str]) -> None:

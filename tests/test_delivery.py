@@ -78,6 +78,7 @@ def test_incremental_loads_resume_where_they_stopped(spark, odd_dir, tmp_path):
     with stop_at_commit(4):
         delivery.media_event_log_incremental(spark, odd_dir, store.root)
     assert store.read("waiting_requests").count() > 0 and store.read("waiting_deliveries").count() > 0
+    assert store.read("waiting_requests").where("outcome != 'accepted'").isEmpty()
 
     result = delivery.media_event_log_incremental(spark, odd_dir, store.root)
     assert_matches_sql(result, odd_dir, delivery_sql.MEDIA_EVENT_LOG_INCREMENTAL)
