@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import attach
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.sources.scratch import materialize, materialize_measured, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,4 +34,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Small star: a node ties itself and its lower neighbours to the least of them.
         least = handed.groupBy("high").agg(F.min("low").alias("centre"))
         tied = attach(handed, least, "high").selectExpr("if(low = centre, high, low) AS high", "centre AS low")
-        links = materialize(tied.distinct())
+        superseded, links = links, materialize(tied.distinct())
+        release(superseded, nodes)

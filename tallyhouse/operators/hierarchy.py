@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import attach, row_numbers
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.sources.scratch import materialize, materialize_measured, release
 
 MAX_DEPTH = 100
 _HOPS_PER_PASS = 3
@@ -65,8 +65,10 @@ def _climb(
                 f"if(moves, {ending}, coalesce(ending, 'unknown_parent')) AS ending",
                 f"if(moves, {extend}, trail) AS trail",
             )
-        walks, measured = materialize_measured(walks.where("ending IS NOT NULL").unionByName(moving), **measures)
-        reach *= _HOPS_PER_PASS + 1
+        longer, measured = materialize_measured(walks.where("ending IS NOT NULL").unionByName(moving), **measures)
+        if reach > 1:
+            release(walks)
+        walks, reach = longer, reach * (_HOPS_PER_PASS + 1)
         if finished(reach, **measured):
             return walks
 

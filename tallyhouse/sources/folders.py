@@ -39,6 +39,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that it holds."""
+    files, location = _open(spark, folder)
+    files.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     files, location = _open(spark, path)

@@ -7,10 +7,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources import folders
+
+# The folder behind each result of ``materialize``. Nothing else can ever be released.
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,7 +42,9 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     spark = session or rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _materialized[stored] = folder
+    return stored
 
 
 def materialize_measured(
@@ -48,6 +56,13 @@ def materialize_measured(
     return materialize(observed, session), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Delete the files of results of ``materialize`` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _materialized.pop(table, None):
+            folders.remove_folder(table.sparkSession, folder)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop each query's shuffle files as soon as it ends, for a block whose steps all store their results."""

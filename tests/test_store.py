@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import materialize, release, scratch_folder
 from tallyhouse.sources.store import TableStore
 from tests.support import frame, tuples
 
@@ -63,3 +65,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "rows")
+
+
+def test_only_tables_that_were_materialized_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    stored = materialize(given)
+    files = [Path(urlparse(file).path) for file in stored.inputFiles()]
+
+    release(given, stored.select("id"))
+    assert given.count() == stored.count() == 3
+    release(stored)
+    assert files and not any(map(Path.exists, files))
