@@ -17,14 +17,20 @@ def opening_balances(tokens: DataFrame) -> DataFrame:
     )
 
 
+def latest_balances(balances: DataFrame) -> DataFrame:
+    """Each token's newest row among opening balances and results of ``redeem_tokens``."""
+    return balances.groupBy("token_id").agg(*(F.max_by(name, "redeemed").alias(name) for name in balances.columns[1:]))
+
+
 def redeem_tokens(balances: DataFrame, redemptions: DataFrame) -> DataFrame:
-    """The balances after one use per redemption, never below 0. Untouched balances stay as they are."""
+    """The new balances of the redeemed tokens only: one use less per redemption, but never below 0."""
     spent = redemptions.groupBy("token_id").agg(F.count("*").alias("n_spent"), F.max("ended_at").alias("spent_at"))
-    return balances.join(spent, "token_id", "left").selectExpr(
+    touched = latest_balances(balances.join(spent, "token_id", "left_semi"))
+    return touched.join(spent, "token_id").selectExpr(
         "token_id",
         "opening_uses",
-        "redeemed + coalesce(n_spent, 0) AS redeemed",
-        "if(n_spent IS NULL, uses_left, int(greatest(uses_left - n_spent, 0))) AS uses_left",
+        "redeemed + n_spent AS redeemed",
+        "int(greatest(uses_left - n_spent, 0)) AS uses_left",
         "greatest(last_redeemed_at, spent_at) AS last_redeemed_at",
     )
 

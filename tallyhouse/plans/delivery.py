@@ -157,7 +157,7 @@ def redeem_tokens(spark: SparkSession, input_dir: str, output_dir: str | None =
     downloads = rules.accepted(inputs.scan_routed(spark, input_dir), "download")
     with store.transaction() as change:
         spend_allowances(change, events.with_deliveries(downloads, scan_table(spark, input_dir, "media_deliveries")))
-    return store.read("allowances").select("token_id", "redeemed", "uses_left")
+    return allowances.latest_balances(store.read("allowances")).select("token_id", "redeemed", "uses_left")
 
 
 def token_ledger_replay(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -127,13 +127,16 @@ def top_up(store: TableStore, opening: DataFrame, top_ups: DataFrame, receipt: s
 
 
 def open_allowances(store: TableStore, rules: AccessRules) -> AccessRules:
-    """Store the allowances that are new. Returns rules that judge against the stored opening values."""
+    """Store the allowances that are new. Returns rules that judge against the stored opening values.
+
+    Spending adds rows to the table ``allowances`` and rewrites none; read it through ``latest_balances``.
+    """
     with store.transaction() as change:
         opening = allowances.opening_balances(rules.tokens)
         new = opening.join(change.before.read("allowances", like=opening), "token_id", "left_anti")
         if "allowances" not in change.before or not new.isEmpty():
             change.append("allowances", new)
-    return replace(rules, tokens=store.read("allowances").selectExpr("token_id", "opening_uses AS uses_left"))
+    return replace(rules, tokens=store.read("allowances").where("redeemed = 0").select("token_id", "uses_left"))
 
 
 def spend_allowances(change: Transaction, transfers: DataFrame) -> None:
@@ -146,4 +149,4 @@ def spend_allowances(change: Transaction, transfers: DataFrame) -> None:
     new, measured = materialize_measured(redeemed, n_rows="count(*)")
     if measured["n_rows"]:
         change.append("redemptions", new.sortWithinPartitions("request_id"))
-        change.replace("allowances", allowances.redeem_tokens(change.before.read("allowances"), new))
+        change.append("allowances", allowances.redeem_tokens(change.before.read("allowances"), new))

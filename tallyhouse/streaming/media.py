@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import DAY, HOUR, micros_between, period_start, utc_date
-from tallyhouse.operators import events, visits
+from tallyhouse.operators import allowances, events, visits
 from tallyhouse.operators.events import AUDIO_ROUTES
 from tallyhouse.operators.requests import AccessRules, route_requests
 from tallyhouse.operators.skew import near_ids
@@ -168,7 +168,7 @@ def stream_token_redemption(spark: SparkSession, input_dir: str, landing_dir: st
         spend_allowances(change, _transfers(change, "download_requests", input_dir, accepted, deliveries))
 
     drain(_deliveries(spark, landing_dir).where(events.IS_FULLY_SENT), store, "allowances", spend)
-    return store.read("allowances").where("redeemed > 0").drop("opening_uses")
+    return allowances.latest_balances(store.read("allowances").where("redeemed > 0")).drop("opening_uses")
 
 
 def stream_refusal_rates(spark: SparkSession, input_dir: str, landing_dir: str, output_dir: str) -> DataFrame:
