@@ -9,6 +9,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,7 @@ JOB_MODULES = (
 _OPTION_KINDS = {
     "str": {},
     "int": {"type": int},
+    "float": {"type": float},
     "Decimal": {"metavar": "NUMBER"},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "bool": {"action": "store_true"},
@@ -34,11 +36,11 @@ _OPTION_KINDS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that start from a Spark session."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -47,11 +49,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Tariff search, seat billing and media log jobs.")
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a Spark job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -69,9 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that ``arguments`` name, in the active session or a new one."""
-    parser = build_parser()
+    parser = build_parser(modules)
     options = vars(parser.parse_args(arguments))
     name, conf, save, show = (options.pop(key) for key in ("job", "conf", "save", "show"))
     if not (save or show or "output_dir" in options):
@@ -81,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     settings = dict(setting.split("=", 1) for setting in conf)
     spark = SparkSession.getActiveSession() or build_session(f"tallyhouse {name}", settings)
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if save:
         result.write.parquet(save)
     if show:
