@@ -1,7 +1,7 @@
 """Toxic spans and document scores from a conditional random field.
 
 The field tags each word as toxic or not. Its forward-backward marginals give the offending offsets, and a
-logistic curve over their mass, density and peak gives the document's score. It learns from labelled words:
+logistic curve over their total and density gives the document's score. It learns from labelled words:
 either annotated spans, or words singled out by comparing toxic documents with clean ones.
 """
 
@@ -125,12 +125,10 @@ def _marginals(crf: ChainCrf, words: Words) -> np.ndarray:
 
 
 def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Per text: a constant, and the mass, density and peak of its words' marginals."""
+    """Per text: a constant, how unlikely it is that all its words are harmless, and the same per hundred words."""
     # Squaring keeps the faint doubts about thousands of harmless words from adding up.
-    mass = words.per_text(toxic**2)
-    peak = np.zeros(words.n_texts)
-    np.maximum.at(peak, words.text, toxic)
-    return np.c_[np.ones(words.n_texts), np.log1p(mass), np.log1p(100 * mass / (words.per_text() + 20)), peak]
+    surprise = words.per_text(-np.log1p(-np.minimum(toxic**2, 1 - 1e-6)))
+    return np.c_[np.ones(words.n_texts), np.log1p(surprise), np.log1p(100 * surprise / (words.per_text() + 100))]
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
