@@ -17,7 +17,7 @@ from tallyhouse.llm.language_id import keep_identified, train_language_model
 from tallyhouse.llm.reports import BYTE_TOKENIZER, encode_and_decode, tokenizer_path
 from tallyhouse.llm.secret_scan import label_samples, train_scanner
 from tallyhouse.llm.simhash import drop_near_duplicates
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, release, releasing_shuffles
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +61,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table, and return the tokens of the documents that remain."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with releasing_shuffles(spark):
+        for _, stage in STAGES:
+            previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+            release(previous)
     return docs

@@ -12,6 +12,7 @@ from tallyhouse.sources.tables import table_path
 
 # Sets of up to this many keys are broadcast. Larger ones are joined through a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_LABELS = 250
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,10 +37,13 @@ def training_sample(labelled: DataFrame, max_texts: int, max_length: int) -> Dat
     A hash of the text decides, so ids, row order and partitioning have no influence, and copies count once.
     """
     rows = labelled.where("label IS NOT NULL AND text != ''").select("label", "text", F.xxhash64("text").alias("draw"))
+    sizes = rows.groupBy("label").agg(F.approx_count_distinct("draw")).orderBy("label").take(MAX_LABELS + 1)
+    if len(sizes) > MAX_LABELS:
+        raise ValueError(f"A model can tell at most {MAX_LABELS} labels apart.")
     # Thinning to about twice the need first spares the ranking a sort of the whole corpus.
-    share = F.lit(0.0)
-    for label, n_texts in rows.groupBy("label").agg(F.approx_count_distinct("draw")).collect():
-        share = F.when(F.col("label") == label, (2 * max_texts + 20) / n_texts).otherwise(share)
+    share = F.when(F.lit(False), 0.0)
+    for label, n_texts in sizes:
+        share = share.when(F.col("label") == label, (2 * max_texts + 20) / n_texts)
     thinned = rows.where(F.col("draw") / 2.0**64 + 0.5 <= share)
     cut = thinned.withColumn("text", F.substring(whole_text("text"), 1, max_length)).distinct()
     return top_k(cut, ["label"], ["draw"], max_texts).select("label", "text")
