@@ -3,6 +3,9 @@
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of input tables. All but the last return
 rows with the columns of ``docs``. Each result is stored as Parquet in the shared scratch folder and read back
 for the next stage, so a lost executor never costs more than the stage in progress.
+
+In every stage, texts of any length count whole and an empty table gives an empty one. Columns that a stage does
+not name are carried along untouched, whatever they are called and whether or not they are null.
 """
 
 from __future__ import annotations
@@ -29,17 +32,26 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each group of exact and near copies, and one of repeated rows."""
+    """Keep the document with the least id in each group of exact and near copies, and one of repeated rows.
+
+    Null and blank texts form one group. Rows with a null id stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item, or hold a whole shorter item."""
+    """Drop the documents that share ten words in a row with a benchmark item, or hold a whole shorter item.
+
+    Repeated rows stay or go together. Null and empty texts stay, and so do rows with a null id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in place of every secret and bring ``n_chars`` up to date. All rows stay."""
+    """Put a placeholder in place of every secret and bring ``n_chars`` up to date.
+
+    All rows stay, repeated ones too. Texts without a secret, null and empty ones included, are unchanged.
+    """
     redacted = docs.withColumn("text", train_scanner(label_samples(docs)).redact("text"))
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 

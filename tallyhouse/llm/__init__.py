@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-They take DataFrames with ``doc_id`` (an integer) and ``text``, or a text column, and ignore all other
-columns. Nothing else in Tallyhouse imports this package.
+Those that compare documents take DataFrames with ``doc_id`` (an integer) and ``text``. Those that look at one
+text at a time are column expressions, which need no shuffle and fit into any table. Nothing else in Tallyhouse
+imports this package.
 """
 
 import sys

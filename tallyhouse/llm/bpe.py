@@ -156,6 +156,7 @@ class BytePairCodec:
         """The packed ids of each whole text; none for a null or empty one.
 
         Nothing is added, cut or padded. An added token that the text spells out becomes its id.
+        Only the text counts, however long: equal texts agree in any row or table, and an empty table is fine.
         """
         automaton, packed, added = self._automaton, self._packed, self._added
         marker = regex.compile(f"({'|'.join(map(regex.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")

@@ -68,6 +68,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
     Null and empty texts have no words. Every row is judged by its own text, so repeated rows and null ids
     are answered like any other. A repeated item counts once, and one without an id hits but is not listed.
+    Texts of any length are read whole and other columns are ignored. Empty ``docs`` give no rows, and an
+    empty benchmark no hits.
     """
     if min(window_words, gram_words) < 1:
         raise ValueError("Windows and k-grams need at least one word.")

@@ -42,6 +42,7 @@ class LanguageModel:
         training never saw count for no language. ``spans`` lists the stretches (start, end, lang) of one
         language, in code points. A null text or one without a letter is ``und`` with score 0 and no spans.
         Ties go to the language that sorts first.
+        Only the text counts, however long: equal texts agree in any row or table, and an empty table is fine.
         """
         spans = "array<struct<start: int, end: int, lang: string>>"
         return map_values(whole_text(text), self._identify, f"struct<lang: string, score: double, spans: {spans}>")
@@ -110,7 +111,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, with a language (one of ``languages``, if given) that reaches ``min_score``.
 
-    The default keeps a text that is evenly split between two languages. Null and letterless texts go.
+    The default keeps a text that is evenly split between two languages. Null and letterless texts go. Only
+    the text is looked at, so repeated rows stay or go together.
     """
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     found = F.array(model.identify("text"))

@@ -65,7 +65,8 @@ def _version(number: str) -> str:
 _NAMED = _named_licenses()
 _GRANT = (
     "(?:(?:licensed|released|distributed|published|available|provided|offered|modify (?:it|this document)"
-    "|licenses this file)(?: to you)? under|subject to|governed by|spdx license identifier|^license)"
+    "|licenses this file)(?: to you)? under|(?:subject to|governed by)(?=.{1,120}licens)"
+    "|spdx license identifier|^license)"
     "(?: the terms(?: and conditions)? of)?(?: either)?(?: the| an?)?"
     # The second licence of "under the A or B".
     r"(?:(?: [\w.]+){1,5} (?:or|and)(?: the)?)?"

@@ -79,6 +79,7 @@ def scan_licenses(text: Column | str) -> Column:
     ``licenses`` holds sorted, distinct SPDX identifiers, without a version if the text gives none. ``category``
     is the most restrictive of theirs; it is ``unknown`` for legal wording that fits no rule, and ``none`` for
     all other texts, null and empty ones included. ``sentences`` lists the identifiers that were found.
+    Only the text counts, however long: equal texts agree in any row or table, and an empty table is fine.
     """
 
     def sequence(lowered: Column) -> Column:

@@ -75,10 +75,11 @@ def _tuples(kmers: Column, n_tuples: int, tuple_size: int) -> Column:
 
 
 def signature(text: Column | str, kmer_words: int = 3, n_tuples: int = 64, tuple_size: int = 2) -> Column:
-    """``n_tuples`` integers that depend on the whole text and on nothing else.
+    """``n_tuples`` integers that stand for each whole text.
 
     A text with fewer than ``kmer_words`` words is one k-mer; null, empty and blank texts share one signature.
     K-mers with equal hashes rank in text order. A text of n words takes O(n log n) time and no shuffle.
+    Only the text counts, however long: equal texts agree in any row or table, and an empty table is fine.
     """
     if min(kmer_words, n_tuples, tuple_size) < 1:
         raise ValueError("K-mers, tuples and signatures need a size of at least 1.")

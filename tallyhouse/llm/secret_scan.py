@@ -67,6 +67,7 @@ class SecretScanner:
 
         Each rule reports its leftmost matches that do not overlap. The models add spans of kind ``random`` for
         tokens that no rule covers. Null and empty texts have none.
+        Only the text counts, however long: equal texts agree in any row or table, and an empty table is fine.
         """
         spans = "array<struct<kind: string, start: int, end: int>>"
         return map_values(whole_text(text), lambda texts: list(map(self._spans, texts)), spans)

@@ -145,7 +145,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     Documents are linked if their fingerprints differ in at most ``radius`` bits, and ``component_id`` is the
     least ``doc_id`` that a chain of links reaches. Null and blank texts have the fingerprint 0 and link like
     any other. Repeated rows get the same answer. A row with a null id links nothing; it has the component of
-    its exact fingerprint, or null if no other row has that.
+    its exact fingerprint, or null if no other row has that. Texts of any length count whole, a tied vote leaves
+    a bit clear, other columns are ignored, and an empty table gives no rows.
     """
     simhash = fingerprint("text", shingle_words).alias("fingerprint")
     prints = materialize(docs.select(F.col("doc_id").cast("long"), simhash))

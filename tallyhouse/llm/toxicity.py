@@ -35,6 +35,7 @@ class ToxicityModel:
         A span (start, end, probability) is a run of words that are each more likely toxic than not, in code
         points with the end exclusive, and the highest marginal among them. Null, empty and letterless texts
         have no spans and the score of a text without any sign of toxicity.
+        Only the text counts, however long: equal texts agree in any row or table, and an empty table is fine.
         """
         spans = "array<struct<start: int, end: int, probability: double>>"
         return map_values(whole_text(text), self._assess, f"struct<score: double, spans: {spans}>")

@@ -44,7 +44,7 @@ def test_notices_worked_out_by_hand(spark):
         "Filler. " * 50_000 + "cell | cell\nRELEASED UNDER THE MIT LICENSE. " * 2: (["MIT"], "permissive"),
         OWNER: ([RESERVED], "proprietary"),
         "This is not licensed under the MIT License.": ([], "unknown"),
-        "She studied under the MIT faculty and reserved a room.": ([], "none"),
+        "She studied under the MIT faculty in a room subject to MIT rules.": ([], "none"),
         **dict.fromkeys(ODD_TEXTS, ([], "none")),
     }
     found = per_text(spark, cases, scan_licenses("text"))
