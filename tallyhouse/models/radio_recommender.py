@@ -1,8 +1,8 @@
 """New tracks for a session, from the chart of the sessions that share its taste.
 
 Taste groups come from label propagation between sessions and tracks (Barber and Clark, "Detecting network
-communities by propagating labels under constraints", 2009). Every listen takes part in every round, and a
-round is linear in the listens: tracks are never paired with each other.
+communities by propagating labels under constraints", 2009). Every listen takes part in every pass, and a
+pass is linear in the listens: tracks are never paired with each other.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.skew import attach, row_numbers, top_k
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
-ROUNDS = 6
+PASSES = 6
 
 
 def _choose(votes: DataFrame, member: str, total: int) -> DataFrame:
@@ -28,7 +28,7 @@ def _choose(votes: DataFrame, member: str, total: int) -> DataFrame:
     )
 
 
-def taste_groups(heard: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def taste_groups(heard: DataFrame, passes: int = PASSES) -> DataFrame:
     """(session_id, taste) from distinct (session_id, media_id, n_sessions), the last being the track's audience."""
     # A track that everybody hears says little about taste. Whole numbers add up the same in any order.
     votes = heard.selectExpr("session_id", "media_id", "bigint(1e6 / sqrt(n_sessions)) + 1 AS weight")
@@ -38,7 +38,7 @@ def taste_groups(heard: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     votes, measured = materialize_measured(weighted, total="coalesce(sum(weight), 1)")
 
     sessions = _choose(votes.withColumn("taste", F.col("media_id")), "session_id", **measured)
-    for _ in range(rounds - 1):
+    for _ in range(passes - 1):
         tracks = _choose(votes.join(sessions, "session_id"), "media_id", **measured)
         sessions = _choose(votes.join(tracks, "media_id"), "session_id", **measured)
     return sessions

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import text
 from tallyhouse.operators.skew import consecutive_ids
+from tallyhouse.sources.scratch import materialize_measured
 
 MAX_DESCRIPTION_LENGTH = 8000
 
-# Texts are joined in stretches of 2 ** 12 consecutive ids, which bounds what one group has to sort.
-_STRETCH_BITS = 12
+# A code with more rows than this is joined in stretches of 2 ** 12 ids, which bounds what one group has to sort.
+BUSY_ROWS, _STRETCH_BITS = 4096, 12
 
 
 def merge_taxable(documents: DataFrame, paths: DataFrame) -> DataFrame:
@@ -86,11 +87,17 @@ def _stretches(rows: DataFrame, keys: list[str], xml_escape: bool) -> DataFrame:
 def concat_descriptions(rows: DataFrame, xml_escape: bool = False) -> DataFrame:
     """Each code's descriptions by ascending id, each after one space, as (code_id, n_rows, batch_text).
 
-    A busy code's rows are sorted and joined in many tasks, and only finished stretches meet in its
-    result row. That row still holds the code's whole text, so stored jobs never build it.
+    Most text is shuffled once. Only a busy code's rows are first sorted and joined in many tasks, so that just
+    finished stretches meet in its result row. That row still holds the code's whole text, and stored jobs never
+    build it.
     """
-    stretches = _stretches(rows, ["code_id"], xml_escape)
-    return stretches.groupBy("code_id").agg(F.sum("n_rows").alias("n_rows"), _in_order("stretch"))
+    counts = rows.groupBy("code_id").count()
+    busy, measured = materialize_measured(counts.where(F.col("count") > BUSY_ROWS), n_codes="count(*)")
+    pieces = rows.select("code_id", "id", F.expr("1L AS n_rows"), _addition(xml_escape).alias("batch_text"))
+    if measured["n_codes"]:
+        stretches = _stretches(rows.join(busy, "code_id", "left_semi"), ["code_id"], xml_escape)
+        pieces = pieces.join(busy, "code_id", "left_anti").union(stretches)
+    return pieces.groupBy("code_id").agg(F.sum("n_rows").alias("n_rows"), _in_order("id"))
 
 
 def shared_text(rows: DataFrame, xml_escape: bool = False) -> DataFrame:

@@ -8,12 +8,12 @@ import pytest
 
 from tallyhouse.operators import descriptions, hierarchy
 from tallyhouse.operators.text_index import TextIndex
-from tallyhouse.plans import documents, search
+from tallyhouse.plans import documents, documents_sql, search
 from tallyhouse.plans.catalog import CodeCatalog
 from tallyhouse.plans.catalog_inputs import open_catalog
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import scan_table
-from tests.support import frame, stop_at_commit, tuples, write_tables
+from tests.support import assert_matches_sql, frame, stop_at_commit, tuples, write_tables
 
 TABLES = {
     "code_master": [
@@ -190,3 +190,8 @@ def test_the_shared_text_reads_in_id_order(spark, source, tmp_path):
     documents.concat_descriptions_global(spark, source, store.root)
     pieces = tuples(store.read("shared_text").select("stretch", "batch_text"))
     assert "".join(piece for _, piece in pieces) == " first ribs b&amp;c herd late &lt;end&gt;"
+
+
+def test_a_busy_code_joined_in_stretches_gets_the_same_text(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(descriptions, "BUSY_ROWS", 10)
+    assert_matches_sql(documents.concat_descriptions(spark, odd_dir), odd_dir, documents_sql.CONCAT_DESCRIPTIONS)

@@ -17,7 +17,7 @@ from tests.support import assert_matches_sql, frame, tuples, write_tables
 
 
 @pytest.mark.parametrize("k", [1, 3, 50])
-def test_pruning_finds_exactly_the_best_matches(spark, k):
+def test_pruning_finds_exactly_the_best_matches(spark, caplog, k):
     generator, vocabulary = random.Random(11), [f"t{n}" for n in range(60)]
 
     def some_terms(count: int) -> list[str]:
@@ -38,7 +38,9 @@ def test_pruning_finds_exactly_the_best_matches(spark, k):
     asked = frame(spark, pairs, "query bigint, term string")
     rows = [(term, doc, points, base[doc]) for doc, held in docs.items() for term, points in held.items()]
     weights = frame(spark, rows, "term string, doc bigint, points bigint, base bigint")
-    assert tuples(top_matches.best_matches(asked, weights, k)) == sorted(expected)
+    with caplog.at_level("INFO", "tallyhouse"):
+        assert tuples(top_matches.best_matches(asked, weights, k)) == sorted(expected)
+    assert "Shared" in caplog.text and "Listing 0" not in caplog.text
 
 
 def test_searches_too_many_to_broadcast_give_the_same_hits(spark, odd_dir, monkeypatch):
@@ -46,6 +48,11 @@ def test_searches_too_many_to_broadcast_give_the_same_hits(spark, odd_dir, monke
     assert_matches_sql(search.search_codes(spark, odd_dir), odd_dir, search_sql.SEARCH_CODES)
 
 
+def test_searches_for_very_many_hits_are_ranked_apart_with_the_same_result(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ranking, "_FEW_HITS", 5)
+    assert_matches_sql(search.search_codes(spark, odd_dir), odd_dir, search_sql.SEARCH_CODES)
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, left in enumerate(a, 1):
