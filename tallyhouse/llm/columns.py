@@ -26,10 +26,10 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def chunk_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut strings or byte strings into runs of about ``CHUNK_BYTES``. No value is split."""
+def chunk_slices(values: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut strings or byte strings into runs of about ``n_bytes``. No value is split."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES, prepend=-1)).tolist()
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // n_bytes, prepend=-1)).tolist()
     return map(slice, cuts, [*cuts[1:], len(values)])
 
 

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-import re
-import struct
-from collections.abc import Sequence
+import string
+from array import array
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.word_cache import WordCache
-
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
-_STOPS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_STOPS}]*)")
+# Signs that may end a word, and begin neither a contraction nor a special token.
+_SIGNS = string.punctuation.replace("'", "").replace("<", "")
+
+
+def _per_distinct(values: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+    coded = values.dictionary_encode()
+    return pa.array(map(encode, coded.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(coded.indices)
 
 
 class TextEncoder:
-    """Encodes texts as little-endian ids of ``id_bytes`` bytes each, without added special tokens.
+    """Encodes texts as little-endian ids of ``id_bytes`` bytes each, without adding special tokens.
 
-    Tokenizers that drop white space encode every word on its own, so each different word is looked up once.
-    For a run of Latin letters, the normalizer and pre-tokenizer act letter by letter, and the word goes
-    straight to the tokenizer's model. A probe text shows whether these shortcuts hold; if not, whole
-    texts are passed to the library.
+    Tokenizers that drop white space encode every word on its own, so each different word of a batch is encoded
+    once. On a run of Latin letters the normalizer and pre-tokenizer act letter by letter, and it goes straight to
+    the tokenizer's model. A probe text shows whether these shortcuts hold; if not, the library gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str, largest_id: int = 0):
@@ -29,20 +33,30 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.id_bytes = 2 if max(largest_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
-        self._model, self._words = tokenizer.model, WordCache(self._encode_word)
+        self._model, self._id_type = tokenizer.model, "H" if self.id_bytes == 2 else "I"
         self._pieces = {ord(letter): "".join(self._split(letter)) for letter in _LETTERS}
 
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        probe = f"  {_LETTERS}{_STOPS} It's\t12 \r\n\v\f{chr(0x301)}e{chr(0x301)}tÉ, ΟΔΟΣ a.b {' x'.join(added)} Ends. ".encode()
-        self._by_word = self._words.joined(probe.split()) == self._encode_whole(probe.decode())
+        added = " x".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = f"  {_LETTERS}{_SIGNS} It's\t12 \r\n\v\f\u0301étÉ, ΟΔΟΣ a.b {added} {' a'.join(_SIGNS)} "
+        self._by_word = self._encode_by_word(pa.array([probe]))[0].as_py() == self._encode_whole(probe)
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text in UTF-8."""
-        return self._words.joined(text.split()) if self._by_word else self._encode_whole(text.decode())
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each text; none may be null. Larger batches cost less per word."""
+        return self._encode_by_word(texts) if self._by_word else _per_distinct(texts, self._encode_whole)
 
-    def pack(self, ids: Sequence[int]) -> bytes:
+    def pack(self, ids: Iterable[int]) -> bytes:
         """Ids in the form that ``encode`` gives."""
-        return struct.pack(f"<{len(ids)}{'H' if self.id_bytes == 2 else 'I'}", *ids)
+        return array(self._id_type, ids).tobytes()
+
+    def _encode_by_word(self, texts: pa.StringArray) -> pa.BinaryArray:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        forms = words.dictionary
+        is_plain = pc.match_substring_regex(stems := pc.ascii_rtrim(forms, _SIGNS), f"^[{_LETTERS}]+$")
+        heads = _per_distinct(pc.if_else(is_plain, stems, ""), self._encode_letters)
+        tails = _per_distinct(pc.if_else(is_plain, pc.utf8_ltrim(forms, _LETTERS), forms), self._encode_whole)
+        ids = pc.binary_join_element_wise(heads, tails, b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
     def _split(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -52,10 +66,5 @@ class TextEncoder:
     def _encode_whole(self, text: str) -> bytes:
         return self.pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_word(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(text := word.decode())
-        if not plain:
-            return self._encode_whole(text)
-        if stops := len(plain[2]):
-            return self._words[word[:-stops]] + self._words[word[-stops:]]
-        return self.pack([token.id for token in self._model.tokenize(text.translate(self._pieces))])
+    def _encode_letters(self, letters: str) -> bytes:
+        return self.pack([token.id for token in self._model.tokenize(letters.translate(self._pieces))])

@@ -31,6 +31,7 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import table_path
 
+_ENCODED_AT_ONCE = 18 << 20
 _FILES = pa.schema(
     {"file": pa.string()} | dict.fromkeys(("first_doc_id", "last_doc_id", "n_docs", "n_tokens", "id_bytes"), pa.int64())
 )
@@ -44,7 +45,7 @@ def write_token_files(
 
     Null and empty texts are stored as the end id alone. Rows that share a ``doc_id`` are all stored, in the
     order of their texts' hashes. A row with a null id could never be asked for and is left out. An empty table
-    gives an empty manifest.
+    gives an empty manifest. A text of any length is one frame, and other columns are ignored.
     """
     spark = docs.sparkSession
     if any(name.endswith(".parquet") for name in folders.list_names(spark, table_path(folder, "manifest"))):
@@ -62,10 +63,10 @@ def write_token_files(
             frames = FrameWriter(stream)
             for batch in chain([opening], batches):
                 doc_ids += batch["doc_id"].to_pylist()
-                for rows in chunk_slices(batch["text"]):
-                    for text in batch["text"][rows].to_pylist():
-                        frames.append(ids := encoder.encode(text) + end)
-                        n_bytes += len(ids)
+                for rows in chunk_slices(batch["text"], _ENCODED_AT_ONCE):
+                    for ids in encoder.encode(batch["text"][rows]).to_numpy(zero_copy_only=False):
+                        frames.append(ids + end)
+                        n_bytes += len(ids + end)
             frames.append(np.array(doc_ids, "<i8").tobytes())
             frames.finish()
         entry = (name, doc_ids[0], doc_ids[-1], len(doc_ids), n_bytes // encoder.id_bytes, encoder.id_bytes)
@@ -75,7 +76,7 @@ def write_token_files(
     text_bytes = rows.selectExpr("sum(coalesce(octet_length(text), 0) + 64)").first()[0] or 1
     order = ("doc_id", F.xxhash64("text"))
     ranges = rows.repartitionByRange(-(-text_bytes // text_bytes_per_file), *order).sortWithinPartitions(*order)
-    texts = ranges.withColumn("text", whole_text("text").cast("binary"))
+    texts = ranges.withColumn("text", whole_text("text"))
     written = materialize(texts.mapInArrow(write_file, from_arrow_schema(_FILES)))
     listed = running_sum(written, [], ["first_doc_id", "last_doc_id", "file"], F.col("n_tokens"), "start")
     listed.withColumn("start", F.expr("start - n_tokens")).write.mode("append").parquet(table_path(folder, "manifest"))
