@@ -15,12 +15,11 @@ reference, and the others are spread over as many tasks as they need, so no shar
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,17 +27,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.columns import chunk_slices, whole_text
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.operators.skew import attach
-from tallyhouse.sources.scratch import materialize, releasing_shuffles
+from tallyhouse.sources.scratch import materialize, release, releasing_shuffles
 
 # An anchor is common if it occurs more often than this.
 MAX_COPIES = 32
 # Bytes of reference text per automaton, and of streamed text per copy of an automaton.
-SHARD_BYTES, LANE_BYTES = 512 << 10, 2 << 20
+SHARD_BYTES, LANE_BYTES = 128 << 10, 1 << 20
 # The automata of up to this much reference are broadcast to every executor; their size is linear in it.
 # Beyond it, each is sent only to the tasks that hold text for its shard.
 MAX_BROADCAST_BYTES = 4 << 20
 
 _ANCHOR_WORDS = 8
+# The route of passages that need longer anchors.
+_COMMON = 0
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 # A passage is a run of a document's words from word ``origin`` on. ``edition`` tells texts with one id apart.
 _PASSAGE = {"doc_id": pa.int64(), "edition": pa.int64(), "origin": pa.int32(), "text": pa.binary()}
@@ -60,7 +61,8 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 20) -> DataFrame:
     end exclusive, and ``text`` is what remains, with its own white space.
 
     A null text is empty. Rows that share an id are taken for copies of one document: each is answered, and none
-    is earlier than another. A row with a null id has no place in the order and is passed through.
+    is earlier than another. A row with a null id has no place in the order and is passed through. Texts of any
+    length are judged whole, other columns are ignored, and an empty table gives no rows.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
@@ -72,25 +74,18 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 20) -> DataFrame:
     )
     with releasing_shuffles(docs.sparkSession):
         routed = _route(texts.where("doc_id IS NOT NULL"), window_words, min(_ANCHOR_WORDS, window_words))
-        common = _route(routed.where("route IS NULL").select(*_PASSAGE), window_words, window_words)
-        repeats = _match(routed.where("route IS NOT NULL").union(common), window_words)
+        common = _route(routed.where(F.col("route") == _COMMON).select(*_PASSAGE), window_words, window_words)
+        repeats = _match(routed.where(F.col("route") != _COMMON).union(common), window_words)
         spans = materialize(repeats.groupBy("doc_id", "edition").agg(F.collect_set("span").alias("spans")))
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            yield _batch([(doc_id, *_without(text, spans or ())) for doc_id, text, spans in _rows(chunk)], _RESULT)
+    release(routed, common)
 
     marked = texts.join(spans, ["doc_id", "edition"], "left").select("doc_id", "text", "spans")
-    return marked.mapInArrow(remove, from_arrow_schema(_RESULT))
+    return _map_chunks(marked, _without_spans, _RESULT)
 
 
 def _route(passages: DataFrame, width: int, gram: int) -> DataFrame:
-    """The parts of ``passages`` whose anchors recur, each with its ``route``: null if it needs longer anchors."""
-    anchors = materialize(
-        passages.mapInArrow(
-            lambda batches: (_anchors(chunk, width, gram) for chunk in _chunks(batches)), from_arrow_schema(_ANCHORS)
-        )
-    )
+    """The parts of ``passages`` whose anchors recur, each with its ``route``."""
+    anchors = materialize(_map_chunks(passages, lambda chunk: _anchors(chunk, width, gram), _ANCHORS))
     recurring = (
         anchors.groupBy("anchor")
         .agg(F.expr("count(*) AS n"), F.expr("min(doc_id) AS first_doc"), F.expr("min(start div 4096) AS first_block"))
@@ -99,37 +94,61 @@ def _route(passages: DataFrame, width: int, gram: int) -> DataFrame:
     route, is_reference = "xxhash64(first_doc, first_block)", "doc_id = first_doc"
     if gram < width:
         # Any occurrence of a short anchor but the last may hold the first occurrence of a window.
-        route, is_reference = f"if(n > {MAX_COPIES}, NULL, {route})", f"n > 2 OR {is_reference}"
-    cuts = materialize(
+        route, is_reference = f"if(n > {MAX_COPIES}, {_COMMON}, {route})", f"n > 2 OR {is_reference}"
+    cuts = (
         attach(anchors, recurring, "anchor")
+        .selectExpr("doc_id", "origin", "start", "n_windows", f"{route} AS route", f"{is_reference} AS is_reference")
+        # A passage's anchors lie in as many different tasks, so there is nothing to combine before this shuffle.
+        .repartition("doc_id", "origin")
         .groupBy("doc_id", "origin")
-        .agg(F.expr(f"collect_set(struct(start, n_windows, {route} AS route, {is_reference} AS is_reference)) AS cuts"))
+        .agg(F.expr("collect_set(struct(start, n_windows, route, is_reference)) AS cuts"))
     )
+    marked = passages.join(cuts.hint("merge"), ["doc_id", "origin"])
+    routed = materialize(_map_chunks(marked, lambda chunk: _cut(chunk, width), _ROUTED))
+    release(anchors)
+    return routed
+
+
+class _Words:
+    """The words of a chunk's texts, numbered throughout: text i has those from ``first[i]`` to ``first[i + 1]``."""
+
+    def __init__(self, chunk: pa.RecordBatch):
+        texts = chunk["text"].to_numpy(zero_copy_only=False).tolist()
+        self.content = b" ".join([*texts, b" " * 8])
+        data = np.frombuffer(self.content, np.uint8)
+        is_solid = (data != 0x20) & (data - 0x09 > 4)
+        self.starts, self.ends = np.flatnonzero(np.diff(is_solid, prepend=False)).reshape(-1, 2).T.copy()
+        self.text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        self.first = np.searchsorted(self.starts, self.text_starts)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            yield _batch([part for row in _rows(chunk) for part in _cut(*row, width)], _ROUTED)
+    def hashes(self) -> np.ndarray:
+        """A hash of each word, summed over its pieces of eight bytes."""
+        n_pieces = (self.ends - self.starts + 7) // 8
+        word, first_piece = np.repeat(np.arange(len(n_pieces)), n_pieces), np.cumsum(n_pieces) - n_pieces
+        offset = self.starts[word] + 8 * (np.arange(len(word)) - first_piece[word])
+        n_left = (self.ends[word] - offset).view(np.uint64)
+        pieces = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=1)[offset]
+        return np.add.reduceat(_mixed(_mixed(pieces << (64 - 8 * np.minimum(n_left, 8))) + n_left), first_piece)
 
-    marked = passages.join(cuts, ["doc_id", "origin"]).select(*_PASSAGE, "cuts")
-    return materialize(marked.mapInArrow(cut, from_arrow_schema(_ROUTED)))
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    return (values ^ (values >> 31)) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _anchors(passages: pa.RecordBatch, width: int, gram: int) -> pa.RecordBatch:
     """A row for each run of windows that take their anchor from the same k-gram."""
-    texts = [text.split() for text in passages["text"].to_pylist()]
-    sizes = np.array([len(words) for words in texts])
-    n_words = sizes.sum()
-    hashes = np.pad(np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(texts)), np.uint64), (0, 2 * width))
+    words = _Words(passages)
+    n_words, hashes = len(words.starts), np.pad(words.hashes(), (0, 2 * width))
     grams = np.zeros(n_words + width, np.uint64)
     for step in range(gram):
-        grams = (grams ^ (grams >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + hashes[step : step + len(grams)]
+        grams = _mixed(grams) + hashes[step : step + len(grams)]
     least = grams[:n_words].copy()
     for step in range(1, width - gram + 1):
         np.minimum(least, grams[step : step + n_words], out=least)
 
-    passage = np.repeat(np.arange(len(sizes)), sizes)
-    start = np.arange(n_words) - (np.cumsum(sizes) - sizes)[passage]
-    windows = np.flatnonzero(start + width <= sizes[passage])
+    passage = np.repeat(np.arange(len(passages)), np.diff(words.first))
+    start = np.arange(n_words) - words.first[passage]
+    windows = np.flatnonzero(start + width <= np.diff(words.first)[passage])
     changes = (start == 0) | (least != np.roll(least, 1)) | (least == np.roll(grams[:n_words], 1))
     opens = np.flatnonzero(changes[windows])
     heads = windows[opens]
@@ -138,13 +157,25 @@ def _anchors(passages: pa.RecordBatch, width: int, gram: int) -> pa.RecordBatch:
     return pa.record_batch(columns, _ANCHORS)
 
 
-def _cut(doc_id: int, edition: int, origin: int, text: bytes, cuts: list[dict], width: int) -> Iterator[tuple]:
-    words, by_route = text.split(), {}
-    for start, n_windows, *route in map(dict.values, cuts):
-        by_route.setdefault(tuple(route), []).append((start, start + n_windows + width - 1))
-    for route, spans in by_route.items():
-        for start, end in _merged(spans):
-            yield doc_id, edition, origin + start, b" ".join(words[start:end]), *route
+def _cut(passages: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Cut out the windows that the passages' ``cuts`` name. Those that overlap and share a route stay in one piece."""
+    words = _Words(passages)
+    owner = np.repeat(np.arange(len(passages)), passages["cuts"].value_lengths().to_numpy())
+    start, n_windows, route, is_reference = (part.to_numpy(False) for part in passages["cuts"].flatten().flatten())
+    end = start + n_windows + width - 1
+    order = np.lexsort((start, is_reference, route, owner))
+    # A cut that does not fit was made for another text with the same id.
+    order = order[end[order] <= np.diff(words.first)[owner[order]]]
+    owner, start, end, route, is_reference = (values[order] for values in (owner, start, end, route, is_reference))
+
+    lift = np.cumsum(np.diff([owner, route, is_reference], prepend=-1).any(axis=0)) << 32
+    reach = np.maximum.accumulate(lift + end)
+    opens = lift + start > np.r_[0, reach][:-1]
+    first = words.first[owner[opens]]
+    edges = np.c_[words.starts[first + start[opens]], words.ends[first + (reach - lift)[np.roll(opens, -1)] - 1]]
+    doc_id, edition, origin = passages.select(["doc_id", "edition", "origin"]).take(owner[opens]).columns
+    origins, texts = origin.to_numpy() + start[opens], [words.content[head:tail] for head, tail in edges.tolist()]
+    return pa.record_batch([doc_id, edition, origins, texts, route[opens], is_reference[opens]], _ROUTED)
 
 
 def _match(passages: DataFrame, width: int) -> DataFrame:
@@ -163,11 +194,11 @@ def _match(passages: DataFrame, width: int) -> DataFrame:
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content, lane in chain.from_iterable(zip(*batch.columns) for batch in batches):
             automaton, repeats = SuffixAutomaton.from_bytes(content.as_py()), []
-            for doc_id, edition, origin, text in map(dict.values, lane.as_py()):
+            for doc_id, edition, origin, text in _rows(pa.RecordBatch.from_struct_array(lane.values)):
                 seen = automaton.seen_earlier(text.split(), (doc_id << 32) + origin, width)
                 for start, end in _flagged(seen, 1, width):
                     repeats.append((doc_id, edition, (origin + start, origin + end)))
-            yield _batch(repeats, _REPEATS)
+            yield pa.RecordBatch.from_struct_array(pa.array(repeats, pa.struct(_REPEATS)))
 
     reference = passages.where("is_reference").select("shard", "doc_id", "origin", "text")
     automata = reference.groupBy("shard").applyInArrow(build, "shard bigint, automaton binary")
@@ -186,14 +217,17 @@ def _match(passages: DataFrame, width: int) -> DataFrame:
     return work.select("automaton", "passages").mapInArrow(stream, from_arrow_schema(_REPEATS))
 
 
-def _without(text: bytes, repeats: Iterable[dict]) -> tuple[bytes, int, int, list]:
-    spans = _merged((span["start"], span["end"]) for span in repeats)
-    if not spans:
-        return text, len(text.split()), 0, spans
-    words = re.findall(rb"\S+\s*", text)
-    edges = [0, *chain.from_iterable(spans), len(words)]
-    kept = [word for start, end in zip(edges[::2], edges[1::2]) for word in words[start:end]]
-    return text[: len(text) - len(text.lstrip())] + b"".join(kept), len(words), len(words) - len(kept), spans
+def _without_spans(texts: pa.RecordBatch) -> pa.RecordBatch:
+    words, results = _Words(texts), []
+    repeats = _rows(pa.RecordBatch.from_struct_array(texts["spans"].flatten()))
+    for text, n_repeats in enumerate(texts["spans"].value_lengths().fill_null(0).to_numpy()):
+        spans = _merged(islice(repeats, n_repeats))
+        # A word goes together with the white space after it.
+        starts = np.append(words.starts[words.first[text] : words.first[text + 1]], words.text_starts[text + 1] - 1)
+        edges = [words.text_starts[text], *(starts[word] for span in spans for word in span), starts[-1]]
+        kept = b"".join(words.content[head:tail] for head, tail in batched(edges, 2))
+        results.append((kept, len(starts) - 1, sum(end - start for start, end in spans), spans))
+    return pa.record_batch([texts["doc_id"], *map(list, zip(*results))], _RESULT)
 
 
 def _flagged(flags: bytearray, value: int, width: int) -> list[tuple[int, int]]:
@@ -211,13 +245,12 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
+def _map_chunks(rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: pa.Schema) -> DataFrame:
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (convert(batch[chunk]) for batch in batches for chunk in chunk_slices(batch["text"]))
 
+    return rows.mapInArrow(in_chunks, from_arrow_schema(schema))
 
-def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in table.columns))
 
-
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in table.columns))
