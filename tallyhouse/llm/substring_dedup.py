@@ -15,15 +15,15 @@ reference, and the others are spread over as many tasks as they need, so no shar
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, chain, islice
+from collections.abc import Callable, Iterator
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse.llm import substring_chunks as chunks
 from tallyhouse.llm.columns import chunk_slices, whole_text
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.operators.skew import attach
@@ -40,16 +40,7 @@ MAX_BROADCAST_BYTES = 4 << 20
 _ANCHOR_WORDS = 8
 # The route of passages that need longer anchors.
 _COMMON = 0
-_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
-# A passage is a run of a document's words from word ``origin`` on. ``edition`` tells texts with one id apart.
-_PASSAGE = {"doc_id": pa.int64(), "edition": pa.int64(), "origin": pa.int32(), "text": pa.binary()}
-_ANCHORS = pa.schema(
-    {"anchor": pa.int64(), "doc_id": pa.int64(), "origin": pa.int32(), "start": pa.int32(), "n_windows": pa.int32()}
-)
-_ROUTED = pa.schema(_PASSAGE | {"route": pa.int64(), "is_reference": pa.bool_()})
-_REPEATS = pa.schema({"doc_id": pa.int64(), "edition": pa.int64(), "span": _SPAN})
-_COUNTS = {"n_words": pa.int64(), "n_removed": pa.int64()}
-_RESULT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), **_COUNTS, "spans": pa.list_(_SPAN)})
+_REPEATS = pa.schema({"doc_id": pa.int64(), "edition": pa.int64(), "span": chunks.SPAN})
 
 
 def remove_repeated_spans(docs: DataFrame, window_words: int = 20) -> DataFrame:
@@ -74,18 +65,18 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 20) -> DataFrame:
     )
     with releasing_shuffles(docs.sparkSession):
         routed = _route(texts.where("doc_id IS NOT NULL"), window_words, min(_ANCHOR_WORDS, window_words))
-        common = _route(routed.where(F.col("route") == _COMMON).select(*_PASSAGE), window_words, window_words)
+        common = _route(routed.where(F.col("route") == _COMMON).select(*chunks.PASSAGE), window_words, window_words)
         repeats = _match(routed.where(F.col("route") != _COMMON).union(common), window_words)
         spans = materialize(repeats.groupBy("doc_id", "edition").agg(F.collect_set("span").alias("spans")))
     release(routed, common)
 
     marked = texts.join(spans, ["doc_id", "edition"], "left").select("doc_id", "text", "spans")
-    return _map_chunks(marked, _without_spans, _RESULT)
+    return _map_chunks(marked, chunks.remove_spans, chunks.CLEANED)
 
 
 def _route(passages: DataFrame, width: int, gram: int) -> DataFrame:
     """The parts of ``passages`` whose anchors recur, each with its ``route``."""
-    anchors = materialize(_map_chunks(passages, lambda chunk: _anchors(chunk, width, gram), _ANCHORS))
+    anchors = materialize(_map_chunks(passages, lambda chunk: chunks.find_anchors(chunk, width, gram), chunks.ANCHORS))
     recurring = (
         anchors.groupBy("anchor")
         .agg(F.expr("count(*) AS n"), F.expr("min(doc_id) AS first_doc"), F.expr("min(start div 4096) AS first_block"))
@@ -104,80 +95,11 @@ def _route(passages: DataFrame, width: int, gram: int) -> DataFrame:
         .agg(F.expr("collect_set(struct(start, n_windows, route, is_reference)) AS cuts"))
     )
     marked = passages.join(cuts.hint("merge"), ["doc_id", "origin"])
-    routed = materialize(_map_chunks(marked, lambda chunk: _cut(chunk, width), _ROUTED))
+    routed = materialize(_map_chunks(marked, lambda chunk: chunks.cut_passages(chunk, width), chunks.ROUTED))
     release(anchors)
     return routed
 
 
-class _Words:
-    """The words of a chunk's texts, numbered throughout: text i has those from ``first[i]`` to ``first[i + 1]``."""
-
-    def __init__(self, chunk: pa.RecordBatch):
-        texts = chunk["text"].to_numpy(zero_copy_only=False).tolist()
-        self.content = b" ".join([*texts, b" " * 8])
-        data = np.frombuffer(self.content, np.uint8)
-        is_solid = (data != 0x20) & (data - 0x09 > 4)
-        self.starts, self.ends = np.flatnonzero(np.diff(is_solid, prepend=False)).reshape(-1, 2).T.copy()
-        self.text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        self.first = np.searchsorted(self.starts, self.text_starts)
-
-    def hashes(self) -> np.ndarray:
-        """A hash of each word, summed over its pieces of eight bytes."""
-        n_pieces = (self.ends - self.starts + 7) // 8
-        word, first_piece = np.repeat(np.arange(len(n_pieces)), n_pieces), np.cumsum(n_pieces) - n_pieces
-        offset = self.starts[word] + 8 * (np.arange(len(word)) - first_piece[word])
-        n_left = (self.ends[word] - offset).view(np.uint64)
-        pieces = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=1)[offset]
-        return np.add.reduceat(_mixed(_mixed(pieces << (64 - 8 * np.minimum(n_left, 8))) + n_left), first_piece)
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    return (values ^ (values >> 31)) * np.uint64(0x9E3779B97F4A7C15)
-
-
-def _anchors(passages: pa.RecordBatch, width: int, gram: int) -> pa.RecordBatch:
-    """A row for each run of windows that take their anchor from the same k-gram."""
-    words = _Words(passages)
-    n_words, hashes = len(words.starts), np.pad(words.hashes(), (0, 2 * width))
-    grams = np.zeros(n_words + width, np.uint64)
-    for step in range(gram):
-        grams = _mixed(grams) + hashes[step : step + len(grams)]
-    least = grams[:n_words].copy()
-    for step in range(1, width - gram + 1):
-        np.minimum(least, grams[step : step + n_words], out=least)
-
-    passage = np.repeat(np.arange(len(passages)), np.diff(words.first))
-    start = np.arange(n_words) - words.first[passage]
-    windows = np.flatnonzero(start + width <= np.diff(words.first)[passage])
-    changes = (start == 0) | (least != np.roll(least, 1)) | (least == np.roll(grams[:n_words], 1))
-    opens = np.flatnonzero(changes[windows])
-    heads = windows[opens]
-    owners = passages.select(["doc_id", "origin"]).take(passage[heads])
-    columns = [least[heads].view(np.int64), *owners.columns, start[heads], np.diff(opens, append=len(windows))]
-    return pa.record_batch(columns, _ANCHORS)
-
-
-def _cut(passages: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """Cut out the windows that the passages' ``cuts`` name. Those that overlap and share a route stay in one piece."""
-    words = _Words(passages)
-    owner = np.repeat(np.arange(len(passages)), passages["cuts"].value_lengths().to_numpy())
-    start, n_windows, route, is_reference = (part.to_numpy(False) for part in passages["cuts"].flatten().flatten())
-    end = start + n_windows + width - 1
-    order = np.lexsort((start, is_reference, route, owner))
-    # A cut that does not fit was made for another text with the same id.
-    order = order[end[order] <= np.diff(words.first)[owner[order]]]
-    owner, start, end, route, is_reference = (values[order] for values in (owner, start, end, route, is_reference))
-
-    lift = np.cumsum(np.diff([owner, route, is_reference], prepend=-1).any(axis=0)) << 32
-    reach = np.maximum.accumulate(lift + end)
-    opens = lift + start > np.r_[0, reach][:-1]
-    first = words.first[owner[opens]]
-    edges = np.c_[words.starts[first + start[opens]], words.ends[first + (reach - lift)[np.roll(opens, -1)] - 1]]
-    doc_id, edition, origin = passages.select(["doc_id", "edition", "origin"]).take(owner[opens]).columns
-    origins, texts = origin.to_numpy() + start[opens], [words.content[head:tail] for head, tail in edges.tolist()]
-    return pa.record_batch([doc_id, edition, origins, texts, route[opens], is_reference[opens]], _ROUTED)
-
-
 def _match(passages: DataFrame, width: int) -> DataFrame:
     """Build each shard's automaton, stream the shard's passages through it, and list the repeated spans."""
     reference_bytes = passages.where("is_reference").selectExpr("sum(octet_length(text))").first()[0] or 1
@@ -185,7 +107,7 @@ def _match(passages: DataFrame, width: int) -> DataFrame:
 
     def build(shard: pa.Table) -> pa.Table:
         automaton = SuffixAutomaton()
-        for doc_id, origin, text in sorted(set(_rows(shard.drop_columns("shard")))):
+        for doc_id, origin, text in sorted(set(chunks.as_tuples(shard.drop_columns("shard")))):
             words, place = text.split(), (doc_id << 32) + origin
             for start, end in _flagged(automaton.seen_earlier(words, place, width), 0, width):
                 automaton.add(words[start:end], place + start)
@@ -194,7 +116,7 @@ def _match(passages: DataFrame, width: int) -> DataFrame:
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for content, lane in chain.from_iterable(zip(*batch.columns) for batch in batches):
             automaton, repeats = SuffixAutomaton.from_bytes(content.as_py()), []
-            for doc_id, edition, origin, text in _rows(pa.RecordBatch.from_struct_array(lane.values)):
+            for doc_id, edition, origin, text in chunks.as_tuples(pa.RecordBatch.from_struct_array(lane.values)):
                 seen = automaton.seen_earlier(text.split(), (doc_id << 32) + origin, width)
                 for start, end in _flagged(seen, 1, width):
                     repeats.append((doc_id, edition, (origin + start, origin + end)))
@@ -207,7 +129,7 @@ def _match(passages: DataFrame, width: int) -> DataFrame:
     lanes = (
         passages.join(loads, "shard")
         .groupBy("shard", F.expr("pmod(xxhash64(doc_id, origin), n_lanes) AS lane"))
-        .agg(F.collect_list(F.struct(*_PASSAGE)).alias("passages"))
+        .agg(F.collect_list(F.struct(*chunks.PASSAGE)).alias("passages"))
     )
     if reference_bytes <= MAX_BROADCAST_BYTES:
         work = lanes.join(F.broadcast(automata), "shard")
@@ -217,32 +139,9 @@ def _match(passages: DataFrame, width: int) -> DataFrame:
     return work.select("automaton", "passages").mapInArrow(stream, from_arrow_schema(_REPEATS))
 
 
-def _without_spans(texts: pa.RecordBatch) -> pa.RecordBatch:
-    words, results = _Words(texts), []
-    repeats = _rows(pa.RecordBatch.from_struct_array(texts["spans"].flatten()))
-    for text, n_repeats in enumerate(texts["spans"].value_lengths().fill_null(0).to_numpy()):
-        spans = _merged(islice(repeats, n_repeats))
-        # A word goes together with the white space after it.
-        starts = np.append(words.starts[words.first[text] : words.first[text + 1]], words.text_starts[text + 1] - 1)
-        edges = [words.text_starts[text], *(starts[word] for span in spans for word in span), starts[-1]]
-        kept = b"".join(words.content[head:tail] for head, tail in batched(edges, 2))
-        results.append((kept, len(starts) - 1, sum(end - start for start, end in spans), spans))
-    return pa.record_batch([texts["doc_id"], *map(list, zip(*results))], _RESULT)
-
-
 def _flagged(flags: bytearray, value: int, width: int) -> list[tuple[int, int]]:
     """The maximal runs of words that the windows with this flag cover."""
-    return _merged((run.start(), run.end() + width - 1) for run in re.finditer(b"%c+" % value, flags))
-
-
-def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
+    return chunks.merged_spans((run.start(), run.end() + width - 1) for run in re.finditer(b"%c+" % value, flags))
 
 
 def _map_chunks(rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: pa.Schema) -> DataFrame:
@@ -250,7 +149,3 @@ def _map_chunks(rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBa
         return (convert(batch[chunk]) for batch in batches for chunk in chunk_slices(batch["text"]))
 
     return rows.mapInArrow(in_chunks, from_arrow_schema(schema))
-
-
-def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in table.columns))
