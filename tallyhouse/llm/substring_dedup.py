@@ -125,17 +125,17 @@ def _match(passages: DataFrame, width: int) -> DataFrame:
     reference = passages.where("is_reference").select("shard", "doc_id", "origin", "text")
     automata = reference.groupBy("shard").applyInArrow(build, "shard bigint, automaton binary")
     n_lanes = F.expr(f"sum(octet_length(text)) div {LANE_BYTES} + 1 AS n_lanes")
-    loads = materialize(passages.groupBy("shard").agg(n_lanes))
-    lanes = (
-        passages.join(loads, "shard")
-        .groupBy("shard", F.expr("pmod(xxhash64(doc_id, origin), n_lanes) AS lane"))
-        .agg(F.collect_list(F.struct(*chunks.PASSAGE)).alias("passages"))
-    )
+    busy = materialize(passages.groupBy("shard").agg(n_lanes).where("n_lanes > 1"))
+    # Grouping by the plain shard would reuse the join's partitioning, and keep a busy shard in one task.
+    lane = F.expr("struct(shard, coalesce(pmod(xxhash64(doc_id, origin), n_lanes), 0) AS number) AS lane")
+    listed = F.collect_list(F.struct(*chunks.PASSAGE)).alias("passages")
+    lanes = passages.join(busy, "shard", "left").groupBy(lane).agg(listed)
     if reference_bytes <= MAX_BROADCAST_BYTES:
-        work = lanes.join(F.broadcast(automata), "shard")
+        work = lanes.join(F.broadcast(automata), F.expr("lane.shard = shard"))
     else:
-        copies = automata.join(loads, "shard").withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
-        work = lanes.join(copies, ["shard", "lane"])
+        numbers = F.expr("explode(sequence(0L, coalesce(n_lanes, 1) - 1))")
+        copies = automata.join(busy, "shard", "left").withColumn("number", numbers)
+        work = lanes.join(copies.selectExpr("struct(shard, number) AS lane", "automaton"), "lane")
     return work.select("automaton", "passages").mapInArrow(stream, from_arrow_schema(_REPEATS))
 
 
