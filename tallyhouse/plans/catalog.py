@@ -25,12 +25,13 @@ history id appended. ``indexed`` holds both as they were when the index was last
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import descriptions, text_index
-from tallyhouse.operators.skew import attach
+from tallyhouse.operators.skew import attach, near_ids
 from tallyhouse.operators.text_index import TextIndex
 from tallyhouse.sources.scratch import materialize, materialize_measured
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
@@ -69,10 +70,8 @@ def _digests(documents: DataFrame) -> DataFrame:
 
 
 def _unseen(rows: DataFrame, state: Snapshot, *tables: str) -> DataFrame:
-    for name in tables:
-        if name in state:
-            rows = rows.join(state.read(name).select("id"), "id", "left_anti")
-    return rows
+    stored = [state.read(name).select("id") for name in tables if name in state]
+    return rows.join(reduce(DataFrame.union, stored).where(near_ids(rows, "id")), "id", "left_anti") if stored else rows
 
 
 def with_row_counts(rows: DataFrame, **tables: DataFrame) -> DataFrame:

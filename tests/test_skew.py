@@ -63,3 +63,10 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
         groups.update(dict.fromkeys(merged, merged))
     result = connected_components(frame(spark, links + [(5000, 5000)], "a bigint, b bigint"))
     assert tuples(result) == sorted((node, min(group)) for node, group in groups.items())
+
+
+@pytest.mark.parametrize("ids", [[], [7], [-(2**63), 0, 2**63 - 1], [5, *range(9000, 9100), None]])
+def test_the_filter_around_a_batch_passes_its_ids_and_skips_the_gaps(spark, ids):
+    stored = frame(spark, zip([*ids, 4000]), "id bigint")
+    passed = stored.where(skew.near_ids(frame(spark, zip(ids), "id bigint"), "id"))
+    assert tuples(passed) == [(number,) for number in ids if number is not None]
