@@ -19,7 +19,7 @@ import struct
 import unicodedata
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -158,25 +158,40 @@ class BytePairCodec:
         Nothing is added, cut or padded. An added token that the text spells out becomes its id.
         Only the text counts, however long: equal texts agree in any row or table, and an empty table is fine.
         """
+        encode = self._encoder()
+        return map_values(whole_text(text), lambda texts: list(map(encode, texts)), "binary")
+
+    def decode(self, ids: Column | str) -> Column:
+        """The text of packed ids; empty for null. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
+        decode = self._decoder()
+        return map_values(F.coalesce(ids, F.lit(b"")), lambda values: list(map(decode, values)), "string")
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` that ``encode`` gives and the text ``decoded`` from them, in one Python worker."""
+        encode, decode = self._encoder(), self._decoder()
+
+        def both_ways(texts: list[str]) -> list[tuple]:
+            return [(ids, decode(ids)) for ids in map(encode, texts)]
+
+        return map_values(whole_text(text), both_ways, "struct<ids: binary, decoded: string>")
+
+    def _encoder(self) -> Callable[[str], bytes]:
         automaton, packed, added = self._automaton, self._packed, self._added
         marker = regex.compile(f"({'|'.join(map(regex.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         known = WordCache(lambda word: b"".join([packed[label] for label in automaton.path(word.encode())]))
 
-        def encode_text(text: str) -> bytes:
+        def encode(text: str) -> bytes:
             return b"".join([added.get(part) or known.joined(_split_words(part)) for part in marker.split(text)])
 
-        return map_values(whole_text(text), lambda texts: list(map(encode_text, texts)), "binary")
+        return encode
 
-    def decode(self, ids: Column | str) -> Column:
-        """The text of packed ids; empty for null. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
+    def _decoder(self) -> Callable[[bytes], str]:
         labels = np.array([self._labels.get(number, b"") for number in range(max(self._labels) + 2)], object)
 
-        def decode_ids(packed: bytes | None) -> str:
-            arcs = np.frombuffer(packed or b"", "<u4")
-            return b"".join(labels.take(arcs, mode="clip").tolist()).decode(errors="replace")
+        def decode(ids: bytes) -> str:
+            return b"".join(labels.take(np.frombuffer(ids, "<u4"), mode="clip").tolist()).decode(errors="replace")
 
-        column = F.col(ids) if isinstance(ids, str) else ids
-        return map_values(column, lambda values: list(map(decode_ids, values)), "string")
+        return decode
 
 
 def _split_words(text: str) -> list[str]:

@@ -64,11 +64,12 @@ def toxicity_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7)
 
 def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256, ids): each text's packed ids, and a digest of their decoding."""
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    coded = docs.select("doc_id", codec.round_trip("text").alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         F.expr("octet_length(ids) div 4 AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
