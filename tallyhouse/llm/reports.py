@@ -16,6 +16,7 @@ from tallyhouse.llm.corpus import key_set, read_table
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.language_id import train_language_model
 from tallyhouse.llm.license_scan import scan_licenses
+from tallyhouse.llm.order_minhash import as_hex, signature
 from tallyhouse.llm.secret_scan import RULES, label_samples, train_scanner
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.substring_dedup import remove_repeated_spans
@@ -88,6 +89,11 @@ def repeated_substrings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's Order MinHash signature, in hexadecimal."""
+    return read_table(spark, input_dir, "documents").select("doc_id", as_hex(signature("text")).alias("fingerprint"))
+
+
 def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's secrets as kind:start:end, with counts and a digest of those that the fixed rules find."""
     docs = read_table(spark, input_dir, "documents")

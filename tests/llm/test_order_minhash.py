@@ -8,9 +8,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from tallyhouse import cli
+from tallyhouse.llm import reports
 from tallyhouse.llm.order_minhash import as_hex, likeness, signature
 from tests.llm.corpora import ODD_TEXTS, documents, per_text, prose
-from tests.support import executed_plan, frame, tuples
+from tests.support import executed_plan, frame, tuples, write_tables
 
 
 def signed(value: int) -> int:
@@ -76,3 +78,10 @@ def test_odd_and_very_long_texts_have_full_signatures(spark):
 def test_signatures_need_neither_python_nor_a_shuffle(spark):
     plan = executed_plan(spark.range(3).select(signature(F.col("id").cast("string"))))
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_the_report_runs_from_the_command_line(spark, tmp_path):
+    folder, saved = write_tables(tmp_path, {"documents": enumerate(["a b", "b a", "a  b"])}), str(tmp_path / "saved")
+    cli.main(["document_fingerprints", "--input-dir", folder, "--save", saved], modules=[reports])
+    first, swapped, same = (digits for _, digits in tuples(spark.read.parquet(saved)))
+    assert first == same != swapped
