@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def key_set(keys: DataFrame) -> DataFrame:
-    """The distinct rows of one or two integer columns, stored, and marked for broadcast if they are few enough."""
+    """The distinct rows of one integer column, stored, and marked for broadcast if they are few enough."""
     stored, measured = materialize_measured(keys.distinct(), n_keys="count(*)")
     return F.broadcast(stored) if measured["n_keys"] <= MAX_BROADCAST_KEYS else stored
 
@@ -36,14 +36,14 @@ def training_sample(labelled: DataFrame, max_texts: int, max_length: int) -> Dat
 
     A hash of the text decides, so ids, row order and partitioning have no influence, and copies count once.
     """
-    rows = labelled.where("label IS NOT NULL AND text != ''").select("label", "text", F.xxhash64("text").alias("draw"))
-    sizes = rows.groupBy("label").agg(F.approx_count_distinct("draw")).orderBy("label").take(MAX_LABELS + 1)
+    rows = labelled.where("label IS NOT NULL").select("label", "text", F.xxhash64("text").alias("draw"))
+    sizes = rows.groupBy("label").count().orderBy("label").take(MAX_LABELS + 1)
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"A model can tell at most {MAX_LABELS} labels apart.")
-    # Thinning to about twice the need first spares the ranking a sort of the whole corpus.
+    # Thinning first spares the ranking a sort of the whole corpus. Five times the need leaves room for copies.
     share = F.when(F.lit(False), 0.0)
-    for label, n_texts in sizes:
-        share = share.when(F.col("label") == label, (2 * max_texts + 20) / n_texts)
-    thinned = rows.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    for label, n_rows in sizes:
+        share = share.when(F.col("label") == label, (5 * max_texts + 50) / n_rows)
+    thinned = rows.where("text != ''").where(F.col("draw") / 2.0**64 + 0.5 <= share)
     cut = thinned.withColumn("text", F.substring(whole_text("text"), 1, max_length)).distinct()
     return top_k(cut, ["label"], ["draw"], max_texts).select("label", "text")
