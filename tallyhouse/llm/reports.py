@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import BytePairCodec
-from tallyhouse.llm.corpus import key_set, read_table
+from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.language_id import train_language_model
 from tallyhouse.llm.license_scan import scan_licenses
@@ -21,7 +21,7 @@ from tallyhouse.llm.secret_scan import RULES, label_samples, train_scanner
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.substring_dedup import remove_repeated_spans
 from tallyhouse.llm.token_files import read_token_files, write_token_files
-from tallyhouse.llm.toxicity import train_on_documents
+from tallyhouse.llm.toxicity import labelled_texts, train_on_documents
 from tallyhouse.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -51,9 +51,8 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:
     """Each document's toxicity and offending offsets. A third of the labels is ``held_out`` from training."""
-    docs, held_out = read_table(spark, input_dir, "documents").select("doc_id", "text"), _in_fold(1, 3)
-    labels = key_set(read_table(spark, input_dir, "labels").where(~held_out).select("doc_id", "toxic"))
-    model = train_on_documents(docs.join(labels, "doc_id"))
+    docs, held_out = read_table(spark, input_dir, "documents"), _in_fold(1, 3)
+    model = train_on_documents(labelled_texts(docs, read_table(spark, input_dir, "labels").where(~held_out)))
     return docs.select("doc_id", model.assess("text").alias("found")).select(
         "doc_id",
         held_out.alias("held_out"),

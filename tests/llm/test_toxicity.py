@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import reports
-from tallyhouse.llm.toxicity import train_on_documents, train_on_spans
+from tallyhouse.llm.toxicity import labelled_texts, train_on_documents, train_on_spans
 from tests.llm.corpora import ODD_TEXTS, documents, per_text, sample_rows
 from tests.support import frame, tuples
 
@@ -72,6 +73,12 @@ def test_held_out_documents_are_judged_well(spark, large_dir):
     assert recall > 0.92 and precision > 0.97
 
 
+def test_labels_are_joined_to_their_texts_up_to_a_bound(spark):
+    labels = frame(spark, [*((n, 0) for n in range(50)), (50, 1), (51, None), (None, 1)], "doc_id bigint, toxic int")
+    docs = documents(spark, [(n, f"text {n}") for n in range(52)]).withColumn("toxic", F.lit(1))
+    assert tuples(labelled_texts(docs, labels, max_texts=3).groupBy("toxic").count()) == [(False, 3), (True, 1)]
+
+
 def test_held_out_labels_have_no_influence(spark, small_dir, tmp_path):
     shutil.copyfile(f"{small_dir}/documents.parquet", tmp_path / "documents.parquet")
     labels = sample_rows(small_dir, "labels")
