@@ -34,6 +34,9 @@ class TextEncoder:
         tokenizer.no_padding()
         self.id_bytes = 2 if max(largest_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
         self._model, self._id_type = tokenizer.model, "H" if self.id_bytes == 2 else "I"
+        # The model's own cache of words would outlive it, and a worker would keep one for each task that it ran.
+        if hasattr(self._model, "_resize_cache"):
+            self._model._resize_cache(0)
         self._pieces = {ord(letter): "".join(self._split(letter)) for letter in _LETTERS}
 
         added = " x".join(token.content for token in tokenizer.get_added_tokens_decoder().values())

@@ -31,7 +31,7 @@ from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import table_path
 
-_ENCODED_AT_ONCE = 18 << 20
+_ENCODED_AT_ONCE = 12 << 20
 _FILES = pa.schema(
     {"file": pa.string()} | dict.fromkeys(("first_doc_id", "last_doc_id", "n_docs", "n_tokens", "id_bytes"), pa.int64())
 )
@@ -69,6 +69,7 @@ def write_token_files(
                         n_bytes += len(ids + end)
             frames.append(np.array(doc_ids, "<i8").tobytes())
             frames.finish()
+        pa.default_memory_pool().release_unused()
         entry = (name, doc_ids[0], doc_ids[-1], len(doc_ids), n_bytes // encoder.id_bytes, encoder.id_bytes)
         yield pa.record_batch([[value] for value in entry], _FILES)
 
