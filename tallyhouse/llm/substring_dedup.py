@@ -86,7 +86,7 @@ def _route(passages: DataFrame, width: int, gram: int) -> DataFrame:
     if gram < width:
         # Any occurrence of a short anchor but the last may hold the first occurrence of a window.
         route, is_reference = f"if(n > {MAX_COPIES}, {_COMMON}, {route})", f"n > 2 OR {is_reference}"
-    cuts = (
+    cuts = materialize(
         attach(anchors, recurring, "anchor")
         .selectExpr("doc_id", "origin", "start", "n_windows", f"{route} AS route", f"{is_reference} AS is_reference")
         # A passage's anchors lie in as many different tasks, so there is nothing to combine before this shuffle.
@@ -94,9 +94,10 @@ def _route(passages: DataFrame, width: int, gram: int) -> DataFrame:
         .groupBy("doc_id", "origin")
         .agg(F.expr("collect_set(struct(start, n_windows, route, is_reference)) AS cuts"))
     )
+    release(anchors)
     marked = passages.join(cuts.hint("merge"), ["doc_id", "origin"])
     routed = materialize(_map_chunks(marked, lambda chunk: chunks.cut_passages(chunk, width), chunks.ROUTED))
-    release(anchors)
+    release(cuts)
     return routed
 
 
