@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.skew import attach
 from tallyhouse.sources.scratch import materialize, materialize_measured, release
 
+# A pass writes one file per this many links, so that a few links do not make a file in every shuffle partition.
+_LINKS_PER_FILE = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for the nodes that ``links`` (a, b) ties to another; a component is its least node."""
-    links = materialize(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    ordered = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    links, measured = materialize_measured(ordered.distinct(), n_files=f"count(*) div {_LINKS_PER_FILE} + 1")
+    n_files = max(measured["n_files"], links.sparkSession.sparkContext.defaultParallelism)
     while True:
         ends = links.selectExpr("inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))")
         nodes, measured = materialize_measured(
-            ends.groupBy("node").agg(
-                F.expr("least(node, min(other)) AS component"), F.expr("count(*) AS n_links")
-            ),
+            ends.groupBy("node")
+            .agg(F.expr("least(node, min(other)) AS component"), F.expr("count(*) AS n_links"))
+            .coalesce(n_files),
             # In a finished star, only the centre has more than one link.
             unsettled="count_if(component < node AND n_links > 1)",
         )
@@ -34,5 +39,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Small star: a node ties itself and its lower neighbours to the least of them.
         least = handed.groupBy("high").agg(F.min("low").alias("centre"))
         tied = attach(handed, least, "high").selectExpr("if(low = centre, high, low) AS high", "centre AS low")
-        superseded, links = links, materialize(tied.distinct())
+        superseded, links = links, materialize(tied.distinct().coalesce(n_files))
         release(superseded, nodes)
