@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def key_set(keys: DataFrame) -> DataFrame:
-    """The distinct rows of one integer column, stored, and marked for broadcast if they are few enough."""
+    """The distinct rows of one or two fixed-width columns, stored, and marked for broadcast if they are few enough."""
     stored, measured = materialize_measured(keys.distinct(), n_keys="count(*)")
     return F.broadcast(stored) if measured["n_keys"] <= MAX_BROADCAST_KEYS else stored
 
@@ -31,19 +31,23 @@ def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(key_set(rejected.select("doc_id")), "doc_id", "left_anti").select(docs["*"])
 
 
+def thinned(rows: DataFrame, n_rows: int) -> DataFrame:
+    """About ``n_rows`` rows per non-null ``label``: those with the lowest 64-bit hash ``draw``. None is shuffled."""
+    sizes = rows.where("label IS NOT NULL").groupBy("label").count().orderBy("label").take(MAX_LABELS + 1)
+    if len(sizes) > MAX_LABELS:
+        raise ValueError(f"A model can tell at most {MAX_LABELS} labels apart.")
+    share = F.when(F.lit(False), 0.0)
+    for label, size in sizes:
+        share = share.when(F.col("label") == label, n_rows / size)
+    return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+
+
 def training_sample(labelled: DataFrame, max_texts: int, max_length: int) -> DataFrame:
     """For each ``label``, up to ``max_texts`` different non-empty texts of up to ``max_length`` characters.
 
     A hash of the text decides, so ids, row order and partitioning have no influence, and copies count once.
     """
-    rows = labelled.where("label IS NOT NULL").select("label", "text", F.xxhash64("text").alias("draw"))
-    sizes = rows.groupBy("label").count().orderBy("label").take(MAX_LABELS + 1)
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"A model can tell at most {MAX_LABELS} labels apart.")
     # Thinning first spares the ranking a sort of the whole corpus. Five times the need leaves room for copies.
-    share = F.when(F.lit(False), 0.0)
-    for label, n_rows in sizes:
-        share = share.when(F.col("label") == label, (5 * max_texts + 50) / n_rows)
-    thinned = rows.where("text != ''").where(F.col("draw") / 2.0**64 + 0.5 <= share)
-    cut = thinned.withColumn("text", F.substring(whole_text("text"), 1, max_length)).distinct()
+    drawn = thinned(labelled.select("label", "text", F.xxhash64("text").alias("draw")), 5 * max_texts + 50)
+    cut = drawn.where("text != ''").withColumn("text", F.substring(whole_text("text"), 1, max_length)).distinct()
     return top_k(cut, ["label"], ["draw"], max_texts).select("label", "text")

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import map_values, whole_text
-from tallyhouse.llm.corpus import training_sample
+from tallyhouse.llm.corpus import key_set, thinned, training_sample
 from tallyhouse.llm.crf import ChainCrf, fit_crf, minimize
 from tallyhouse.llm.words import Features, Words, combined, features
-from tallyhouse.operators.skew import top_k
 from tallyhouse.sources.scratch import materialize
 
 # A word or stem marks toxic text if toxic documents use it at least this many times as often as clean ones.
@@ -55,11 +54,11 @@ class ToxicityModel:
         return list(zip(_logistic(_evidence(words, toxic) @ self.pooling).round(6).tolist(), spans))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, max_texts: int = 1000) -> DataFrame:
-    """(text, toxic) for at most ``max_texts`` rows per label of ``labels`` (doc_id, toxic). No text is shuffled."""
-    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    chosen = top_k(known, ["toxic"], [F.xxhash64("doc_id")], max_texts)
-    return materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
+def labelled_texts(docs: DataFrame, labels: DataFrame, n_texts: int = 1200) -> DataFrame:
+    """(text, toxic) for about ``n_texts`` rows per label of ``labels`` (doc_id, toxic). No text is shuffled."""
+    known = labels.selectExpr("doc_id", "boolean(toxic) AS label", "xxhash64(doc_id) AS draw")
+    chosen = key_set(thinned(known, n_texts).selectExpr("doc_id", "label AS toxic"))
+    return materialize(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"))
 
 
 def train_on_documents(labelled: DataFrame, max_texts: int = 1000, max_length: int = 6000) -> ToxicityModel:

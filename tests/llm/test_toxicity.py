@@ -73,10 +73,11 @@ def test_held_out_documents_are_judged_well(spark, large_dir):
     assert recall > 0.92 and precision > 0.97
 
 
-def test_labels_are_joined_to_their_texts_up_to_a_bound(spark):
-    labels = frame(spark, [*((n, 0) for n in range(50)), (50, 1), (51, None), (None, 1)], "doc_id bigint, toxic int")
-    docs = documents(spark, [(n, f"text {n}") for n in range(52)]).withColumn("toxic", F.lit(1))
-    assert tuples(labelled_texts(docs, labels, max_texts=3).groupBy("toxic").count()) == [(False, 3), (True, 1)]
+def test_a_draw_of_each_label_is_joined_to_its_texts(spark):
+    labels = frame(spark, [*((n, 0) for n in range(900)), (-1, 1), (-2, None), (None, 1)], "doc_id bigint, toxic int")
+    docs = documents(spark, [(n, f"text {n}") for n in range(-2, 900)]).withColumn("toxic", F.lit(1))
+    drawn = tuples(labelled_texts(docs, labels, n_texts=100).groupBy("toxic").count())
+    assert drawn == [(False, pytest.approx(100, abs=30)), (True, 1)]
 
 
 def test_held_out_labels_have_no_influence(spark, small_dir, tmp_path):
