@@ -42,7 +42,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten words in a row with a benchmark item, or hold a whole shorter item.
 
-    Repeated rows stay or go together. Null and empty texts stay, and so do rows with a null id.
+    Each row is judged by its own text, even if its id is null or repeated. Null and empty texts stay.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 

@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import key_set, without_ids
+from tallyhouse.llm.corpus import key_set
 from tallyhouse.operators.skew import attach
 from tallyhouse.sources.scratch import materialize
 
@@ -58,18 +58,18 @@ def _windows(texts: DataFrame, words: str) -> DataFrame:
     )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5) -> DataFrame:
-    """(doc_id, n_words, n_hit, item_ids, spans) for each row of ``docs``.
+def _identity() -> Column:
+    """A key that tells apart different texts with one id. As a struct, it also matches where the id is null."""
+    return F.struct("doc_id", F.xxhash64("text").alias("edition"))
 
-    A word is hit if it lies in a run of ``window_words`` words that an item of ``benchmark`` (item_id, text)
-    also has, or in a whole occurrence of a shorter item. The case of A to Z and ASCII punctuation are ignored.
-    ``spans`` are the maximal runs (start, end) of hit words, counted in words with the end exclusive, and
-    ``item_ids`` the sorted items found.
 
-    Null and empty texts have no words. Every row is judged by its own text, so repeated rows and null ids
-    are answered like any other. A repeated item counts once, and one without an id hits but is not listed.
-    Texts of any length are read whole and other columns are ignored. Empty ``docs`` give no rows, and an
-    empty benchmark no hits.
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Join the fingerprints of both sides in one pass over ``docs``.
+
+    Returns each row's length (doc, n_words), the windows around its hits (doc, start, offset, width, window),
+    and the windows of the benchmark (window, item_id).
     """
     if min(window_words, gram_words) < 1:
         raise ValueError("Windows and k-grams need at least one word.")
@@ -81,8 +81,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     widths = sorted({window_words, *(row.width for row in items.select("width").distinct().collect())})
     known = key_set(_winnow(items, gram_words).select(F.col("fingerprint").alias("known")))
 
-    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("edition")).alias("doc"), "text")
-    texts = texts.select("doc", _words("text").alias("words")).withColumn("width", F.explode(F.lit(widths)))
+    texts = docs.select(_identity().alias("doc"), _words("text").alias("words"))
+    texts = texts.withColumn("width", F.explode(F.lit(widths)))
     # Besides its hits, each text keeps its opening row, which carries its length to the result.
     found = materialize(
         _winnow(texts.withColumn("n_words", F.size("words").cast("long")), gram_words)
@@ -91,16 +91,35 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
         .where("opens OR known IS NOT NULL")
         .selectExpr("doc", "n_words", "opens", "width", "start", "if(known IS NULL, NULL, context) AS context")
     )
+    return (
+        found.where("opens").select("doc", "n_words"),
+        _windows(found.where("context IS NOT NULL"), "context"),
+        _windows(items, "words").select("window", "item_id"),
+    )
+
 
-    extended = _windows(found.where("context IS NOT NULL"), "context")
-    shared = attach(extended, _windows(items, "words").select("window", "item_id").distinct(), "window")
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5) -> DataFrame:
+    """(doc_id, n_words, n_hit, item_ids, spans) for each row of ``docs``.
+
+    A word is hit if it lies in a run of ``window_words`` words that an item of ``benchmark`` (item_id, text)
+    also has, or in a whole occurrence of a shorter item. The case of A to Z and ASCII punctuation are ignored.
+    ``spans`` are the maximal runs (start, end) of hit words, counted in words with the end exclusive, and
+    ``item_ids`` the sorted items found.
+
+    Null and empty texts have no words. Every row is judged by its own text, so repeated rows and null ids
+    are answered like any other. A repeated item counts once, and one without an id hits but is not listed.
+    Texts of any length are read whole and other columns are ignored. Empty ``docs`` give no rows, and an
+    empty benchmark no hits.
+    """
+    lengths, suspects, banned = _search(docs, benchmark, window_words, gram_words)
+    shared = attach(suspects, banned.distinct(), "window")
     hits = shared.groupBy("doc").agg(
         F.expr("collect_set(struct(start + offset AS start, width)) AS windows"),
         F.expr("sort_array(collect_set(item_id)) AS item_ids"),
     )
     covered = "flatten(transform(windows, w -> sequence(w.start, w.start + w.width - 1)))"
     return (
-        attach(found.where("opens").select("doc", "n_words"), hits, "doc", "left")
+        attach(lengths, hits, "doc", "left")
         .withColumn("hit", F.expr(f"coalesce(sort_array(array_distinct({covered})), array())"))
         .selectExpr(
             "doc.doc_id",
@@ -116,9 +135,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows of ``docs``, unchanged, without the documents that have a hit word.
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5) -> DataFrame:
+    """The rows of ``docs``, unchanged, in which ``find_contamination`` would find no hit word.
 
-    Documents go by id: rows that share one go together, and a row with a null id stays.
+    Each row stays or goes by its own text, also where its id is null or shared with another row.
     """
-    return without_ids(docs, find_contamination(docs, benchmark, window_words).where("n_hit > 0"))
+    _, suspects, banned = _search(docs, benchmark, window_words, gram_words)
+    rejected = key_set(attach(suspects, banned.select("window").distinct(), "window", "left_semi").select("doc"))
+    return docs.join(rejected, _identity() == rejected["doc"], "left_anti")

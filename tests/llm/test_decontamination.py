@@ -63,6 +63,13 @@ def test_ten_shared_words_condemn_a_document_and_nine_do_not(spark):
     assert bag(kept) == bag(docs.where("doc_id > 1"))
 
 
+def test_rows_with_null_or_shared_ids_go_by_their_own_text(spark):
+    clean = [(1, "harmless"), (1, None), (None, "harmless"), (None, "harmless"), (None, None)]
+    docs = documents(spark, [*clean, (1, "a leaked answer"), (None, "the leaked answer"), (None, "the leaked answer")])
+    kept = drop_contaminated(docs, frame(spark, [(7, "leaked answer"), (8, "Leaked answer")], "benchmark"))
+    assert bag(kept) == bag(documents(spark, clean))
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "some words")]), frame(spark, [(1, "some words")], "benchmark")
     assert tuples(find_contamination(docs, items.limit(0))) == [(1, 2, 0, [], [])]
