@@ -160,19 +160,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """The rows of ``docs``, unchanged, that have the least ``doc_id`` of their group.
 
-    Of rows that share an id, one stays. Rows with a null id all stay.
+    Of rows that share an id, one stays, and never one that copies a document with a lesser id. Rows with a null
+    id all stay.
     """
     verdicts, measured = materialize_measured(
         near_duplicate_groups(docs, shingle_words, radius)
         .where("doc_id IS NOT NULL")
         .groupBy("doc_id")
-        .agg(F.expr("bool_or(doc_id = component_id) AS leads"), F.expr("count(*) AS n_rows"))
-        .where("NOT leads OR n_rows > 1"),
-        n_repeated="count_if(leads)",
+        .agg(F.expr("min(if(doc_id = component_id, fingerprint, NULL)) AS to_keep"), F.expr("count(*) AS n_rows"))
+        .where("to_keep IS NULL OR n_rows > 1"),
+        n_repeated="count(to_keep)",
     )
     single = without_ids(docs, verdicts)
     if not measured["n_repeated"]:
         return single
-    repeated = docs.join(key_set(verdicts.where("leads").select("doc_id")), "doc_id", "left_semi")
-    chosen = repeated.groupBy("doc_id").agg(F.min_by(F.struct(docs["*"]), F.xxhash64("text")).alias("row"))
+    chosen = (
+        docs.select("doc_id", F.struct(docs["*"]).alias("row"))
+        .join(key_set(verdicts.select("doc_id", "to_keep").dropna()), "doc_id")
+        .where(fingerprint("row.text", shingle_words) == F.col("to_keep"))
+        .groupBy("doc_id")
+        .agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    )
     return single.unionByName(chosen.select("row.*"))

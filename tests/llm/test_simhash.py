@@ -74,3 +74,9 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, [*stay, stay[0], (2, "Some  SHARED text"), (2, "Some  SHARED text"), (4, "")])
     assert bag(simhash.drop_near_duplicates(docs)) == bag(documents(spark, stay))
     assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_of_rows_with_one_id_the_original_stays_and_not_the_copy(spark):
+    stay = [(n, " ".join(prose(random.Random(n), 30))) for n in range(12)]
+    docs = documents(spark, stay + [(n, stay[n % 2][1]) for n in range(2, 12)])
+    assert bag(simhash.drop_near_duplicates(docs)) == bag(documents(spark, stay))
