@@ -7,13 +7,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Python works on this much text at a time, whatever the size of Spark's Arrow batches.
 CHUNK_BYTES = 1 << 20
+# Spark's own batches hold 10,000 whole texts, and each is buffered several times outside the executor's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,7 +36,13 @@ def chunk_slices(values: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice
 
 
 def map_values(values: Column, compute: Callable[[list], list], result_type: str) -> Column:
-    """A column that ``compute`` fills, from lists of whole ``values`` to lists of as many results."""
+    """A column that ``compute`` fills, from lists of whole ``values`` to lists of as many results.
+
+    A session that sets no size for its Arrow batches is given ``BATCH_BYTES``.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
