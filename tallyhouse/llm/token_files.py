@@ -92,9 +92,12 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
     location = folders.full_uri(spark, folder)
     wanted = None if doc_ids is None else np.unique(np.array(doc_ids, np.int64))
 
+    def needed_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, last = batch["first_doc_id"].to_numpy(), batch["last_doc_id"].to_numpy()
+            yield batch.filter(np.searchsorted(wanted, first) < np.searchsorted(wanted, last, "right"))
+
     def read_file(entry: dict) -> Iterator[tuple]:
-        if wanted is not None and not ((wanted >= entry["first_doc_id"]) & (wanted <= entry["last_doc_id"])).any():
-            return
         files, root = fs.FileSystem.from_uri(location)
         with files.open_input_file(f"{root}/{entry['file']}") as stream:
             frames = FrameReader(stream)
@@ -111,6 +114,9 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
                 yield pa.record_batch(list(map(list, zip(*documents))), _DOCUMENTS)
 
     manifest = spark.read.parquet(table_path(folder, "manifest"))
+    if wanted is not None:
+        # Each listed file gets a task, so the others leave the list first.
+        manifest = materialize(manifest.mapInArrow(needed_files, manifest.schema))
     return manifest.repartitionByRange(max(manifest.count(), 1), "file").mapInArrow(
         read_files, from_arrow_schema(_DOCUMENTS)
     )

@@ -83,6 +83,17 @@ def test_only_requested_documents_and_listed_files_are_read(spark, tmp_path):
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_lookup_starts_tasks_only_for_the_files_that_it_needs(spark, tmp_path):
+    rows, path = [(n, f"document {n}") for n in range(40)], reports.tokenizer_path(reports.WORD_TOKENIZER)
+    write_token_files(documents(spark, rows), str(tmp_path), path, 2, text_bytes_per_file=600)
+    assert len(list(tmp_path.glob("*.zst"))) == 5
+
+    expected, ends = library_rows(rows, reports.WORD_TOKENIZER, 2), read_token_files(spark, str(tmp_path), [39, 0, -1])
+    assert tuples(ends) == [expected[0], expected[39]]
+    assert tuples(ends.selectExpr("spark_partition_id()")) == [(0,), (1,)]
+    assert read_token_files(spark, str(tmp_path), []).collect() == []
+
+
 def test_an_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), reports.tokenizer_path(reports.WORD_TOKENIZER), 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
