@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import descriptions, text_index
 from tallyhouse.operators.skew import attach, near_ids
 from tallyhouse.operators.text_index import TextIndex
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.sources.scratch import materialize, materialize_measured, release
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 log = logging.getLogger(__name__)
@@ -241,28 +241,34 @@ class CodeCatalog:
         """Bring the index up to date.
 
         Only text that the index has not seen is split, and only changes are written. Building it
-        ``from_scratch`` now and then folds those in, which spares searches their summing.
+        ``from_scratch`` now and then folds those in, which spares searches their summing. It also spends a
+        shuffle on giving each file a range of terms, so that a search reads rows from only a few files.
         """
         with self.store.transaction() as change:
             state = change.before
             indexed = None if from_scratch else state.marks.get("indexed")
             current = {"changed_in": state.marks.get("changed_in", 0), "through": state.marks.get("appended_through")}
             if indexed != current:
-                totals = self._build_index(change) if indexed is None else self._amend_index(change)
+                totals = self._build_index(change, from_scratch) if indexed is None else self._amend_index(change)
                 change.mark(indexed=current, index_totals=totals, index_is_amended=indexed is not None)
 
     @staticmethod
-    def _build_index(change: Transaction) -> list[int]:
+    def _build_index(change: Transaction, in_ranges: bool) -> list[int]:
         state = change.before
         if state.marks.get("appended_through") is None:
             postings = text_index.build_text_index(_opening_texts(state), "code_id", "description")
         else:
             postings = text_index.index_parts(state.read("document_parts"), "code_id", "description")
-        change.replace("postings", postings.sortWithinPartitions("term"))
+        if in_ranges:
+            # Stored first, or sampling for the ranges would split all text twice. Codes divide a very common term.
+            postings = materialize(postings)
+        placed = postings.repartitionByRange("term", "code_id") if in_ranges else postings
+        change.replace("postings", placed.sortWithinPartitions("term"))
         totals, lengths = Observation(), change.staged().read("postings").select("code_id", "doc_len").distinct()
         measures = F.expr("count(*) AS n_docs"), F.expr("coalesce(sum(doc_len), 0) AS total_len")
         change.replace("length_changes", lengths.observe(totals, *measures))
         change.staged()
+        release(postings)
         return [totals.get["n_docs"], totals.get["total_len"]]
 
     @staticmethod

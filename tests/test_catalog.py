@@ -13,7 +13,7 @@ from tallyhouse.plans.catalog import CodeCatalog
 from tallyhouse.plans.catalog_inputs import open_catalog
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import scan_table
-from tests.support import assert_matches_sql, frame, stop_at_commit, tuples, write_tables
+from tests.support import assert_matches_sql, frame, settings, stop_at_commit, tuples, write_tables
 
 TABLES = {
     "code_master": [
@@ -168,6 +168,15 @@ def test_a_rerun_indexes_the_changed_input_and_keeps_customer_text(spark, source
     assert_index_is_current(catalog)
 
 
+def test_a_full_build_keeps_a_term_in_few_files_and_divides_a_very_common_one(spark, tmp_path):
+    source = write_tables(tmp_path / "in", {"code_documents": [(n, f"steel kind{n % 20}") for n in range(400)]})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        postings = search.build_text_index(spark, source)
+    n_files = dict(tuples(postings.selectExpr("term", "input_file_name()").distinct().groupBy("term").count()))
+    assert n_files.pop("steel") >= 3
+    assert len(n_files) == 20 and max(n_files.values()) <= 2
+
+
 def test_the_whole_job_seeds_only_once(spark, source, catalog):
     hits = tuples(search.taxonomy_search_end_to_end(spark, source, catalog.store.root))
     # Codes 3 and 4 are the two best for the first search, and only then is code 4's system ruled out.
