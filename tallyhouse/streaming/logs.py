@@ -8,13 +8,14 @@ batch reads only the days around its own rows, however late it is.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.instants import DAY, micros_between, parse_micros, utc_date
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.functions.instants import DAY, micros_between, parse_micros, period_number, utc_date
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Transaction
 
 
@@ -24,41 +25,64 @@ def both_logs(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     return asked.unionByName(sent, allowMissingColumns=True)
 
 
-def logged_between(state: Snapshot, journal: str, first: int, last: int) -> DataFrame:
-    """The rows of a journal that were logged from ``first`` to ``last``, in microseconds."""
-    wanted = range(first // DAY, last // DAY + 1)
-    days = {day for day in state.partitions(journal) if parse_micros(day) // DAY in wanted}
-    rows = state.read(journal, partitions=days).drop("logged_date")
-    return rows.where(F.col("logged_at").between(*(F.timestamp_micros(F.lit(micros)) for micros in (first, last))))
+@dataclass(frozen=True)
+class LogTimes:
+    """The microseconds from ``first`` to ``last`` that lie on one of ``days``, all counted from 1970."""
+
+    first: int
+    last: int
+    days: Collection[int]
+
+    @classmethod
+    def between(cls, first: int, last: int) -> LogTimes:
+        """A period without gaps."""
+        return cls(first, last, range(first // DAY, last // DAY + 1))
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> LogTimes:
+        """When ``rows`` were logged. The days between a straggler and the rest are left out."""
+        micros, day = F.unix_micros("logged_at"), period_number("logged_at", DAY)
+        first, last, days = rows.agg(F.min(micros), F.max(micros), F.collect_set(day)).first()
+        return cls(first or 0, last or 0, set(days))
+
+    def widened(self, micros: int) -> LogTimes:
+        """Times that include all within ``micros`` of these."""
+        reach = -(-micros // DAY)
+        days = {day + step for day in self.days for step in range(-reach, reach + 1)}
+        return LogTimes(self.first - micros, self.last + micros, days)
+
+
+def read_journal(state: Snapshot, journal: str, times: LogTimes) -> DataFrame:
+    """The rows of a journal that were logged at these ``times``. Other days' files are not opened."""
+    days = {day for day in state.partitions(journal) if parse_micros(day) // DAY in times.days}
+    first, last = (F.timestamp_micros(F.lit(micros)) for micros in (times.first, times.last))
+    return state.read(journal, partitions=days).drop("logged_date").where(F.col("logged_at").between(first, last))
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The ``new`` rows of a batch, each once. All were logged from ``first`` to ``last``."""
+    """The ``new`` rows of a batch, each once, and the ``times`` at which the batch was logged."""
 
     before: Snapshot
     journal: str
     new: DataFrame
-    first: int
-    last: int
+    times: LogTimes
 
     @classmethod
     def record(cls, change: Transaction, journal: str, rows: DataFrame) -> Arrivals:
         """Add to ``journal`` those of ``rows`` (request_id, logged_at, ...) that it does not have yet."""
-        span = {"first": "coalesce(unix_micros(min(logged_at)), 0)", "last": "coalesce(unix_micros(max(logged_at)), 0)"}
-        new = rows.distinct()
+        new, times = rows.distinct(), LogTimes.of(rows)
         if journal in change.before:
-            known = logged_between(change.before, journal, *rows.selectExpr(*span.values()).first())
-            new = new.join(known, "request_id", "left_anti")
-        new, measured = materialize_measured(new, **span)
+            new = new.join(read_journal(change.before, journal, times), "request_id", "left_anti")
+        new = materialize(new)
         change.append(journal, new.withColumn("logged_date", utc_date("logged_at")), partition_by="logged_date")
-        return cls(change.before, journal, new, **measured)
+        return cls(change.before, journal, new, times)
 
     def earlier_near(self, other: Arrivals, within: int) -> DataFrame:
         """The rows of earlier batches that may have been logged ``within`` microseconds of ``other``'s new ones."""
         if self.journal not in self.before:
             return self.new.limit(0)
-        return logged_between(self.before, self.journal, other.first - within, other.last + within)
+        return read_journal(self.before, self.journal, other.times.widened(within))
 
 
 def pair_logs(requests: DataFrame, deliveries: DataFrame, within: int, how: str = "inner") -> DataFrame:

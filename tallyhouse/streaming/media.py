@@ -19,10 +19,10 @@ from tallyhouse.operators.requests import AccessRules, route_requests
 from tallyhouse.operators.skew import near_ids
 from tallyhouse.plans.media_inputs import scan_accepted, scan_routed, scan_rules
 from tallyhouse.plans.media_tables import open_allowances, spend_allowances
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
 from tallyhouse.sources.tables import stream_table, tables_version
-from tallyhouse.streaming.logs import Arrivals, both_logs, logged_between, new_pairs, pair_logs
+from tallyhouse.streaming.logs import Arrivals, LogTimes, both_logs, new_pairs, pair_logs, read_journal
 from tallyhouse.streaming.sink import add_counts, drain
 
 MAX_PAIRING_GAP = DAY
@@ -97,10 +97,10 @@ def stream_stalled_deliveries(
     def alert(change: Transaction, through: int, overdue: DataFrame | None = None) -> None:
         """Judge the requests logged up to ``through`` that have not been, including ``overdue`` new ones."""
         state = change.staged()
-        due = logged_between(state, "watched_requests", state.marks["stalls_judged_through"] + 1, through)
-        due = due if overdue is None else due.unionByName(overdue)
-        due, measured = materialize_measured(due, oldest=f"coalesce(unix_micros(min(logged_at)), {through})")
-        closings = logged_between(state, "watched_closings", measured["oldest"] - STALL_AFTER, through + STALL_AFTER)
+        unjudged = LogTimes.between(state.marks["stalls_judged_through"] + 1, through)
+        due = read_journal(state, "watched_requests", unjudged)
+        due = materialize(due if overdue is None else due.unionByName(overdue))
+        closings = read_journal(state, "watched_closings", LogTimes.of(due).widened(STALL_AFTER))
         stalled = _judged(rules, materialize(pair_logs(due, closings, STALL_AFTER, "left_anti")))
         deadline = F.timestamp_micros(F.unix_micros("logged_at") + STALL_AFTER).alias("deadline")
         change.append("stall_alerts", stalled.where("outcome = 'accepted'").select("request_id", "route", deadline))
@@ -112,7 +112,7 @@ def stream_stalled_deliveries(
         closings = Arrivals.record(change, "watched_closings", closed)
         newest = rows.agg(F.unix_micros(F.max("logged_at"))).first()[0] or 0
         clock = max(newest, change.before.marks.get("stalls_clock", newest))
-        judged = change.before.marks.get("stalls_judged_through", asked.first - 1)
+        judged = change.before.marks.get("stalls_judged_through", asked.times.first - 1)
         change.mark(stalls_clock=clock, stalls_judged_through=judged)
 
         was_judged = F.unix_micros("logged_at") <= judged
