@@ -1,7 +1,8 @@
-"""One report per operator over a folder of corpus tables, with a row for every document.
+"""One report per operator over a folder of corpus tables, most with a row for every document.
 
-The folder holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text) and ``labels`` (doc_id, toxic).
-Long results are reported as digests, so that two runs or two corpora can be compared cheaply.
+The folder holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``labels`` (doc_id, toxic) and
+``embeddings`` (vec_id, embedding). Long results are reported as digests, so that two runs or two corpora can be
+compared cheaply.
 """
 
 from __future__ import annotations
@@ -12,17 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import BytePairCodec
+from tallyhouse.llm.collocations import best_collocations, find_collocations
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.language_id import train_language_model
 from tallyhouse.llm.license_scan import scan_licenses
 from tallyhouse.llm.order_minhash import as_hex, signature
+from tallyhouse.llm.packing import WINDOW, cut_documents, place_pieces
 from tallyhouse.llm.secret_scan import RULES, label_samples, train_scanner
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.substring_dedup import remove_repeated_spans
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.toxicity import labelled_texts, train_on_documents
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.llm.whitening import fit_whitener, identity_error, is_finite
+from tallyhouse.sources.scratch import materialize, scratch_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 
@@ -149,3 +153,53 @@ def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id in its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, input_dir, "documents"), shingle_words=3, radius=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_pieces(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None, end_id: int = 1, window: int = WINDOW
+) -> DataFrame:
+    """Pack the corpus into sequences of up to ``window`` tokens, and list each piece's place and checksum."""
+    docs = read_table(spark, input_dir, "documents")
+    pieces = cut_documents(docs, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), end_id, window)
+    return place_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"), window)
+
+
+def top_collocations(spark: SparkSession, input_dir: str, min_count: int = 30, top_n: int = 2000) -> DataFrame:
+    """Each language's most cohesive phrases of two to four words.
+
+    A phrase occurs ``a`` times in the language's ``n`` words, and the parts of its weakest cut ``l`` and ``r`` times.
+    """
+    found = find_collocations(read_table(spark, input_dir, "documents"), min_count=min_count)
+    counts = ["frequency AS a", "left_frequency AS l", "right_frequency AS r", "lang_words AS n"]
+    return best_collocations(found, top_n).selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str, n_components: int = 8) -> DataFrame:
+    """The leading whitened components of each finite embedding, once its entries are rounded down to 1024ths.
+
+    An entry c becomes the whole number x = floor(1024 * c) + 100000, and a vector for which that exceeds 64 bits is
+    left out. With n vectors that sum to S, ``deviation`` is the exact sum of (n * x - S) ** 2, or null beyond 64 bits.
+    ``identity_error`` is measured on the whitened vectors themselves.
+    """
+    in_steps = "transform(embedding, c -> floor(1024 * double(c)) + 100000) AS x"
+    embeddings = read_table(spark, input_dir, "embeddings").where(is_finite("embedding"))
+    in_range = f"greatest(array_max(embedding), -array_min(embedding)) < {2.0**53 - 128}D"
+    vectors = materialize(embeddings.where(in_range).selectExpr("vec_id", in_steps))
+    whitener = fit_whitener(vectors, "x", n_components)
+
+    # With S = n * q + r, n * x - S = n * (x - q) - r overflows only if the deviation itself does.
+    n, sums = whitener.moments.n_vectors, whitener.moments.sums
+    means = ", ".join(f"struct({total // n}L AS q, {total % n}L AS r)" for total in sums)
+    gaps = f"""zip_with(x, cast(array({means}) AS array<struct<q: bigint, r: bigint>>),
+                        (entry, mean) -> try_subtract(try_multiply({n}L, try_subtract(entry, mean.q)), mean.r))"""
+    deviation = F.expr(f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap))) AS deviation")
+    whitened = materialize(vectors.select("vec_id", deviation, whitener.whiten("x").alias("components")))
+    return whitened.selectExpr("*", "posexplode(components) AS (place, whitened)").select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.expr(f"{n}L AS n"),
+        "deviation",
+        "whitened",
+        F.lit(whitener.explained)[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened, "components")).alias("identity_error"),
+    )

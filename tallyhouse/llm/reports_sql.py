@@ -49,3 +49,42 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM texts LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+        FROM documents
+    )
+), counts AS (
+    SELECT lang, phrase, count(*) AS f
+    FROM (
+        SELECT lang, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)])
+            AS phrase
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS width FROM pieces)
+    )
+    GROUP BY lang, phrase
+), candidates AS (
+    SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE f >= 30 AND len(words) > 1
+), inner_phrases AS (
+    SELECT lang, f, array_to_string(words[low:high], ' ') AS phrase
+    FROM (SELECT *, unnest(range(low + 1, len(words) + 1)) AS high
+          FROM (SELECT *, unnest(range(1, len(words))) AS low FROM candidates))
+    WHERE high - low + 1 < len(words)
+), weakest AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest w JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (FROM inner_phrases i WHERE i.lang = w.lang AND i.phrase = w.phrase AND 100 * i.f >= 80 * a)
+QUALIFY rank <= 2000
+"""
