@@ -47,7 +47,8 @@ def count_stripes(docs: DataFrame, max_words: int = 4, min_count: int = 30) -> D
         while True:
             stripes, measured = materialize_measured(
                 texts.mapInArrow(partial(_chunk_stripes, prefixes=prefixes), from_arrow_schema(PARTIAL_STRIPES))
-                .repartition("key")
+                .repartition("lang", "prefix", "part")
+                .withColumn("key", F.xxhash64("lang", "prefix", "part"))
                 .sortWithinPartitions("key")
                 .mapInArrow(partial(merge_stripes, min_count=min_count), from_arrow_schema(MERGED_STRIPES)),
                 n_phrases="sum(size(next))",

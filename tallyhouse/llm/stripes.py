@@ -4,8 +4,8 @@ Counting with stripes (Lin and Dyer, "Data-Intensive Text Processing with MapRed
 and chunk of text, not one per phrase. An occurrence with nothing to count after it goes under the empty word, so a
 stripe always sums to the frequency of its prefix.
 
-The stripe of a very common prefix is divided into parts by a hash of the next word. A part has the same ``key`` in
-every task, and stands for a bounded share of the corpus.
+The stripe of a very common prefix is divided by a hash of the next word. A word falls into the same ``part`` in every
+task, and a part stands for a bounded share of the corpus.
 """
 
 from __future__ import annotations
@@ -27,15 +27,17 @@ BREAKS = ".,;:!?\n\v\f\r"
 # The most bits that a filter of prefixes may have, which is 32 MB.
 MAX_FILTER_BITS = 1 << 28
 
-_COUNTER = pa.map_(pa.string(), pa.int64())
-PARTIAL_STRIPES = pa.schema({"key": pa.int64(), "lang": pa.string(), "prefix": pa.string(), "next": _COUNTER})
-MERGED_STRIPES = pa.schema({"lang": pa.string(), "prefix": pa.string(), "total": pa.int64(), "next": _COUNTER})
+# A counter is shuffled as its words joined by spaces and its 32-bit counts. As a map it would take twice the room.
+_NAME = {"lang": pa.string(), "prefix": pa.string()}
+PARTIAL_STRIPES = pa.schema({**_NAME, "part": pa.int32(), "words": pa.string(), "counts": pa.binary()})
+MERGED_STRIPES = pa.schema({**_NAME, "total": pa.int64(), "next": pa.map_(pa.string(), pa.int64())})
 
 _NORMALIZED = bytes.maketrans(
     f"{string.ascii_uppercase}\t{BREAKS}".encode(), f"{string.ascii_lowercase} {'.' * len(BREAKS)}".encode()
 )
 _FILTER_BITS_PER_PREFIX = 16
 _MERGED_AT_ONCE = 1 << 19
+_KEYED = ["key", *_NAME, "next"]
 
 # A phrase's hash starts from its language, and is rotated before each word is mixed in. Spark and NumPy agree on it.
 _SEED, _ROTATION = 42, 23
@@ -134,12 +136,6 @@ def _numbered(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, examples
 
 
-def _counters(stripe: np.ndarray, n_stripes: int, words: pa.Array, counts: np.ndarray) -> pa.MapArray:
-    """One map per stripe, from entries that are sorted by stripe."""
-    offsets = np.r_[0, np.cumsum(np.bincount(stripe, minlength=n_stripes))]
-    return pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), words, counts)
-
-
 def build_stripes(texts: pa.StringArray, langs: pa.StringArray, prefixes: PrefixFilter) -> pa.RecordBatch:
     """The ``PARTIAL_STRIPES`` of some whole texts, for the prefixes that pass the filter."""
     words, langs, size = _Words.of(texts), langs.dictionary_encode(), prefixes.n_words
@@ -166,30 +162,33 @@ def build_stripes(texts: pa.StringArray, langs: pa.StringArray, prefixes: Prefix
 
     entries, counts = np.unique(part * len(words.forms) + following, return_counts=True)
     part, following = np.divmod(entries, len(words.forms))
-    opens = np.diff(part, prepend=-1) > 0
+    opens = np.flatnonzero(np.diff(part, prepend=-1))
     part = part[opens]
     prefix = np.searchsorted(first_part, part, "right") - 1
     start = examples[prefix]
     spelt = [words.forms.take(form[start + step]) for step in range(size)] or [pa.repeat("", len(start))]
+    offsets = np.r_[opens, len(entries)].astype(np.int32)
+    packed_counts = [None, pa.py_buffer(4 * offsets), pa.py_buffer(counts.astype("<u4"))]
     columns = [
-        _extended(hashes[start], (part - first_part[prefix]).view(np.uint64)).view(np.int64),
         langs.dictionary.take(lang[start]),
         pc.binary_join_element_wise(*spelt, " "),
-        _counters(np.cumsum(opens) - 1, len(start), words.forms.take(following), counts),
+        (part - first_part[prefix]).astype(np.int32),
+        pc.binary_join(pa.ListArray.from_arrays(offsets, words.forms.take(following)), " "),
+        pa.Array.from_buffers(pa.binary(), len(start), packed_counts),
     ]
     return pa.record_batch(columns, PARTIAL_STRIPES)
 
 
 def merge_stripes(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """Add up ``PARTIAL_STRIPES`` that are sorted by key, word by word, into ``MERGED_STRIPES``.
+    """Add up ``PARTIAL_STRIPES`` word by word into ``MERGED_STRIPES``. They come sorted by a hash ``key`` of the part.
 
     ``total`` sums a part's whole counter, and ``next`` keeps the words with at least ``min_count``. Memory holds one
     run of batches and the running sum of one part, however many rows that part has.
     """
     pending, n_carried, n_added = [], 0, 0
     for batch in batches:
-        pending.append(batch.cast(PARTIAL_STRIPES))
-        n_added += len(batch["next"].keys)
+        pending.append(_unpacked(batch))
+        n_added += len(pending[-1]["next"].keys)
         if n_added > max(_MERGED_AT_ONCE, n_carried):
             merged = _summed(pa.concat_batches(pending))
             is_open = pc.equal(merged["key"], batch["key"][-1])
@@ -200,13 +199,26 @@ def merge_stripes(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator
         yield _finished(_summed(pa.concat_batches(pending)), min_count)
 
 
+def _unpacked(stripes: pa.RecordBatch) -> pa.RecordBatch:
+    words = pc.split_pattern(stripes["words"].cast(pa.string()), " ")
+    counts = np.frombuffer(pa.concat_arrays([stripes["counts"]]).buffers()[2], "<u4", len(words.values))
+    counters = pa.MapArray.from_arrays(words.offsets, words.values, counts.astype(np.int64))
+    return pa.record_batch([*stripes.select(_KEYED[:-1]).columns, counters], _KEYED)
+
+
+def _counters(stripe: np.ndarray, n_stripes: int, words: pa.Array, counts: np.ndarray) -> pa.MapArray:
+    """One map per stripe, from entries that are sorted by stripe."""
+    offsets = np.r_[0, np.cumsum(np.bincount(stripe, minlength=n_stripes))]
+    return pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), words, counts)
+
+
 def _owners(counters: pa.MapArray) -> np.ndarray:
     return np.repeat(np.arange(len(counters)), np.diff(counters.offsets.to_numpy()))
 
 
 def _summed(stripes: pa.RecordBatch) -> pa.RecordBatch:
     # Stripes are told apart by their words, so equal keys of different prefixes do no harm.
-    names = stripes.select(["key", "lang", "prefix"])
+    names = stripes.drop_columns("next")
     stripe, examples = _numbered(*(column.dictionary_encode().indices.to_numpy() for column in names.columns))
     words = stripes["next"].keys.dictionary_encode()
     n_forms = len(words.dictionary)
@@ -216,7 +228,7 @@ def _summed(stripes: pa.RecordBatch) -> pa.RecordBatch:
     counts = np.add.reduceat(stripes["next"].items.to_numpy()[order], firsts)
     stripe, form = np.divmod(entries[order[firsts]], n_forms)
     counters = _counters(stripe, len(examples), words.dictionary.take(form), counts)
-    return pa.record_batch([*names.take(examples).columns, counters], PARTIAL_STRIPES)
+    return pa.record_batch([*names.take(examples).columns, counters], _KEYED)
 
 
 def _finished(stripes: pa.RecordBatch, min_count: int) -> pa.RecordBatch:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from array import array
 from collections import Counter
 
 import pyarrow as pa
@@ -112,8 +113,9 @@ def test_a_corpus_without_phrases_gives_no_rows(spark, texts):
 
 
 def test_different_prefixes_with_one_key_stay_apart():
-    partial = [(1, "en", "a", [("x", 2), ("", 1)]), (1, "en", "b", [("x", 1)]), (1, "en", "a", [("y", 1), ("x", 3)])]
-    batch = pa.record_batch(list(map(list, zip(*partial))), stripes.PARTIAL_STRIPES)
+    counters = [("a", {"x": 2, "": 1}), ("b", {"x": 1}), ("a", {"y": 1, "x": 3})]
+    partial = [("en", prefix, 0, " ".join(counts), bytes(array("I", counts.values()))) for prefix, counts in counters]
+    batch = pa.record_batch(list(map(list, zip(*partial))), stripes.PARTIAL_STRIPES).append_column("key", [1, 1, 1])
     merged = pa.Table.from_batches(stripes.merge_stripes([batch], 2))
     assert tuples(merged) == [("en", "a", 7, [("x", 5)]), ("en", "b", 1, [])]
 
