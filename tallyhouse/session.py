@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,18 @@ def build_session(app_name: str = "tallyhouse", settings: Mapping[str, str] | No
     return spark
 
 
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. Other threads see that too, so it is only for settings that affect no result."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(setting, before)
+
+
 def _size_for_one_machine(spark: SparkSession) -> None:
     """Unless told otherwise, use one shuffle partition per core, and all cores even for a few megabytes."""
     context = spark.sparkContext

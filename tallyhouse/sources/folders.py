@@ -18,6 +18,18 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, so that it means the same wherever Spark resolves it."""
+    files, location = _open(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    files, location = _open(spark, path)
+    return files.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     files, location = _open(spark, folder)

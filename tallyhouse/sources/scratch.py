@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import overriding
 from tallyhouse.sources import folders
 
 # The folder behind each result of ``materialize``. Nothing else can ever be released.
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The results of ``materialize`` in the innermost ``temporary_tables`` block.
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -44,15 +48,17 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     rows.write.parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _materialized[stored] = folder
+    _temporary.get([]).append(stored)
     return stored
 
 
 def materialize_measured(
-    rows: DataFrame, session: SparkSession | None = None, **measures: str
+    rows: DataFrame, session: SparkSession | None = None, **measures: Column | str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, and evaluate the named SQL aggregates in the same pass."""
+    """``materialize``, and evaluate the named aggregates, given as columns or SQL, in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items()))
+    named = ((F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in measures.items())
+    observed = rows.observe(observation, *named)
     return materialize(observed, session), observation.get
 
 
@@ -64,12 +70,16 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop each query's shuffle files as soon as it ends, for a block whose steps all store their results."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def temporary_tables() -> Iterator[None]:
+    """Release all that a block materializes when it ends. For blocks that leave their results in stored tables."""
+    token = _temporary.set(made := [])
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        _temporary.reset(token)
+        release(*made)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark drop each query's shuffle files as soon as it ends, for a block whose steps all store their results."""
+    return overriding(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

@@ -13,11 +13,11 @@ carries *marks*, small values with which jobs record their progress. Nothing is
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Container, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -36,6 +36,13 @@ def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+class FileLayout(NamedTuple):
+    """The order of the rows inside a partition's files, and options for the Parquet writer."""
+
+    sort_by: Sequence[str] = ()
+    options: Mapping[str, Any] = {}
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The tables and marks of one commit."""
@@ -55,9 +62,13 @@ class Snapshot:
             raise LookupError(f"Table {name} has not been written to {self.root}.")
         return StructType.fromJson(self.tables[name]["schema"])
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up a table, oldest first; none if it was never written."""
+        return self.tables.get(name, {}).get("folders", [])
+
     def partitions(self, name: str) -> set[str]:
-        """The values by which a partitioned table is divided; none if it was never written."""
-        return set(map(_partition_value, self.tables.get(name, {}).get("folders", [])))
+        """The values by which a partitioned table is divided."""
+        return set(map(_partition_value, self.folders(name)))
 
     def read(self, name: str, like: DataFrame | None = None, partitions: Container[str] | None = None) -> DataFrame:
         """A table's rows, or those of some ``partitions``.
@@ -66,14 +77,18 @@ class Snapshot:
         """
         if like is not None and name not in self:
             return like.limit(0)
-        schema, base = self.schema(name), f"{self.root}/{name}"
-        paths = [f"{base}/{folder}" for folder in self.tables[name]["folders"]]
+        chosen = self.folders(name)
         if partitions is not None:
-            paths = [path for path in paths if _partition_value(path) in partitions]
+            chosen = [folder for folder in chosen if _partition_value(folder) in partitions]
+        return self.read_folders(name, chosen)
+
+    def read_folders(self, name: str, chosen: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's ``folders``."""
+        schema, base = self.schema(name), f"{self.root}/{name}"
         reader = self.spark.read.schema(schema)
-        if paths:
+        if chosen:
             reader = reader.option("basePath", base)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*(f"{base}/{folder}" for folder in chosen)).select(*schema.names)
 
 
 class Transaction:
@@ -85,18 +100,26 @@ class Transaction:
         self._writes: dict[str, Future] = {}
         self._marks: dict[str, Any] = {}
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, layout: FileLayout = FileLayout()
+    ) -> None:
         """Make ``rows`` the table's whole content."""
-        self._start(name, rows, partition_by, keep=lambda folder: False)
+        self._start(name, rows, partition_by, layout, keep=lambda folder: False)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add ``rows`` to the table without touching what it holds."""
-        self._start(name, rows, partition_by, keep=lambda folder: True)
+        self._start(name, rows, partition_by, FileLayout(), keep=lambda folder: True)
+
+    def replace_folders(self, name: str, rows: DataFrame, replaced: Container[str]) -> None:
+        """Put ``rows`` in place of some folders of a table without partitions."""
+        self._start(name, rows, None, FileLayout(), keep=lambda folder: folder not in replaced)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: Iterable) -> None:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition_by: str, values: Iterable, layout: FileLayout = FileLayout()
+    ) -> None:
         """Put ``rows`` in place of the partitions with these ``values``, even those that end up empty."""
         replaced = tuple(f"/{partition_by}={value}" for value in values)
-        self._start(name, rows, partition_by, keep=lambda folder: not folder.endswith(replaced))
+        self._start(name, rows, partition_by, layout, keep=lambda folder: not folder.endswith(replaced))
 
     def mark(self, **marks: Any) -> None:
         """Record JSON values in the same commit."""
@@ -108,11 +131,13 @@ class Transaction:
         tables = {**before.tables, **{name: write.result() for name, write in self._writes.items()}}
         return Snapshot(before.spark, before.root, before.version + 1, tables, {**before.marks, **self._marks})
 
-    def _start(self, name: str, rows: DataFrame, partition_by: str | None, keep: Callable[[str], bool]) -> None:
+    def _start(
+        self, name: str, rows: DataFrame, partition_by: str | None, layout: FileLayout, keep: Callable[[str], bool]
+    ) -> None:
         if name in self._writes:
             raise ValueError(f"Table {name} is written twice in one transaction.")
         spark = self.before.spark
-        kept = list(filter(keep, self.before.tables.get(name, {}).get("folders", [])))
+        kept = list(filter(keep, self.before.folders(name)))
         if kept and _column_types(rows.schema) != _column_types(self.before.schema(name)):
             raise ValueError(f"The new rows of table {name} have other columns than the stored ones.")
         folder = f"write=w{uuid4().hex}"
@@ -124,7 +149,8 @@ class Transaction:
                 added = [folder]
             else:
                 # Rebalancing gives a small partition one file and splits a large one over tasks.
-                rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+                ordered = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *layout.sort_by)
+                ordered.write.options(**layout.options).partitionBy(partition_by).parquet(path)
                 parts = folders.list_names(spark, path)
                 added = [f"{folder}/{part}" for part in parts if part.startswith(f"{partition_by}=")]
             return {"schema": rows.schema.jsonValue(), "folders": kept + added}

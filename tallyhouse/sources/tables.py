@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import folders
@@ -39,6 +41,12 @@ SCHEMAS = {
         "content binary"
     ),
 }
+# The columns without which a line of a log is unreadable.
+REQUIRED = {
+    "media_requests": ["request_id", "requested_at", "logged_at"],
+    "media_deliveries": ["request_id", "started_at", "logged_at"],
+}
+LOGS = tuple(REQUIRED)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,10 +55,49 @@ def table_path(folder: str, name: str) -> str:
 
 
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table under its declared schema."""
+    """Read a table under its declared schema. A log that is stored in buckets comes with its partitioning."""
+    if name in LOGS and bucket_count(spark, folder, name):
+        return spark.table(_declare_buckets(spark, folder, name))
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def bucket_count(spark: SparkSession, folder: str, name: str) -> int | None:
+    """The number of buckets of a log that ``append_in_buckets`` wrote; None for any other table."""
+    marker = f"{table_path(folder, name)}/_buckets"
+    return int(folders.read_text(spark, marker)) if folders.exists(spark, marker) else None
+
+
+def append_in_buckets(rows: DataFrame, folder: str, name: str, n_buckets: int) -> None:
+    """Add rows to a log that is stored in Spark's buckets of ``request_id``, so that no job has to shuffle it by that.
+
+    The first call fixes the number of buckets. A folder that holds files from anywhere else is refused.
+    """
+    spark, path = rows.sparkSession, table_path(folder, name)
+    if not (n_stored := bucket_count(spark, folder, name)):
+        if any(not file.startswith(("_", ".")) for file in folders.list_names(spark, path)):
+            raise FileExistsError(f"{path} holds files that are not in buckets.")
+        folders.create_text(spark, f"{path}/_buckets", str(n_buckets))
+    rows.repartition(n_stored or n_buckets, "request_id").write.insertInto(_declare_buckets(spark, folder, name))
+
+
+def _declare_buckets(spark: SparkSession, folder: str, name: str) -> str:
+    """The name of an external table over a log's files. Spark knows of buckets only through its catalog."""
+    location, n_buckets = folders.full_path(spark, table_path(folder, name)), bucket_count(spark, folder, name)
+    table = f"{name}_{n_buckets}_{sha256(location.encode()).hexdigest()[:16]}"
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS[name]}) USING parquet
+            CLUSTERED BY (request_id) SORTED BY (request_id) INTO {n_buckets} BUCKETS LOCATION '{quoted}'"""
+    )
+    spark.catalog.refreshTable(table)
+    return table
+
+
+def stored_bytes(scan: DataFrame) -> int:
+    """About how large the files behind a scan are. Nothing is read."""
+    return int(scan._jdf.queryExecution().analyzed().collectLeaves().head().computeStats().sizeInBytes())
+
+
 def scan_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Read several tables of one folder."""
     return [scan_table(spark, folder, name) for name in names]
@@ -63,4 +110,5 @@ def tables_version(spark: SparkSession, folder: str, *names: str) -> list[list[i
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the files that arrive in a table's folder as a stream, under its declared schema."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    # By default, Spark ignores a file whose time of change is a week behind the newest, as that of a late one may be.
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d").parquet(table_path(folder, name))

@@ -76,6 +76,28 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned(rows: DataFrame, table: str) -> Counter:
+    """Run a query, and count the 'files' and 'rows' that its scans take from a stored table."""
+    rows.collect()
+    totals, nodes = Counter(), [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        kind = (node := nodes.pop()).getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "FileSourceScanExec" and f"/{table}/" in node.relation().location().rootPaths().toString():
+            metrics = node.metrics()
+            totals.update(files=metrics.apply("numFiles").value(), rows=metrics.apply("numOutputRows").value())
+        nodes += (node.children().apply(child) for child in range(node.children().size()))
+    return totals
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The intermediate tables that exist now."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rows-*"))
+
+
 def _arrow(rows: Iterable[tuple], schema: str) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
