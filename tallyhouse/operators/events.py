@@ -24,6 +24,7 @@ IS_DOWNLOAD = "outcome = 'accepted' AND route = 'download'"
 IS_REDEMPTION = f"{IS_FULLY_SENT} AND mode != '{VIRAL_MODE}'"
 IS_VIRAL_DOWNLOAD = f"outcome = 'accepted' AND route = 'viral' AND {IS_FULLY_SENT}"
 IS_PROMOTION = f"outcome = 'accepted' AND route IN ('viral', 'download') AND mode = '{VIRAL_MODE}'"
+IS_FAULTY = "outcome IN ('missing_cookie', 'bad_token', 'missing_media', 'invalid_mode')"
 IS_AUDIO = f"route IN {AUDIO_ROUTES} AND NOT (route = 'stream' AND mode = 'waveform')"
 _IS_CLOSED = "mode != 'sample_link' AND ended_at IS NOT NULL AND end_reason IN ('eof', 'disconnect')"
 
@@ -44,6 +45,12 @@ class PacingRatios(NamedTuple):
         return cls(*(Decimal(str(ratio)) for ratio in ratios))
 
 
+def both_logs(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Two logs as one table or stream, in which ``is_request`` tells their rows apart."""
+    asked, sent = requests.withColumn("is_request", F.lit(True)), deliveries.withColumn("is_request", F.lit(False))
+    return asked.unionByName(sent, allowMissingColumns=True)
+
+
 def with_deliveries(requests: DataFrame, deliveries: DataFrame, how: str = "left") -> DataFrame:
     """Make transfers of judged requests. Repeated deliveries count once; ``delivery_logged_at`` is their log time."""
     once = deliveries.dropDuplicates(["request_id"]).withColumnRenamed("logged_at", "delivery_logged_at")
@@ -131,14 +138,22 @@ def viral_downloads(transfers: DataFrame) -> DataFrame:
 
 def request_errors(transfers: DataFrame) -> DataFrame:
     """Faulty requests and failed deliveries, with ``reason`` and ``error_at``. Expired or spent tokens are no fault."""
-    faulty = "outcome IN ('missing_cookie', 'bad_token', 'missing_media', 'invalid_mode')"
-    return transfers.where(f"{faulty} OR (outcome = 'accepted' AND end_reason = 'error')").selectExpr(
+    return transfers.where(f"{IS_FAULTY} OR (outcome = 'accepted' AND end_reason = 'error')").selectExpr(
         "*",
-        f"if({faulty}, outcome, 'delivery_failed') AS reason",
-        f"if({faulty}, requested_at, coalesce(ended_at, started_at)) AS error_at",
+        f"if({IS_FAULTY}, outcome, 'delivery_failed') AS reason",
+        f"if({IS_FAULTY}, requested_at, coalesce(ended_at, started_at)) AS error_at",
     )
 
 
+def log_entries(transfers: DataFrame) -> dict[str, DataFrame]:
+    """The transfers that go into the 'event', 'viral' and 'error' logs, with their ``entry`` and ``event_at``."""
+    return {
+        "event": delivery_events(transfers).withColumnRenamed("event_tag", "entry"),
+        "viral": transfers.where(IS_VIRAL_DOWNLOAD).selectExpr("*", "email AS entry", "ended_at AS event_at"),
+        "error": request_errors(transfers).withColumnsRenamed({"reason": "entry", "error_at": "event_at"}),
+    }
+
+
 def delivery_rate_audit(transfers: DataFrame, ratios: PacingRatios = PacingRatios()) -> DataFrame:
     """How far each paced play ran ahead of its rate: (request_id, media_id, allowed_kbps, ahead_bits, ahead_ms).
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +77,8 @@ def route_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+_TARGET = "coalesce(concat(token, ':token'), concat(track_ref, ':track'))"
+
 # The checks in order. The sample route checks neither expiry nor mode, and a null mode means that no grant was found.
 _OUTCOME = f"""CASE
     WHEN route = 'unrouted' THEN 'unrouted'
@@ -92,6 +94,25 @@ _OUTCOME = f"""CASE
 _SERVABLE = {"stream": "NOT is_track", "sample": "NOT is_track", "download": "uses_left > 0", "viral": "is_track"}
 
 
+def asked_targets(routed: DataFrame) -> DataFrame:
+    """The ``target`` that each routed row asks for, or null."""
+    return routed.selectExpr(f"{_TARGET} AS target")
+
+
+def judge(routed: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add each routed row's grant, its media and its ``outcome``: the first check that fails, or 'accepted'.
+
+    ``targets`` holds at least the rows of ``AccessRules.targets`` that are asked for. Only logged times count, and
+    every request sees the ``uses_left`` that those give.
+    """
+    # A request that names nothing gets a key of its own, so that such requests do not meet in one task.
+    target = F.expr(f"coalesce({_TARGET}, concat(request_id, ':none'))")
+    mode = F.expr(f"if(route = 'viral', '{VIRAL_MODE}', mode)")
+    # Both sides grow with the traffic. The hint keeps well-compressed logs from being mistaken for small.
+    resolved = routed.withColumn("target", target).join(targets.hint("merge"), "target", "left")
+    return resolved.withColumns({"outcome": F.expr(_OUTCOME), "mode": mode}).drop("target", "expires_at")
+
+
 @dataclass(frozen=True)
 class AccessRules:
     """The tables against which requests are judged: grants, download allowances and stored media."""
@@ -100,7 +121,7 @@ class AccessRules:
     tokens: DataFrame
     media: DataFrame
 
-    def _targets(self) -> DataFrame:
+    def targets(self) -> DataFrame:
         """All that a token or a promotional track name leads to, so that requests need a single join."""
         details = ["media_id", "bit_rate", "media_tag", "file_name", "length", "stored"]
         media = self.media.withColumn("stored", F.lit(True))
@@ -127,35 +148,24 @@ class AccessRules:
         )
         return by_token.unionByName(by_track, allowMissingColumns=True)
 
-    def judge(self, routed: DataFrame) -> DataFrame:
-        """Add each routed row's grant, its media and its ``outcome``: the first check that fails, or 'accepted'.
-
-        Only logged times count, and every request sees the opening ``uses_left``.
-        """
-        # A request that names nothing gets a key of its own, so that such requests do not meet in one task.
-        target = F.expr("coalesce(concat(token, ':token'), concat(track_ref, ':track'), concat(request_id, ':none'))")
-        mode = F.expr(f"if(route = 'viral', '{VIRAL_MODE}', mode)")
-        # Both sides grow with the traffic. The hint keeps well-compressed logs from being mistaken for small.
-        resolved = routed.withColumn("target", target).join(self._targets().hint("merge"), "target", "left")
-        return resolved.withColumns({"outcome": F.expr(_OUTCOME), "mode": mode}).drop("target", "expires_at")
-
-    def authorize(self, routed: DataFrame) -> DataFrame:
+    def authorize(self, routed: DataFrame, n_buckets: int | None = None) -> DataFrame:
         """``judge`` with each request once.
 
-        Repeats are dropped last, which leaves the rows partitioned for the join with their deliveries.
+        Repeats are dropped last, which leaves the rows partitioned for the join with their deliveries, also if those
+        are stored in ``n_buckets``.
         """
-        return self.judge(routed).dropDuplicates(["request_id"])
+        return _each_once(judge(routed, self.targets()), n_buckets)
 
-    def accepted(self, routed: DataFrame, *routes: str) -> DataFrame:
+    def accepted(self, routed: DataFrame, *routes: str, n_buckets: int | None = None) -> DataFrame:
         """The accepted rows of ``authorize``, on the given routes or on all. Others are dropped early."""
         routes = routes or tuple(_SERVABLE)
         servable = " OR ".join(_SERVABLE[route] for route in routes)
-        judged = self.judge(routed.where(F.col("route").isin(*routes)))
-        return judged.where(f"stored AND ({servable}) AND outcome = 'accepted'").dropDuplicates(["request_id"])
+        judged = judge(routed.where(F.col("route").isin(*routes)), self.targets())
+        return _each_once(judged.where(f"stored AND ({servable}) AND outcome = 'accepted'"), n_buckets)
+
 
-    def narrowed_to(self, routed: DataFrame) -> AccessRules:
-        """These rules with only the grants that a small, written batch presents, so that the rest is not shuffled."""
-        return replace(self, grants=self.grants.join(routed.select("token").distinct(), "token", "left_semi"))
+def _each_once(requests: DataFrame, n_buckets: int | None) -> DataFrame:
+    return (requests.repartition(n_buckets, "request_id") if n_buckets else requests).dropDuplicates(["request_id"])
 
 
 def content_length(preview_seconds: int = PREVIEW_SECONDS) -> Column:

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.instants import parse_micros
 from tallyhouse.operators import allowances, events, previews, requests
 from tallyhouse.operators.events import AUDIO_ROUTES, PacingRatios
+from tallyhouse.plans import loading, media_tables
 from tallyhouse.plans import media_inputs as inputs
-from tallyhouse.plans import media_tables
-from tallyhouse.plans.media_tables import open_allowances, run_load, spend_allowances, write_event_log
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.plans.media_loads import run_load
+from tallyhouse.plans.media_tables import open_allowances, spend_allowances, write_event_log
+from tallyhouse.sources.progress import LogFolders
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import scan_table, scan_tables
+from tallyhouse.sources.tables import LOGS, bucket_count, scan_table, scan_tables
 
 DEFAULT_LOAD_CUTS = ("2024-02-26", "2024-03-04", "2024-03-11")
 STANDARD_RATIOS = PacingRatios()
@@ -61,6 +63,17 @@ def download_events(spark: SparkSession, input_dir: str) -> DataFrame:
     return downloaded.select("request_id", "event_tag", "event_at", "media_id")
 
 
+def bucketed_delivery_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add both logs to their buckets in ``output_dir``, and derive the playback and download events of all stored."""
+    folder = output_dir or scratch_folder(spark, "logs")
+    deliveries = loading.load_logs_into_buckets(spark, input_dir, folder)
+    rules, n_buckets = inputs.scan_rules(spark, input_dir), bucket_count(spark, folder, "media_deliveries")
+    accepted = rules.accepted(inputs.scan_routed(spark, folder), *AUDIO_ROUTES, "download", n_buckets=n_buckets)
+    asked = ["request_id", "requested_at", "route", "media_id", "mode", "outcome"]
+    transfers = events.with_deliveries(accepted.select(asked), deliveries.drop("paced_bytes"))
+    return events.delivery_events(materialize(transfers)).select("request_id", "event_tag", "event_at", "media_id")
+
+
 def viral_downloads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Attribute each completed promotional download to an email, a visitor and a network address."""
     return events.viral_downloads(inputs.scan_transfers(spark, input_dir, "viral"))
@@ -82,22 +95,37 @@ def media_event_log(spark: SparkSession, input_dir: str, output_dir: str | None
 
     The three logs change in one commit and never get a row twice. Returns all their rows, with a ``log_name``.
     """
-    asked = ["request_id", "session_id", "requested_at", "route", "media_id", "mode", "outcome", "email"]
     sent = ["started_at", "ended_at", "end_reason"]
-    transfers = materialize(inputs.scan_all_transfers(spark, input_dir).select(*asked, *sent))
-    logs = {
-        "event": (events.delivery_events(transfers), "event_tag", "event_at"),
-        "viral": (transfers.where(events.IS_VIRAL_DOWNLOAD), "email", "ended_at"),
-        "error": (events.request_errors(transfers), "reason", "error_at"),
-    }
+    transfers = materialize(inputs.scan_all_transfers(spark, input_dir).select(*media_tables.LOGGED_REQUEST, *sent))
     store = TableStore(spark, output_dir)
     with store.transaction() as change:
-        for name, (rows, entry, time) in logs.items():
-            columns = ["request_id", f"{entry} AS entry", "session_id", "media_id", f"{time} AS event_at"]
-            write_event_log(change, f"{name}_log", rows.selectExpr(columns), ["request_id", "entry"])
+        for name, rows in events.log_entries(transfers).items():
+            write_event_log(change, f"{name}_log", rows.select(media_tables.LOG_ENTRY), ["request_id", "entry"])
+    return media_tables.read_logs(store.snapshot())
+
+
+def delivery_job_from_landed_files(
+    spark: SparkSession, input_dir: str, landing_dir: str, output_dir: str, file_format: str = "json"
+) -> DataFrame:
+    """The job to schedule: from newly landed log files to the three logs and the download allowances, in one commit.
+
+    Files of 'json' lines or 'parquet' land anywhere below ``media_requests`` and ``media_deliveries`` in
+    ``landing_dir``; grants, allowances and media come from ``input_dir``. Each call is a run, and reads only the files
+    that are new or changed. Nothing is lost or counted twice if a log lags, or if a file comes late or again under
+    another name. Broken lines go to ``landed_unreadable``.
+
+    Returns all log rows with the ``load_run`` that added them, and for a completed download the ``uses_left`` after it.
+    """
+    store, logs = TableStore(spark, output_dir), LogFolders.of_landing(spark, landing_dir, file_format, *LOGS)
+    run_load(store, input_dir, "landed", None, media_tables.log_and_redeem, logs, counts_if_idle=True)
+
     state = store.snapshot()
-    stored = (state.read(f"{name}_log").selectExpr(f"'{name}' AS log_name", "*") for name in logs)
-    return reduce(DataFrame.unionByName, stored)
+    logged = media_tables.read_logs(state)
+    redeemed = state.read("redemptions").join(state.read("allowances").where("redeemed > 0"), ["token_id", "load_run"])
+    is_completion = "log_name = 'event' AND endswith(entry, '_complete')"
+    return logged.join(redeemed.select("request_id", "uses_left"), "request_id", "left").selectExpr(
+        *logged.columns, f"if({is_completion}, uses_left, NULL) AS uses_left"
+    )
 
 
 def media_event_log_incremental(
@@ -106,7 +134,8 @@ def media_event_log_incremental(
     """Keep the event log current load by load, though requests and deliveries come late, twice or in different loads.
 
     Runs one load up to each UTC date or time in ``cuts`` and a last one for the rest. Loads that
-    ``output_dir`` has seen are skipped, so a schedule can call this with no cuts as the logs grow.
+    ``output_dir`` has seen are skipped, so a schedule can call this with no cuts as the logs grow. Progress is kept
+    by file, so rows that land late, even behind a cut, come in with the next load.
     """
     store = TableStore(spark, output_dir)
     for until in (*sorted(map(parse_micros, cuts)), None):
@@ -136,7 +165,7 @@ def weekly_download_allowances(
 ) -> DataFrame:
     """Judge new downloads against the stored balances, so that earlier spending and top-ups decide who is served.
 
-    One call is one run, over the rows logged since the last and before the UTC time ``until``. ``top_ups`` names
+    One call is one run, over the rows not yet loaded that were logged before the UTC time ``until``. ``top_ups`` names
     a Parquet table (token_id, added_uses) that is added first, once per path. Returns every download judged so
     far, with the balance that it saw, the run that counted its redemption, and the balance now.
     """

@@ -134,6 +134,8 @@ FROM closed WHERE mode LIKE '%radio' GROUP BY ALL"""
 
 DOWNLOAD_EVENTS = f"WITH {EVENTS} SELECT * FROM downloads"
 
+BUCKETED_DELIVERY_EVENTS = f"WITH {EVENTS} SELECT * EXCLUDE (mode) FROM playback UNION ALL FROM downloads"
+
 VIRAL_DOWNLOADS = f"WITH {EVENTS} SELECT * FROM viral"
 
 REQUEST_ERRORS = f"WITH {EVENTS} SELECT * FROM errors"
@@ -221,6 +223,27 @@ FROM finished f LEFT JOIN viral v USING (request_id)
 WHERE v.request_id IS NOT NULL OR route = 'download' AND mode = 'viral_download'"""
 
 
+def logs_in_runs(request_run: str, delivery_run: str) -> str:
+    """The logs of the scheduled delivery job, given as SQL the runs that first see a request and its delivery."""
+    return f"""
+WITH {EVENTS},
+seen AS (
+    SELECT request_id, route, mode, outcome,
+           {request_run} AS asked_run, greatest(asked_run, {delivery_run}) AS paired_run
+    FROM authorized LEFT JOIN deliveries USING (request_id)
+),
+balances AS (
+    SELECT request_id, 'event' AS log_name, r.mode || '_complete' AS entry,
+           greatest(uses_left - count(*) OVER (PARTITION BY token_id ORDER BY paired_run), 0)::INT AS uses_left
+    FROM redemptions r JOIN seen USING (request_id)
+)
+SELECT e.*,
+       CASE WHEN outcome != 'accepted' OR route = 'download' AND entry = mode || '_start' THEN asked_run
+            ELSE paired_run END AS load_run,
+       uses_left
+FROM ({MEDIA_EVENT_LOG}) e JOIN seen USING (request_id) LEFT JOIN balances USING (log_name, request_id, entry)"""
+
+
 def downloads_in_weekly_runs(balance_before_run: dict[int, str]) -> str:
     """Downloads judged in four weekly runs. ``balance_before_run`` restates ``uses_left`` before some of them."""
     runs = "".join(

@@ -1,6 +1,6 @@
 """Jobs that load delivered files into stored tables.
 
-Each loads all that lies in its folder and replaces the tables, so running it again adds nothing twice.
+Running one again adds nothing twice: it replaces its tables from all that lies in its folder, or reads only new files.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from tallyhouse.functions.instants import utc_date
 from tallyhouse.operators.constraints import collapse_copies
 from tallyhouse.operators.descriptions import with_status
 from tallyhouse.sources import landing
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.progress import LogFolders
+from tallyhouse.sources.scratch import materialize, temporary_tables
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import scan_table
+from tallyhouse.sources.tables import LOGS, REQUIRED, append_in_buckets, scan_table
 
 
 def load_queue_files(
@@ -45,8 +46,7 @@ def load_request_logs(spark: SparkSession, landing_dir: str, output_dir: str | N
 
     Broken lines go to ``unreadable_requests`` with their raw text.
     """
-    required = ["request_id", "requested_at", "logged_at"]
-    parsed = landing.parse_records(spark, landing_dir, "json", "media_requests", required)
+    parsed = landing.parse_records(spark, landing_dir, "json", "media_requests", REQUIRED["media_requests"])
     requests = collapse_copies(parsed.rows, "request_id").withColumn("request_date", utc_date("requested_at"))
     store = TableStore(spark, output_dir)
     with store.transaction() as change:
@@ -55,6 +55,28 @@ def load_request_logs(spark: SparkSession, landing_dir: str, output_dir: str | N
     return store.read("requests")
 
 
+def load_logs_into_buckets(
+    spark: SparkSession, landing_dir: str, output_dir: str, n_buckets: int | None = None
+) -> DataFrame:
+    """Add the new Parquet files of both logs to the same tables in ``output_dir``, stored in buckets of ``request_id``.
+
+    Media jobs that take that folder as their input join requests to deliveries without shuffling the deliveries. The
+    first run fixes ``n_buckets``, by default at the number of shuffle partitions. A run that stops half-way may
+    leave rows twice, and jobs count those once like any resent row. Returns the stored deliveries.
+    """
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with temporary_tables(), TableStore(spark, f"{output_dir}/bucketing").transaction() as change:
+        ledger = change.before.read("files") if "files" in change.before else None
+        unread, entries = LogFolders.of_tables(landing_dir, *LOGS).unread(spark, ledger), []
+        if unread or ledger is None:
+            for log in LOGS:
+                parsed, read = unread.read(log)
+                append_in_buckets(parsed.rows, output_dir, log, n_buckets)
+                entries.append(read)
+            change.append("files", DataFrame.union(*entries))
+    return scan_table(spark, output_dir, "media_deliveries")
+
+
 def load_media_files(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of audio and waveform files as opaque bytes into the table ``media_files``."""
     store = TableStore(spark, output_dir)

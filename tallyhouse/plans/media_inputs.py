@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.events import with_deliveries
 from tallyhouse.operators.requests import AccessRules, route_requests
-from tallyhouse.sources.tables import scan_table, scan_tables
+from tallyhouse.sources.tables import bucket_count, scan_table, scan_tables
 
 
 def scan_rules(spark: SparkSession, input_dir: str) -> AccessRules:
@@ -21,12 +21,14 @@ def scan_routed(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def scan_authorized(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every request once, with its outcome."""
-    return scan_rules(spark, input_dir).authorize(scan_routed(spark, input_dir))
+    n_buckets = bucket_count(spark, input_dir, "media_deliveries")
+    return scan_rules(spark, input_dir).authorize(scan_routed(spark, input_dir), n_buckets)
 
 
 def scan_accepted(spark: SparkSession, input_dir: str, *routes: str) -> DataFrame:
     """The accepted requests on the given routes, or on all."""
-    return scan_rules(spark, input_dir).accepted(scan_routed(spark, input_dir), *routes)
+    n_buckets = bucket_count(spark, input_dir, "media_deliveries")
+    return scan_rules(spark, input_dir).accepted(scan_routed(spark, input_dir), *routes, n_buckets=n_buckets)
 
 
 def scan_transfers(spark: SparkSession, input_dir: str, *routes: str) -> DataFrame:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import utc_date
 from tallyhouse.operators import allowances, events
-from tallyhouse.operators.requests import AccessRules, route_requests
+from tallyhouse.operators.requests import AccessRules
 from tallyhouse.operators.skew import near_ids
-from tallyhouse.plans.media_inputs import scan_rules
+from tallyhouse.plans.media_loads import Load
 from tallyhouse.sources.scratch import materialize, materialize_measured
-from tallyhouse.sources.store import TableStore, Transaction
-from tallyhouse.sources.tables import scan_tables
+from tallyhouse.sources.store import Snapshot, TableStore, Transaction
+
+# What the three logs need of a request, and what they keep.
+LOGGED_REQUEST = ["request_id", "session_id", "requested_at", "route", "media_id", "mode", "outcome", "email"]
+LOG_ENTRY = ["request_id", "entry", "session_id", "media_id", "event_at"]
 
 
 def write_event_log(change: Transaction, table: str, rows: DataFrame, key: Sequence[str]) -> None:
@@ -28,55 +32,10 @@ def write_event_log(change: Transaction, table: str, rows: DataFrame, key: Seque
     change.append(table, rows, partition_by="event_date")
 
 
-@dataclass(frozen=True)
-class Load:
-    """One run of an incremental job: its number, and the routed requests and deliveries logged since the last."""
-
-    change: Transaction
-    run: int
-    rules: AccessRules
-    requests: DataFrame
-    deliveries: DataFrame
-
-    def pair(self, judged: DataFrame, waiting: str, matters: str) -> DataFrame:
-        """Join the new requests and deliveries with each other and with those that waited; ``came_in`` is a run.
-
-        Rows without a partner are listed too, and stay in the tables ``<waiting>_requests`` and
-        ``<waiting>_deliveries``. A request stays only if it ``matters``, given as SQL.
-        """
-        asked = judged.withColumn("came_in", F.lit(self.run))
-        sent = self.deliveries.select("request_id", "started_at", "ended_at", "end_reason")
-        transfers = materialize(
-            events.with_deliveries(
-                asked.unionByName(self.change.before.read(f"{waiting}_requests", like=asked)),
-                sent.unionByName(self.change.before.read(f"{waiting}_deliveries", like=sent)),
-                "full",
-            ).where(f"came_in IS NULL OR ({matters})")
-        )
-        self.change.replace(f"{waiting}_requests", transfers.where("started_at IS NULL").select(*asked.columns))
-        self.change.replace(f"{waiting}_deliveries", transfers.where("came_in IS NULL").select(*sent.columns))
-        return transfers
-
-
-def run_load(store: TableStore, input_dir: str, name: str, until: int | None, apply: Callable[[Load], None]) -> None:
-    """In one commit, ``apply`` the rows logged since the last load of this ``name`` and before ``until``.
-
-    ``until`` is in microseconds; without it the load takes all that is left. Both logs must be complete up to
-    that time. A load that has nothing to add to the last one is skipped.
-    """
-    requests, deliveries = scan_tables(store.spark, input_dir, "media_requests", "media_deliveries")
-    with store.transaction() as change:
-        since, run = change.before.marks.get(f"{name}_load", (None, 0))
-        logged_at = F.col("logged_at")
-        is_new = F.lit(True) if since is None else logged_at >= F.timestamp_micros(F.lit(since))
-        if until is None:
-            times = requests.select(logged_at).union(deliveries.select(logged_at)).where(is_new)
-            until = times.agg(F.unix_micros(F.max(logged_at)) + 1).first()[0] or since or 0
-        if since is None or since < until:
-            is_new &= logged_at < F.timestamp_micros(F.lit(until))
-            routed = route_requests(requests.where(is_new))
-            apply(Load(change, run + 1, scan_rules(store.spark, input_dir), routed, deliveries.where(is_new)))
-            change.mark(**{f"{name}_load": [until, run + 1]})
+def read_logs(state: Snapshot) -> DataFrame:
+    """All rows of the three stored logs, each with its ``log_name``."""
+    logs = (state.read(f"{name}_log").selectExpr(f"'{name}' AS log_name", "*") for name in ("event", "viral", "error"))
+    return reduce(DataFrame.unionByName, logs)
 
 
 def add_events(load: Load) -> None:
@@ -100,6 +59,33 @@ def add_promotions(load: Load) -> None:
     load.change.append("promotional_log", events.promotional_downloads(transfers).withColumns(dated), "event_date")
 
 
+def log_and_redeem(load: Load) -> None:
+    """Append a load's entries to ``event_log``, ``viral_log`` and ``error_log``, and spend its downloads' uses.
+
+    Requests are judged against each allowance as it was first seen. ``allowances`` gets a row for every new one and
+    for every changed balance, and ``redemptions`` one for every download that spent a use.
+    """
+    change, load_run = load.change, F.lit(load.run)
+    offered = allowances.opening_balances(load.rules.tokens)
+    stored = change.before.read("allowances", like=offered).drop("load_run")
+    opened = materialize(offered.join(stored, "token_id", "left_anti"))
+    balances = stored.unionByName(opened)
+    rules = replace(load.rules, tokens=balances.where("redeemed = 0").select("token_id", "uses_left"))
+
+    judged = rules.authorize(load.requests).select(*LOGGED_REQUEST, "token_id")
+    transfers = load.pair(judged, "waiting_logged", "outcome = 'accepted'", also_listed=events.IS_FAULTY)
+    # A download's start needs no delivery, so a request that had to wait has logged it already.
+    is_new = f"came_in = {load.run} OR route != 'download' OR entry != concat(mode, '_start')"
+    dated = {"event_date": utc_date("event_at"), "load_run": load_run}
+    for name, rows in events.log_entries(transfers).items():
+        change.append(f"{name}_log", rows.where(is_new).select(LOG_ENTRY).withColumns(dated), "event_date")
+
+    redeemed = events.redemptions(transfers).select("request_id", "token_id", "ended_at")
+    spent = allowances.redeem_tokens(balances, redeemed)
+    change.append("redemptions", redeemed.withColumn("load_run", load_run))
+    change.append("allowances", opened.unionByName(spent).withColumn("load_run", load_run))
+
+
 def judge_downloads(load: Load) -> None:
     """Judge a load's downloads against the stored ``balances``, and then spend a use for each that was completed."""
     balances = load.change.before.read("balances") if "balances" in load.change.before else load.rules.tokens

@@ -31,13 +31,19 @@ class Parsed(NamedTuple):
 
 
 def parse_records(
-    spark: SparkSession, folder: str, file_format: str, table: str, required: list[str], crlf: bool = False
+    spark: SparkSession,
+    paths: str | list[str],
+    file_format: str,
+    table: str,
+    required: list[str],
+    crlf: bool = False,
+    with_source: bool = False,
 ) -> Parsed:
-    """Parse all ``csv`` or ``json`` files below ``folder``, compressed or not, under a table's schema.
+    """Parse all ``csv`` or ``json`` files at or below ``paths``, compressed or not, under a table's schema.
 
     A record is unreadable if it breaks the format or the schema, or lacks a ``required`` column.
     ``crlf`` says that CSV lines end the Windows way. A CSV header with other names is an error. The files
-    are parsed once for both results.
+    are parsed once for both results. ``with_source`` gives the readable rows their ``source_file`` too.
     """
     if file_format not in ("csv", "json"):
         raise ValueError(f"Unknown file format {file_format!r}; expected 'csv' or 'json'.")
@@ -51,15 +57,16 @@ def parse_records(
         reader = reader.option("lineSep", "\r\n" if crlf else "\n")
         # By default this role falls to NUL, which the parser then drops from quoted text.
         reader = reader.option("charToEscapeQuoteEscaping", '"')
-    records = reader.load(folder)
+    records = reader.load(paths)
     columns = records.columns[:-1]
 
     incomplete = F.expr(" OR ".join(f"{column} IS NULL" for column in required))
     raw_text = F.coalesce("raw_text", F.when(incomplete, F.to_json(F.struct(*columns))))
     source_file = F.col("_metadata.file_path")
     records = materialize(records.select(*columns, raw_text.alias("raw_text"), source_file.alias("source_file")))
+    readable = records.where("raw_text IS NULL").drop("raw_text")
     return Parsed(
-        rows=records.where("raw_text IS NULL").select(*columns),
+        rows=readable if with_source else readable.drop("source_file"),
         unreadable=records.where("raw_text IS NOT NULL").select("source_file", "raw_text"),
     )
 

@@ -1,64 +1,23 @@
 """State for the request and delivery streams that does not depend on the order in which files land.
 
-A watermark would silently drop the rows of a collector that falls behind. Instead, a job keeps the few columns
-that it needs in a *journal*, a table by day of ``logged_at`` that is only appended to and commits together with
-the job's results. A copy has the same ``logged_at`` as its original and a partner lies within a known gap, so a
-batch reads only the days around its own rows, however late it is.
+A watermark would silently drop the rows of a collector that falls behind. Instead, a job keeps the few columns that
+it needs in a ``journal``, which commits together with its results. A partner lies within a known gap, so a batch reads
+only the days around its own rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.instants import DAY, micros_between, parse_micros, period_number, utc_date
+from tallyhouse.functions.instants import micros_between
+from tallyhouse.sources.journal import LogTimes, read_journal, write_journal
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Snapshot, Transaction
 
 
-def both_logs(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Two streams as one, in which ``is_request`` tells their rows apart."""
-    asked, sent = requests.withColumn("is_request", F.lit(True)), deliveries.withColumn("is_request", F.lit(False))
-    return asked.unionByName(sent, allowMissingColumns=True)
-
-
-@dataclass(frozen=True)
-class LogTimes:
-    """The microseconds from ``first`` to ``last`` that lie on one of ``days``, all counted from 1970."""
-
-    first: int
-    last: int
-    days: Collection[int]
-
-    @classmethod
-    def between(cls, first: int, last: int) -> LogTimes:
-        """A period without gaps."""
-        return cls(first, last, range(first // DAY, last // DAY + 1))
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> LogTimes:
-        """When ``rows`` were logged. The days between a straggler and the rest are left out."""
-        micros, day = F.unix_micros("logged_at"), period_number("logged_at", DAY)
-        first, last, days = rows.agg(F.min(micros), F.max(micros), F.collect_set(day)).first()
-        return cls(first or 0, last or 0, set(days))
-
-    def widened(self, micros: int) -> LogTimes:
-        """Times that include all within ``micros`` of these."""
-        reach = -(-micros // DAY)
-        days = {day + step for day in self.days for step in range(-reach, reach + 1)}
-        return LogTimes(self.first - micros, self.last + micros, days)
-
-
-def read_journal(state: Snapshot, journal: str, times: LogTimes) -> DataFrame:
-    """The rows of a journal that were logged at these ``times``. Other days' files are not opened."""
-    days = {day for day in state.partitions(journal) if parse_micros(day) // DAY in times.days}
-    first, last = (F.timestamp_micros(F.lit(micros)) for micros in (times.first, times.last))
-    return state.read(journal, partitions=days).drop("logged_date").where(F.col("logged_at").between(first, last))
-
-
 @dataclass(frozen=True)
 class Arrivals:
     """The ``new`` rows of a batch, each once, and the ``times`` at which the batch was logged."""
@@ -75,7 +34,7 @@ class Arrivals:
         if journal in change.before:
             new = new.join(read_journal(change.before, journal, times), "request_id", "left_anti")
         new = materialize(new)
-        change.append(journal, new.withColumn("logged_date", utc_date("logged_at")), partition_by="logged_date")
+        write_journal(change, journal, new)
         return cls(change.before, journal, new, times)
 
     def earlier_near(self, other: Arrivals, within: int) -> DataFrame:

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.instants import DAY, HOUR, micros_between, period_start, utc_date
 from tallyhouse.operators import allowances, events, visits
-from tallyhouse.operators.events import AUDIO_ROUTES
-from tallyhouse.operators.requests import AccessRules, route_requests
+from tallyhouse.operators.events import AUDIO_ROUTES, both_logs
+from tallyhouse.operators.requests import asked_targets, judge, route_requests
 from tallyhouse.operators.skew import near_ids
 from tallyhouse.plans.media_inputs import scan_accepted, scan_routed, scan_rules
 from tallyhouse.plans.media_tables import open_allowances, spend_allowances
+from tallyhouse.sources.journal import LogTimes, read_journal
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
-from tallyhouse.sources.tables import stream_table, tables_version
-from tallyhouse.streaming.logs import Arrivals, LogTimes, both_logs, new_pairs, pair_logs, read_journal
+from tallyhouse.sources.tables import stored_bytes, stream_table, tables_version
+from tallyhouse.streaming.logs import Arrivals, new_pairs, pair_logs
 from tallyhouse.streaming.sink import add_counts, drain
 
 MAX_PAIRING_GAP = DAY
@@ -32,6 +34,9 @@ STALL_AFTER = HOUR
 # An alert waits this long after its deadline, in case the delivery log lags behind the request log.
 ALERT_GRACE = HOUR
 
+TARGETS = KeyedTable("access_targets", "target", filtered=True)
+
+_RULE_TABLES = ("media_grants", "media_tokens", "media_objects")
 _TO_JUDGE = ["request_id", "requested_at", "logged_at", "route", "token", "track_ref"]
 
 
@@ -43,8 +48,20 @@ def _deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
     return stream_table(spark, landing_dir, "media_deliveries").drop("paced_bytes")
 
 
-def _judged(rules: AccessRules, batch: DataFrame) -> DataFrame:
-    return rules.narrowed_to(batch).judge(batch)
+def _judged(change: Transaction, input_dir: str, batch: DataFrame) -> DataFrame:
+    """A written batch of routed requests with their outcomes.
+
+    Grants are joined with their allowances and media once, and again only if the input's files change. They are kept
+    in ``TARGETS``, where a batch looks up the tokens that it presents.
+    """
+    state = change.before
+    version = tables_version(state.spark, input_dir, *_RULE_TABLES)
+    if state.marks.get(TARGETS.name) != version:
+        rules = scan_rules(state.spark, input_dir)
+        TARGETS.replace(change, rules.targets(), stored_bytes(rules.grants))
+        change.mark(**{TARGETS.name: version})
+        state = change.staged()
+    return judge(batch, TARGETS.look_up(state, asked_targets(batch)))
 
 
 def _transfers(
@@ -56,7 +73,7 @@ def _transfers(
     of ``request_id``, of which a batch reads the ones that it touches.
     """
     state = change.before
-    version = tables_version(state.spark, input_dir, "media_requests", "media_grants", "media_tokens", "media_objects")
+    version = tables_version(state.spark, input_dir, "media_requests", *_RULE_TABLES)
     if state.marks.get(table) != version:
         narrow = materialize(accepted().select("request_id", "route", "outcome", "media_id", "mode", "token_id"))
         change.replace(table, narrow.repartitionByRange("request_id").sortWithinPartitions("request_id"))
@@ -67,14 +84,15 @@ def _transfers(
 
 def stream_playback_events(spark: SparkSession, input_dir: str, landing_dir: str, output_dir: str) -> DataFrame:
     """Append playback events to ``live_events`` as requests pair up with deliveries logged within 24 hours."""
-    rules, store = scan_rules(spark, input_dir), TableStore(spark, output_dir)
+    store = TableStore(spark, output_dir)
     requests = _requests(spark, landing_dir).where(F.col("route").isin(*AUDIO_ROUTES)).select(_TO_JUDGE)
     deliveries = _deliveries(spark, landing_dir)
 
     def append(change: Transaction, rows: DataFrame) -> None:
         asked = Arrivals.record(change, "playback_requests", rows.where("is_request").select(requests.columns))
         sent = Arrivals.record(change, "playback_deliveries", rows.where("NOT is_request").select(deliveries.columns))
-        played = events.playback_events(_judged(rules, materialize(new_pairs(asked, sent, MAX_PAIRING_GAP)))).select(
+        transfers = _judged(change, input_dir, materialize(new_pairs(asked, sent, MAX_PAIRING_GAP)))
+        played = events.playback_events(transfers).select(
             "request_id", "event_tag", "event_at", "media_id", "mode", utc_date("event_at").alias("event_date")
         )
         change.append("live_events", played, partition_by="event_date")
@@ -92,7 +110,7 @@ def stream_stalled_deliveries(
     comes even if nothing closes or the delivery log falls silent. A timely closing that lands after that
     withdraws nothing, and is listed in ``late_closings``. ``logs_ended`` raises the alerts of all that still wait.
     """
-    rules, store = scan_rules(spark, input_dir), TableStore(spark, output_dir)
+    store = TableStore(spark, output_dir)
 
     def alert(change: Transaction, through: int, overdue: DataFrame | None = None) -> None:
         """Judge the requests logged up to ``through`` that have not been, including ``overdue`` new ones."""
@@ -101,7 +119,7 @@ def stream_stalled_deliveries(
         due = read_journal(state, "watched_requests", unjudged)
         due = materialize(due if overdue is None else due.unionByName(overdue))
         closings = read_journal(state, "watched_closings", LogTimes.of(due).widened(STALL_AFTER))
-        stalled = _judged(rules, materialize(pair_logs(due, closings, STALL_AFTER, "left_anti")))
+        stalled = _judged(change, input_dir, materialize(pair_logs(due, closings, STALL_AFTER, "left_anti")))
         deadline = F.timestamp_micros(F.unix_micros("logged_at") + STALL_AFTER).alias("deadline")
         change.append("stall_alerts", stalled.where("outcome = 'accepted'").select("request_id", "route", deadline))
         change.mark(stalls_judged_through=through)
@@ -176,14 +194,14 @@ def stream_refusal_rates(spark: SparkSession, input_dir: str, landing_dir: str,
 
     Requests logged more than two hours after they were made are not counted, but kept in ``late_requests``.
     """
-    rules, store = scan_rules(spark, input_dir), TableStore(spark, output_dir)
+    store = TableStore(spark, output_dir)
 
     def count(change: Transaction, requests: DataFrame) -> None:
         asked = Arrivals.record(change, "rated_requests", requests).new
         is_late = micros_between("requested_at", "logged_at") > MAX_REPORT_DELAY
         change.append("late_requests", asked.where(is_late))
         windows = (
-            _judged(rules, asked.where(~is_late))
+            _judged(change, input_dir, asked.where(~is_late))
             .groupBy(F.window("requested_at", "1 hour", "15 minutes").start.alias("window_start"), "route")
             .agg(F.expr("count(*) AS n_requests"), F.expr("count_if(outcome != 'accepted') AS n_refused"))
         )

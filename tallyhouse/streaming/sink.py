@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import folders
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.sources.scratch import materialize_measured, temporary_tables
 from tallyhouse.sources.store import TableStore, Transaction
 
 
@@ -25,10 +25,11 @@ def drain(
 
     The stream resumes from its checkpoint in the store's folder. A batch's number is committed with
     its writes, so a batch that Spark replays after a failure is recognised and changes nothing.
-    ``after_commit`` runs after every batch, replayed or not.
+    ``after_commit`` runs after every batch, replayed or not. A batch's scratch tables go when it ends.
     """
     mark, checkpoint = f"stream_{name}", f"{store.root}/_progress/{name}"
 
+    @temporary_tables()
     def commit(batch: DataFrame, number: int) -> None:
         # Stateful operators must run once per batch, even on a replay. Reading their output back in the
         # caller's session also restores adaptive execution, which is off inside a stateful stream.
