@@ -174,15 +174,16 @@ def hierarchy_branch(master: DataFrame, chosen: DataFrame) -> DataFrame:
         level = pairs.where(is_open)
 
 
-def relatives(closure: DataFrame, code_id: int | None) -> DataFrame:
-    """(relation, code_id, distance) for a code itself, all 'below' it and all 'above'; no rows for an unknown one."""
-    opened = F.lit(code_id).cast("bigint")
-    trail = closure.where(F.col("descendant") == opened)
+def relatives(branch: DataFrame, trail: DataFrame) -> DataFrame:
+    """(relation, code_id, distance) for a code itself, all 'below' it and all 'above'; no rows for an unknown one.
+
+    ``branch`` holds the closure rows in which the code is the ancestor, and ``trail`` those in which it descends.
+    """
     listed = (
         trail.where("depth = 0")
         .selectExpr("'self' AS relation", "descendant AS code_id", "0 AS distance")
         .union(trail.selectExpr("'above'", "ancestor", "depth + 1"))
-        .union(closure.where(F.col("ancestor") == opened).selectExpr("'below'", "descendant", "depth + 1"))
+        .union(branch.selectExpr("'below'", "descendant", "depth + 1"))
     )
     # The roots' marker and unknown parents have descendants too, but are no codes.
     return listed.limit(0) if trail.isEmpty() else listed

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import hierarchy
+from tallyhouse.operators.skew import near_ids
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import scan_table, scan_tables
+from tallyhouse.sources.tables import scan_table, scan_tables, stored_bytes
+
+# The same pairs twice: to look down from a code, and to look up from it.
+BRANCHES, TRAILS = KeyedTable("closure", "ancestor"), KeyedTable("closure_by_descendant", "descendant")
 
 
 def hierarchy_roots(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -18,28 +24,37 @@ def hierarchy_roots(spark: SparkSession, input_dir: str) -> DataFrame:
 def hierarchy_closure(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every ancestor and descendant pair as the table ``closure``, so that showing a branch is one look-up.
 
-    Fails before it writes anything if a depth exceeds 100.
+    ``closure_by_descendant`` does the same for the trail above a code. Fails before it writes anything if a depth
+    exceeds 100.
     """
-    closure = hierarchy.hierarchy_closure(scan_table(spark, input_dir, "code_master"))
-    store = TableStore(spark, output_dir)
+    master, store = scan_table(spark, input_dir, "code_master"), TableStore(spark, output_dir)
+    closure = hierarchy.hierarchy_closure(master)
     with store.transaction() as change:
-        change.replace("closure", closure.sortWithinPartitions("ancestor"))
-    return store.read("closure")
+        for table in (BRANCHES, TRAILS):
+            table.replace(change, closure, stored_bytes(master))
+    return BRANCHES.read(store.snapshot())
 
 
 def browse_branch(spark: SparkSession, input_dir: str, output_dir: str, code_id: int | None) -> DataFrame:
     """Open one code: list it, its whole branch and the trail above it from the closure stored in ``output_dir``."""
-    listed = hierarchy.relatives(TableStore(spark, output_dir).read("closure"), code_id)
-    described = listed.join(scan_table(spark, input_dir, "code_master"), "code_id")
+    state, opened = TableStore(spark, output_dir).snapshot(), F.lit(code_id).cast("bigint")
+    key = spark.range(1, numPartitions=1).select(opened.alias("ancestor"), opened.alias("descendant"))
+    listed = hierarchy.relatives(BRANCHES.look_up(state, key), TRAILS.look_up(state, key))
+    described = listed.join(scan_table(spark, input_dir, "code_master").where(near_ids(listed, "code_id")), "code_id")
     return described.select(*listed.columns, "parent_id", "description", "is_taxable")
 
 
 def edit_closure(store: TableStore, edits: DataFrame) -> DataFrame:
-    """Apply edits (code_id, parent_id, deleted) to a stored closure in one commit. Returns the rows that changed."""
+    """Apply edits (code_id, parent_id, deleted) to a stored closure in one commit. Returns the rows that changed.
+
+    Only the buckets that hold such rows are written again.
+    """
     with store.transaction() as change:
-        closure = change.before.read("closure")
-        changes = materialize(hierarchy.closure_changes(closure, edits))
-        change.replace("closure", hierarchy.apply_closure_changes(closure, changes).sortWithinPartitions("ancestor"))
+        state = change.before
+        changes = materialize(hierarchy.closure_changes(TRAILS.read(state), edits))
+        for table in (BRANCHES, TRAILS):
+            buckets = table.buckets_of(state, changes)
+            table.rewrite(change, hierarchy.apply_closure_changes(table.read(state, buckets), changes), buckets)
     return changes
 
 

@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.operators import hierarchy
 from tallyhouse.plans import documents, trees, trees_sql
 from tallyhouse.sources.store import TableStore
-from tests.support import assert_matches_sql, frame, tuples, write_tables
+from tests.support import assert_matches_sql, frame, scanned, tuples, write_tables
 
 
 def chain(length: int) -> list[tuple]:
@@ -72,8 +72,9 @@ def test_an_edited_closure_equals_one_built_afresh(spark, odd_dir, odd_rows, tmp
         rows = [(code, *edit) for code, edit in edits.items()]
         changes = trees.edit_closure(store, frame(spark, rows, "code_id bigint, parent_id bigint, deleted boolean"))
         after = plain_closure(parents)
-        stored = tuples(store.read("closure"))
-        assert (len(stored), set(stored)) == (len(after), after)
+        for table in (trees.BRANCHES, trees.TRAILS):
+            stored = tuples(table.read(store.snapshot()))
+            assert (len(stored), set(stored)) == (len(after), after)
         expected = {("inserted" if pair in after else "deleted", *pair) for pair in before ^ after}
         assert set(tuples(changes)) == expected
 
@@ -101,3 +102,19 @@ def test_browsing_lists_only_codes_and_reads_only_the_stored_closure(spark, tmp_
     assert opened(9) == [("above", 9, 1), ("below", 9, 1), ("self", 9, 0)]
     assert opened(0) == opened(77) == opened(None) == []
     assert store.snapshot().version == 1
+
+
+def test_opening_a_code_reads_one_file_each_way_and_an_edit_leaves_other_buckets(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", {"code_master": [(code, code // 4) for code in range(1, 2000)]})
+    store = TableStore(spark, str(tmp_path / "out"))
+    closure = trees.hierarchy_closure(spark, folder, store.root)
+    opened = trees.browse_branch(spark, folder, store.root, 100)
+    assert opened.count() == 1 + 3 + 4 + 16
+    for table in ("closure", "closure_by_descendant"):
+        assert len(store.read(table).inputFiles()) >= 8
+        assert sum(f"/{table}/" in file for file in opened.inputFiles()) == 1
+    assert scanned(opened, "closure")["rows"] < closure.count() / 3
+
+    before = set(store.read("closure_by_descendant").inputFiles())
+    trees.edit_closure(store, frame(spark, [(1999, 7, False)], "code_id bigint, parent_id bigint, deleted boolean"))
+    assert len(before - set(store.read("closure_by_descendant").inputFiles())) == 1
