@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # English words that are neither indexed nor searched for.
 STOP_WORDS = "a an and are as at be by for from in is it of on or other than that the this to with".split()
 
-_WORD_CHARACTER = r"[\p{L}\p{N}]"
+# Naming a-z first spares most letters the much slower look-up of their Unicode category.
+_WORD_CHARACTER = r"[a-z\p{L}\p{N}]"
 _WORD = rf"(?<!{_WORD_CHARACTER})(?!(?:{'|'.join(STOP_WORDS)})(?!{_WORD_CHARACTER})){_WORD_CHARACTER}+"
 
 

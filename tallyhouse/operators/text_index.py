@@ -1,17 +1,26 @@
-"""The inverted index: a table of postings (term, <key>, tf, doc_len)."""
+"""The inverted index: a table of postings (term, <key>, tf, doc_len).
+
+Postings *with lengths* also have one row for each document with terms: under the empty term, with its length as ``tf``.
+"""
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import singular, terms, words
 from tallyhouse.operators.skew import attach
 from tallyhouse.sources.scratch import materialize
 
+IS_LENGTH = "(term = '')"
+# The postings from which the bounds of ranges are chosen: this many per range, within these limits.
+_DRAWN_PER_RANGE, _MIN_DRAWN, _MAX_DRAWN = 100, 10_000, 1_000_000
+
 
 @dataclass(frozen=True)
 class TextIndex:
@@ -31,16 +40,17 @@ class TextIndex:
     @classmethod
     def of_documents(cls, documents: DataFrame, key: str, column: str, only: DataFrame | None = None) -> TextIndex:
         """``build_text_index`` in scratch space, for searches that need no stored index."""
-        return cls.measure(materialize(build_text_index(documents, key, column, only)), key)
+        rows, totals = totalled(build_text_index(documents, key, column, only))
+        return cls(materialize(rows.where(f"NOT {IS_LENGTH}")), key, totals.get["n_docs"], totals.get["total_len"])
 
     @property
     def avg_len(self) -> float:
         """The mean document length in terms; 1 for an empty index."""
         return self.total_len / self.n_docs if self.n_docs else 1.0
 
-    def idf(self, df: Column) -> Column:
-        """The never-negative BM25 weight of a term that ``df`` documents have."""
-        return F.log(1 + (self.n_docs - df + 0.5) / (df + 0.5))
+    def idf(self, df: str) -> str:
+        """The never-negative BM25 weight of a term that ``df`` documents have, both as SQL."""
+        return f"ln(1 + ({self.n_docs} - {df} + 0.5D) / ({df} + 0.5D))"
 
 
 def _explode(rows: DataFrame, keys: Sequence[Column | str], array: Column | str, name: str) -> DataFrame:
@@ -60,21 +70,23 @@ def distinct_terms(rows: DataFrame, keys: Sequence[str], column: str) -> DataFra
 
 
 def build_text_index(documents: DataFrame, key: str, column: str, only: DataFrame | None = None) -> DataFrame:
-    """The postings of documents that are one row each.
+    """The postings, with lengths, of documents that are one row each; of all terms, or ``only`` of some written ones.
 
-    The texts are shuffled by key before they are split, and counting needs no further shuffle. If
-    ``only`` some terms will be searched for, all others are counted together under the empty term.
+    The texts are shuffled by key before they are split, and counting needs no further shuffle.
     """
     split = documents.repartition(key).select(key, words(F.col(column)).alias("words"))
-    found = _explode(split.selectExpr("*", "bigint(size(words)) AS doc_len"), [key, "doc_len"], "words", "word")
+    sized = split.selectExpr("*", "bigint(size(words)) AS doc_len")
+    found = _explode(sized, [key, "doc_len"], F.expr("if(doc_len > 0, words || array(''), NULL)"), "word")
     found = found.withColumn("term", singular(F.col("word")))
     if only is not None:
-        wanted = materialize(only.selectExpr("term", "true AS wanted").distinct())
-        found = found.join(wanted, "term", "left").withColumn("term", F.expr("if(wanted, term, '')"))
-    return found.groupBy(key, "doc_len", "term").agg(F.count("*").alias("tf")).select("term", key, "tf", "doc_len")
+        found = found.join(only.selectExpr("explode(array(term, '')) AS term").distinct(), "term", "left_semi")
+    counts = found.groupBy(key, "doc_len", "term").agg(F.count("*").alias("tf"))
+    return counts.selectExpr("term", key, f"if({IS_LENGTH}, doc_len, tf) AS tf", "doc_len")
 
 
-def index_parts(parts: DataFrame, key: str, column: str, counted: DataFrame | None = None) -> DataFrame:
+def index_parts(
+    parts: DataFrame, key: str, column: str, counted: DataFrame | None = None, with_lengths: bool = False
+) -> DataFrame:
     """The postings of documents that come in any number of parts, cut between words.
 
     ``counted`` holds postings of earlier parts, to add to. A document's parts are counted where they
@@ -85,15 +97,49 @@ def index_parts(parts: DataFrame, key: str, column: str, counted: DataFrame | No
         counts = counts.unionByName(counted.select(key, "term", "tf"))
     counts = counts.groupBy(key, "term").agg(F.sum("tf").alias("tf"))
     lengths = counts.groupBy(key).agg(F.sum("tf").alias("doc_len"))
-    return attach(counts, lengths, key).select("term", key, "tf", "doc_len")
+    postings = attach(counts, lengths, key).select("term", key, "tf", "doc_len")
+    if with_lengths:
+        # With the filter that the join implies, both branches read the same shuffle.
+        return postings.union(lengths.where(F.col(key).isNotNull()).selectExpr("''", key, "doc_len", "doc_len"))
+    return postings
 
 
-def posting_changes(withdrawn: DataFrame | None, parts: DataFrame, key: str, column: str) -> DataFrame:
-    """(term, <key>, tf): by how much counts change if ``withdrawn`` postings go and the text of ``parts`` is added."""
-    counts = document_terms(parts, [key], column).withColumn("tf", F.lit(1).cast("bigint"))
-    if withdrawn is not None:
-        counts = counts.unionByName(withdrawn.selectExpr(key, "term", "-tf AS tf"))
-    return net_counts(counts, ["term", key], "tf")
+def totalled(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """Postings with lengths that count ``n_rows``, ``n_docs`` and ``total_len`` while they are written."""
+    totals = Observation()
+    lengths = f"count_if({IS_LENGTH}) AS n_docs", f"coalesce(sum(if({IS_LENGTH}, tf, 0)), 0) AS total_len"
+    return rows.observe(totals, F.expr("count(*) AS n_rows"), *map(F.expr, lengths)), totals
+
+
+def term_bounds(sample: DataFrame, key: str, n_ranges: int) -> list[str]:
+    """The terms that cut postings into equal ranges, from their counts in a ``sample``. A very common one repeats."""
+    n_drawn = min(max(_DRAWN_PER_RANGE * n_ranges, _MIN_DRAWN), _MAX_DRAWN)
+    counts = sorted(sample.orderBy(F.xxhash64("term", key)).limit(n_drawn).groupBy("term").count().collect())
+    ends = list(accumulate(count for _, count in counts))
+    return [counts[bisect(ends, ends[-1] * cut // n_ranges)].term for cut in range(1, n_ranges) if counts]
+
+
+def in_term_ranges(postings: DataFrame, key: str, bounds: Sequence[str]) -> DataFrame:
+    """Shuffle postings into the ranges between ``bounds``. A bound's own rows are shared by the ranges that it touches.
+
+    Spark's range partitioning would compute the postings twice, to draw its own sample first.
+    """
+    # Terms hold only letters and digits. Two binary searches count the bounds below a term, and those up to it.
+    listed, rows = f"split('{' '.join(bounds)}', ' ')", postings.selectExpr("*", "0 AS _first", "0 AS _last")
+    for stride in (1 << bit for bit in reversed(range(len(bounds).bit_length()))):
+        steps = (
+            f"{name} + if(get({listed}, {name} + {stride - 1}) {test} term, {stride}, 0) AS {name}"
+            for name, test in (("_first", "<"), ("_last", "<="))
+        )
+        rows = rows.selectExpr(*postings.columns, *steps)
+    rows = rows.selectExpr(*postings.columns, f"_first + pmod(hash({key}), _last - _first + 1) AS _range")
+    return rows.repartitionById(len(bounds) + 1, "_range").drop("_range")
+
+
+def posting_changes(parts: DataFrame, key: str, column: str) -> DataFrame:
+    """(term, <key>, tf): how the counts change if texts with ``sign`` 1 are added and those with -1 withdrawn."""
+    signed = document_terms(parts, [key, "sign"], column).withColumnRenamed("sign", "tf")
+    return net_counts(signed, ["term", key], "tf")
 
 
 def net_counts(changes: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -106,4 +152,4 @@ def term_statistics(index: TextIndex) -> DataFrame:
     vocabulary = index.postings.groupBy("term").agg(
         F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.max("tf").alias("max_tf")
     )
-    return vocabulary.withColumn("idf", index.idf(F.col("df")))
+    return vocabulary.withColumn("idf", F.expr(index.idf("df")))

@@ -6,20 +6,22 @@ Tables:
     (code_id, id, description). A document is its opening text, which has a null ``id``, followed by
     the customer descriptions appended to it, under their history ids. Appending therefore writes
     only the new text, and no job needs a busy code's whole document in one place.
-``document_changes``
-    (version, code_id, action) for every document that was inserted, overwritten or deleted.
+``part_changes``
+    The parts that edits added or removed since the index was last refreshed, with a ``sign`` of 1 or -1.
 ``queue``, ``history``, ``quarantine``
     Descriptions that wait, that were accepted, and that were rejected with a ``reason``.
 ``receipts``
     The queue ids already handled, so that a row that is sent again counts once, however late.
 ``source_digests``
     A hash of each input document as last taken in, by which later edits of the input are noticed.
-``postings``, ``posting_changes``, ``length_changes``
-    The full-text index as last built from scratch, and the signed changes to term counts and document lengths
-    that add up to the current one. It lags behind the documents until ``refresh_index`` runs.
+``tracked_changes``
+    What each run of ``track_source`` picked up.
 
-Marks: ``changed_in`` is the last version in ``document_changes``, and ``appended_through`` the last
-history id appended. ``indexed`` holds both as they were when the index was last refreshed.
+Parts and digests lie in buckets of codes, and an edit rewrites only its own. The tables of ``stored_index`` lag behind
+the documents until ``refresh_index`` runs.
+
+Marks: ``appended_through`` is the last history id appended, and ``indexed`` holds it as it was when the index was last
+refreshed. ``is_edited`` says that ``part_changes`` has rows which the index has not seen.
 """
 
 from __future__ import annotations
@@ -27,42 +29,44 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import descriptions, text_index
 from tallyhouse.operators.skew import attach, near_ids
 from tallyhouse.operators.text_index import TextIndex
-from tallyhouse.sources.scratch import materialize, materialize_measured, release
+from tallyhouse.plans import stored_index
+from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.scratch import materialize, materialize_measured, temporary_tables
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
+from tallyhouse.sources.tables import stored_bytes
 
 log = logging.getLogger(__name__)
 
+PARTS, DIGESTS = KeyedTable("document_parts", "code_id"), KeyedTable("source_digests", "code_id")
+
 
 def _as_opening_parts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("code_id", "bigint(NULL) AS id", "description")
 
 
 def _opening_texts(state: Snapshot) -> DataFrame:
-    return state.read("document_parts").where("id IS NULL")
+    return PARTS.read(state).where("id IS NULL")
 
 
 def _appended_texts(state: Snapshot, after: int | None = None) -> DataFrame:
-    return state.read("document_parts").where("id IS NOT NULL" if after is None else f"id > {after}")
-
+    return PARTS.read(state).where("id IS NOT NULL" if after is None else f"id > {after}")
 
-def _replaced_codes(state: Snapshot) -> DataFrame | None:
-    """The codes whose documents were inserted, overwritten or deleted since the last indexing, if there are any."""
-    changed_in = state.marks["indexed"]["changed_in"]
-    if state.marks.get("changed_in", 0) == changed_in:
-        return None
-    return state.read("document_changes").where(F.col("version") > changed_in).select("code_id")
 
-
-def _term_counts(state: Snapshot) -> DataFrame:
-    """Signed rows (term, code_id, tf) that add up to the index."""
-    built = state.read("postings").drop("doc_len")
-    return built.unionByName(state.read("posting_changes")) if state.marks["index_is_amended"] else built
+def _unindexed_parts(state: Snapshot) -> DataFrame:
+    """The texts (code_id, description, sign) that the index has yet to count in or out."""
+    through = state.marks["indexed"]["through"]
+    has_grown = F.lit(through != state.marks.get("appended_through"))
+    parts = _appended_texts(state, after=through).where(has_grown).withColumn("sign", F.lit(1))
+    if state.marks.get("is_edited"):
+        # A text that was appended and removed again since then was never counted.
+        parts = parts.unionByName(state.read("part_changes").where(F.col("id").isNull() | (F.col("id") <= through)))
+    return parts
 
 
 def _digests(documents: DataFrame) -> DataFrame:
@@ -74,6 +78,67 @@ def _unseen(rows: DataFrame, state: Snapshot, *tables: str) -> DataFrame:
     return rows.join(reduce(DataFrame.union, stored).where(near_ids(rows, "id")), "id", "left_anti") if stored else rows
 
 
+def _apply(change: Transaction, edits: DataFrame, keep_appended: bool = False) -> DataFrame:
+    """Carry out edits (code_id, description, action) on the buckets that they touch. Returns them, written."""
+    state = change.before
+    edits, buckets = PARTS.locate(state, edits)
+    if not buckets:
+        return edits
+    parts = PARTS.read(state, buckets).join(edits.select("code_id", "action"), "code_id", "left")
+    stays = F.expr(f"action IS NULL OR ({keep_appended} AND action != 'deleted' AND id IS NOT NULL)")
+    opening = _as_opening_parts(edits.where("action != 'deleted'"))
+    PARTS.rewrite(change, parts.where(stays).drop("action").unionByName(opening), buckets)
+    if state.marks.get("indexed"):
+        removed = parts.where(~stays).drop("action").withColumn("sign", F.lit(-1))
+        write = change.append if state.marks.get("is_edited") else change.replace
+        write("part_changes", removed.unionByName(opening.withColumn("sign", F.lit(1))))
+        change.mark(is_edited=True)
+    return edits
+
+
+def _follow(change: Transaction, documents: DataFrame) -> DataFrame:
+    """Take in what changed in the input's ``documents``. Returns the edits (code_id, description, action)."""
+    state = change.before
+    if DIGESTS.name not in state:
+        DIGESTS.replace(change, _digests(documents), stored_bytes(documents))
+        inserted = documents.selectExpr("code_id", "description", "'inserted' AS action")
+        if PARTS.name in state:
+            # Documents that were rebuilt from the history stay. Only later edits of the input will count.
+            return inserted.limit(0)
+        PARTS.replace(change, _as_opening_parts(documents), stored_bytes(documents))
+        return inserted
+
+    differing = descriptions.document_changes(DIGESTS.read(state), _digests(documents)).drop("description")
+    differing, buckets = DIGESTS.locate(state, differing)
+    edits = differing.join(documents, "code_id", "left")
+    if not buckets:
+        return edits.limit(0)
+    edits = _apply(change, edits, keep_appended=True)
+    unchanged = DIGESTS.read(state, buckets).join(edits, "code_id", "left_anti")
+    DIGESTS.rewrite(change, unchanged.unionByName(_digests(edits.where("action != 'deleted'"))), buckets)
+    return edits
+
+
+def _refresh_index(change: Transaction, from_scratch: bool = False) -> DataFrame | None:
+    """Index the documents as ``change`` leaves them. If that amends the index, returns how its counts change."""
+    state = change.staged()
+    current = {"through": state.marks.get("appended_through")}
+    change.mark(indexed=current, is_edited=False)
+    if from_scratch or not state.marks.get("indexed"):
+        stored_index.build(change, PARTS.read(state), is_one_part_each=current["through"] is None)
+    elif state.marks["indexed"] != current or state.marks["is_edited"]:
+        return stored_index.amend(change, _unindexed_parts(state))
+    return None
+
+
+def _term_turnover(state: Snapshot, changes: DataFrame) -> dict[str, DataFrame]:
+    """Those of the ``changes`` to counts by which a document gains a term, and those by which it loses one."""
+    parts = PARTS.read(state, PARTS.buckets_of(state, changes)).join(changes, "code_id", "left_semi")
+    counts = text_index.document_terms(parts, ["code_id"], "description").groupBy("term", "code_id").count()
+    outcomes = materialize(changes.join(counts, ["term", "code_id"], "left"))
+    return {"n_added": outcomes.where("count = tf"), "n_removed": outcomes.where("count IS NULL")}
+
+
 def with_row_counts(rows: DataFrame, **tables: DataFrame) -> DataFrame:
     """Add one column per keyword: the number of rows that its table has for the row's code."""
     for column, table in tables.items():
@@ -93,9 +158,8 @@ class CodeCatalog:
         """Take in opening ``documents`` and ``history`` unless they are stored already, and all new ``queue`` rows."""
         with self.store.transaction() as change:
             state = change.before
-            if documents is not None and "document_parts" not in state:
-                change.replace("document_parts", _as_opening_parts(documents))
-                change.replace("source_digests", _digests(documents))
+            if documents is not None and PARTS.name not in state:
+                _follow(change, documents)
             if queue is not None:
                 arrived = _unseen(queue, state, "receipts", "queue")
                 if "queue" not in state or not arrived.isEmpty():
@@ -107,14 +171,42 @@ class CodeCatalog:
 
     def follow_source(self, documents: DataFrame) -> None:
         """Take in what changed in the input's ``documents`` since they were last seen. Appended text is kept."""
-        if "source_digests" not in self.store.snapshot():
-            return self.load(documents)
-        with self.store.transaction() as change:
-            edits = descriptions.document_changes(change.before.read("source_digests"), _digests(documents))
-            edits = materialize(edits.drop("description"))
-            if not edits.isEmpty():
-                self._apply(change, edits.join(documents, "code_id", "left"), keep_appended=True)
-                change.replace("source_digests", _digests(documents))
+        with temporary_tables(), self.store.transaction() as change:
+            _follow(change, documents)
+
+    def index_source(self, documents: DataFrame, from_scratch: bool = False) -> None:
+        """``follow_source`` and ``refresh_index`` in one commit."""
+        with temporary_tables(), self.store.transaction() as change:
+            _follow(change, documents)
+            if PARTS.name in change.before:
+                _refresh_index(change, from_scratch)
+            else:
+                # The first copy equals the input, so the index need not wait for it.
+                stored_index.build(change, documents, is_one_part_each=True)
+                change.mark(indexed={"through": None}, is_edited=False)
+
+    def track_source(self, documents: DataFrame) -> None:
+        """One run that follows the input, updates the index and adds to ``tracked_changes``, all in one commit.
+
+        A run that finds no change only takes its number.
+        """
+        if PARTS.name in self.store.snapshot():
+            # Whatever other jobs left unindexed is not this run's news.
+            self.refresh_index()
+        with temporary_tables(), self.store.transaction() as change:
+            run = change.before.marks.get("tracked_runs", 0) + 1
+            change.mark(tracked_runs=run)
+            edits = _follow(change, documents).selectExpr("code_id", "replace(action, 'updated', 'changed') AS change")
+            changes, state = _refresh_index(change), change.staged()
+            if changes is not None:
+                turnover = _term_turnover(state, changes)
+            elif run == 1:
+                postings = stored_index.read_index(state).postings
+                turnover = {"n_added": postings, "n_removed": postings.limit(0)}
+            else:
+                return
+            report = with_row_counts(stored_index.with_lengths(state, edits), **turnover)
+            change.append("tracked_changes", report.selectExpr(f"{run} AS run", *edits.columns, *turnover, "doc_len"))
 
     def documents(self, only: DataFrame | None = None, counted_after: int | None = None) -> DataFrame:
         """Whole documents (code_id, description, n_rows), of all codes or ``only`` some.
@@ -122,9 +214,11 @@ class CodeCatalog:
         ``n_rows`` counts the appended rows, or those with a history id above ``counted_after``.
         """
         state = self.store.snapshot()
-        opening, appended = _opening_texts(state), _appended_texts(state)
-        if only is not None:
-            opening, appended = (parts.join(only, "code_id", "left_semi") for parts in (opening, appended))
+        if only is None:
+            parts = PARTS.read(state)
+        else:
+            parts = PARTS.read(state, PARTS.buckets_of(state, only)).join(only, "code_id", "left_semi")
+        opening, appended = parts.where("id IS NULL"), parts.where("id IS NOT NULL")
         if state.marks.get("appended_through") is None:
             return opening.selectExpr("code_id", "description", "0L AS n_rows")
         whole = descriptions.append_descriptions(opening, descriptions.concat_descriptions(appended))
@@ -135,17 +229,11 @@ class CodeCatalog:
     def document_lengths(self) -> DataFrame:
         """(code_id, n_chars) without putting any document together; null for a null document."""
         n_chars = "sum(if(id IS NULL, length(description), coalesce(length(description) + 1, 0))) AS n_chars"
-        return self.store.read("document_parts").groupBy("code_id").agg(F.expr(n_chars))
+        return PARTS.read(self.store.snapshot()).groupBy("code_id").agg(F.expr(n_chars))
 
     def index(self) -> TextIndex:
         """The index as last refreshed. A filter on its terms reaches the files."""
-        state = self.store.snapshot()
-        postings = state.read("postings")
-        if state.marks["index_is_amended"]:
-            lengths = text_index.net_counts(state.read("length_changes"), ["code_id"], "doc_len")
-            counts = text_index.net_counts(_term_counts(state), ["term", "code_id"], "tf")
-            postings = attach(counts, lengths, "code_id").select(postings.columns)
-        return TextIndex(postings, "code_id", *state.marks["index_totals"])
+        return stored_index.read_index(self.store.snapshot())
 
     @property
     def indexed_through(self) -> int | None:
@@ -154,10 +242,8 @@ class CodeCatalog:
 
     def stale_codes(self) -> DataFrame:
         """The codes whose documents were inserted, changed or deleted since the index was last refreshed."""
-        state = self.store.snapshot()
-        grown = _appended_texts(state, after=self.indexed_through).where("description IS NOT NULL").select("code_id")
-        replaced = _replaced_codes(state)
-        return (grown if replaced is None else grown.union(replaced)).distinct()
+        parts = _unindexed_parts(self.store.snapshot())
+        return parts.where("id IS NULL OR description IS NOT NULL").select("code_id").distinct()
 
     @property
     def is_seeded(self) -> bool:
@@ -169,12 +255,12 @@ class CodeCatalog:
         with self.store.transaction() as change:
             merged = descriptions.merge_taxable(_opening_texts(change.before), paths)
             change.mark(seeded=True)
-            return self._apply(change, merged.where("action != 'kept'"))
+            return _apply(change, merged.where("action != 'kept'")).drop("description")
 
     def replace_documents(self, documents: DataFrame) -> DataFrame:
         """Make the stored documents equal these. Returns (code_id, action) for the ones that differed."""
         with self.store.transaction() as change:
-            return self._apply(change, descriptions.document_changes(self.documents(), documents))
+            return _apply(change, descriptions.document_changes(self.documents(), documents)).drop("description")
 
     def follow_master(self, master: DataFrame) -> None:
         """Delete the documents of retired codes, and give each taxable code without one its own description."""
@@ -182,27 +268,15 @@ class CodeCatalog:
             opening = _opening_texts(change.before)
             retired = opening.join(master, "code_id", "left_anti").drop("id").withColumn("action", F.lit("deleted"))
             new = master.where("is_taxable").join(opening, "code_id", "left_anti")
-            edits = materialize(retired.unionByName(new.selectExpr("code_id", "description", "'inserted' AS action")))
-            if not edits.isEmpty():
-                self._apply(change, edits)
-
-    @staticmethod
-    def _apply(change: Transaction, changes: DataFrame, keep_appended: bool = False) -> DataFrame:
-        changes, version = materialize(changes), change.before.version + 1
-        parts = change.before.read("document_parts").join(changes.select("code_id", "action"), "code_id", "left")
-        is_spared = F.lit(keep_appended) & F.expr("action = 'updated' AND id IS NOT NULL")
-        kept = parts.where(F.col("action").isNull() | is_spared).drop("action")
-        change.replace("document_parts", kept.unionByName(_as_opening_parts(changes.where("action != 'deleted'"))))
-        change.append("document_changes", changes.selectExpr(f"{version}L AS version", "code_id", "action"))
-        change.mark(changed_in=version)
-        return changes.select("code_id", "action")
+            _apply(change, retired.unionByName(new.selectExpr("code_id", "description", "'inserted' AS action")))
 
     def rebuild(self, paths: DataFrame) -> None:
         """Start the documents afresh from ``path_descriptions``, and append each code's whole history again."""
         taxable = _as_opening_parts(paths.where("is_taxable"))
         with self.store.transaction() as change:
-            archived = attach(change.before.read("history"), taxable.select("code_id"), "code_id", "left_semi")
-            change.replace("document_parts", taxable.unionByName(archived))
+            history = change.before.read("history")
+            archived = attach(history, taxable.select("code_id"), "code_id", "left_semi")
+            PARTS.replace(change, taxable.unionByName(archived), stored_bytes(history))
             change.mark(seeded=True, appended_through=change.before.marks["last_history_id"], indexed=None)
 
     def fold_queue(self, master: DataFrame, cutoff: int) -> None:
@@ -232,63 +306,19 @@ class CodeCatalog:
         archived = archived.drop("queue_id")
         change.append("history", archived)
         change.mark(last_history_id=last_id)
-        if "document_parts" in state:
-            change.append("document_parts", archived.join(_opening_texts(state), "code_id", "left_semi"))
+        if PARTS.name in state:
+            PARTS.append(change, archived.join(_opening_texts(state), "code_id", "left_semi"))
             change.mark(appended_through=last_id)
         return measured["n_rows"]
 
     def refresh_index(self, from_scratch: bool = False) -> None:
         """Bring the index up to date.
 
-        Only text that the index has not seen is split, and only changes are written. Building it
-        ``from_scratch`` now and then folds those in, which spares searches their summing. It also spends a
-        shuffle on giving each file a range of terms, so that a search reads rows from only a few files.
+        Only the text that came or went since the last time is split, and only changes are written, unless the index
+        is built ``from_scratch``.
         """
-        with self.store.transaction() as change:
-            state = change.before
-            indexed = None if from_scratch else state.marks.get("indexed")
-            current = {"changed_in": state.marks.get("changed_in", 0), "through": state.marks.get("appended_through")}
-            if indexed != current:
-                totals = self._build_index(change, from_scratch) if indexed is None else self._amend_index(change)
-                change.mark(indexed=current, index_totals=totals, index_is_amended=indexed is not None)
-
-    @staticmethod
-    def _build_index(change: Transaction, in_ranges: bool) -> list[int]:
-        state = change.before
-        if state.marks.get("appended_through") is None:
-            postings = text_index.build_text_index(_opening_texts(state), "code_id", "description")
-        else:
-            postings = text_index.index_parts(state.read("document_parts"), "code_id", "description")
-        if in_ranges:
-            # Stored first, or sampling for the ranges would split all text twice. Codes divide a very common term.
-            postings = materialize(postings)
-        placed = postings.repartitionByRange("term", "code_id") if in_ranges else postings
-        change.replace("postings", placed.sortWithinPartitions("term"))
-        totals, lengths = Observation(), change.staged().read("postings").select("code_id", "doc_len").distinct()
-        measures = F.expr("count(*) AS n_docs"), F.expr("coalesce(sum(doc_len), 0) AS total_len")
-        change.replace("length_changes", lengths.observe(totals, *measures))
-        change.staged()
-        release(postings)
-        return [totals.get["n_docs"], totals.get["total_len"]]
-
-    @staticmethod
-    def _amend_index(change: Transaction) -> list[int]:
-        state = change.before
-        parts, withdrawn = _appended_texts(state, after=state.marks["indexed"]["through"]), None
-        if (replaced := _replaced_codes(state)) is not None:
-            anew = state.read("document_parts").join(replaced, "code_id", "left_semi")
-            parts = parts.join(replaced, "code_id", "left_anti").unionByName(anew)
-            withdrawn = _term_counts(state).join(replaced, "code_id", "left_semi")
-        changes = materialize(text_index.posting_changes(withdrawn, parts, "code_id", "description"))
-        growth = text_index.net_counts(changes.withColumnRenamed("tf", "doc_len"), ["code_id"], "doc_len")
-        write = change.append if state.marks["index_is_amended"] else change.replace
-        write("posting_changes", changes.sortWithinPartitions("term"))
-        change.append("length_changes", growth)
-
-        before = state.read("length_changes").join(growth, "code_id", "left_semi")
-        touched = growth.join(before.groupBy("code_id").agg(F.sum("doc_len").alias("old")), "code_id", "left").fillna(0)
-        gained = touched.selectExpr("sum(int(old + doc_len > 0) - int(old > 0))", "sum(doc_len)").first()
-        return [total + (gain or 0) for total, gain in zip(state.marks["index_totals"], gained)]
+        with temporary_tables(), self.store.transaction() as change:
+            _refresh_index(change, from_scratch)
 
     def refresh_cycle(self, master: DataFrame, cutoff: int | None = None) -> None:
         """One scheduled run: fold in the queue up to ``cutoff`` (by default all of it), then refresh the index.

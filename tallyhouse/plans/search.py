@@ -19,30 +19,26 @@ def document_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     return text_index.document_terms(scan_table(spark, input_dir, "code_documents"), ["code_id"], "description")
 
 
-def _following_input(spark: SparkSession, input_dir: str, output_dir: str | None) -> CodeCatalog:
-    catalog = open_catalog(spark, input_dir, output_dir)
-    catalog.follow_source(scan_table(spark, input_dir, "code_documents"))
-    return catalog
-
-
 def build_text_index(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the stored full-text index from scratch, ignoring case, accents, plurals and English stop words.
 
     A rerun first takes in the changes to ``code_documents``, and keeps the customer text appended meanwhile.
     """
-    catalog = _following_input(spark, input_dir, output_dir)
-    catalog.refresh_index(from_scratch=True)
+    catalog = open_catalog(spark, input_dir, output_dir)
+    catalog.index_source(scan_table(spark, input_dir, "code_documents"), from_scratch=True)
     return catalog.index().postings
 
 
 def refresh_text_index(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold in the queue, add and delete documents to match ``code_master``, and re-index only what changed.
 
-    Returns the index, with ``reindexed`` on the rows of inserted and changed documents.
+    A rerun also takes in the edits made to ``code_documents`` meanwhile. Returns the index, with ``reindexed`` on
+    the rows of the documents that this run inserted or changed.
     """
     master = scan_table(spark, input_dir, "code_master")
     catalog = open_catalog(spark, input_dir, output_dir, "documents", "history", "queue")
     catalog.refresh_index()
+    catalog.follow_source(scan_table(spark, input_dir, "code_documents"))
     catalog.fold_queue(master, descriptions.highest_id(catalog.store.read("queue")) or 0)
     catalog.follow_master(master)
     stale = catalog.stale_codes().withColumn("reindexed", F.lit(True))
@@ -51,6 +47,18 @@ def refresh_text_index(spark: SparkSession, input_dir: str, output_dir: str | No
     return attach(postings, stale, "code_id", "left").selectExpr(*postings.columns, "reindexed IS TRUE AS reindexed")
 
 
+def track_document_changes(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Keep the stored index in step with ``code_documents``, which other writers may edit at will between runs.
+
+    Schedule the same call for every run. It finds the inserted, changed and deleted documents by their digests, and
+    re-indexes only those. Returns what each run so far picked up: the ``change``, how many different terms the
+    document gained and lost, and its length afterwards.
+    """
+    catalog = open_catalog(spark, input_dir, output_dir)
+    catalog.track_source(scan_table(spark, input_dir, "code_documents"))
+    return catalog.store.read("tracked_changes")
+
+
 def term_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the vocabulary with frequencies and weights, to tune the stop list and see what drives ranks."""
     return text_index.term_statistics(scratch_index(spark, input_dir))
@@ -64,8 +72,8 @@ def _answer(catalog: CodeCatalog, searches: DataFrame, master: DataFrame) -> Dat
 
 def search_codes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer all saved searches from the stored index with the best codes, their documents and their tariff system."""
-    catalog = _following_input(spark, input_dir, output_dir)
-    catalog.refresh_index()
+    catalog = open_catalog(spark, input_dir, output_dir)
+    catalog.index_source(scan_table(spark, input_dir, "code_documents"))
     return _answer(catalog, *scan_tables(spark, input_dir, "search_queries", "code_master"))
 
 

@@ -11,6 +11,21 @@ SELECT term, code_id, count(*) AS tf, (sum(count(*)) OVER (PARTITION BY code_id)
 FROM (SELECT code_id, unnest({terms_of("description")}) AS term FROM {documents}) GROUP BY term, code_id"""
 
 
+def changes_between(editions: list[str]) -> str:
+    """What tracking reports if its runs see these tables (code_id, description) one after the other."""
+    seen = (f"SELECT {run} AS run, code_id, description FROM {table}" for run, table in enumerate(editions, 1))
+    return f"""
+WITH editions AS (SELECT *, coalesce({terms_of("description")}, []) AS terms FROM ({" UNION ALL ".join(seen)})),
+earlier AS (SELECT * REPLACE (run + 1 AS run) FROM editions WHERE run < {len(editions)})
+SELECT run, code_id,
+       CASE WHEN e.terms IS NULL THEN 'inserted' WHEN n.terms IS NULL THEN 'deleted' ELSE 'changed' END AS change,
+       len(list_distinct(list_concat(e.terms, n.terms))) - len(list_distinct(coalesce(e.terms, []))) AS n_added,
+       len(list_distinct(list_concat(e.terms, n.terms))) - len(list_distinct(coalesce(n.terms, []))) AS n_removed,
+       coalesce(len(n.terms), 0) AS doc_len
+FROM earlier e FULL JOIN editions n USING (run, code_id)
+WHERE change != 'changed' OR e.description IS DISTINCT FROM n.description"""
+
+
 def _matches_of(documents: str, queries: str = "search_queries") -> str:
     return f"""(
 WITH postings AS ({postings_of(documents)}),

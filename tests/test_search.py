@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +14,16 @@ from tallyhouse.operators import expanded_search, spelling, top_matches
 from tallyhouse.operators import search as ranking
 from tallyhouse.operators.text_index import TextIndex
 from tallyhouse.plans import search, search_sql
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tests.support import assert_matches_sql, frame, tuples, write_tables
 
 
 @pytest.mark.parametrize("k", [1, 3, 50])
-def test_pruning_finds_exactly_the_best_matches(spark, caplog, k):
+def test_pruning_finds_exactly_the_best_matches(spark, caplog, monkeypatch, k):
+    if k == 3:
+        monkeypatch.setattr(top_matches, "MIN_SEED_POSTINGS", 0)
+        monkeypatch.setattr(top_matches, "TERMS_PER_TASK", 100)
     generator, vocabulary = random.Random(11), [f"t{n}" for n in range(60)]
 
     def some_terms(count: int) -> list[str]:
@@ -36,13 +42,45 @@ def test_pruning_finds_exactly_the_best_matches(spark, caplog, k):
 
     pairs = [(query, term) for query, terms in queries.items() for term in terms]
     asked = frame(spark, pairs, "query bigint, term string")
-    rows = [(term, doc, points, base[doc]) for doc, held in docs.items() for term, points in held.items()]
-    weights = frame(spark, rows, "term string, doc bigint, points bigint, base bigint")
+    rows = [(term, doc, points, base[doc], doc // 7) for doc, held in docs.items() for term, points in held.items()]
+    weights = frame(spark, rows, "term string, doc bigint, weight bigint, base bigint, block bigint")
     with caplog.at_level("INFO", "tallyhouse"):
         assert tuples(top_matches.best_matches(asked, weights, k)) == sorted(expected)
     assert "Shared" in caplog.text and "Listing 0" not in caplog.text
 
 
+def test_blocks_that_cannot_reach_the_bar_are_never_listed(spark, caplog):
+    # Both terms weigh 9 somewhere, so only their maxima per block can rule out the other 39 blocks.
+    rows = [(term, doc, 9 if doc < 5 else 1, 0, doc // 5) for doc in range(200) for term in "ab"]
+    weights = frame(spark, rows, "term string, doc bigint, weight bigint, base bigint, block bigint")
+    with caplog.at_level("INFO", "tallyhouse"):
+        best = top_matches.best_matches(frame(spark, [(1, "a"), (1, "b")], "query bigint, term string"), weights, 1)
+    assert tuples(best) == [(1, 0, 18, 1)] and "Listing 10 postings" in caplog.text
+
+
+def test_scoring_the_leaders_first_lists_fewer_postings_for_the_same_hits(spark, medium_dir, caplog, monkeypatch):
+    with caplog.at_level("INFO", top_matches.log.name):
+        search.freetext_top_n(spark, medium_dir)
+        monkeypatch.setattr(top_matches, "MIN_SEED_POSTINGS", 0)
+        assert_matches_sql(search.freetext_top_n(spark, medium_dir), medium_dir, search_sql.FREETEXT_TOP_N)
+    plain, seeded = (record.args[0] for record in caplog.records)
+    assert seeded < 0.75 * plain
+
+
+def test_matches_are_summed_where_their_block_lies(spark, small_dir):
+    plans = []
+
+    def explained(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    with patch.object(top_matches, "materialize", explained):
+        search.freetext_top_n(spark, small_dir)
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", re.sub(r"#\d+L?", "", plans[-1]))
+    assert set(shuffles) == {"tile", "query"} and shuffles.count("query") == 1
+    assert re.search(r"Exchange hashpartitioning\(query.*\n.*WindowGroupLimit", plans[-1])
+
+
 def test_searches_too_many_to_broadcast_give_the_same_hits(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(ranking, "MAX_LISTED_TERMS", 3)
     assert_matches_sql(search.search_codes(spark, odd_dir), odd_dir, search_sql.SEARCH_CODES)
