@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import whole_text
@@ -42,12 +42,31 @@ def thinned(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share)
 
 
-def training_sample(labelled: DataFrame, max_texts: int, max_length: int) -> DataFrame:
-    """For each ``label``, up to ``max_texts`` different non-empty texts of up to ``max_length`` characters.
-
-    A hash of the text decides, so ids, row order and partitioning have no influence, and copies count once.
-    """
+def _drawn_texts(labelled: DataFrame, max_texts: int) -> DataFrame:
     # Thinning first spares the ranking a sort of the whole corpus. Five times the need leaves room for copies.
     drawn = thinned(labelled.select("label", "text", F.xxhash64("text").alias("draw")), 5 * max_texts + 50)
-    cut = drawn.where("text != ''").withColumn("text", F.substring(whole_text("text"), 1, max_length)).distinct()
-    return top_k(cut, ["label"], ["draw"], max_texts).select("label", "text")
+    return drawn.where("text != ''").withColumn("text", whole_text("text"))
+
+
+def training_sample(labelled: DataFrame, max_texts: int, max_length: int, max_total: int | None = None) -> DataFrame:
+    """For each ``label``, up to ``max_texts`` different non-empty texts, cut to ``max_length`` characters.
+
+    This suits labels that hold for any part of a text. The labels share ``max_total`` texts evenly. A hash of the text
+    decides, so ids, row order and partitioning have no influence, and copies count once.
+    """
+    cut = _drawn_texts(labelled, max_texts).withColumn("text", F.substring("text", 1, max_length)).distinct()
+    ranked = top_k(cut, ["label"], ["draw"], max_texts)
+    return (ranked if max_total is None else ranked.orderBy("rank", "label").limit(max_total)).select("label", "text")
+
+
+def whole_text_sample(labelled: DataFrame, max_texts: int, max_chars: int) -> DataFrame:
+    """Like ``training_sample``, for labels that may rest on any one passage: no text is cut; see ``within_budget``."""
+    chosen = top_k(_drawn_texts(labelled, max_texts).distinct(), ["label"], ["draw"], max_texts)
+    return within_budget(chosen, max_chars).select("label", "text")
+
+
+def within_budget(sample: DataFrame, max_chars: int) -> DataFrame:
+    """A bounded ``sample`` without its longest texts, as far as needed to leave each ``label`` ``max_chars``."""
+    shortest_first = Window.partitionBy("label").orderBy(F.length("text"), F.xxhash64("text"))
+    totalled = sample.withColumn("n_chars", F.sum(F.length("text")).over(shortest_first))
+    return totalled.where(F.col("n_chars") <= max_chars).drop("n_chars")

@@ -2,21 +2,41 @@
 
 Many sequences are handled as one: ``form`` gives each word's form, ``first`` marks the words that open a
 sequence, and ``Features`` belong to forms. Arrays of probabilities have one row per label.
+
+Fitting and tagging take a bounded number of labels times words at a time, with the same outcome as all at once.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
+from numpy.typing import ArrayLike
 
-from tallyhouse.llm.words import Features
+from tallyhouse.llm.words import Features, Words
 
 _LANE_LENGTH = 128
+# Labels times characters that are tagged at once, and labels times words that are fitted at once.
+TAGGED_AT_ONCE, FITTED_AT_ONCE = 1 << 23, 1 << 20
+# The most weights that a field may have. With many labels, only the commonest features get any.
+MAX_WEIGHTS = 1 << 21
+
+_BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M}]")
+
+
+class Tagged(NamedTuple):
+    """Some ``words``, each label's ``scores`` for their forms, and its probability at each word, given the text."""
+
+    words: Words
+    scores: np.ndarray
+    marginals: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -37,6 +57,47 @@ class ChainCrf:
         """The probability of each label at each word, given the word's whole sequence."""
         return forward_backward(scores.take(form, axis=1), first, self.transitions)[0]
 
+    def tag(self, texts: Sequence[str], describe: Callable[[Words], Features]) -> Iterator[Tagged]:
+        """All words of ``texts`` in order: short texts many at a time, and a long one in pieces."""
+        size, lengths = TAGGED_AT_ONCE // len(self.transitions), np.array([len(text) for text in texts])
+        long = np.flatnonzero(lengths > size)
+        cuts = np.r_[np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=-1)), long, long + 1, len(texts)]
+        for low, high in pairwise(np.unique(cuts)):
+            if lengths[low] > size:
+                runs = self._tag_in_pieces(texts[low], describe, size)
+            else:
+                runs = [self._tag(Words(texts[low:high]), describe)]
+            for run in runs:
+                run.words.renumber(low, len(texts))
+                yield run
+
+    def _tag(
+        self, words: Words, describe: Callable[[Words], Features], before: ArrayLike = 1, after: ArrayLike = 1
+    ) -> Tagged:
+        """``before`` and ``after`` are the messages that the first and last word get from the rest of their text."""
+        scores = self.form_scores(describe(words), words.n_forms)
+        per_word = scores.take(words.form, axis=1)
+        per_word[:, :1] += np.log(before).reshape(-1, 1)
+        per_word[:, -1:] += np.log(after).reshape(-1, 1)
+        return Tagged(words, scores, forward_backward(per_word, words.first, self.transitions)[0])
+
+    def _tag_in_pieces(self, text: str, describe: Callable[[Words], Features], size: int) -> Iterator[Tagged]:
+        """One sweep backward keeps only the messages between the pieces, and a sweep forward then has all it needs."""
+        cuts, step = [0], np.exp(self.transitions)
+        while gap := _BETWEEN_WORDS.search(text, cuts[-1] + size):
+            cuts.append(gap.start())
+        pieces, after = [], 1
+        for start, end in reversed(list(pairwise([*cuts, len(text)]))):
+            if len((words := Words([text[start:end]])).form):
+                pieces.append((start, end, after))
+                after = step @ self._tag(words, describe, after=after).marginals[:, 0]
+        before = 1
+        for start, end, after in reversed(pieces):
+            tagged = self._tag(Words([text[start:end]]), describe, before, after)
+            before = tagged.marginals[:, -1] / after @ step
+            tagged.words.shift(start, opens_text=start == pieces[-1][0])
+            yield tagged
+
 
 def fit_crf(
     features: Features,
@@ -48,12 +109,14 @@ def fit_crf(
     iterations: int = 30,
 ) -> ChainCrf:
     """Maximize the conditional likelihood of one label per word, less an L2 ``penalty``."""
-    keys, column = np.unique(features.key, return_inverse=True)
-    n_forms = int(features.form.max(initial=-1)) + 1
-    chosen = np.arange(n_labels)[:, None] == labels
-    seen_pairs = chosen[:, :-1].astype(float) @ (chosen[:, 1:] & ~first[1:]).T
+    keys, frequency, column = _commonest(features, np.bincount(form), MAX_WEIGHTS // n_labels)
+    starts = np.flatnonzero(first)
+    cuts = starts[np.diff(starts * n_labels // FITTED_AT_ONCE, prepend=-1) > 0]
+    batches = [_Batch.of(slice(*ends), form, features.form, column) for ends in pairwise([*cuts, len(form)])]
+    follows = np.flatnonzero(~first)
+    seen_pairs = np.bincount(labels[follows - 1] * n_labels + labels[follows], minlength=n_labels**2)
+    seen_pairs = seen_pairs.reshape(n_labels, n_labels)
     # Common and rare features converge together if each is measured in units of its own frequency.
-    frequency = np.bincount(column, np.bincount(form, minlength=n_forms)[features.form], len(keys))
     unit = (np.c_[np.tile(frequency, (n_labels, 1)), seen_pairs] + 10 * penalty) ** -0.5
 
     def unpack(point: np.ndarray) -> list[np.ndarray]:
@@ -61,17 +124,49 @@ def fit_crf(
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, transitions = unpack(point)
-        scores = _sums(weights, column, features.form, n_forms).take(form, axis=1)
-        marginals, pairs, log_partition = forward_backward(scores, first, transitions)
-        excess = np.array([np.bincount(form, row, n_forms) for row in marginals - chosen])
         everything = np.c_[weights, transitions]
-        value = log_partition - (scores * chosen).sum() - (transitions * seen_pairs).sum()
-        slope = np.c_[_sums(excess, features.form, column, len(keys)), pairs - seen_pairs]
-        return value + penalty / 2 * (everything**2).sum(), ((slope + penalty * everything) * unit).ravel()
+        value = penalty / 2 * (everything**2).sum() - (transitions * seen_pairs).sum()
+        slope = penalty * everything
+        slope[:, len(keys) :] -= seen_pairs
+        for batch in batches:
+            scores = _sums(weights, batch.column, batch.owner, batch.n_forms).take(batch.form, axis=1)
+            surplus, pairs, log_partition = forward_backward(scores, first[batch.words], transitions)
+            chosen = labels[batch.words], np.arange(len(batch.form))
+            value += log_partition - scores[chosen].sum()
+            surplus[chosen] -= 1
+            by_form = np.array([np.bincount(batch.form, row, batch.n_forms) for row in surplus])
+            slope += np.c_[_sums(by_form, batch.owner, batch.column, len(keys)), pairs]
+        return value, (slope * unit).ravel()
 
     return ChainCrf(keys, *map(np.ascontiguousarray, unpack(minimize(loss, np.zeros(unit.size), iterations))))
 
 
+def _commonest(features: Features, form_counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of up to ``limit`` commonest features, their frequencies, and each pair's place among them or -1."""
+    keys, column = np.unique(features.key, return_inverse=True)
+    frequency = np.bincount(column, np.r_[form_counts, 0].take(features.form, mode="clip"), len(keys))
+    kept = np.sort(np.argsort(-frequency, kind="stable")[:limit])
+    places = np.full(len(keys), -1)
+    places[kept] = np.arange(len(kept))
+    return keys[kept], frequency[kept], places[column]
+
+
+class _Batch(NamedTuple):
+    """Whole sequences of ``words``. Their forms are numbered anew, and form ``owner[i]`` has feature ``column[i]``."""
+
+    words: slice
+    form: np.ndarray
+    n_forms: int
+    owner: np.ndarray
+    column: np.ndarray
+
+    @classmethod
+    def of(cls, words: slice, form: np.ndarray, owner: np.ndarray, column: np.ndarray) -> _Batch:
+        forms, renumbered = np.unique(form[words], return_inverse=True)
+        is_used = np.isin(owner, forms) & (column >= 0)
+        return cls(words, renumbered, len(forms), np.searchsorted(forms, owner[is_used]), column[is_used])
+
+
 def forward_backward(
     scores: np.ndarray, first: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:

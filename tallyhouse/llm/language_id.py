@@ -7,8 +7,10 @@ the field learns how often a text switches language. A text's language is the on
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -48,20 +50,21 @@ class LanguageModel:
         return map_values(whole_text(text), self._identify, f"struct<lang: string, score: double, spans: {spans}>")
 
     def _identify(self, texts: list[str]) -> list[tuple]:
-        words = Words(texts)
-        scores = self.crf.form_scores(_word_features(words, self.lexicons), words.n_forms)
-        marginals = self.crf.marginals(scores, words.form, words.first)
-        familiar = scores.any(axis=0)[words.form]
-        n_words = words.per_text()
-        shares = (np.array([words.per_text(row * familiar) for row in marginals]) / np.maximum(n_words, 1)).round(6)
-
-        names = (*self.languages, UNDETERMINED)
-        label = np.where(familiar, marginals.argmax(axis=0), len(self.languages))
-        opens = words.first | (np.diff(label, prepend=-1) != 0)
-        stretches = np.c_[words.text[opens], words.start[opens], words.end[np.roll(opens, -1)], label[opens]]
-        spans: list[list] = [[] for _ in texts]
-        for text, start, end, language in stretches.tolist():
-            spans[text].append((start, end, names[language]))
+        names, spans = (*self.languages, UNDETERMINED), [[] for _ in texts]
+        n_words, expected = np.zeros(len(texts)), np.zeros((len(self.languages), len(texts)))
+        for words, scores, marginals in self.crf.tag(texts, partial(_word_features, lexicons=self.lexicons)):
+            familiar = scores.any(axis=0)[words.form]
+            n_words += words.per_text()
+            expected += [words.per_text(row * familiar) for row in marginals]
+
+            label = np.where(familiar, marginals.argmax(axis=0), len(self.languages))
+            opens = words.first | (np.diff(label, prepend=-1) != 0)
+            stretches = np.c_[words.text[opens], words.start[opens], words.end[np.roll(opens, -1)], label[opens]]
+            for text, start, end, language in stretches.tolist():
+                goes_on = spans[text] and spans[text][-1][2] == names[language]
+                spans[text].append((spans[text].pop()[0] if goes_on else start, end, names[language]))
+
+        shares = (expected / np.maximum(n_words, 1)).round(6)
         best = np.where(n_words > 0, shares.argmax(axis=0), len(self.languages))
         return list(zip([names[language] for language in best], shares.max(axis=0).tolist(), spans))
 
@@ -79,17 +82,22 @@ def _word_features(words: Words, lexicons: Sequence[np.ndarray]) -> Features:
     )
 
 
-def train_language_model(docs: DataFrame, max_texts: int = 200, max_length: int = 1500) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, max_texts: int = 200, max_length: int = 1500, max_total: int = 1600
+) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows in which either is null or the text is empty.
 
-    The model is fitted on at most ``max_texts`` texts per language and ``max_length`` characters of each.
-    Without any labelled row, it calls everything ``und``.
+    The model is fitted on at most ``max_texts`` texts per language and ``max_length`` characters of each. Many
+    languages share ``max_total`` texts evenly. Without any labelled row, it calls everything ``und``.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("label"), "text")
-    sample = sorted(training_sample(labelled, max_texts, max_length).collect())
-    languages = tuple(sorted({row.label for row in sample})) or (UNDETERMINED,)
-    words = Words([row.text for row in sample])
-    labels = np.array([languages.index(row.label) for row in sample], int)[words.text]
+    return _fit(sorted(training_sample(labelled, max_texts, max_length, max_total).collect()))
+
+
+def _fit(sample: Sequence[tuple[str, str]]) -> LanguageModel:
+    languages = tuple(sorted({label for label, _ in sample})) or (UNDETERMINED,)
+    words = Words([text for _, text in sample])
+    labels = np.array([languages.index(label) for label, _ in sample], int)[words.text]
 
     spellings = words.spellings().key
     _, once_per_text = np.unique(words.text * words.n_forms + words.form, return_index=True)
@@ -112,8 +120,12 @@ def keep_identified(
     """The rows, unchanged, with a language (one of ``languages``, if given) that reaches ``min_score``.
 
     The default keeps a text that is evenly split between two languages. Null and letterless texts go. Only
-    the text is looked at, so repeated rows stay or go together.
+    the text is looked at, so repeated rows stay or go together. A model that has learned no language cannot
+    tell which to reject: it warns, and all texts with a letter stay.
     """
-    wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     found = F.array(model.identify("text"))
+    if model.languages == (UNDETERMINED,):
+        warnings.warn("No language has been learned, so only texts without a letter are rejected.", stacklevel=2)
+        return docs.where(F.exists(found, lambda result: F.size(result.spans) > 0))
+    wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     return docs.where(F.exists(found, lambda result: result.lang.isin(wanted) & (result.score >= min_score)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import map_values, whole_text
-from tallyhouse.llm.corpus import key_set, thinned, training_sample
+from tallyhouse.llm.corpus import key_set, thinned, whole_text_sample, within_budget
 from tallyhouse.llm.crf import ChainCrf, fit_crf, minimize
 from tallyhouse.llm.words import Features, Words, combined, features
 from tallyhouse.sources.scratch import materialize
@@ -42,16 +42,22 @@ class ToxicityModel:
         return map_values(whole_text(text), self._assess, f"struct<score: double, spans: {spans}>")
 
     def _assess(self, texts: list[str]) -> list[tuple]:
-        words = Words(texts)
-        toxic = _marginals(self.crf, words)
-        tagged = np.flatnonzero(toxic > 0.5)
-        opens = words.first[tagged] | (np.diff(tagged, prepend=-2) > 1)
-        heads, tails = tagged[opens], tagged[np.roll(opens, -1)]
-        peaks = np.maximum.reduceat(toxic[tagged], np.flatnonzero(opens)).round(6)
         spans: list[list] = [[] for _ in texts]
-        for text, *span in zip(words.text[heads], words.start[heads], words.end[tails], peaks):
-            spans[text].append(tuple(span))
-        return list(zip(_logistic(_evidence(words, toxic) @ self.pooling).round(6).tolist(), spans))
+        totals, was_toxic = np.zeros((2, len(texts))), False
+        for words, _, (_, toxic) in self.crf.tag(texts, _word_features):
+            totals += _totals(words, toxic)
+            tagged = np.flatnonzero(toxic > 0.5)
+            opens = words.first[tagged] | (np.diff(tagged, prepend=-2) > 1)
+            heads, tails = tagged[opens], tagged[np.roll(opens, -1)]
+            peaks = np.maximum.reduceat(toxic[tagged], np.flatnonzero(opens)).round(6)
+            for head, start, end, peak in zip(heads, words.start[heads], words.end[tails], peaks):
+                own = spans[words.text[head]]
+                if head == 0 and was_toxic and not words.first[0]:
+                    own[-1] = (own[-1][0], end, max(own[-1][2], peak))
+                else:
+                    own.append((start, end, peak))
+            was_toxic = len(toxic) - 1 in tails
+        return list(zip(_logistic(_evidence(*totals) @ self.pooling).round(6).tolist(), spans))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, n_texts: int = 1200) -> DataFrame:
@@ -61,27 +67,28 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, n_texts: int = 1200) -> D
     return materialize(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"))
 
 
-def train_on_documents(labelled: DataFrame, max_texts: int = 1000, max_length: int = 6000) -> ToxicityModel:
+def train_on_documents(labelled: DataFrame, max_texts: int = 1000, max_chars: int = 3_000_000) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1), ignoring rows in which either is null or the text is empty.
 
     A word of a toxic text is labelled toxic if it, or its stem, is far and significantly more common in toxic
-    texts. The model is fitted on at most ``max_texts`` texts per label and ``max_length`` characters of each.
-    Without toxic examples it tags nothing, and no score exceeds 0.5.
+    texts. The model is fitted on at most ``max_texts`` whole texts per label. If those exceed ``max_chars`` together,
+    the longest are left out. Without toxic examples it tags nothing, and no score exceeds 0.5.
     """
     rows = labelled.select(F.col("toxic").cast("boolean").alias("label"), "text")
-    sample = sorted(training_sample(rows, max_texts, max_length).collect())
+    sample = sorted(whole_text_sample(rows, max_texts, max_chars).collect())
     words, is_toxic = Words([row.text for row in sample]), np.array([row.label for row in sample], bool)
     return _fit(words, _telling_forms(words, is_toxic)[words.form] & is_toxic[words.text], is_toxic)
 
 
-def train_on_spans(annotated: DataFrame, max_texts: int = 2000, max_length: int = 6000) -> ToxicityModel:
+def train_on_spans(annotated: DataFrame, max_texts: int = 2000, max_chars: int = 3_000_000) -> ToxicityModel:
     """Learn from ``text`` and ``spans``, an array of (start, end) in code points; null or empty means clean.
 
     A word that overlaps a span is labelled toxic. The model is fitted on at most ``max_texts`` different
-    rows, chosen by their hash, and ``max_length`` characters of each.
+    rows, chosen by their hash. Their texts are whole, and ``max_chars`` bounds the toxic and the clean ones.
     """
-    rows = annotated.select(F.substring(whole_text("text"), 1, max_length).alias("text"), "spans").distinct()
-    sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_texts).collect()
+    rows = annotated.select(whole_text("text").alias("text"), "spans").distinct()
+    chosen = rows.orderBy(F.xxhash64("text", "spans")).limit(max_texts)
+    sample = within_budget(chosen.selectExpr("*", "(array_size(spans) > 0) IS TRUE AS label"), max_chars).collect()
     words = Words([row.text for row in sample])
     labels = np.zeros(len(words.form), bool)
     for number, row in enumerate(sample):
@@ -113,8 +120,10 @@ def _telling_forms(words: Words, is_toxic: np.ndarray) -> np.ndarray:
 
 
 def _fit(words: Words, labels: np.ndarray, is_toxic: np.ndarray) -> ToxicityModel:
-    crf = fit_crf(_word_features(words), words.form, words.first, labels.astype(int), n_labels=2, penalty=0.3)
-    evidence = _evidence(words, _marginals(crf, words))
+    described = _word_features(words)
+    crf = fit_crf(described, words.form, words.first, labels.astype(int), n_labels=2, penalty=0.3)
+    toxic = crf.marginals(crf.form_scores(described, words.n_forms), words.form, words.first)[1]
+    evidence = _evidence(*_totals(words, toxic))
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         odds = evidence @ weights
@@ -129,15 +138,15 @@ def _word_features(words: Words) -> Features:
     return combined([bias, words.spellings(), *map(words.prefixes, (4, 5, 6)), words.suffixes(4)])
 
 
-def _marginals(crf: ChainCrf, words: Words) -> np.ndarray:
-    return crf.marginals(crf.form_scores(_word_features(words), words.n_forms), words.form, words.first)[1]
+def _totals(words: Words, toxic: np.ndarray) -> np.ndarray:
+    """Per text: its number of words, and how unlikely it is that all of them are harmless."""
+    # Squaring keeps the faint doubts about thousands of harmless words from adding up.
+    return np.array([words.per_text(), words.per_text(-np.log1p(-np.minimum(toxic**2, 1 - 1e-6)))])
 
 
-def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Per text: a constant, how unlikely it is that all its words are harmless, and the same per hundred words."""
-    # Squaring keeps the faint doubts about thousands of harmless words from adding up.
-    surprise = words.per_text(-np.log1p(-np.minimum(toxic**2, 1 - 1e-6)))
-    return np.c_[np.ones(words.n_texts), np.log1p(surprise), np.log1p(100 * surprise / (words.per_text() + 100))]
+def _evidence(n_words: np.ndarray, surprise: np.ndarray) -> np.ndarray:
+    """Per text: a constant, its ``surprise``, and the same per hundred words."""
+    return np.c_[np.ones(len(n_words)), np.log1p(surprise), np.log1p(100 * surprise / (n_words + 100))]
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:

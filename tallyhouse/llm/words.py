@@ -64,6 +64,14 @@ class Words:
         self.first = np.diff(self.text, prepend=-1) > 0
         self.form = spellings.indices.to_numpy()[lettered].astype(np.int64)
 
+    def renumber(self, first_text: int, n_texts: int) -> None:
+        """Count the texts as those from ``first_text`` on in a list of ``n_texts``."""
+        self.text, self.n_texts = self.text + first_text, n_texts
+
+    def shift(self, start: int, opens_text: bool) -> None:
+        """Take the one text as a piece of a longer one, in which it begins at ``start``."""
+        self.start, self.end, self.first = self.start + start, self.end + start, self.first & opens_text
+
     def per_text(self, values: np.ndarray | None = None) -> np.ndarray:
         """Each text's sum of one value per word; by default, its number of words."""
         return np.bincount(self.text, values, self.n_texts)

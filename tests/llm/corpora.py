@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from itertools import pairwise, product
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.crf import ChainCrf
+from tallyhouse.llm.words import Features, Words
 from tests.support import frame
 
 ODD_TEXTS = [
@@ -63,6 +67,17 @@ def runs(places: Iterable[int]) -> list[dict]:
     return spans
 
 
+def enumerated_marginals(crf: ChainCrf, text: str, describe: Callable[[Words], Features]) -> tuple[Words, np.ndarray]:
+    """A short text's words, and each label's probability at each of them from weighing every labelling."""
+    words = Words([text])
+    scores = crf.form_scores(describe(words), words.n_forms)[:, words.form]
+    marginals = np.zeros_like(scores)
+    for path in product(range(len(scores)), repeat=len(words.form)):
+        cells = list(path), range(len(path))
+        marginals[cells] += np.exp(scores[cells].sum() + sum(crf.transitions[pair] for pair in pairwise(path)))
+    return words, marginals / marginals.sum(axis=0)
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> list[str]:
     """Rows in a form that can be compared whatever their order, nulls and nesting."""
     listed = [tuple(row.values()) for row in rows.toArrow().to_pylist()] if isinstance(rows, DataFrame) else rows

@@ -5,6 +5,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from tallyhouse.llm import crf as fields
 from tallyhouse.llm.crf import fit_crf, forward_backward
 from tallyhouse.llm.words import Words, features
 
@@ -43,6 +44,20 @@ def test_learned_transitions_label_a_word_that_says_nothing_itself():
     assert crf.marginals(crf.form_scores(own, 3), form, form < 2)[1] == pytest.approx(labels, abs=0.05)
 
 
+def test_fitting_in_batches_gives_the_same_field_and_many_labels_keep_the_commonest_features(monkeypatch):
+    generator = np.random.default_rng(1)
+    form = np.minimum(generator.geometric(0.3, 600), 9) - 1
+    own, first = features("form", np.arange(9), np.arange(9, dtype=np.uint64)), np.arange(600) % 7 == 0
+    labels = (form + (generator.random(600) < 0.2)) % 3
+    whole = fit_crf(own, form, first, labels, 3)
+    monkeypatch.setattr(fields, "FITTED_AT_ONCE", 200)
+    batched = fit_crf(own, form, first, labels, 3)
+    assert batched.weights == pytest.approx(whole.weights, abs=1e-4)
+    assert batched.transitions == pytest.approx(whole.transitions, abs=1e-4)
+    monkeypatch.setattr(fields, "MAX_WEIGHTS", 6)
+    assert set(fit_crf(own, form, first, labels, 3).keys) == set(own.key[:2])
+
+
 def test_words_have_code_point_offsets_and_share_forms_across_case():
     texts = ["\N{GRINNING FACE} Été, été2x", "", "\N{COMBINING ACUTE ACCENT} 42", "e\N{COMBINING ACUTE ACCENT}"]
     words = Words(texts)

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+from functools import partial
+from itertools import groupby
+
 import numpy as np
 import pytest
 
-from tallyhouse.llm import reports
+from tallyhouse.llm import crf, language_id, reports
 from tallyhouse.llm.corpus import read_table, training_sample
 from tallyhouse.llm.language_id import keep_identified, train_language_model
-from tests.llm.corpora import ODD_TEXTS, bag, documents, per_text, sample_rows
+from tests.llm.corpora import ODD_TEXTS, bag, documents, enumerated_marginals, per_text, sample_rows
 from tests.support import frame, tuples
 
 
@@ -42,6 +45,38 @@ def test_the_whole_of_a_very_long_text_counts(spark, model, unseen):
     assert per_text(spark, [text], model.identify("text").lang) == ["es"]
 
 
+@pytest.mark.parametrize("at_once", [crf.TAGGED_AT_ONCE, 20], ids=["whole", "in pieces"])
+def test_scores_and_spans_equal_a_sum_over_every_labelling(spark, model, unseen, monkeypatch, at_once):
+    monkeypatch.setattr(crf, "TAGGED_AT_ONCE", at_once)
+    texts = [" ".join(one.split()[:2] + other.split()[2:5]) for one in unseen.values() for other in unseen.values()]
+    describe = partial(language_id._word_features, lexicons=model.lexicons)
+    for text, found in zip(texts, per_text(spark, texts, model.identify("text"))):
+        words, marginals = enumerated_marginals(model.crf, text, describe)
+        shares = marginals.mean(axis=1)
+        assert found["lang"] == model.languages[shares.argmax()]
+        assert found["score"] == pytest.approx(shares.max(), abs=1e-6)
+        stretches = [list(run) for _, run in groupby(zip(marginals.argmax(axis=0), words.start), lambda word: word[0])]
+        expected = [(model.languages[run[0][0]], run[0][1]) for run in stretches]
+        assert [(span["lang"], span["start"]) for span in found["spans"]] == expected
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    [found] = per_text(spark, ["только кириллица"], model.identify("text"))
+    assert (found["lang"], found["score"]) == (min(model.languages), 0)
+
+
+def test_a_corpus_without_labels_loses_only_its_letterless_texts(spark):
+    docs = documents(spark, [(1, "some words"), (2, "только кириллица"), (3, "42"), (4, None)])
+    with pytest.warns(UserWarning, match="No language"):
+        assert bag(keep_identified(docs, train_language_model(docs))) == bag(docs.where("doc_id < 3"))
+
+
+def test_many_languages_share_one_bounded_sample(spark):
+    rows = frame(spark, [(f"l{n % 30}", f"text {n}") for n in range(600)], "label string, text string")
+    counts = tuples(training_sample(rows, 10, 9, max_total=90).groupBy("label").count())
+    assert [count for _, count in counts] == [3] * 30
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     for text, found in zip(ODD_TEXTS, per_text(spark, ODD_TEXTS, model.identify("text"))):
         if any(map(str.isalpha, text or "")):

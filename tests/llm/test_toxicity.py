@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import shutil
 import zlib
@@ -12,9 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import reports
+from tallyhouse.llm import crf, reports, toxicity
+from tallyhouse.llm.corpus import whole_text_sample
 from tallyhouse.llm.toxicity import labelled_texts, train_on_documents, train_on_spans
-from tests.llm.corpora import ODD_TEXTS, documents, per_text, sample_rows
+from tests.llm.corpora import ODD_TEXTS, documents, enumerated_marginals, per_text, runs, sample_rows
 from tests.support import frame, tuples
 
 INSULTS = ["grumbleworm", "snotgoblin", "mudbrain"]
@@ -57,6 +59,34 @@ def test_odd_and_very_long_texts(spark, model):
     assert documents(spark, []).select(model.assess("text")).collect() == []
 
 
+@pytest.mark.parametrize("at_once", [crf.TAGGED_AT_ONCE, 14], ids=["whole", "in pieces"])
+def test_scores_and_spans_equal_a_sum_over_every_labelling(spark, model, monkeypatch, at_once):
+    monkeypatch.setattr(crf, "TAGGED_AT_ONCE", at_once)
+    generator = random.Random(5)
+    texts = [" ".join(generator.choices([*INSULTS, "tea", "pan", "!" * 20], k=n % 9)) for n in range(40)]
+    for text, found in zip(texts, per_text(spark, texts, model.assess("text"))):
+        words, (_, toxic) = enumerated_marginals(model.crf, text, toxicity._word_features)
+        spans = [(words.start[run["start"]], words.end[run["end"] - 1]) for run in runs(np.flatnonzero(toxic > 0.5))]
+        assert [(span["start"], span["end"]) for span in found["spans"]] == spans
+        surprise = sum(-math.log(max(1 - share**2, 1e-6)) for share in toxic)
+        odds = model.pooling @ [1, math.log1p(surprise), math.log1p(100 * surprise / (len(toxic) + 100))]
+        assert found["score"] == pytest.approx(1 / (1 + math.exp(-odds)), abs=1e-6)
+
+
+def test_insults_far_into_the_training_texts_are_learned(spark):
+    generator = random.Random(6)
+    rows = [(f"{harmless(generator, 1600)} {'mudbrain snotgoblin' * (n % 4 == 0)}", n % 4 == 0) for n in range(122)]
+    model = train_on_documents(frame(spark, rows[:120], "text string, toxic boolean"))
+    toxic, clean = per_text(spark, [text for text, _ in rows[120:]], model.assess("text").score)
+    assert toxic > 0.9 and clean < 0.1
+
+
+def test_a_sample_over_its_budget_loses_its_longest_texts_and_cuts_none(spark):
+    rows = [(label, "x" * size) for label, sizes in ((True, (3, 4, 50)), (False, (9,))) for size in sizes * 2]
+    sample = whole_text_sample(frame(spark, rows, "label boolean, text string"), max_texts=10, max_chars=10)
+    assert tuples(sample) == [(False, "x" * 9), (True, "xxx"), (True, "xxxx")]
+
+
 @pytest.mark.parametrize("rows", [[], [("fine words", 0), ("unlabelled", None)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     model = train_on_documents(frame(spark, rows, "text string, toxic int"))
