@@ -12,10 +12,17 @@ CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "propriet
 # Every known sentence has one of these, even before it is normalised.
 CUES = (
     "licens", "licenc", "copyright", "©", "reserved", "domain", "permission", "distribut", "software", "acknowledg",
-    "altered", "under", "subject", "governed", "gnu",
+    "altered", "under", "subject", "governed", "gnu", "liab", "terms and", "there is to it", "lgpl", "library",
+    "exhibit", "cc0",
 )
 # A sentence that is not known still counts as legal wording if it has this.
-LEGAL_WORD = "licens|copyright"
+LEGAL_WORD = "licens|copyright|may not be (?:reproduced|copied|distributed|sold)|written (?:permission|consent)"
+# Wording that narrows a licence, in whatever sentence it stands.
+RESTRICTION = (
+    "commons clause|non ?commercial (?:use|purpose)|not for (?:commercial|resale|redistribution)"
+    "|(?:no|not be used for) commercial (?:use|purpose)|commercial use is (?:prohibited|forbidden|not)"
+    "|(?:personal|research|academic|educational|evaluation|internal) (?:use|purposes) only"
+)
 
 
 def _named_licenses() -> dict[str, tuple[str, str]]:
@@ -31,6 +38,7 @@ def _named_licenses() -> dict[str, tuple[str, str]]:
         "BSD-2-Clause": ("permissive", "bsd 2 clause|2 clause bsd|simplified bsd"),
         "BSD-3-Clause": ("permissive", "bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd"),
         "Apache-2.0": ("permissive", "apache(?: software)?" + _version("2.0")),
+        "MPL-1.1": ("copyleft", "(?:mozilla public|mpl)" + _version("1.1")),
         "MPL-2.0": ("copyleft", "(?:mozilla public|mpl)" + _version("2.0")),
         "EPL-1.0": ("copyleft", "(?:eclipse public|epl)" + _version("1.0")),
         "EPL-2.0": ("copyleft", "(?:eclipse public|epl)" + _version("2.0")),
@@ -73,9 +81,43 @@ _GRANT = (
 )
 NEGATION = r"\b(?:not|never|no longer|isn t|cannot)(?: be| been| yet)? (?:\w+ under|subject to|governed by)\b"
 
+# The titles of the long licence texts, and the wordings with which those texts or their appendices end.
+_TITLES = {
+    "Apache-2.0": r"apache license version 2\.0 january 2004",
+    "CC0-1.0": r"^cc0 1\.0 universal$",
+    "MPL-1.1": r"^mozilla public license version 1\.1",
+    "MPL-2.0": r"^mozilla public license version 2\.0",
+    "GPL-2.0": "gnu general public license version 2 june 1991",
+    "GPL-3.0": "gnu general public license version 3 29 june 2007",
+    "LGPL-2.0": "gnu library general public license version 2 june 1991",
+    "LGPL-2.1": r"gnu lesser general public license version 2\.1 february 1999",
+    "LGPL-3.0": "gnu lesser general public license version 3 29 june 2007",
+    "AGPL-3.0": "gnu affero general public license version 3 19 november 2007",
+    "GFDL-1.2": r"gnu free documentation license version 1\.2 november 2002",
+    "GFDL-1.3": r"gnu free documentation license version 1\.3 3 november 2008",
+}
+_ENDINGS = (
+    "end of terms and conditions",
+    "accepting any such warranty or additional liability",
+    "limitations under the license",
+    "with respect to this cc0 or use of the work",
+    "original code source code for your modifications",
+    "incompatible with secondary licenses as defined by the mozilla public license",
+    "public license instead of this license",
+    "why not lgpl",
+    "that s all there is to it",
+    "choose that version for the library",
+    "how to apply and follow the gnu agpl",
+    "to permit their use in free software",
+)
+_FREE_NAME = "|".join(name for category, name in _NAMED.values() if category in CATEGORIES[:2])
+
 # Identifier: the wording by which a sentence is recognised.
 SENTENCES = {
-    "Copyright": r"copyright(?: c| copyright)? \d{4}",
+    "Copyright": r"copyright(?: c| copyright)? \d{4}|^copyright (?:c|copyright)",
+    "Heading": f"^(?:(?:the |license )?(?:{_FREE_NAME}|bsd)(?: license)?(?: mit)?|license)(?=$| copyright)",
+    "SeeFile": "^see (?:the )?(?:file )?license(?: txt| md)?(?: file)? for (?:more )?(?:details|information)$",
+    "NoLiability": "in no event (?:shall|will) .{1,120} be (?:held )?liable",
     "AllRightsReserved": "all rights reserved",
     "PublicDomain": "(?:released into|dedicated to|placed in|is in) the public domain",
     "AsIs": "software is provided(?: by .{1,80})? as is",
@@ -94,17 +136,47 @@ SENTENCES = {
     "ZlibAltered": "altered source versions must be plainly marked as such",
     "ZlibNotice": "this notice may not be removed or altered from any source distribution",
     "Unencumbered": "free and unencumbered software",
+    "ApacheUse": "you may not use this file except in compliance with the license",
     "ApacheCopy": "you may obtain a copy of the license at",
+    "ApacheUrl": r"^https? www apache org licenses license 2\.0$",
     "ApacheAsIs": "distributed under the license is distributed on an as is basis",
     "ApacheSee": "see the license for the specific language governing permissions",
     "GnuLater": r"(?<=\d |license )or(?: at your option)?(?: any)? later",
     "GnuAsIs": "distributed in the hope that it will be useful but without any warranty",
     "GnuSee": "see the gnu .{0,30}license for more details",
     "GnuCopy": "you should have received a copy of the gnu",
+    "GnuUrl": "^(?:if not )?see https? www gnu org licenses$",
     "MplCopy": "if a copy of the mpl was not distributed with this file",
     **{f"Under:{spdx}": f"{_GRANT} (?:{name})" for spdx, (_, name) in _NAMED.items()},
+    **{f"@{spdx}": title for spdx, title in _TITLES.items()},
+    "TextEnd": "|".join(_ENDINGS),
 }
 
+# A sentence that grants a licence by its name is known only as a whole: it must consist of these parts alone.
+_PLAIN_WORDS = """
+    a an and any are article as at available book by can code conditions content dedicated distributed document
+    documentation either file files form free governed has been hereby identifier international is it its later library
+    license licensed licenses material may modify of offered option or package page program project provided
+    published redistribute released software source spdx subject terms text the these this to under unported v version
+    work you your
+"""
+_PLAIN_PHRASES = ("PublicDomain", "Unencumbered", "ApacheUse")
+GRANT_PART = "|".join(
+    [
+        *(name for _, name in _NAMED.values()),
+        *map(SENTENCES.get, _PLAIN_PHRASES),
+        "free software foundation",
+        *_PLAIN_WORDS.split(),
+        r"\d[\d.]*",
+        r"(?<=\d )only",
+    ]
+)
+# The sentences that may stand anywhere beside a licence without changing it.
+HARMLESS = (
+    "Copyright Heading SeeFile AsIs NoLiability TextEnd "
+    "ApacheUse ApacheCopy ApacheUrl ApacheAsIs ApacheSee GnuAsIs GnuSee GnuCopy GnuUrl MplCopy"
+).split()
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # (licence, category, sentences in order). Where two rules fit at one place, the earlier wins.
@@ -120,6 +192,6 @@ RULES = (
     ("Unlicense", "public-domain", "Unencumbered PublicDomain"),
     *((f"{spdx}-or-later", "copyleft", f"Under:{spdx} GnuLater") for spdx in _NAMED if "GPL-" in spdx),
     *((spdx, category, f"Under:{spdx}") for spdx, (category, _) in _NAMED.items()),
+    *((spdx, _NAMED[spdx][0], f"Text:{spdx}") for spdx in _TITLES),
     ("LicenseRef-Public-Domain", "public-domain", "PublicDomain"),
-    (RESERVED, "proprietary", "AllRightsReserved"),
 )

@@ -3,6 +3,10 @@
 A text is split into sentences, each is normalised and mapped to the identifiers of the known licence sentences
 that it holds, and the sequence of identifiers is matched against ordered rules. A notice with a clause added,
 missing or moved fits no rule and is reported as unknown, not as the licence that it resembles.
+
+Calling a restricted text free is the costly error. So a sentence that names a licence must be known word for word,
+and any legal wording that no rule accounts for makes the category unknown. The long licence texts are the exception:
+they are known by their title and their last sentence, and in between only a stated restriction is noticed.
 """
 
 from __future__ import annotations
@@ -15,17 +19,24 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import license_rules
 from tallyhouse.llm.columns import let
 from tallyhouse.llm.license_rules import CATEGORIES, CUES, LEGAL_WORD, NEGATION, RESERVED, RULES, SENTENCES
 
-# The identifiers of a sentence that sounds legal but is not known, and of any other sentence.
-UNKNOWN, _PROSE = "Unknown", "Prose"
+# The identifiers of legal wording that is not known, of wording that narrows a licence, and of any other sentence.
+UNKNOWN, RESTRICTION, _PROSE = "Unknown", "Restriction", "Prose"
 
-# A stop that ends no abbreviation, or a line with nothing but comment marks. Other line breaks are only wrapping.
-_SENTENCE_END = r"[.!?](?<!\b(?:v|ver|inc|ltd|co|corp|\p{L})\.)\s|\n[ \t\r#*/;%-]*\n"
+# A stop that ends no abbreviation, a line with nothing but comment marks, the colon before a list of conditions, or the
+# capital that opens a grant after a line break or any stop. Other line breaks are only wrapping.
+_MARKS = r"[ \t\r#*/;%-]*"
+_SENTENCE_END = (
+    rf"[.!?](?<!\b(?i:v|ver|inc|ltd|co|corp|\p{{L}})\.)\s|\n{_MARKS}\n|:(?<=(?i:that|met|conditions|restrictions):)"
+    rf"|[.\n](?<!\p{{Lu}}\s{{1,2}}){_MARKS}(?=(?:R(?i:eleased)|L(?i:icensed)) (?i:under))"
+)
 _REWRITES = (
     ("©", " copyright "),
     ("licenc", "licens"),
+    (r"(?<=\d)\+", " or later "),
     (r"(?<!\d)\.|\.(?!\d)", " "),
     (r"[^\p{L}\p{N}.]+", " "),
     (NEGATION, "not"),
@@ -37,7 +48,7 @@ def _has_cue(lowered: Column) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    return F.trim(reduce(lambda text, rewrite: F.regexp_replace(text, *rewrite), _REWRITES, sentence))
+    return F.trim(reduce(lambda text, rewrite: F.regexp_replace(text, *rewrite), _REWRITES, F.lower(sentence)))
 
 
 def _identifiers(sentence: Column) -> Column:
@@ -47,7 +58,14 @@ def _identifiers(sentence: Column) -> Column:
     placed = F.zip_with(places, names, lambda place, name: F.struct(place.alias("place"), name.alias("id")))
     known = F.sort_array(F.filter(placed, lambda entry: entry.place > 0))["id"]
     other = F.array(F.when(sentence.rlike(LEGAL_WORD), UNKNOWN).otherwise(_PROSE))
-    return let(F.when(_has_cue(sentence), known), lambda found: F.when(F.size(found) > 0, found).otherwise(other))
+
+    def checked(found: Column) -> Column:
+        grants = F.exists(found, lambda name: name.startswith("Under:") | (name == "PublicDomain"))
+        says_more = F.regexp_replace(sentence, rf"\b(?:{license_rules.GRANT_PART})\b", "").rlike(r"\p{L}")
+        doubts = F.when(grants & says_more, UNKNOWN), F.when(sentence.rlike(license_rules.RESTRICTION), RESTRICTION)
+        return F.concat(F.when(F.size(found) > 0, found).otherwise(other), F.array_compact(F.array(*doubts)))
+
+    return let(F.when(_has_cue(sentence), known), checked)
 
 
 def _lookup(entries: Mapping[str, object]) -> Column:
@@ -55,35 +73,46 @@ def _lookup(entries: Mapping[str, object]) -> Column:
 
 
 def _verdict(sequence: Column) -> Column:
-    any_rule = "|".join(re.escape(sentences) for _, _, sentences in RULES)
-    matches = F.regexp_extract_all(F.array_join(sequence, " "), F.lit(rf"(?<!\S)(?:{any_rule})(?!\S)"), 0)
     license_of = _lookup({sentences: spdx for spdx, _, sentences in RULES})
-    strictness_of = _lookup({spdx: CATEGORIES.index(category) for spdx, category, _ in RULES})
+    categories = {spdx: category for spdx, category, _ in RULES} | {RESERVED: CATEGORIES[-1]}
+    strictness_of = _lookup({spdx: CATEGORIES.index(category) for spdx, category in categories.items()})
     legal = F.array_remove(sequence, _PROSE)
 
-    def report(licenses: Column) -> Column:
+    listed = F.regexp_replace(F.array_join(sequence, " "), r"@(\S++)[^@]* TextEnd", "Text:$1")
+    # Open licences customarily follow "all rights reserved". Anywhere else, it casts doubt on them.
+    any_rule = "|".join(re.escape(sentences) for _, _, sentences in RULES)
+    notice = rf"(?<!\S)(?:(?:Copyright|AllRightsReserved|Heading) ){{0,99}}({any_rule})(?!\S)"
+    granted = F.transform(F.regexp_extract_all(listed, F.lit(notice), 1), lambda sentences: license_of[sentences])
+    rest = F.array_distinct(F.split(F.regexp_replace(listed, notice, _PROSE), " "))
+
+    def report(licenses: Column, others: Column) -> Column:
         strictest = F.array_max(F.transform(licenses, lambda spdx: strictness_of[spdx].cast("int")))
-        unlicensed = F.when(F.size(legal) > 0, "unknown").otherwise("none")
-        category = F.when(F.size(licenses) > 0, F.lit(list(CATEGORIES))[strictest]).otherwise(unlicensed)
-        return F.struct(licenses.alias("licenses"), category.alias("category"), legal.alias("sentences"))
+        unexplained = F.array_except(others, F.lit([*license_rules.HARMLESS, _PROSE, ""]))
+        is_certain = (F.size(unexplained) == 0) & ~F.array_contains(sequence, RESTRICTION)
+        is_named = (F.size(licenses) > 0) & (is_certain | (strictest >= CATEGORIES.index("restricted")))
+        category = F.when(is_named, F.lit(list(CATEGORIES))[strictest]).when(F.size(legal) > 0, "unknown")
+        fields = {"licenses": licenses, "category": category.otherwise("none"), "sentences": legal}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def with_reservation(others: Column) -> Column:
+        reserved = F.array_compact(F.array(F.when(F.array_contains(others, "AllRightsReserved"), RESERVED)))
+        named = let(F.array_distinct(granted), lambda names: F.when(F.size(names) > 0, names).otherwise(reserved))
+        return let(F.sort_array(named), lambda licenses: report(licenses, others))
 
-    found = F.sort_array(F.array_distinct(F.transform(matches, lambda sentences: license_of[sentences])))
-    # Open licences customarily begin with "all rights reserved", so it only counts on its own.
-    granted = let(found, lambda names: F.when(F.size(names) > 1, F.array_remove(names, RESERVED)).otherwise(names))
-    return let(granted, report)
+    return let(rest, with_reservation)
 
 
 def scan_licenses(text: Column | str) -> Column:
     """A struct of ``licenses``, ``category`` and ``sentences`` for each whole text.
 
     ``licenses`` holds sorted, distinct SPDX identifiers, without a version if the text gives none. ``category``
-    is the most restrictive of theirs; it is ``unknown`` for legal wording that fits no rule, and ``none`` for
-    all other texts, null and empty ones included. ``sentences`` lists the identifiers that were found.
+    is the most restrictive of theirs. It is ``unknown`` for legal wording that fits no rule, unless the text is
+    restricted anyway, and ``none`` for texts without any, null and empty ones included. Filter on the category: an
+    ``unknown`` text may still name a free licence. ``sentences`` lists the identifiers that were found.
     Only the text counts, however long: equal texts agree in any row or table, and an empty table is fine.
     """
-
-    def sequence(lowered: Column) -> Column:
-        sentences = F.filter(F.transform(F.split(lowered, _SENTENCE_END), _normalised), lambda s: s.rlike(r"\p{L}"))
-        return F.when(_has_cue(lowered), F.flatten(F.transform(sentences, _identifiers))).otherwise(F.lit([_PROSE]))
-
-    return let(let(F.lower(F.coalesce(text, F.lit(""))), sequence), _verdict)
+    whole = F.coalesce(text, F.lit(""))
+    split = F.split(F.regexp_replace(whole, "(?i)SPDX-License-Identifier.*", "\n\n$0\n\n"), _SENTENCE_END)
+    sentences = F.filter(F.transform(split, _normalised), lambda sentence: sentence.rlike(r"\p{L}"))
+    sequence = F.when(let(F.lower(whole), _has_cue), F.flatten(F.transform(sentences, _identifiers)))
+    return let(sequence.otherwise(F.lit([_PROSE])), _verdict)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import textwrap
 
 from tallyhouse.llm import reports
-from tallyhouse.llm.license_rules import RESERVED
+from tallyhouse.llm.license_rules import CATEGORIES, RESERVED, RULES
 from tallyhouse.llm.license_scan import scan_licenses
 from tests.llm.corpora import ODD_TEXTS, documents, per_text, sample_rows
 from tests.support import tuples
@@ -18,6 +19,10 @@ BINARY = "2. Redistributions in binary form must reproduce the above copyright n
 NAMES = "3. No name may be used to endorse or promote products derived from this software without permission."
 MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in it."
 NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+    "with the License. You may obtain a copy of the License at"
+)
 GNU = "You can redistribute it and/or modify it under the terms of the GNU {} Public License"
 GNU_VERSION = " as published by the Free Software Foundation, either version {} of the License"
 
@@ -53,6 +58,91 @@ def test_notices_worked_out_by_hand(spark):
     assert documents(spark, []).select(scan_licenses("text")).collect() == []
 
 
+def test_a_restricted_text_is_never_called_free(spark):
+    texts = [
+        "No part of this book may be distributed under the MIT License. All rights reserved.",
+        "No part of this book may be\ndistributed under the MIT License.",
+        "THIS IS IN NO WAY\nLICENSED UNDER THE MIT LICENSE.",
+        "Nothing here is in the public domain. All rights reserved.",
+        "Nothing here is in the public domain.",
+        "Licensed under the Apache License, Version 2.0, with the Commons Clause restriction.",
+        "Licensed under the Business Source License 1.1. The helper is released under the MIT License.",
+        "Licensed under the Business Source License 1.1. This file is released under the MIT License.",
+        "Only this page is released under the MIT License.",
+        "Released under the MIT License. For personal use only.",
+        "SPDX-License-Identifier: BUSL-1.1 AND MIT",
+        f"{OWNER} A long story follows. This code is released under the MIT License.",
+        comment(MIT.replace("in it", "in it for non-commercial purposes"), NOTICE, AS_IS),
+    ]
+    found = per_text(spark, texts, scan_licenses("text").category)
+    assert [text for text, category in zip(texts, found) if category not in ("unknown", "proprietary")] == []
+
+
+def test_tags_headings_and_long_texts_get_their_names(spark):
+    body = "This License grants you many things. Portions are Copyright (C) ____. All Rights Reserved."
+    lesser = f"GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n{body}"
+    apache = f"Apache License\n Version 2.0, January 2004\n\n{body}\n\nEND OF TERMS AND CONDITIONS\n\n"
+    exhibit = "Use this Exhibit A rather than the Original Code Source Code for Your Modifications."
+    cases = {
+        "// SPDX-License-Identifier: GPL-2.0+\nint main() {}": (["GPL-2.0-or-later"], "copyleft"),
+        "#!/bin/sh\n# SPDX-License-Identifier: GPL-2.0-only\necho": (["GPL-2.0"], "copyleft"),
+        f"The MIT License (MIT)\n\n{OWNER}\n\n{MIT} {NOTICE} {AS_IS}": (["MIT"], "permissive"),
+        "Copyright 2020 Example Inc. Licensed under the MIT license. See LICENSE for details.": (["MIT"], "permissive"),
+        f"{lesser} You may choose that version for the Library.": (["LGPL-3.0"], "copyleft"),
+        f"MOZILLA PUBLIC LICENSE\n Version 1.1\n\n{body} {exhibit}": (["MPL-1.1"], "copyleft"),
+        apache: (["Apache-2.0"], "permissive"),
+        f"{APACHE_HEADER}\n\n  http://www.apache.org/licenses/LICENSE-2.0\n": (["Apache-2.0"], "permissive"),
+        "Released under the GPLv3. If not, see <https://www.gnu.org/licenses/>.": (["GPL-3.0"], "copyleft"),
+        f"{apache}The License does not grant the right to sell.": (["Apache-2.0"], "unknown"),
+    }
+    found = per_text(spark, cases, scan_licenses("text"))
+    assert [(result["licenses"], result["category"]) for result in found] == list(cases.values())
+
+
+def match_plainly(names: list[str]) -> tuple[list[str], str]:
+    found, rest, place = {}, [], 0
+    while place < len(names):
+        for spdx, category, rule in RULES:
+            if names[place:][: len(rule.split())] == rule.split():
+                while rest and rest[-1] in ("Copyright", "AllRightsReserved"):
+                    rest.pop()
+                found[spdx], rest, place = category, [*rest, "Prose"], place + len(rule.split())
+                break
+        else:
+            rest, place = [*rest, names[place]], place + 1
+    if "AllRightsReserved" in rest and not found:
+        found[RESERVED] = "proprietary"
+    category = max(found.values(), key=CATEGORIES.index, default="none" if set(names) == {"Prose"} else "unknown")
+    is_doubtful = set(rest) - {"Prose", "Copyright", "AsIs"} and category in CATEGORIES[:3]
+    return sorted(found), "unknown" if is_doubtful else category
+
+
+def test_shuffled_and_edited_notices_agree_with_a_plain_matcher(spark):
+    names = {
+        **{OWNER: "Copyright AllRightsReserved", AS_IS: "AsIs", MIT: "MitGrant", NOTICE: "MitNotice"},
+        **{BSD: "BsdGrant", SOURCE: "BsdSource", BINARY: "BsdBinary", NAMES: "BsdEndorsement"},
+        "It rained.": "Prose",
+        "The licensee owes a fee.": "Unknown",
+        "Released under the GPLv3.": "Under:GPL-3.0",
+        "Licensed under CC BY-NC 4.0.": "Under:CC-BY-NC-4.0",
+        "Perhaps it is released under the MIT License.": "Under:MIT Unknown",
+    }
+    generator, notices = random.Random(6), []
+    intact = [[OWNER, BSD, SOURCE, BINARY, NAMES, AS_IS], [OWNER, MIT, NOTICE, AS_IS]]
+    intact.append(["It rained.", OWNER, "Released under the GPLv3.", AS_IS])
+    for _ in range(300):
+        notice = [*generator.choice(intact)]
+        for _ in range(generator.randrange(4)):
+            moved = notice.pop(generator.randrange(len(notice))) if generator.random() < 0.6 else None
+            if added := generator.choice([moved, None, generator.choice(list(names))]):
+                notice.insert(generator.randint(0, len(notice)), added)
+        notices.append(notice)
+    expected = [match_plainly(" ".join(map(names.get, notice)).split()) for notice in notices]
+    found = per_text(spark, [comment(*notice) for notice in notices], scan_licenses("text"))
+    assert [(result["licenses"], result["category"]) for result in found] == expected
+    assert len({category for _, category in expected}) >= 5
+
+
 def test_the_report_finds_the_licence_lines_of_the_sample_and_nothing_else(spark, medium_dir):
     lines = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
