@@ -5,6 +5,9 @@ share that k-gram. Equal windows have equal fingerprints, so joining the corpus'
 benchmark's misses no shared window. Each hit is extended to the windows around it, which are compared with
 the benchmark word for word. Everything runs in Spark SQL, the corpus is read once, and while the
 benchmark's fingerprints fit a broadcast, only hits are shuffled.
+
+An item shorter than a window has nothing to winnow. It is found in the same pass by one *anchor*, a hash of its
+first words, and then compared like any window.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from tallyhouse.sources.scratch import materialize
 
 # A word is a run of anything but ASCII controls, spaces and punctuation.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_ANCHOR_WORDS = 3
 
 
 def _words(text: str) -> Column:
@@ -27,34 +31,50 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _winnow(texts: DataFrame, gram_words: int) -> DataFrame:
-    """One row per fingerprint of ``words``, for windows of ``width`` words.
+def _winnow(texts: DataFrame, width: int, gram_words: int) -> DataFrame:
+    """One row per word of ``words``, or one for none: its place ``start``, and the window of ``width`` that it opens.
 
-    ``start`` is the first window that chose the fingerprint, and ``context`` holds the words of all that
-    can have chosen it. A text shorter than a window gives one row in which the three are null.
+    The window's ``fingerprint`` ``is_new`` if the window before did not choose the same k-gram. ``context`` then holds
+    the words of all windows that can have chosen it.
     """
-    gram = f"least(width, {gram_words})"
-    per_window = f"width - {gram} + 1"
-    hashes = f"transform(sequence(1, size(words) - {gram} + 1), i -> xxhash64(width, slice(words, i, {gram})))"
+    gram = min(width, gram_words)
+    per_window = width - gram + 1
+    hashes = f"transform(sequence(1, size(words) - {gram - 1}), i -> xxhash64(slice(words, i, {gram})))"
+    # The choice changes when the chosen k-gram leaves the window or a lesser one enters it.
+    is_new = f"""CASE WHEN start + {width} > size(words) THEN false WHEN start = 0 THEN true
+        ELSE grams[start - 1] <= fingerprint OR fingerprint < array_min(slice(grams, start, {per_window})) END"""
     return (
-        texts.withColumn("grams", F.expr(f"if(size(words) >= width, {hashes}, NULL)"))
-        .withColumn("start", F.expr("explode_outer(if(grams IS NULL, NULL, sequence(0, size(words) - width)))"))
+        texts.withColumn("grams", F.expr(f"if(size(words) >= {width}, {hashes}, NULL)"))
+        .withColumn("start", F.expr("explode_outer(sequence(0, greatest(size(words) - 1, 0)))"))
         .withColumn("fingerprint", F.expr(f"array_min(slice(grams, start + 1, {per_window}))"))
-        # The choice changes when the chosen k-gram leaves the window or a lesser one enters it.
-        .where(
-            f"""CASE WHEN start > 0
-                THEN grams[start - 1] <= fingerprint OR fingerprint < array_min(slice(grams, start, {per_window}))
-                ELSE true END"""
-        )
-        .withColumn("context", F.expr(f"slice(words, start + 1, width + {per_window} - 1)"))
-        .drop("words", "grams")
+        .selectExpr("*", f"{is_new} AS is_new", f"slice(words, start + 1, {width + per_window - 1}) AS context")
     )
 
 
+def _anchor(n_words: int) -> str:
+    return f"xxhash64({', '.join(f'get(words, start + {step})' for step in range(n_words))})"
+
+
+def _with_short_hits(places: DataFrame, short_items: DataFrame) -> DataFrame:
+    """Add ``widths`` to the rows of ``_winnow``: the lengths of the short items that may start there, or null."""
+    anchored = short_items.selectExpr("words", "0 AS start", f"least(size(words), {_ANCHOR_WORDS}) AS n_words")
+    sizes = [row.n_words for row in anchored.select("n_words").distinct().collect()]
+    places = places.selectExpr("*", *(f"{_anchor(size)} AS anchor_{size}" for size in sizes))
+    for size in sizes:
+        anchors = anchored.where(F.col("n_words") == size).groupBy(F.expr(f"{_anchor(size)} AS anchor_{size}"))
+        widths = key_set(anchors.agg(F.expr(f"collect_set(size(words)) AS widths_{size}")))
+        places = places.join(widths, f"anchor_{size}", "left")
+    each = [*(f"widths_{size}" for size in sizes), "cast(NULL AS array<int>)"]
+    together = " || ".join(f"coalesce({widths}, array())" for widths in each)
+    return places.selectExpr("*", f"if(coalesce({', '.join(each)}) IS NULL, NULL, {together}) AS widths")
+
+
 def _windows(texts: DataFrame, words: str) -> DataFrame:
     """One row per window of ``width`` of the ``words``, with its ``offset`` and its text as ``window``."""
-    return texts.withColumn("offset", F.expr(f"explode(sequence(0, size({words}) - width))")).withColumn(
-        "window", F.expr(f"array_join(slice({words}, offset + 1, width), ' ')")
+    return (
+        texts.where(f"size({words}) >= width")
+        .withColumn("offset", F.expr(f"explode(sequence(0, size({words}) - width))"))
+        .withColumn("window", F.expr(f"array_join(slice({words}, offset + 1, width), ' ')"))
     )
 
 
@@ -78,26 +98,41 @@ def _search(
         .withColumn("width", F.least(F.size("words"), F.lit(window_words)))
         .where("width > 0")
     )
-    widths = sorted({window_words, *(row.width for row in items.select("width").distinct().collect())})
-    known = key_set(_winnow(items, gram_words).select(F.col("fingerprint").alias("known")))
+    winnowed = _winnow(items, window_words, gram_words).where("is_new")
+    known = key_set(winnowed.select(F.col("fingerprint").alias("known")))
 
     texts = docs.select(_identity().alias("doc"), _words("text").alias("words"))
-    texts = texts.withColumn("width", F.explode(F.lit(widths)))
+    places = _winnow(texts.withColumn("n_words", F.size("words").cast("long")), window_words, gram_words)
     # Besides its hits, each text keeps its opening row, which carries its length to the result.
+    is_hit = "known IS NOT NULL OR widths IS NOT NULL"
     found = materialize(
-        _winnow(texts.withColumn("n_words", F.size("words").cast("long")), gram_words)
+        _with_short_hits(places, items.where(F.col("width") < window_words))
+        .where("start = 0 OR widths IS NOT NULL OR is_new")
         .join(known, F.expr("fingerprint = known"), "left")
-        .withColumn("opens", F.expr(f"width = {window_words} AND coalesce(start, 0) = 0"))
-        .where("opens OR known IS NOT NULL")
-        .selectExpr("doc", "n_words", "opens", "width", "start", "if(known IS NULL, NULL, context) AS context")
+        .where(f"start = 0 OR {is_hit}")
+        .selectExpr("doc", "n_words", "start", "known", "widths", f"if({is_hit}, context, NULL) AS context")
     )
+    full = found.where("known IS NOT NULL").withColumn("width", F.lit(window_words))
+    short = found.withColumn("width", F.explode("widths")).withColumn("context", F.expr("slice(context, 1, width)"))
     return (
-        found.where("opens").select("doc", "n_words"),
-        _windows(found.where("context IS NOT NULL"), "context"),
+        found.where("start = 0").select("doc", "n_words"),
+        _windows(full.unionByName(short), "context"),
         _windows(items, "words").select("window", "item_id"),
     )
 
 
+def _confirmed(suspects: DataFrame, banned: DataFrame) -> DataFrame:
+    return attach(suspects, banned.select("window").distinct(), "window", "left_semi")
+
+
+def _items_of(hits: DataFrame, banned: DataFrame) -> DataFrame:
+    """(finding, item_ids), once for all documents that share a set of windows, such as the opening of many items."""
+    findings = hits.dropDuplicates(["finding"]).selectExpr("finding", "explode(digests) AS digest")
+    owners = banned.selectExpr("sha1(window) AS digest", "item_id").distinct()
+    listed = F.expr("sort_array(collect_set(item_id)) AS item_ids")
+    return attach(findings, owners, "digest").groupBy("finding").agg(listed)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5) -> DataFrame:
     """(doc_id, n_words, n_hit, item_ids, spans) for each row of ``docs``.
 
@@ -112,11 +147,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     empty benchmark no hits.
     """
     lengths, suspects, banned = _search(docs, benchmark, window_words, gram_words)
-    shared = attach(suspects, banned.distinct(), "window")
-    hits = shared.groupBy("doc").agg(
-        F.expr("collect_set(struct(start + offset AS start, width)) AS windows"),
-        F.expr("sort_array(collect_set(item_id)) AS item_ids"),
+    hits = materialize(
+        _confirmed(suspects, banned)
+        .groupBy("doc")
+        .agg(
+            F.expr("collect_set(struct(start + offset AS start, width)) AS windows"),
+            F.expr("sort_array(collect_set(sha1(window))) AS digests"),
+        )
+        .withColumn("finding", F.expr("sha1(array_join(digests, ''))"))
     )
+    hits = attach(hits.drop("digests"), _items_of(hits, banned), "finding")
     covered = "flatten(transform(windows, w -> sequence(w.start, w.start + w.width - 1)))"
     return (
         attach(lengths, hits, "doc", "left")
@@ -141,5 +181,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     Each row stays or goes by its own text, also where its id is null or shared with another row.
     """
     _, suspects, banned = _search(docs, benchmark, window_words, gram_words)
-    rejected = key_set(attach(suspects, banned.select("window").distinct(), "window", "left_semi").select("doc"))
+    rejected = key_set(_confirmed(suspects, banned).select("doc"))
     return docs.join(rejected, _identity() == rejected["doc"], "left_anti")

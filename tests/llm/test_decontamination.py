@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
-from tallyhouse.llm import corpus, reports, reports_sql
+from tallyhouse.llm import corpus, decontamination, reports, reports_sql
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, runs
 from tests.support import assert_matches_sql, frame, tuples
@@ -56,6 +57,27 @@ def test_winnowing_finds_exactly_the_shared_windows(spark, monkeypatch, max_broa
     assert bag(found) == bag(compare_every_window(docs, items))
 
 
+def test_short_items_of_every_length_are_found_in_one_pass_over_the_words(spark):
+    generator = random.Random(2)
+    items = [(n, " ".join(prose(generator, n % 9 + 1, 2 if n % 9 > 3 else 9))) for n in range(27)]
+    docs = [*items, *((100 + n, " ".join(prose(generator, n, generator.choice([2, 9])))) for n in range(60))]
+    with patch.object(decontamination, "materialize", wraps=decontamination.materialize) as stored:
+        found = find_contamination(documents(spark, docs), frame(spark, items, "benchmark"))
+    assert bag(found) == bag(compare_every_window(docs, items))
+    corpus_pass = stored.call_args_list[1].args[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert corpus_pass.count("Generate") == 1
+
+
+def test_an_opening_that_all_share_has_its_items_listed_once(spark):
+    opening = " ".join(prose(random.Random(3), 11))
+    docs, items = ([(n, f"{opening} {side}{n}") for n in range(200)] for side in ("doc", "item"))
+    with patch.object(decontamination, "attach", wraps=decontamination.attach) as joins:
+        found = find_contamination(documents(spark, docs), frame(spark, items, "benchmark"))
+    assert bag(found) == bag(compare_every_window(docs, items))
+    [(findings, owners, key)] = (call.args for call in joins.call_args_list if "item_id" in call.args[1].columns)
+    assert findings.join(owners, key).count() == 2 * len(items)
+
+
 def test_ten_shared_words_condemn_a_document_and_nine_do_not(spark):
     item = "one two three four five six seven eight nine ten eleven"
     docs = documents(spark, [(1, f"So: {item[4:].upper()}!"), (2, item[8:]), (3, None)])
