@@ -26,15 +26,17 @@ from tallyhouse.sources.scratch import materialize, release, releasing_shuffles
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents written in a language that the corpus labels; a document's own ``lang`` may be null.
 
-    Null, empty and letterless texts go, as do those in unknown scripts. If no row is labelled, none stays.
+    Null, empty and letterless texts go, as do those in unknown scripts. If no row is labelled, there is a
+    warning and all texts with a letter stay.
     """
     return keep_identified(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in each group of exact and near copies, and one of repeated rows.
+    """Keep the document with the least id in each group of copies, and one of repeated rows.
 
-    Null and blank texts form one group. Rows with a null id stay.
+    Texts are copies if their SimHash differs in at most two bits, which finds all exact copies but only the closest of
+    the edited ones. Null and blank texts form one group. Rows with a null id stay.
     """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
