@@ -6,13 +6,14 @@ import hashlib
 import random
 import string
 from importlib import import_module
+from itertools import takewhile
 
 import numpy as np
 import pytest
 
 from tallyhouse.llm import reports
 from tallyhouse.llm.corpus import read_table
-from tallyhouse.llm.secret_scan import label_samples, train_scanner
+from tallyhouse.llm.secret_scan import KINDS, label_samples, train_scanner
 from tests.llm.corpora import ODD_TEXTS, documents, per_text, sample_rows
 from tests.support import frame, tuples, write_tables
 
@@ -30,6 +31,51 @@ def secrets(spark, scanner, texts: list) -> list[list[tuple]]:
     return [[(span["kind"], text[span["start"] : span["end"]]) for span in spans] for text, spans in zip(texts, found)]
 
 
+def scan_by_hand(scanner, text: str) -> list[tuple]:
+    """All spans from walking the text character by character, without any regular expression."""
+    alphanumeric = string.ascii_letters + string.digits
+    in_token = alphanumeric + "+/_-"
+
+    def skip(place: int, allowed: str, most: int | None = None) -> int:
+        return place + len(list(takewhile(allowed.__contains__, text[place:][:most])))
+
+    def assign(place: int) -> tuple[int, int]:
+        names = ("password", "passwd", "secret", "token", "apikey", "api_key")
+        name = next((name for name in names if text.lower().startswith(name, place)), "")
+        sign = skip(skip(place + len(name), "\"'", 1), " ")
+        start = skip(skip(sign + 1, " "), "\"'", 1)
+        return start, skip(start, in_token + ".=") if name and skip(sign, ":=", 1) > sign else start
+
+    def access(place: int) -> tuple[int, int]:
+        return place, skip(place, string.ascii_uppercase + string.digits) if text.startswith("AKIA", place) else place
+
+    def matches(at, min_length: int) -> list[tuple[int, int]]:
+        found, place = [], 0
+        while place < len(text):
+            start, end = at(place)
+            found += [(start, end)] * (end - start >= min_length)
+            place = end if end > start else place + 1
+        return found
+
+    rules = ((assign, 8), (access, 16), (lambda place: (place, skip(place, "0123456789abcdef")), 32))
+    spans = [(start, rank, end) for rank, rule in enumerate(rules) for start, end in matches(*rule)]
+    for start, end in matches(lambda place: (place, skip(place, in_token)), scanner.min_length):
+        is_random = scanner.ratio(text[start:end]) >= scanner.min_ratio + scanner.min_ratio_per_char * (end - start)
+        end = max(padded for padded in range(end, skip(end, "=", 2) + 1) if skip(padded, in_token) == padded)
+        if is_random and not any(low <= start and end <= high for low, rank, high in spans if rank < len(rules)):
+            spans.append((start, len(rules), end))
+    return [(KINDS[rank], start, end) for start, rank, end in sorted(spans)]
+
+
+def test_spans_equal_a_walk_over_the_characters(spark, scanner):
+    generator = random.Random(8)
+    parts = [HEX, HEX[:20], KEY, "AKIA" + "Z7" * 6, "Token=", "api_key", "PASSWD:", "user_name", *"== :'\"é.\n"]
+    texts = ["".join(generator.choices(parts, k=generator.randrange(14))) for _ in range(400)]
+    found = [[tuple(span.values()) for span in spans] for spans in per_text(spark, texts, scanner.scan("text"))]
+    assert found == [scan_by_hand(scanner, text) for text in texts]
+    assert {span[0] for spans in found for span in spans} == set(KINDS)
+
+
 def test_cases_worked_out_by_hand(spark, scanner):
     cases = {
         "\N{GRINNING FACE} PassWord' :  \"hunter2!\" api_key=open.sesame": [("assign", "open.sesame")],
