@@ -55,7 +55,7 @@ def landings(odd_rows) -> tuple[dict, dict]:
     ids=["events", "promotions behind a cut"],
 )
 def test_a_lagging_log_and_a_late_file_give_the_log_of_one_load(spark, odd_rows, landings, tmp_path, job, sql, cuts):
-    folder, output = write_tables(tmp_path / "in", odd_rows | landings[0]), str(tmp_path / "out")
+    folder, output = write_tables(tmp_path / "100% é in", odd_rows | landings[0]), str(tmp_path / "out")
     n_early = job(spark, folder, output, cuts).count()
     result = job(spark, write_tables(folder, landings[1]), output, cuts).drop("load_run")
     assert 0 < n_early < result.count()
