@@ -15,12 +15,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import attach, row_numbers
+from tallyhouse.operators.skew import row_numbers
 from tallyhouse.sources.scratch import materialize, materialize_measured, release
 
 MAX_DEPTH = 100
 _HOPS_PER_PASS = 3
 
+# From a written table of ancestors, or of descendants, to the closure rows that have them.
+LookUp = Callable[[DataFrame], DataFrame]
+
 
 class TooDeepError(ValueError):
     """A code has more ancestors than the job allows, which usually means damaged parent links."""
@@ -189,23 +192,23 @@ def relatives(branch: DataFrame, trail: DataFrame) -> DataFrame:
     return listed.limit(0) if trail.isEmpty() else listed
 
 
-def closure_changes(closure: DataFrame, edits: DataFrame, max_depth: int | None = MAX_DEPTH) -> DataFrame:
+def closure_changes(branches: LookUp, trails: LookUp, edits: DataFrame, max_depth: int | None = MAX_DEPTH) -> DataFrame:
     """The rows that leave and enter a closure, as (change, ancestor, descendant, depth).
 
     ``edits`` has one row (code_id, parent_id, deleted) per moved, new or deleted code. Only edited
     codes and the codes below them walk again, and only until they meet a code that stays as it is.
+    The closure is read only through ``branches``, by ancestor, and ``trails``, by descendant.
     """
     edits = materialize(edits)
-    below = attach(closure, edits.selectExpr("code_id AS ancestor"), "ancestor", "left_semi").select("descendant")
-    old = materialize(closure.join(below.union(edits.select("code_id")).distinct(), "descendant", "left_semi"))
+    below = branches(edits.selectExpr("code_id AS ancestor")).select("descendant")
+    old = materialize(trails(materialize(below.union(edits.select("code_id")))))
 
     old_links = old.where("depth = 0").selectExpr("descendant AS code_id", "ancestor AS parent_id")
     links = old_links.join(edits, "code_id", "left_anti").unionByName(edits.where("NOT deleted").drop("deleted"))
     parents = links.selectExpr("parent_id AS code_id").distinct().join(old_links, "code_id", "left_anti")
     known_walks = (
-        closure.withColumnRenamed("descendant", "code_id")
-        .join(parents, "code_id", "left_semi")
-        .groupBy("code_id")
+        trails(materialize(parents.selectExpr("code_id AS descendant")))
+        .groupBy(F.col("descendant").alias("code_id"))
         .agg(F.expr("sort_array(collect_list(struct(depth, ancestor))).ancestor AS trail"))
         .withColumn("ending", F.lit("stored"))
     )

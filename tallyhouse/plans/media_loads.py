@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import events
 from tallyhouse.operators.requests import AccessRules, route_requests
+from tallyhouse.plans.backlog import Backlog
 from tallyhouse.plans.media_inputs import scan_rules
 from tallyhouse.sources.journal import LogTimes, read_journal, write_journal
 from tallyhouse.sources.progress import LogFolders
@@ -30,33 +31,37 @@ from tallyhouse.sources.tables import LOGS
 
 @dataclass(frozen=True)
 class Load:
-    """One run of an incremental job: its number, and the routed requests and deliveries that no earlier run had."""
+    """One run of an incremental job: its number, and the routed requests and deliveries that no earlier run had.
+
+    ``landed`` is a written table of all that the run has read of both logs, copies included.
+    """
 
     change: Transaction
     run: int
     rules: AccessRules
     requests: DataFrame
     deliveries: DataFrame
+    landed: DataFrame
 
     def pair(self, judged: DataFrame, waiting: str, matters: str, also_listed: str = "false") -> DataFrame:
         """Join the new requests and deliveries with each other and with those that waited; ``came_in`` is a run.
 
-        Rows without a partner are listed too, and stay in the tables ``<waiting>_requests`` and
-        ``<waiting>_deliveries``. A request stays only if it ``matters``, and others are left out unless they are
+        New rows without a partner are listed too, as may be older ones, and stay in the backlogs ``<waiting>_requests``
+        and ``<waiting>_deliveries``. A request stays only if it ``matters``, and others are left out unless they are
         ``also_listed``. Both conditions are SQL.
         """
-        asked = judged.withColumn("came_in", F.lit(self.run))
-        sent = self.deliveries.select("request_id", "started_at", "ended_at", "end_reason")
-        transfers = materialize(
-            events.with_deliveries(
-                asked.unionByName(self.change.before.read(f"{waiting}_requests", like=asked)),
-                sent.unionByName(self.change.before.read(f"{waiting}_deliveries", like=sent)),
-                "full",
-            ).where(f"came_in IS NULL OR ({matters}) OR ({also_listed})")
-        )
-        unanswered = transfers.where(f"started_at IS NULL AND ({matters})")
-        self.change.replace(f"{waiting}_requests", unanswered.select(*asked.columns))
-        self.change.replace(f"{waiting}_deliveries", transfers.where("came_in IS NULL").select(*sent.columns))
+
+        def backlog(log: str, run_column: str, new: DataFrame, is_partner: str) -> Backlog:
+            partners, new = self.landed.where(is_partner), new.withColumn(run_column, F.lit(self.run))
+            return Backlog.reopen(self.change, f"{waiting}_{log}", run_column, new, partners.select("request_id"))
+
+        delivered = self.deliveries.select("request_id", "started_at", "ended_at", "end_reason")
+        asked = backlog("requests", "came_in", judged, "NOT is_request")
+        sent = backlog("deliveries", "delivery_came_in", delivered, "is_request")
+        paired = events.with_deliveries(asked.rows, sent.rows, "full")
+        transfers = materialize(paired.where(f"came_in IS NULL OR ({matters}) OR ({also_listed})"))
+        asked.keep(transfers.where(f"started_at IS NULL AND ({matters})"))
+        sent.keep(transfers.where("came_in IS NULL"))
         return transfers
 
 
@@ -98,10 +103,12 @@ def run_load(
 
 def _first_arrivals(
     change: Transaction, receipts: str, requests: DataFrame, deliveries: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of both logs that have no receipt yet. They get one."""
-    rows, times = LogTimes.while_storing(events.both_logs(requests, deliveries))
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The requests and the deliveries that have no receipt yet and now get one, and a written table of all rows."""
+    landed, times = LogTimes.while_storing(events.both_logs(requests, deliveries))
+    rows = landed
     if receipts in change.before:
         rows = rows.join(read_journal(change.before, receipts, times), ["is_request", "request_id"], "left_anti")
     write_journal(change, receipts, rows.select("is_request", "request_id", "logged_at"))
-    return rows.where("is_request").select(requests.columns), rows.where("NOT is_request").select(deliveries.columns)
+    asked, sent = rows.where("is_request"), rows.where("NOT is_request")
+    return asked.select(requests.columns), sent.select(deliveries.columns), landed

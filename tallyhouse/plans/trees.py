@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +49,12 @@ def browse_branch(spark: SparkSession, input_dir: str, output_dir: str, code_id:
 def edit_closure(store: TableStore, edits: DataFrame) -> DataFrame:
     """Apply edits (code_id, parent_id, deleted) to a stored closure in one commit. Returns the rows that changed.
 
-    Only the buckets that hold such rows are written again.
+    Only the buckets of the edited branches and their new parents are read, and only those that change are written.
     """
     with store.transaction() as change:
         state = change.before
-        changes = materialize(hierarchy.closure_changes(TRAILS.read(state), edits))
+        branches, trails = partial(BRANCHES.look_up, state), partial(TRAILS.look_up, state)
+        changes = materialize(hierarchy.closure_changes(branches, trails, edits))
         for table in (BRANCHES, TRAILS):
             buckets = table.buckets_of(state, changes)
             table.rewrite(change, hierarchy.apply_closure_changes(table.read(state, buckets), changes), buckets)

@@ -67,7 +67,8 @@ class KeyedTable:
         keys = keys.select(self.key).dropna().distinct()
         listed = keys.select(self.key, self._stored_bucket(state)).take(MAX_LISTED_KEYS + 1)
         if len(listed) > MAX_LISTED_KEYS:
-            return self.read(state, self.buckets_of(state, keys)).join(keys, self.key, "left_semi")
+            # With both sides fresh from a shuffle, adaptive execution can split the rows of a hot key.
+            return self.read(state, self.buckets_of(state, keys)).join(keys.hint("rebalance"), self.key, "left_semi")
         values = ", ".join(_literal(key) for key, _ in listed) or "NULL"
         return self.read(state, {number for _, number in listed}).where(f"{self.key} IN ({values})")
 

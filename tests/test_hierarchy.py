@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse.operators import hierarchy
 from tallyhouse.plans import documents, trees, trees_sql
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources import keyed
+from tallyhouse.sources.store import Snapshot, TableStore
 from tests.support import assert_matches_sql, frame, scanned, tuples, write_tables
 
 
@@ -57,7 +59,9 @@ def test_the_marker_may_itself_be_a_code_below_a_root(spark, tmp_path):
         assert_matches_sql(getattr(trees, name)(spark, folder), folder, getattr(trees_sql, name.upper()))
 
 
-def test_an_edited_closure_equals_one_built_afresh(spark, odd_dir, odd_rows, tmp_path):
+@pytest.mark.parametrize("max_listed", [keyed.MAX_LISTED_KEYS, 1], ids=["keys listed", "keys joined"])
+def test_an_edited_closure_equals_one_built_afresh(spark, odd_dir, odd_rows, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(keyed, "MAX_LISTED_KEYS", max_listed)
     parents = {code: parent for code, parent, *_ in odd_rows["code_master"]}
     store, generator = TableStore(spark, str(tmp_path)), random.Random(5)
     trees.hierarchy_closure(spark, odd_dir, store.root)
@@ -118,3 +122,18 @@ def test_opening_a_code_reads_one_file_each_way_and_an_edit_leaves_other_buckets
     before = set(store.read("closure_by_descendant").inputFiles())
     trees.edit_closure(store, frame(spark, [(1999, 7, False)], "code_id bigint, parent_id bigint, deleted boolean"))
     assert len(before - set(store.read("closure_by_descendant").inputFiles())) == 1
+
+
+def test_moving_a_leaf_opens_only_the_buckets_of_its_old_and_new_trail(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MIN_BUCKETS", 32)
+    parents = {code: code // 10 for code in range(1, 1000)}
+    store = TableStore(spark, str(tmp_path / "out"))
+    trees.hierarchy_closure(spark, write_tables(tmp_path / "in", {"code_master": parents.items()}), store.root)
+
+    edits = frame(spark, [(999, 7, False)], "code_id bigint, parent_id bigint, deleted boolean")
+    with patch.object(Snapshot, "read_folders", autospec=True, side_effect=Snapshot.read_folders) as read:
+        trees.edit_closure(store, edits)
+    opened = {(table, folder) for (_, table, folders), _ in read.call_args_list for folder in folders}
+    assert sum(table == trees.TRAILS.name for table, _ in opened) <= len({999, 7})
+    assert 0 < sum(table == trees.BRANCHES.name for table, _ in opened) <= len({999, 99, 9, 7, 0})
+    assert set(tuples(trees.BRANCHES.read(store.snapshot()))) == plain_closure(parents | {999: 7})

@@ -125,6 +125,33 @@ def test_only_new_or_changed_files_are_read_and_broken_lines_are_kept(spark, odd
     assert store.read("landed_files").count() == 3
 
 
+def test_a_run_rewrites_only_the_waiting_rows_of_the_runs_that_it_has_partners_for(spark, odd_dir, tmp_path):
+    landing, store, at = tmp_path / "landing", TableStore(spark, str(tmp_path / "out")), START.isoformat()
+    fields = [{"requested_at": at, "query_params": {"sa": "hot+token"}}, {"started_at": at}]
+    backlogs = ["waiting_logged_requests", "waiting_logged_deliveries"]
+
+    def run(*request_and_delivery_ids: list[int]) -> list[tuple]:
+        for log, ids, shared in zip(LOGS, request_and_delivery_ids, fields):
+            Path(landing, log).mkdir(parents=True, exist_ok=True)
+            lines = (json.dumps({"request_id": request_id, "logged_at": at, **shared}) for request_id in ids)
+            Path(landing, log, f"{store.snapshot().version}.json").write_text("\n".join(lines))
+        logged = delivery.delivery_job_from_landed_files(spark, odd_dir, str(landing), store.root)
+        return tuples(logged.select("request_id", "load_run"))
+
+    def files() -> set[str]:
+        return {file for table in backlogs for file in store.read(table).inputFiles()}
+
+    assert run([1, 2], [3, 4]) == []
+    of_first_run = files()
+    assert run([5, 6], [6, 7]) == [(6, 2)]
+    of_second_run = files() - of_first_run
+    assert len(of_first_run) == len(of_second_run) == 2 and of_first_run <= files()
+
+    assert run([3, 5], [1, 7]) == [(1, 3), (3, 3), (6, 2)]
+    assert of_second_run <= files() and not of_first_run & files()
+    assert [tuples(store.read(table).select("request_id")) for table in backlogs] == [[(2,), (5,)], [(4,), (7,)]]
+
+
 def test_logs_in_buckets_are_joined_without_shuffling_the_deliveries(spark, odd_rows, odd_dir, landings, tmp_path):
     folder = write_tables(tmp_path / "it's here", {name: rows for name, rows in odd_rows.items() if name not in LOGS})
     for landed in (*landings, {}):
