@@ -19,7 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from numpy.typing import ArrayLike
+from pyspark.sql import SparkSession
 
+from tallyhouse.llm.batch_sums import Batch, summing
 from tallyhouse.llm.words import Features, Words
 
 _LANE_LENGTH = 128
@@ -107,38 +109,28 @@ def fit_crf(
     n_labels: int,
     penalty: float = 1.0,
     iterations: int = 30,
+    spark: SparkSession | None = None,
 ) -> ChainCrf:
-    """Maximize the conditional likelihood of one label per word, less an L2 ``penalty``."""
+    """Maximize the conditional likelihood of one label per word, less an L2 ``penalty``.
+
+    With ``spark``, the executors share the batches of a large fit.
+    """
     keys, frequency, column = _commonest(features, np.bincount(form), MAX_WEIGHTS // n_labels)
     starts = np.flatnonzero(first)
     cuts = starts[np.diff(starts * n_labels // FITTED_AT_ONCE, prepend=-1) > 0]
-    batches = [_Batch.of(slice(*ends), form, features.form, column) for ends in pairwise([*cuts, len(form)])]
-    follows = np.flatnonzero(~first)
-    seen_pairs = np.bincount(labels[follows - 1] * n_labels + labels[follows], minlength=n_labels**2)
-    seen_pairs = seen_pairs.reshape(n_labels, n_labels)
+    runs = (slice(*ends) for ends in pairwise([*cuts, len(form)]))
+    batches = [_batch(form[run], first[run], labels[run], features.form, column) for run in runs]
     # Common and rare features converge together if each is measured in units of its own frequency.
-    unit = (np.c_[np.tile(frequency, (n_labels, 1)), seen_pairs] + 10 * penalty) ** -0.5
-
-    def unpack(point: np.ndarray) -> list[np.ndarray]:
-        return np.split(point.reshape(unit.shape) * unit, [len(keys)], axis=1)
+    unit = (np.c_[np.tile(frequency, (n_labels, 1)), _label_pairs(labels, first, n_labels)] + 10 * penalty) ** -0.5
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, transitions = unpack(point)
-        everything = np.c_[weights, transitions]
-        value = penalty / 2 * (everything**2).sum() - (transitions * seen_pairs).sum()
-        slope = penalty * everything
-        slope[:, len(keys) :] -= seen_pairs
-        for batch in batches:
-            scores = _sums(weights, batch.column, batch.owner, batch.n_forms).take(batch.form, axis=1)
-            surplus, pairs, log_partition = forward_backward(scores, first[batch.words], transitions)
-            chosen = labels[batch.words], np.arange(len(batch.form))
-            value += log_partition - scores[chosen].sum()
-            surplus[chosen] -= 1
-            by_form = np.array([np.bincount(batch.form, row, batch.n_forms) for row in surplus])
-            slope += np.c_[_sums(by_form, batch.owner, batch.column, len(keys)), pairs]
-        return value, (slope * unit).ravel()
-
-    return ChainCrf(keys, *map(np.ascontiguousarray, unpack(minimize(loss, np.zeros(unit.size), iterations))))
+        parameters = point.reshape(unit.shape) * unit
+        total = np.r_[penalty / 2 * (parameters**2).sum(), penalty * parameters.ravel()] + over_batches(parameters)
+        return total[0], total[1:] * unit.ravel()
+
+    with summing(batches, _batch_loss, spark) as over_batches:
+        best = minimize(loss, np.zeros(unit.size), iterations).reshape(unit.shape) * unit
+    return ChainCrf(keys, *map(np.ascontiguousarray, np.split(best, [len(keys)], axis=1)))
 
 
 def _commonest(features: Features, form_counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,20 +143,33 @@ def _commonest(features: Features, form_counts: np.ndarray, limit: int) -> tuple
     return keys[kept], frequency[kept], places[column]
 
 
-class _Batch(NamedTuple):
-    """Whole sequences of ``words``. Their forms are numbered anew, and form ``owner[i]`` has feature ``column[i]``."""
+def _label_pairs(labels: np.ndarray, first: np.ndarray, n_labels: int) -> np.ndarray:
+    """How often each label is followed by each within a sequence."""
+    follows = np.flatnonzero(~first)
+    return np.bincount(labels[follows - 1] * n_labels + labels[follows], minlength=n_labels**2).reshape(n_labels, -1)
+
+
+def _batch(form: np.ndarray, first: np.ndarray, labels: np.ndarray, owner: np.ndarray, column: np.ndarray) -> Batch:
+    """Some whole sequences. Their forms are numbered anew, and form ``owner[i]`` has the feature ``column[i]``."""
+    forms, form = np.unique(form, return_inverse=True)
+    is_used = np.isin(owner, forms) & (column >= 0)
+    owner, column = np.searchsorted(forms, owner[is_used]).astype(np.int32), column[is_used].astype(np.int32)
+    return {"form": form, "first": first, "labels": labels, "owner": owner, "column": column}
+
 
-    words: slice
-    form: np.ndarray
-    n_forms: int
-    owner: np.ndarray
-    column: np.ndarray
+def _batch_loss(batch: Batch, parameters: np.ndarray) -> np.ndarray:
+    """A batch's negative log-likelihood, then its gradient. Each label's ``parameters`` are weights and transitions."""
+    weights, transitions = np.split(parameters, [-len(parameters)], axis=1)
+    form, first, labels = batch["form"], batch["first"], batch["labels"]
+    owner, column, n_forms = batch["owner"].astype(np.intp), batch["column"].astype(np.intp), form.max() + 1
+    scores = _sums(weights, column, owner, n_forms).take(form, axis=1)
+    surplus, pairs, log_partition = forward_backward(scores, first, transitions)
 
-    @classmethod
-    def of(cls, words: slice, form: np.ndarray, owner: np.ndarray, column: np.ndarray) -> _Batch:
-        forms, renumbered = np.unique(form[words], return_inverse=True)
-        is_used = np.isin(owner, forms) & (column >= 0)
-        return cls(words, renumbered, len(forms), np.searchsorted(forms, owner[is_used]), column[is_used])
+    chosen, seen_pairs = (labels, np.arange(len(form))), _label_pairs(labels, first, len(transitions))
+    value = log_partition - scores[chosen].sum() - (transitions * seen_pairs).sum()
+    surplus[chosen] -= 1
+    by_form = np.array([np.bincount(form, row, n_forms) for row in surplus])
+    return np.r_[value, np.c_[_sums(by_form, owner, column, weights.shape[1]), pairs - seen_pairs].ravel()]
 
 
 def forward_backward(
@@ -178,7 +183,7 @@ def forward_backward(
     joint = forward * backward
     forward_total, joint_total = forward.sum(axis=0), joint.sum(axis=0)
     onward = potential * backward * (~first / joint_total)
-    pairs = step * np.einsum("an,bn->ab", (forward / forward_total)[:, :-1], onward[:, 1:])
+    pairs = step * ((forward / forward_total)[:, :-1] @ onward[:, 1:].T)
     return joint / joint_total, pairs, np.log(forward_total).sum() + top.sum()
 
 
@@ -202,7 +207,7 @@ def _messages(potential: np.ndarray, first: np.ndarray, step: np.ndarray) -> np.
                 return received.transpose(1, 2, 0).reshape(n_labels, -1)[:, :n_words]
             received[place] = message
             message *= lanes[place]
-            message = np.einsum("ab,bn->an", step, message / message.sum(axis=0))
+            message = step @ (message / message.sum(axis=0))
         message = np.roll(message, 1, axis=1)
 
 

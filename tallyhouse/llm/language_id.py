@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import map_values, whole_text
@@ -88,29 +88,31 @@ def train_language_model(
     """Learn from ``text`` and ``lang``, ignoring rows in which either is null or the text is empty.
 
     The model is fitted on at most ``max_texts`` texts per language and ``max_length`` characters of each. Many
-    languages share ``max_total`` texts evenly. Without any labelled row, it calls everything ``und``.
+    languages share ``max_total`` texts evenly, and the executors then share the work of fitting. Without any labelled
+    row, it calls everything ``und``.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("label"), "text")
-    return _fit(sorted(training_sample(labelled, max_texts, max_length, max_total).collect()))
+    return _fit(sorted(training_sample(labelled, max_texts, max_length, max_total).collect()), docs.sparkSession)
 
 
-def _fit(sample: Sequence[tuple[str, str]]) -> LanguageModel:
+def _fit(sample: Sequence[tuple[str, str]], spark: SparkSession) -> LanguageModel:
     languages = tuple(sorted({label for label, _ in sample})) or (UNDETERMINED,)
     words = Words([text for _, text in sample])
     labels = np.array([languages.index(label) for label, _ in sample], int)[words.text]
 
     spellings = words.spellings().key
     _, once_per_text = np.unique(words.text * words.n_forms + words.form, return_index=True)
-    n_texts = np.zeros((len(languages), words.n_forms), int)
-    np.add.at(n_texts, (labels[once_per_text], words.form[once_per_text]), 1)
-    lexicons = tuple(spellings[counts >= _LEXICON_MIN_TEXTS] for counts in n_texts)
+    uses, n_texts = np.unique((words.form * len(languages) + labels)[once_per_text], return_counts=True)
+    listed, language = np.divmod(uses[n_texts >= _LEXICON_MIN_TEXTS], len(languages))
+    lexicons = tuple(spellings[listed[language == number]] for number in range(len(languages)))
 
     random = np.random.default_rng(0)
     run = np.cumsum(words.first | (random.random(len(labels)) < 1 / _RUN_WORDS))
     spliced = np.argsort(random.permutation(len(labels) + 1)[run], kind="stable")
     first = random.random(len(labels)) < 1 / _SEQUENCE_WORDS
     first[:1] = True
-    crf = fit_crf(_word_features(words, lexicons), words.form[spliced], first, labels[spliced], len(languages))
+    described = _word_features(words, lexicons)
+    crf = fit_crf(described, words.form[spliced], first, labels[spliced], len(languages), spark=spark)
     return LanguageModel(languages, lexicons, crf)
 
 

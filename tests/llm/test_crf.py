@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 from itertools import pairwise, product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from tallyhouse.llm import batch_sums
 from tallyhouse.llm import crf as fields
 from tallyhouse.llm.crf import fit_crf, forward_backward
 from tallyhouse.llm.words import Words, features
@@ -58,6 +60,29 @@ def test_fitting_in_batches_gives_the_same_field_and_many_labels_keep_the_common
     assert set(fit_crf(own, form, first, labels, 3).keys) == set(own.key[:2])
 
 
+def test_the_executors_fit_the_same_field_as_one_process(spark, monkeypatch):
+    generator = np.random.default_rng(2)
+    form, first = generator.integers(0, 40, 700), np.arange(700) % 7 == 0
+    own = features("form", np.arange(40), np.arange(40, dtype=np.uint64))
+    labels = (form + (generator.random(700) < 0.2)) % 12
+    alone = fit_crf(own, form, first, labels, 12, iterations=4)
+    monkeypatch.setattr(fields, "FITTED_AT_ONCE", 700)
+    with patch.object(batch_sums, "_sum_on_executors", wraps=batch_sums._sum_on_executors) as on_executors:
+        shared = fit_crf(own, form, first, labels, 12, iterations=4, spark=spark)
+    assert on_executors.call_count >= 5
+    assert shared.weights == pytest.approx(alone.weights, abs=1e-9)
+    assert shared.transitions == pytest.approx(alone.transitions, abs=1e-9)
+
+
+def test_the_gradient_equals_the_change_in_the_loss():
+    generator = np.random.default_rng(3)
+    form, labels, owner, column = generator.integers(0, [[6], [3], [6], [4]], (4, 30))
+    batch = fields._batch(form, np.arange(30) % 4 == 0, labels, owner, column)
+    point, steps = generator.normal(size=(3, 4 + 3)), 1e-6 * np.eye(21).reshape(21, 3, 7)
+    slopes = [(fields._batch_loss(batch, point + s)[0] - fields._batch_loss(batch, point - s)[0]) / 2e-6 for s in steps]
+    assert fields._batch_loss(batch, point)[1:] == pytest.approx(slopes, abs=1e-5)
+
+
 def test_words_have_code_point_offsets_and_share_forms_across_case():
     texts = ["\N{GRINNING FACE} Été, été2x", "", "\N{COMBINING ACUTE ACCENT} 42", "e\N{COMBINING ACUTE ACCENT}"]
     words = Words(texts)
