@@ -35,14 +35,14 @@ def chunk_slices(values: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice
     return map(slice, cuts, [*cuts[1:], len(values)])
 
 
-def map_values(values: Column, compute: Callable[[list], list], result_type: str) -> Column:
-    """A column that ``compute`` fills, from lists of whole ``values`` to lists of as many results.
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session that sets no size for its Arrow batches ``BATCH_BYTES``. Jobs on whole texts call this first."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
-    A session that sets no size for its Arrow batches is given ``BATCH_BYTES``.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
+def map_values(values: Column, compute: Callable[[list], list], result_type: str) -> Column:
+    """A column that ``compute`` fills, from lists of whole ``values`` to lists of as many results."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

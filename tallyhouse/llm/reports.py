@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import BytePairCodec
 from tallyhouse.llm.collocations import best_collocations, find_collocations
+from tallyhouse.llm.columns import limit_batches
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.language_id import train_language_model
@@ -55,6 +56,7 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:
     """Each document's toxicity and offending offsets. A third of the labels is ``held_out`` from training."""
+    limit_batches(spark)
     docs, held_out = read_table(spark, input_dir, "documents"), _in_fold(1, 3)
     model = train_on_documents(labelled_texts(docs, read_table(spark, input_dir, "labels").where(~held_out)))
     return docs.select("doc_id", model.assess("text").alias("found")).select(
@@ -80,6 +82,7 @@ def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-pair tokens, with digests of the ids and of the text decoded from them."""
+    limit_batches(spark)
     codec = BytePairCodec.from_file(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     return encode_and_decode(read_table(spark, input_dir, "documents"), codec).drop("ids")
 
@@ -99,6 +102,7 @@ def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's secrets as kind:start:end, with counts and a digest of those that the fixed rules find."""
+    limit_batches(spark)
     docs = read_table(spark, input_dir, "documents")
     scanner = train_scanner(label_samples(docs))
 
@@ -118,6 +122,7 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's language and how often it switches. A quarter of them is ``held_out`` from training."""
+    limit_batches(spark)
     docs, held_out = read_table(spark, input_dir, "documents"), _in_fold(2, 4)
     model = train_language_model(docs.where(~held_out))
     return docs.select("doc_id", model.identify("text").alias("found")).select(
@@ -151,6 +156,7 @@ def stored_tokens(
 
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id in its group of near copies."""
+    limit_batches(spark)
     groups = near_duplicate_groups(read_table(spark, input_dir, "documents"), shingle_words=3, radius=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 

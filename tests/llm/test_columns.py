@@ -2,7 +2,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import BATCH_BYTES, BATCH_SETTING, map_values
+from tallyhouse.llm import reports
+from tallyhouse.llm.columns import BATCH_BYTES, BATCH_SETTING, limit_batches, map_values
 from tests.llm.corpora import per_text
 from tests.support import settings
 
@@ -12,6 +13,7 @@ def lengths():
 
 
 def test_texts_longer_than_a_batch_reach_python_whole(spark):
+    limit_batches(spark)
     sizes = [0, 2 * BATCH_BYTES, 3, BATCH_BYTES, BATCH_BYTES - 1, 1]
     assert per_text(spark, ["x" * size for size in sizes], lengths()) == sizes
     assert spark.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
@@ -19,5 +21,14 @@ def test_texts_longer_than_a_batch_reach_python_whole(spark):
 
 def test_a_batch_size_chosen_for_the_session_is_kept(spark):
     with settings(spark, {BATCH_SETTING: "32m"}):
+        limit_batches(spark)
         assert per_text(spark, ["abc"], lengths()) == [3]
         assert spark.conf.get(BATCH_SETTING) == "32m"
+
+
+def test_building_a_column_leaves_the_session_alone_and_a_job_limits_its_batches(spark, small_dir):
+    spark.conf.unset(BATCH_SETTING)
+    assert per_text(spark, ["abc"], lengths()) == [3]
+    assert spark.conf.get(BATCH_SETTING, None) is None
+    reports.secret_spans(spark, small_dir)
+    assert spark.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
