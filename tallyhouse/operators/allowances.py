@@ -35,6 +35,11 @@ def redeem_tokens(balances: DataFrame, redemptions: DataFrame) -> DataFrame:
     )
 
 
+def newest_uses(versions: DataFrame) -> DataFrame:
+    """(token_id, uses_left) from the row with each token's highest ``version``."""
+    return versions.groupBy("token_id").agg(F.max_by("uses_left", "version").alias("uses_left"))
+
+
 def spend_uses(balances: DataFrame, redemptions: DataFrame) -> DataFrame:
     """(token_id, uses_left) after one use per redemption. Spending stops at 0; null and negative balances stay."""
     spent = redemptions.groupBy("token_id").agg(F.count("*").alias("n_spent"))

@@ -99,6 +99,13 @@ def asked_targets(routed: DataFrame) -> DataFrame:
     return routed.selectExpr(f"{_TARGET} AS target")
 
 
+def with_uses(grants: DataFrame, balances: DataFrame) -> DataFrame:
+    """Give grants the ``uses_left`` that ``balances`` (token_id, uses_left) has for their allowance, or null."""
+    # Most grants have no allowance; they skip the join rather than pile up on its null key.
+    metered = grants.where("token_id IS NOT NULL").join(balances, "token_id", "left")
+    return metered.unionByName(grants.where("token_id IS NULL"), allowMissingColumns=True)
+
+
 def judge(routed: DataFrame, targets: DataFrame) -> DataFrame:
     """Add each routed row's grant, its media and its ``outcome``: the first check that fails, or 'accepted'.
 
@@ -125,10 +132,8 @@ class AccessRules:
         """All that a token or a promotional track name leads to, so that requests need a single join."""
         details = ["media_id", "bit_rate", "media_tag", "file_name", "length", "stored"]
         media = self.media.withColumn("stored", F.lit(True))
-        # Most grants have no allowance; they skip that join rather than pile up on its null key.
-        metered = self.grants.where("token_id IS NOT NULL").join(self.tokens, "token_id", "left")
         by_token = (
-            metered.unionByName(self.grants.where("token_id IS NULL"), allowMissingColumns=True)
+            with_uses(self.grants, self.tokens)
             .join(media.select(*details), "media_id", "left")
             .selectExpr(
                 "concat(token, ':token') AS target",

@@ -166,17 +166,20 @@ def weekly_download_allowances(
     """Judge new downloads against the stored balances, so that earlier spending and top-ups decide who is served.
 
     One call is one run, over the rows not yet loaded that were logged before the UTC time ``until``. ``top_ups`` names
-    a Parquet table (token_id, added_uses) that is added first, once per path. Returns every download judged so
-    far, with the balance that it saw, the run that counted its redemption, and the balance now.
+    a Parquet table (token_id, added_uses) that is added first, once per path. Allowances that the input has gained
+    since the last run start with their ``uses_left``. A run writes only the balances that it opens or changes.
+
+    Returns every download judged so far, with the balance that it saw, the run that counted its redemption, and the
+    balance now.
     """
     store = TableStore(spark, output_dir)
     if top_ups:
-        media_tables.top_up(store, scan_table(spark, input_dir, "media_tokens"), spark.read.parquet(top_ups), top_ups)
+        media_tables.top_up(store, input_dir, spark.read.parquet(top_ups), top_ups)
     run_load(store, input_dir, "downloads", parse_micros(until) if until else None, media_tables.judge_downloads)
 
     state = store.snapshot()
     judged = state.read("download_outcomes").join(state.read("counted_redemptions"), "request_id", "left")
-    return judged.join(state.read("balances"), "token_id", "left").select(*judged.columns, "uses_left")
+    return judged.join(media_tables.current_balances(state), "token_id", "left").select(*judged.columns, "uses_left")
 
 
 def redeem_tokens(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,10 +8,12 @@ from tallyhouse.operators.events import with_deliveries
 from tallyhouse.operators.requests import AccessRules, route_requests
 from tallyhouse.sources.tables import bucket_count, scan_table, scan_tables
 
+RULE_TABLES = ("media_grants", "media_tokens", "media_objects")
+
 
 def scan_rules(spark: SparkSession, input_dir: str) -> AccessRules:
     """The input's grants, opening allowances and media."""
-    return AccessRules(*scan_tables(spark, input_dir, "media_grants", "media_tokens", "media_objects"))
+    return AccessRules(*scan_tables(spark, input_dir, *RULE_TABLES))
 
 
 def scan_routed(spark: SparkSession, input_dir: str) -> DataFrame:

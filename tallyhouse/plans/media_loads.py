@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import events
-from tallyhouse.operators.requests import AccessRules, route_requests
+from tallyhouse.operators.requests import judge, route_requests, with_uses
 from tallyhouse.plans.backlog import Backlog
-from tallyhouse.plans.media_inputs import scan_rules
+from tallyhouse.plans.stored_rules import look_up_targets
 from tallyhouse.sources.journal import LogTimes, read_journal, write_journal
 from tallyhouse.sources.progress import LogFolders
 from tallyhouse.sources.scratch import materialize, temporary_tables
@@ -38,11 +38,22 @@ class Load:
 
     change: Transaction
     run: int
-    rules: AccessRules
+    input_dir: str
     requests: DataFrame
     deliveries: DataFrame
     landed: DataFrame
 
+    def authorize(self, requests: DataFrame, balances_of: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Judge some of the load's requests, each once, against just the stored grants that they present.
+
+        They see the input's allowances, or the (token_id, uses_left) that ``balances_of`` gives for those grants.
+        """
+        targets = look_up_targets(self.change, self.input_dir, requests)
+        if balances_of:
+            grants = materialize(targets.drop("uses_left"))
+            targets = with_uses(grants, balances_of(grants))
+        return judge(requests, targets).dropDuplicates(["request_id"])
+
     def pair(self, judged: DataFrame, waiting: str, matters: str, also_listed: str = "false") -> DataFrame:
         """Join the new requests and deliveries with each other and with those that waited; ``came_in`` is a run.
 
@@ -98,7 +109,7 @@ def run_load(
         if logs.file_format != "parquet":
             change.append(f"{name}_unreadable", requests.unreadable.union(deliveries.unreadable))
         new = _first_arrivals(change, f"{name}_receipts", route_requests(requests.rows), deliveries.rows)
-        apply(Load(change, last_run + 1, scan_rules(store.spark, input_dir), *new))
+        apply(Load(change, last_run + 1, input_dir, *new))
 
 
 def _first_arrivals(

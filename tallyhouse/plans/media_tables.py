@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,18 @@ from tallyhouse.operators import allowances, events
 from tallyhouse.operators.requests import AccessRules
 from tallyhouse.operators.skew import near_ids
 from tallyhouse.plans.media_loads import Load
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.plans.stored_rules import StoredAllowances
+from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.scratch import materialize, materialize_measured, temporary_tables
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 # What the three logs need of a request, and what they keep.
 LOGGED_REQUEST = ["request_id", "session_id", "requested_at", "route", "media_id", "mode", "outcome", "email"]
 LOG_ENTRY = ["request_id", "entry", "session_id", "media_id", "event_at"]
 
+ALLOWANCES = KeyedTable("allowances", "token_id", filtered=True)
+BALANCES = KeyedTable("balances", "token_id", filtered=True)
+
 
 def write_event_log(change: Transaction, table: str, rows: DataFrame, key: Sequence[str]) -> None:
     """Append to a log by ``event_date`` the rows whose ``key`` it lacks. Only the days of ``rows`` are read back."""
@@ -40,7 +45,7 @@ def read_logs(state: Snapshot) -> DataFrame:
 
 def add_events(load: Load) -> None:
     """Append a load's playback and download events to the table ``events``."""
-    judged = load.rules.authorize(load.requests).select("request_id", "requested_at", "route", "mode", "outcome")
+    judged = load.authorize(load.requests).select("request_id", "requested_at", "route", "mode", "outcome")
     # A download's start needs no delivery, so a request that had to wait has logged it already.
     new_events = (
         events.delivery_events(load.pair(judged, "waiting", matters="outcome = 'accepted' AND route != 'viral'"))
@@ -54,7 +59,7 @@ def add_events(load: Load) -> None:
 def add_promotions(load: Load) -> None:
     """Append a load's completed promotional downloads to the table ``promotional_log``."""
     asked = ["request_id", "route", "media_id", "mode", "outcome", "email", "visitor_cookie", "address"]
-    transfers = load.pair(load.rules.authorize(load.requests).select(asked), "waiting_promotion", events.IS_PROMOTION)
+    transfers = load.pair(load.authorize(load.requests).select(asked), "waiting_promotion", events.IS_PROMOTION)
     dated = {"event_date": utc_date("downloaded_at"), "load_run": F.lit(load.run)}
     load.change.append("promotional_log", events.promotional_downloads(transfers).withColumns(dated), "event_date")
 
@@ -66,13 +71,16 @@ def log_and_redeem(load: Load) -> None:
     for every changed balance, and ``redemptions`` one for every download that spent a use.
     """
     change, load_run = load.change, F.lit(load.run)
-    offered = allowances.opening_balances(load.rules.tokens)
-    stored = change.before.read("allowances", like=offered).drop("load_run")
-    opened = materialize(offered.join(stored, "token_id", "left_anti"))
-    balances = stored.unionByName(opened)
-    rules = replace(load.rules, tokens=balances.where("redeemed = 0").select("token_id", "uses_left"))
 
-    judged = rules.authorize(load.requests).select(*LOGGED_REQUEST, "token_id")
+    def first_rows(tokens: DataFrame) -> DataFrame:
+        return allowances.opening_balances(tokens).withColumn("load_run", load_run)
+
+    stored = StoredAllowances.open(change, ALLOWANCES, load.input_dir, first_rows)
+
+    def opening_uses(grants: DataFrame) -> DataFrame:
+        return stored.rows_of(grants).where("redeemed = 0").select("token_id", "uses_left")
+
+    judged = load.authorize(load.requests, opening_uses).select(*LOGGED_REQUEST, "token_id")
     transfers = load.pair(judged, "waiting_logged", "outcome = 'accepted'", also_listed=events.IS_FAULTY)
     # A download's start needs no delivery, so a request that had to wait has logged it already.
     is_new = f"came_in = {load.run} OR route != 'download' OR entry != concat(mode, '_start')"
@@ -81,15 +89,15 @@ def log_and_redeem(load: Load) -> None:
         change.append(f"{name}_log", rows.where(is_new).select(LOG_ENTRY).withColumns(dated), "event_date")
 
     redeemed = events.redemptions(transfers).select("request_id", "token_id", "ended_at")
-    spent = allowances.redeem_tokens(balances, redeemed)
+    spent = allowances.redeem_tokens(stored.rows_of(redeemed), redeemed)
     change.append("redemptions", redeemed.withColumn("load_run", load_run))
-    change.append("allowances", opened.unionByName(spent).withColumn("load_run", load_run))
+    stored.store(spent.withColumn("load_run", load_run))
 
 
 def judge_downloads(load: Load) -> None:
     """Judge a load's downloads against the stored ``balances``, and then spend a use for each that was completed."""
-    balances = load.change.before.read("balances") if "balances" in load.change.before else load.rules.tokens
-    downloads = replace(load.rules, tokens=balances).authorize(load.requests.where("route = 'download'"))
+    stored = _open_balances(load.change, load.input_dir)
+    downloads = load.authorize(load.requests.where("route = 'download'"), partial(_balances_of, stored))
     downloads = materialize(downloads.select("request_id", "route", "mode", "token_id", "uses_left", "outcome"))
     verdict = ["request_id", f"{load.run} AS load_run", "token_id", "uses_left AS uses_seen", "outcome"]
     load.change.append("download_outcomes", downloads.selectExpr(verdict))
@@ -99,19 +107,38 @@ def judge_downloads(load: Load) -> None:
     judged = downloads.unionByName(others, allowMissingColumns=True)
     redeemed = events.redemptions(load.pair(judged, "waiting_download", events.IS_DOWNLOAD))
     load.change.append("counted_redemptions", redeemed.selectExpr("request_id", f"{load.run} AS redeemed_run"))
-    load.change.replace("balances", allowances.spend_uses(balances, redeemed))
+    _store_balances(stored, allowances.spend_uses(_balances_of(stored, redeemed), redeemed))
 
 
-def top_up(store: TableStore, opening: DataFrame, top_ups: DataFrame, receipt: str) -> None:
+def top_up(store: TableStore, input_dir: str, top_ups: DataFrame, receipt: str) -> None:
     """Add ``top_ups`` (token_id, added_uses) to the stored ``balances``, unless this ``receipt`` was used before."""
-    with store.transaction() as change:
+    with temporary_tables(), store.transaction() as change:
         receipts = change.before.marks.get("top_ups", [])
         if receipt not in receipts:
-            balances = change.before.read("balances") if "balances" in change.before else opening
-            change.replace("balances", allowances.add_uses(balances, top_ups))
+            stored = _open_balances(change, input_dir)
+            # A key's bucket depends on its type.
+            added = top_ups.selectExpr("bigint(token_id) AS token_id", "added_uses")
+            _store_balances(stored, allowances.add_uses(_balances_of(stored, added), added))
             change.mark(top_ups=[*receipts, receipt])
 
 
+def current_balances(state: Snapshot) -> DataFrame:
+    """(token_id, uses_left) after all spending and top-ups. The table ``balances`` also keeps the earlier values."""
+    return allowances.newest_uses(BALANCES.read(state))
+
+
+def _open_balances(change: Transaction, input_dir: str) -> StoredAllowances:
+    return StoredAllowances.open(change, BALANCES, input_dir, lambda tokens: tokens.withColumn("version", F.lit(0)))
+
+
+def _balances_of(stored: StoredAllowances, naming: DataFrame) -> DataFrame:
+    return allowances.newest_uses(stored.rows_of(naming))
+
+
+def _store_balances(stored: StoredAllowances, changed: DataFrame) -> None:
+    stored.store(changed.withColumn("version", F.lit(stored.change.before.version + 1)))
+
+
 def open_allowances(store: TableStore, rules: AccessRules) -> AccessRules:
     """Store the allowances that are new. Returns rules that judge against the stored opening values.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,11 @@ def full_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def as_pattern(path: str) -> str:
+    """Spark takes every path as a pattern. This one matches just the given path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     files, location = _open(spark, path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize_measured
 from tallyhouse.sources.store import FileLayout, Snapshot, Transaction
+from tallyhouse.sources.tables import stored_bytes
 
 BUCKET_BYTES = 32 << 20
 MIN_BUCKETS, MAX_BUCKETS = 8, 4096
@@ -19,6 +20,8 @@ ROWS_PER_FILTER, _FILTER_ERROR = 20_000, 1e-5
 
 # Appended rows wait here, so that a small append is one file. The next rewrite moves them to their buckets.
 _LOOSE = -1
+# After this many additions, their files are merged. They move to the buckets once they are this share of the table.
+MAX_LOOSE_WRITES, _LOOSE_SHARE = 8, 1 / 8
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,23 @@ class KeyedTable:
         """Add rows without touching any bucket."""
         change.append(self.name, rows.withColumn("bucket", F.lit(_LOOSE)), "bucket")
 
+    def add(self, change: Transaction, rows: DataFrame, n_bytes: int = 0) -> None:
+        """``append`` for a table that nothing rewrites, so that look-ups stay cheap however often it grows.
+
+        A table that does not exist yet is made, for about ``n_bytes``.
+        """
+        state = change.before
+        if self.name not in state:
+            self.replace(change, rows, n_bytes)
+        elif sum(folder.endswith(f"={_LOOSE}") for folder in state.folders(self.name)) < MAX_LOOSE_WRITES:
+            self._write_loose(change, rows, replaced=set())
+        else:
+            loose, whole = self.read(state, set()), self.read(state)
+            if stored_bytes(loose) > max(_LOOSE_SHARE * stored_bytes(whole), BUCKET_BYTES):
+                self.replace(change, whole.unionByName(rows), stored_bytes(whole))
+            else:
+                self._write_loose(change, loose.unionByName(rows), replaced={_LOOSE})
+
     def rewrite(self, change: Transaction, rows: DataFrame, buckets: set[int]) -> None:
         """Put ``rows`` in place of what ``read`` gives for these ``buckets``. The others' files stay as they are."""
         placed = rows.withColumn("bucket", self._stored_bucket(change.before))
@@ -72,6 +92,10 @@ class KeyedTable:
         values = ", ".join(_literal(key) for key, _ in listed) or "NULL"
         return self.read(state, {number for _, number in listed}).where(f"{self.key} IN ({values})")
 
+    def _write_loose(self, change: Transaction, rows: DataFrame, replaced: set[int]) -> None:
+        loose = rows.withColumn("bucket", F.lit(_LOOSE))
+        change.replace_partitions(self.name, loose, "bucket", replaced, self._layout())
+
     def _bucket(self, n_buckets: int) -> Column:
         return F.expr(f"int(pmod(xxhash64({self.key}), {n_buckets}))")
 

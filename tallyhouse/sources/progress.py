@@ -8,7 +8,6 @@ up to the job to recognise its rows.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -45,7 +44,8 @@ class LogFolders:
         if not folders.exists(spark, folder):
             raise FileNotFoundError(folder)
         present = folders.list_names(spark, folder)
-        return cls({log: [_as_pattern(f"{folder}/{log}")] if log in present else [] for log in logs}, file_format)
+        patterns = {log: [folders.as_pattern(f"{folder}/{log}")] if log in present else [] for log in logs}
+        return cls(patterns, file_format)
 
     def unread(self, spark: SparkSession, ledger: DataFrame | None, until: int | None = None) -> Unread:
         """The files that, by the ``ledger``, may hold unread rows logged before ``until``. None is opened."""
@@ -61,11 +61,6 @@ class LogFolders:
         return Unread(self.file_format, materialize(files.where(F.col("since") < until)), until)
 
 
-def _as_pattern(path: str) -> str:
-    """Spark takes every path as a pattern. This one matches just the given path."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 class Unread:
     """One run's share of the logs. Files that land while it runs are left to the next."""
 
@@ -73,7 +68,7 @@ class Unread:
         self._format, self._files, self._until = file_format, files, until
         self._paths: dict[str, dict[int, list[str]]] = defaultdict(lambda: defaultdict(list))
         for log, since, path in files.select("log", "since", "path").collect():
-            self._paths[log][since].append(_as_pattern(path))
+            self._paths[log][since].append(folders.as_pattern(path))
 
     def __bool__(self) -> bool:
         return bool(self._paths)

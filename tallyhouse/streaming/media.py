@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.instants import DAY, HOUR, micros_between, period_start, utc_date
 from tallyhouse.operators import allowances, events, visits
 from tallyhouse.operators.events import AUDIO_ROUTES, both_logs
-from tallyhouse.operators.requests import asked_targets, judge, route_requests
+from tallyhouse.operators.requests import judge, route_requests
 from tallyhouse.operators.skew import near_ids
-from tallyhouse.plans.media_inputs import scan_accepted, scan_routed, scan_rules
+from tallyhouse.plans.media_inputs import RULE_TABLES, scan_accepted, scan_routed, scan_rules
 from tallyhouse.plans.media_tables import open_allowances, spend_allowances
+from tallyhouse.plans.stored_rules import look_up_targets
 from tallyhouse.sources.journal import LogTimes, read_journal
-from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore, Transaction
-from tallyhouse.sources.tables import stored_bytes, stream_table, tables_version
+from tallyhouse.sources.tables import stream_table, tables_version
 from tallyhouse.streaming.logs import Arrivals, new_pairs, pair_logs
 from tallyhouse.streaming.sink import add_counts, drain
 
@@ -34,9 +34,6 @@ STALL_AFTER = HOUR
 # An alert waits this long after its deadline, in case the delivery log lags behind the request log.
 ALERT_GRACE = HOUR
 
-TARGETS = KeyedTable("access_targets", "target", filtered=True)
-
-_RULE_TABLES = ("media_grants", "media_tokens", "media_objects")
 _TO_JUDGE = ["request_id", "requested_at", "logged_at", "route", "token", "track_ref"]
 
 
@@ -49,19 +46,8 @@ def _deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _judged(change: Transaction, input_dir: str, batch: DataFrame) -> DataFrame:
-    """A written batch of routed requests with their outcomes.
-
-    Grants are joined with their allowances and media once, and again only if the input's files change. They are kept
-    in ``TARGETS``, where a batch looks up the tokens that it presents.
-    """
-    state = change.before
-    version = tables_version(state.spark, input_dir, *_RULE_TABLES)
-    if state.marks.get(TARGETS.name) != version:
-        rules = scan_rules(state.spark, input_dir)
-        TARGETS.replace(change, rules.targets(), stored_bytes(rules.grants))
-        change.mark(**{TARGETS.name: version})
-        state = change.staged()
-    return judge(batch, TARGETS.look_up(state, asked_targets(batch)))
+    """A written batch of routed requests with their outcomes. It reads only the stored grants that it presents."""
+    return judge(batch, look_up_targets(change, input_dir, batch))
 
 
 def _transfers(
@@ -73,7 +59,7 @@ def _transfers(
     of ``request_id``, of which a batch reads the ones that it touches.
     """
     state = change.before
-    version = tables_version(state.spark, input_dir, "media_requests", *_RULE_TABLES)
+    version = tables_version(state.spark, input_dir, "media_requests", *RULE_TABLES)
     if state.marks.get(table) != version:
         narrow = materialize(accepted().select("request_id", "route", "outcome", "media_id", "mode", "token_id"))
         change.replace(table, narrow.repartitionByRange("request_id").sortWithinPartitions("request_id"))

@@ -6,6 +6,7 @@ import hashlib
 
 import pytest
 
+from tallyhouse.plans.stored_rules import TARGETS
 from tallyhouse.sources import keyed
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import SCHEMAS, table_path
@@ -36,8 +37,8 @@ def test_a_small_batch_reads_a_small_share_of_the_grants(spark, tmp_path, store,
     known = [hashlib.md5(str(n * 3000).encode()).hexdigest() for n in range(30)]
     outcomes = judged([*known, "unknown"])
     assert [row[1] for row in tuples(outcomes)] == ["accepted"] * 30 + ["bad_token"]
-    assert scanned(outcomes, media.TARGETS.name)["rows"] <= 31 * 200
-    assert scanned(judged(known[:1]), media.TARGETS.name) == {"files": 1, "rows": 200}
+    assert scanned(outcomes, TARGETS.name)["rows"] <= 31 * 200
+    assert scanned(judged(known[:1]), TARGETS.name) == {"files": 1, "rows": 200}
 
 
 def test_any_key_is_found_whether_listed_or_joined(spark, store, monkeypatch):
@@ -64,3 +65,21 @@ def test_appended_rows_are_found_before_and_after_a_rewrite_moves_them(spark, st
         NAMES.rewrite(change, NAMES.read(change.before, buckets).where("name != 'a'"), buckets)
     assert tuples(NAMES.look_up(store.snapshot(), rows)) == list(zip("bcdefghijkl"))
     assert NAMES.read(store.snapshot(), set()).isEmpty()
+
+
+def test_added_rows_are_merged_while_few_and_moved_to_their_buckets_when_many(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LOOSE_WRITES", 2)
+
+    def add(names: str) -> tuple[set[str], set[str]]:
+        with store.transaction() as change:
+            NAMES.add(change, frame(spark, zip(names), "name string"))
+        loose = set(NAMES.read(store.snapshot(), set()).inputFiles())
+        return set(NAMES.read(store.snapshot()).inputFiles()) - loose, loose
+
+    first, _ = add("abcdef")
+    assert [(in_buckets, len(loose)) for in_buckets, loose in map(add, "ghij")] == [(first, 1), (first, 2)] * 2
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 200)
+    in_buckets, loose = add("k")
+    assert not loose and not in_buckets & first
+    asked = frame(spark, zip("abcdefghijkl"), "name string")
+    assert tuples(NAMES.look_up(store.snapshot(), asked)) == list(zip("abcdefghijk"))

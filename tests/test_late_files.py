@@ -15,6 +15,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.plans import delivery, delivery_sql, loading
+from tallyhouse.plans.media_tables import current_balances
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import LOGS
 from tests.odd_tables import START
@@ -72,7 +73,7 @@ def test_every_late_download_spends_its_use(spark, odd_rows, landings, tmp_path)
     redeemed = f"WITH {delivery_sql.EVENTS} SELECT request_id FROM redemptions"
     assert_matches_sql(result.where("redeemed_run IS NOT NULL").select("request_id"), folder, redeemed)
     left = f"SELECT token_id, uses_left FROM ({delivery_sql.REDEEM_TOKENS})"
-    assert_matches_sql(store.read("balances"), folder, left)
+    assert_matches_sql(current_balances(store.snapshot()), folder, left)
 
 
 def test_the_delivery_job_commits_logs_balances_and_progress_together(spark, odd_dir, landings, tmp_path):
