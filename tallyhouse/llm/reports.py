@@ -101,7 +101,7 @@ def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest of those that the fixed rules find."""
+    """Each document's secrets as kind:start:end, with counts and a digest of the fixed rules' whole matches."""
     limit_batches(spark)
     docs = read_table(spark, input_dir, "documents")
     scanner = train_scanner(label_samples(docs))
@@ -112,7 +112,7 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return docs.select("doc_id", scanner.scan("text").alias("spans")).select(
+    return docs.select("doc_id", scanner.scan("text", whole_matches=True).alias("spans")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
         F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),

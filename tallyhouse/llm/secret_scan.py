@@ -62,15 +62,16 @@ class SecretScanner:
     min_ratio: float = 6.0
     min_ratio_per_char: float = 0.3
 
-    def scan(self, text: Column | str) -> Column:
+    def scan(self, text: Column | str, whole_matches: bool = False) -> Column:
         """The spans (kind, start, end) of each whole text, in code points, by start and then as in ``KINDS``.
 
         Each rule reports its leftmost matches that do not overlap. The models add spans of kind ``random`` for
-        tokens that no rule covers. Null and empty texts have none.
+        tokens that no rule covers. Null and empty texts have none. An ``assign`` span is the assigned value, or with
+        ``whole_matches`` all that the rule matched, from the name on.
         Only the text counts, however long: equal texts agree in any row or table, and an empty table is fine.
         """
         spans = "array<struct<kind: string, start: int, end: int>>"
-        return map_values(whole_text(text), lambda texts: list(map(self._spans, texts)), spans)
+        return map_values(whole_text(text), lambda texts: [self._spans(one, whole_matches) for one in texts], spans)
 
     def redact(self, text: Column | str, placeholder: str = "[REDACTED]") -> Column:
         """The text with ``placeholder`` for each secret; overlapping spans share one. Null stays null."""
@@ -91,9 +92,9 @@ class SecretScanner:
         codes = _CODES[np.frombuffer(f"  {token}".encode(), np.uint8)]
         return float(self.log_ratio[codes[:-2], codes[1:-1], codes[2:]].sum())
 
-    def _spans(self, text: str) -> list[tuple[str, int, int]]:
+    def _spans(self, text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
         ruled = sorted(
-            (match.start(1), rank, match.end(1))
+            (match.start(0 if whole_matches else 1), rank, match.end(1))
             for rank, (pattern, min_length) in enumerate(RULES.values())
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= min_length

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import string
 from importlib import import_module
 from itertools import takewhile
@@ -117,8 +118,32 @@ def test_without_samples_only_the_rules_report(spark):
 
 def test_the_report_digests_only_the_spans_of_the_rules(spark, tmp_path):
     folder = write_tables(tmp_path, {"documents": [(1, f"{KEY} token={HEX}"), (2, None)]})
-    ruled = "assign:31:71,hex:31:71"
+    ruled = "assign:25:71,hex:31:71"
     assert tuples(reports.secret_spans(spark, folder)) == [
         (1, 1, 0, 1, hashlib.sha256(ruled.encode()).hexdigest(), f"random:0:24,{ruled}"),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
+
+
+def test_the_report_counts_and_digests_whole_matches(spark, tmp_path):
+    rules = (
+        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    )
+
+    def summary(text: str) -> tuple:
+        spans = sorted(
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+            for rank, (kind, pattern, group, least) in enumerate(rules)
+            for match in re.finditer(pattern, text)
+            if len(match[group]) >= least
+        )
+        counts = (sum(span[1] == rank for span in spans) for rank in range(len(rules)))
+        return *counts, hashlib.sha256(",".join(span[2] for span in spans).encode()).hexdigest()
+
+    generator, signs = random.Random(9), "== :'\"é.\n\t\0\N{GRINNING FACE}"
+    parts = [HEX, HEX[:31], "1234567", "AKIA" + "Z" * 11, "Token=", "apikey", "PASSWD :", "secret", *signs]
+    texts = [*ODD_TEXTS, *("".join(generator.choices(parts, k=generator.randrange(20))) for _ in range(2000))]
+    found = tuples(reports.secret_spans(spark, write_tables(tmp_path, {"documents": enumerate(texts)})))
+    assert [row[1:5] for row in found] == [summary(text or "") for text in texts]
