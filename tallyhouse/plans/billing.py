@@ -50,17 +50,18 @@ def billing_true_up(
     both = materialize(billing.advance_and_final_bills(*_scan_accounts(spark, input_dir), months))
     store = TableStore(spark, output_dir)
 
+    # Bills compress so well that Spark would take millions of them for small, and gather them on the driver.
     with store.transaction() as change:
         advance = both.selectExpr(*key, "customer_id", "advance_cents AS cents", "false AS is_final")
         issued = change.before.read("issued_bills", like=advance).where(in_months)
-        change.append("issued_bills", advance.join(issued, key, "left_anti"), partition_by="month")
+        change.append("issued_bills", advance.join(issued.hint("merge"), key, "left_anti"), partition_by="month")
 
     with store.transaction() as change:
         issued = change.before.read("issued_bills").where(in_months)
         final = both.selectExpr(*key, "customer_id", "final_cents AS cents", "true AS is_final")
-        merged = final.unionByName(issued.join(final, key, "left_anti"))
+        merged = final.unionByName(issued.join(final.hint("merge"), key, "left_anti"))
         change.replace_partitions("issued_bills", merged, "month", months)
-        differences = issued.join(both.select(*key, "final_cents"), key).where("final_cents != cents")
+        differences = issued.join(both.select(*key, "final_cents").hint("merge"), key).where("final_cents != cents")
         adjustments = differences.selectExpr(
             *key, "customer_id", "cents AS advance_cents", "final_cents", "final_cents - cents AS adjustment_cents"
         )

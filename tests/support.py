@@ -76,6 +76,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets, when the block ends, the physical plan of every query that ran in it."""
+    history, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def newest() -> int:
+        bus.waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before, plans = newest(), []
+    yield plans
+    executions = map(history.execution, range(before + 1, newest() + 1))
+    plans += (execution.get().physicalPlanDescription() for execution in executions if execution.isDefined())
+
+
 def scanned(rows: DataFrame, table: str) -> Counter:
     """Run a query, and count the 'files' and 'rows' that its scans take from a stored table."""
     rows.collect()

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.plans import billing
 from tallyhouse.sources.store import TableStore
-from tests.support import stop_at_commit, tuples, write_tables
+from tests.support import recorded_plans, stop_at_commit, tuples, write_tables
 
 ACCOUNTS = {
     "subscriptions": [(1, 1, 3000)],
@@ -83,3 +83,10 @@ def test_invoice_lines_add_up_to_their_bills(spark, odd_dir):
     key = ["subscription_id", "month"]
     bills = billing.monthly_charges(spark, odd_dir).dropna().where("user_days > 0").select(*key, "charge_cents")
     assert tuples(billing.invoice_lines(spark, odd_dir).groupBy(*key).sum("line_cents")) == tuples(bills)
+
+
+def test_the_true_up_never_broadcasts_bills(spark, small_dir):
+    with recorded_plans(spark) as plans:
+        billing.billing_true_up(spark, small_dir, months=["2024-04"])
+    with_bills = [plan for plan in plans if "issued_bills" in plan or "adjustments" in plan]
+    assert len(with_bills) == 3 and not any("BroadcastExchange" in plan for plan in with_bills)
