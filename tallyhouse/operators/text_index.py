@@ -137,9 +137,12 @@ def in_term_ranges(postings: DataFrame, key: str, bounds: Sequence[str]) -> Data
 
 
 def posting_changes(parts: DataFrame, key: str, column: str) -> DataFrame:
-    """(term, <key>, tf): how the counts change if texts with ``sign`` 1 are added and those with -1 withdrawn."""
-    signed = document_terms(parts, [key, "sign"], column).withColumnRenamed("sign", "tf")
-    return net_counts(signed, ["term", key], "tf")
+    """(term, <key>, tf): how the counts change if texts with ``sign`` 1 are added and those with -1 withdrawn.
+
+    A change also says whether it ``is_one_way``: the term is only in added texts, or only in withdrawn ones.
+    """
+    signed = document_terms(parts, [key, "sign"], column).groupBy("term", key)
+    return signed.agg(F.expr("sum(sign) AS tf"), F.expr("abs(sum(sign)) = count(*) AS is_one_way")).where("tf != 0")
 
 
 def net_counts(changes: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -65,7 +65,11 @@ def _unindexed_parts(state: Snapshot) -> DataFrame:
     parts = _appended_texts(state, after=through).where(has_grown).withColumn("sign", F.lit(1))
     if state.marks.get("is_edited"):
         # A text that was appended and removed again since then was never counted.
-        parts = parts.unionByName(state.read("part_changes").where(F.col("id").isNull() | (F.col("id") <= through)))
+        edited = state.read("part_changes").where(F.col("id").isNull() | (F.col("id") <= through))
+        if state.marks.get("appended_through") is None:
+            # Documents are one part each. With the old and the new text in one task, their terms need no shuffle.
+            return edited.repartition("code_id")
+        parts = parts.unionByName(edited)
     return parts
 
 
@@ -131,12 +135,15 @@ def _refresh_index(change: Transaction, from_scratch: bool = False) -> DataFrame
     return None
 
 
-def _term_turnover(state: Snapshot, changes: DataFrame) -> dict[str, DataFrame]:
-    """Those of the ``changes`` to counts by which a document gains a term, and those by which it loses one."""
-    parts = PARTS.read(state, PARTS.buckets_of(state, changes)).join(changes, "code_id", "left_semi")
-    counts = text_index.document_terms(parts, ["code_id"], "description").groupBy("term", "code_id").count()
-    outcomes = materialize(changes.join(counts, ["term", "code_id"], "left"))
-    return {"n_added": outcomes.where("count = tf"), "n_removed": outcomes.where("count IS NULL")}
+def _term_turnover(state: Snapshot, edits: DataFrame, changes: DataFrame) -> DataFrame:
+    """Those of the ``changes`` to counts by which ``edits`` give a document a term (tf > 0) or take one from it."""
+    turnover = changes.where("is_one_way")
+    if state.marks.get("appended_through") is None:
+        return turnover
+    # An edit replaces the whole opening text, so only appended text can have held such a term all along.
+    appended = PARTS.read(state, PARTS.buckets_of(state, edits)).where("id IS NOT NULL")
+    kept = text_index.document_terms(appended.join(edits, "code_id", "left_semi"), ["code_id"], "description")
+    return turnover.join(kept.distinct().hint("merge"), ["code_id", "term"], "left_anti")
 
 
 def with_row_counts(rows: DataFrame, **tables: DataFrame) -> DataFrame:
@@ -199,14 +206,16 @@ class CodeCatalog:
             edits = _follow(change, documents).selectExpr("code_id", "replace(action, 'updated', 'changed') AS change")
             changes, state = _refresh_index(change), change.staged()
             if changes is not None:
-                turnover = _term_turnover(state, changes)
+                turnover = _term_turnover(state, edits, changes)
             elif run == 1:
-                postings = stored_index.read_index(state).postings
-                turnover = {"n_added": postings, "n_removed": postings.limit(0)}
+                turnover = stored_index.read_index(state).postings
             else:
                 return
-            report = with_row_counts(stored_index.with_lengths(state, edits), **turnover)
-            change.append("tracked_changes", report.selectExpr(f"{run} AS run", *edits.columns, *turnover, "doc_len"))
+            counts = {"n_added": F.expr("count_if(tf > 0)"), "n_removed": F.expr("count_if(tf < 0)")}
+            counted = turnover.groupBy("code_id").agg(*(count.alias(name) for name, count in counts.items()))
+            report = stored_index.with_lengths(state, edits).join(counted.hint("merge"), "code_id", "left")
+            report = report.fillna(0, list(counts))
+            change.append("tracked_changes", report.selectExpr(f"{run} AS run", *edits.columns, *counts, "doc_len"))
 
     def documents(self, only: DataFrame | None = None, counted_after: int | None = None) -> DataFrame:
         """Whole documents (code_id, description, n_rows), of all codes or ``only`` some.

@@ -109,24 +109,26 @@ def _write_whole(change: Transaction, rows: DataFrame, sampled: Callable[[float]
 def amend(change: Transaction, signed_parts: DataFrame) -> DataFrame:
     """Count texts (code_id, description, sign) into the index, or out of it where their sign is -1.
 
-    Returns the rows (term, code_id, tf) by which the counts change.
+    Returns the rows (term, code_id, tf, is_one_way) by which the counts change.
     """
     state = change.before
     signed_counts = text_index.posting_changes(signed_parts, "code_id", "description")
-    changes, measured = materialize_measured(signed_counts, n_rows="count(*)")
+    counted, measured = materialize_measured(signed_counts, n_rows="count(*)")
     if not (size := measured["n_rows"]):
-        return changes
+        return counted
+
+    changes = counted.drop("is_one_way")
+    if sum(state.marks["index_batches"]) + size > max(FOLD_SHARE * state.marks["index_rows"], FOLD_ROWS):
+        _fold(change, changes)
+        return counted
 
     grown = changes.groupBy("code_id").agg(F.sum("tf").alias("growth"))
     touched = with_lengths(state, grown, are_few=size < state.marks["index_totals"][0])
     lengths = touched.selectExpr("code_id", "growth + if(is_amended, 0, doc_len) AS doc_len")
-    if sum(state.marks["index_batches"]) + size > max(FOLD_SHARE * state.marks["index_rows"], FOLD_ROWS):
-        _fold(change, changes, lengths)
-    else:
-        _add_batch(change, changes, lengths, size)
-        gained = touched.selectExpr("sum(int(doc_len + growth > 0) - int(doc_len > 0))", "sum(growth)").first()
-        change.mark(index_totals=[total + gain for total, gain in zip(state.marks["index_totals"], gained)])
-    return changes
+    _add_batch(change, changes, lengths, size)
+    gained = touched.selectExpr("sum(int(doc_len + growth > 0) - int(doc_len > 0))", "sum(growth)").first()
+    change.mark(index_totals=[total + gain for total, gain in zip(state.marks["index_totals"], gained)])
+    return counted
 
 
 def _with_batches(state: Snapshot, table: str, rows: DataFrame, n_kept: int) -> DataFrame:
@@ -147,10 +149,16 @@ def _add_batch(change: Transaction, changes: DataFrame, lengths: DataFrame, size
     change.mark(index_batches=[*kept, size])
 
 
-def _fold(change: Transaction, changes: DataFrame, lengths: DataFrame) -> None:
+def _fold(change: Transaction, changes: DataFrame) -> None:
     state, written = change.before, change.before.read("postings")
-    changes = _with_batches(state, "posting_changes", changes, 0)
-    # A length is the count of the empty term, and changes by as much as all other counts together.
-    changes = changes.unionByName(changes.withColumn("term", F.lit("")))
-    rows = _amended(written, changes, _with_batches(state, "length_changes", lengths, 0))
+    counts = written.where(f"NOT {IS_LENGTH}").drop("doc_len")
+    counts = counts.unionByName(_with_batches(state, "posting_changes", changes, 0))
+    # One shuffle by document serves both the counts and their sum, which its first posting adds as the length's row.
+    document = "OVER (PARTITION BY code_id)"
+    rows = (
+        net_counts(counts.repartition("code_id"), ["code_id", "term"], "tf")
+        .selectExpr("*", f"sum(tf) {document} AS doc_len", f"first(term) {document} AS opener")
+        .selectExpr("code_id", "tf", "doc_len", "explode(if(term = opener, array(term, ''), array(term))) AS term")
+        .selectExpr("term", "code_id", f"if({IS_LENGTH}, doc_len, tf) AS tf", "doc_len")
+    )
     _write_whole(change, rows, lambda share: written.sample(share, 0), stored_bytes(written))

@@ -12,7 +12,7 @@ from tallyhouse.operators import text_index
 from tallyhouse.plans import search, search_sql, stored_index
 from tallyhouse.plans.catalog import CodeCatalog
 from tallyhouse.sources.store import TableStore
-from tests.support import assert_matches_sql, frame, scanned, settings, stop_at_commit, tuples, write_tables
+from tests.support import assert_matches_sql, frame, recorded_plans, scanned, settings, stop_at_commit, tuples, write_tables
 from tests.test_catalog import assert_index_is_current
 
 DOCUMENTS = {code: f"steel kind{code % 7} item{code}" for code in range(1, 201)}
@@ -115,3 +115,20 @@ def test_ranges_from_a_sample_are_even_and_in_order(spark):
     assert len(sizes) == 13 and max(sizes) < 2 * 40_000 / 13
     assert all(high <= low for high, low in zip(highest, lowest[1:]))
     assert text_index.term_bounds(postings.limit(0), "id", 13) == []
+
+
+def test_tracking_splits_edited_texts_once_and_knows_the_terms_that_appended_text_keeps(spark, catalog):
+    def track(text: str) -> None:
+        catalog.track_source(frame(spark, [(1, text), (2, "tin")], "code_documents"))
+
+    track("steel steel pipe")
+    with recorded_plans(spark) as plans:
+        track("steel brass valve")
+    assert sum("regexp_extract_all" in plan for plan in plans) == 1
+
+    queue = frame(spark, [(1, 1, "brass tap")], "description_queue")
+    catalog.load(history=frame(spark, [], "description_history"), queue=queue)
+    catalog.fold_queue(frame(spark, [(1,)], "code_master"), 1)
+    track("steel tap hose")
+    changed = tuples(catalog.store.read("tracked_changes").where("run > 1"))
+    assert changed == [(2, 1, "changed", 2, 1, 3), (3, 1, "changed", 1, 1, 5)]
