@@ -41,6 +41,12 @@ def test_cells_slices_and_shards_find_exactly_the_best_matches(spark, monkeypatc
     assert tuples(shared_lists.shared_matches(asked, weights.where("doc > 1000"), 3, "weight")) == []
 
 
+def test_suggesting_codes_shuffles_no_lists(spark, medium_dir):
+    with recorded_plans(spark) as plans:
+        predictions.suggest_codes(spark, medium_dir)
+    assert_lists_stay_in_their_tasks(plans)
+
+
 def test_flagging_never_broadcasts_the_model(spark, medium_dir):
     with recorded_plans(spark) as plans:
         predictions.flag_misfiled_descriptions(spark, medium_dir).collect()
