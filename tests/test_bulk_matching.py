@@ -52,3 +52,10 @@ def test_flagging_never_broadcasts_the_model(spark, medium_dir):
         predictions.flag_misfiled_descriptions(spark, medium_dir).collect()
     assert_lists_stay_in_their_tasks(plans)
     assert not re.search(r"\) BroadcastExchange\nInput .*\b(support|base)#", plans[-1])
+
+
+def test_judging_the_search_broadcasts_no_searches_or_hits(spark, medium_dir):
+    with recorded_plans(spark) as plans:
+        quality = search.evaluate_search_quality(spark, medium_dir)
+        assert_matches_sql(quality, medium_dir, search_sql.EVALUATE_SEARCH_QUALITY)
+    assert not any(re.search(r"\) BroadcastExchange\nInput .*\b(query|doc)#", plan) for plan in plans)
