@@ -54,6 +54,14 @@ def test_flagging_never_broadcasts_the_model(spark, medium_dir):
     assert not re.search(r"\) BroadcastExchange\nInput .*\b(support|base)#", plans[-1])
 
 
+def test_matching_many_descriptions_broadcasts_nothing(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.bulk_search.MAX_FILTERING_TERMS", 100)
+    with recorded_plans(spark) as plans:
+        assert_matches_sql(search.match_descriptions(spark, medium_dir), medium_dir, search_sql.MATCH_DESCRIPTIONS)
+    assert_lists_stay_in_their_tasks(plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_judging_the_search_broadcasts_no_searches_or_hits(spark, medium_dir):
     with recorded_plans(spark) as plans:
         quality = search.evaluate_search_quality(spark, medium_dir)
