@@ -30,7 +30,7 @@ class Backlog:
         state, [key] = change.before, partners.columns
         if not state.folders(table):
             return cls(change, table, run_column, frozenset(), new)
-        claimed = state.read(table).where(near_ids(partners, key)).join(partners, key, "left_semi")
+        claimed = state.read(table).where(near_ids(partners, key)).join(partners.hint("merge"), key, "left_semi")
         runs = frozenset(str(run) for (run,) in claimed.select(run_column).distinct().collect())
         return cls(change, table, run_column, runs, new.unionByName(state.read(table, partitions=runs)))
 

@@ -122,10 +122,10 @@ def delivery_job_from_landed_files(
     state = store.snapshot()
     logged = media_tables.read_logs(state)
     redeemed = state.read("redemptions").join(state.read("allowances").where("redeemed > 0"), ["token_id", "load_run"])
-    is_completion = "log_name = 'event' AND endswith(entry, '_complete')"
-    return logged.join(redeemed.select("request_id", "uses_left"), "request_id", "left").selectExpr(
-        *logged.columns, f"if({is_completion}, uses_left, NULL) AS uses_left"
-    )
+    # Only completions can have a balance, so the other rows need no shuffle.
+    is_completion = "(log_name = 'event' AND endswith(entry, '_complete'))"
+    completed = logged.where(is_completion).join(redeemed.select("request_id", "uses_left"), "request_id", "left")
+    return logged.where(f"{is_completion} IS NOT TRUE").unionByName(completed, allowMissingColumns=True)
 
 
 def media_event_log_incremental(

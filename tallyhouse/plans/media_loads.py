@@ -22,6 +22,7 @@ from tallyhouse.operators import events
 from tallyhouse.operators.requests import judge, route_requests, with_uses
 from tallyhouse.plans.backlog import Backlog
 from tallyhouse.plans.stored_rules import look_up_targets
+from tallyhouse.session import overriding
 from tallyhouse.sources.journal import LogTimes, read_journal, write_journal
 from tallyhouse.sources.progress import LogFolders
 from tallyhouse.sources.scratch import materialize, temporary_tables
@@ -50,8 +51,8 @@ class Load:
         """
         targets = look_up_targets(self.change, self.input_dir, requests)
         if balances_of:
-            grants = materialize(targets.drop("uses_left"))
-            targets = with_uses(grants, balances_of(grants))
+            named = materialize(targets.select("token_id").dropna())
+            targets = with_uses(targets.drop("uses_left"), balances_of(named))
         return judge(requests, targets).dropDuplicates(["request_id"])
 
     def pair(self, judged: DataFrame, waiting: str, matters: str, also_listed: str = "false") -> DataFrame:
@@ -93,7 +94,9 @@ def run_load(
     ``counts_if_idle``.
     """
     logs = logs or LogFolders.of_tables(input_dir, *LOGS)
-    with temporary_tables(), store.transaction() as change:
+    # Log rows are mostly ids, times and tokens, which Spark's default codec hardly shrinks.
+    compressed = overriding(store.spark, "spark.sql.parquet.compression.codec", "zstd")
+    with compressed, temporary_tables(), store.transaction() as change:
         cut, last_run = change.before.marks.get(f"{name}_load", (None, 0))
         if None not in (until, cut) and until < cut:
             return
@@ -119,7 +122,12 @@ def _first_arrivals(
     landed, times = LogTimes.while_storing(events.both_logs(requests, deliveries))
     rows = landed
     if receipts in change.before:
-        rows = rows.join(read_journal(change.before, receipts, times), ["is_request", "request_id"], "left_anti")
+        # The ids alone show when the copies were logged. Only the rows of that period are shuffled whole, and once.
+        key, journal = ["is_request", "request_id"], read_journal(change.before, receipts, times).hint("merge")
+        copies = LogTimes.of(landed.join(journal, key, "left_semi"))
+        may_be_copy = F.expr(f"(unix_micros(logged_at) BETWEEN {copies.first} AND {copies.last}) IS NOT FALSE")
+        checked = materialize(landed.where(may_be_copy).join(journal, key, "left_anti"))
+        rows = landed.where(~may_be_copy).unionByName(checked)
     write_journal(change, receipts, rows.select("is_request", "request_id", "logged_at"))
     asked, sent = rows.where("is_request"), rows.where("NOT is_request")
     return asked.select(requests.columns), sent.select(deliveries.columns), landed

@@ -26,10 +26,10 @@ _AWAITED = "access_targets_awaited"
 
 
 def look_up_targets(change: Transaction, input_dir: str, routed: DataFrame) -> DataFrame:
-    """The rows of ``AccessRules.targets`` that written ``routed`` requests ask for, by the input as it is now."""
+    """At least the rows of ``AccessRules.targets`` that written ``routed`` requests ask for, by the current input."""
     files = InputFiles.take(change, f"{TARGETS.name}_files", input_dir, *RULE_TABLES)
     state = _resolve_grants(change, files) if files.have_changed else change.before
-    return TARGETS.look_up(state, asked_targets(routed))
+    return TARGETS.candidates(state, asked_targets(routed))
 
 
 def _resolve_grants(change: Transaction, files: InputFiles) -> Snapshot:

@@ -7,14 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.sources.scratch import materialize, materialize_measured
 from tallyhouse.sources.store import FileLayout, Snapshot, Transaction
 from tallyhouse.sources.tables import stored_bytes
 
 BUCKET_BYTES = 32 << 20
 MIN_BUCKETS, MAX_BUCKETS = 8, 4096
-# Up to this many keys are handed to the Parquet reader. More are only joined.
+# Up to this many keys are handed to the Parquet reader. More are hashed into a bitmap.
 MAX_LISTED_KEYS = 5000
+# The bitmap has a word of 64 bits for this many keys. It is broadcast, so beyond its limit it only gets less sharp.
+_KEYS_PER_WORD, MAX_BITMAP_WORDS = 4, 1 << 20
 # The rows that share one Bloom filter. It errs seldom enough to be asked for all listed keys.
 ROWS_PER_FILTER, _FILTER_ERROR = 20_000, 1e-5
 
@@ -85,10 +87,28 @@ class KeyedTable:
     def look_up(self, state: Snapshot, keys: DataFrame) -> DataFrame:
         """The rows whose key is in a written table of ``keys``."""
         keys = keys.select(self.key).dropna().distinct()
+        if (listed := self._listed(state, keys)) is not None:
+            return listed
+        # With both sides fresh from a shuffle, adaptive execution can split the rows of a hot key.
+        return self.read(state, self.buckets_of(state, keys)).join(keys.hint("rebalance"), self.key, "left_semi")
+
+    def candidates(self, state: Snapshot, keys: DataFrame) -> DataFrame:
+        """The rows of ``look_up`` and perhaps a few more, for a caller that joins them anyway. No row is shuffled."""
+        keys = keys.select(self.key).dropna()
+        n_keys, buckets = keys.agg(F.approx_count_distinct(self.key), F.collect_set(self._stored_bucket(state))).first()
+        if n_keys <= 2 * MAX_LISTED_KEYS and (listed := self._listed(state, keys.distinct())) is not None:
+            return listed
+        n_words = min(n_keys // _KEYS_PER_WORD + 1, MAX_BITMAP_WORDS)
+        word, bit = F.expr(f"pmod(xxhash64({self.key}), {n_words}) AS _word"), f"shiftleft(1L, hash({self.key}))"
+        bitmap = materialize(keys.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits")))
+        marked = self.read(state, set(buckets)).select("*", word).join(F.broadcast(bitmap), "_word")
+        return marked.where(f"(_bits & {bit}) != 0").drop("_word", "_bits")
+
+    def _listed(self, state: Snapshot, keys: DataFrame) -> DataFrame | None:
+        """The rows of distinct ``keys`` by a filter that reaches the files, or None if they are too many for that."""
         listed = keys.select(self.key, self._stored_bucket(state)).take(MAX_LISTED_KEYS + 1)
         if len(listed) > MAX_LISTED_KEYS:
-            # With both sides fresh from a shuffle, adaptive execution can split the rows of a hot key.
-            return self.read(state, self.buckets_of(state, keys)).join(keys.hint("rebalance"), self.key, "left_semi")
+            return None
         values = ", ".join(_literal(key) for key, _ in listed) or "NULL"
         return self.read(state, {number for _, number in listed}).where(f"{self.key} IN ({values})")
 

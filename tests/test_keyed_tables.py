@@ -12,7 +12,7 @@ from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import SCHEMAS, table_path
 from tallyhouse.streaming import media
 from tests.odd_tables import START
-from tests.support import frame, scanned, tuples, write_tables
+from tests.support import executed_plan, frame, scanned, tuples, write_tables
 
 NAMES = keyed.KeyedTable("names", "name")
 
@@ -83,3 +83,14 @@ def test_added_rows_are_merged_while_few_and_moved_to_their_buckets_when_many(sp
     assert not loose and not in_buckets & first
     asked = frame(spark, zip("abcdefghijkl"), "name string")
     assert tuples(NAMES.look_up(store.snapshot(), asked)) == list(zip("abcdefghijk"))
+
+
+def test_candidates_for_many_keys_hold_all_their_rows_and_few_others_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LISTED_KEYS", 3)
+    store, rows = TableStore(spark, str(tmp_path)), spark.range(5000).selectExpr("string(nullif(id, 7)) AS name")
+    with store.transaction() as change:
+        NAMES.replace(change, rows, 0)
+    asked = rows.where("name LIKE '%0' OR name IS NULL")
+    found = NAMES.candidates(store.snapshot(), asked.union(asked))
+    assert "Exchange hashpartitioning" not in executed_plan(found)
+    assert tuples(found.where("name LIKE '%0'")) == tuples(asked.dropna()) and found.count() < 1000
