@@ -51,8 +51,10 @@ class Load:
         """
         targets = look_up_targets(self.change, self.input_dir, requests)
         if balances_of:
-            named = materialize(targets.select("token_id").dropna())
-            targets = with_uses(targets.drop("uses_left"), balances_of(named))
+            # The grants with an allowance are looked up once, both to find their balances and to be joined with them.
+            metered = materialize(targets.where("token_id IS NOT NULL").drop("uses_left"))
+            unmetered = targets.where("token_id IS NULL").drop("uses_left")
+            targets = with_uses(metered, balances_of(metered)).unionByName(unmetered, allowMissingColumns=True)
         return judge(requests, targets).dropDuplicates(["request_id"])
 
     def pair(self, judged: DataFrame, waiting: str, matters: str, also_listed: str = "false") -> DataFrame:

@@ -88,7 +88,8 @@ def log_and_redeem(load: Load) -> None:
     for name, rows in events.log_entries(transfers).items():
         change.append(f"{name}_log", rows.where(is_new).select(LOG_ENTRY).withColumns(dated), "event_date")
 
-    redeemed = events.redemptions(transfers).select("request_id", "token_id", "ended_at")
+    # Few transfers spend a use, and finding, spending and listing their allowances reads them several times.
+    redeemed = materialize(events.redemptions(transfers).select("request_id", "token_id", "ended_at"))
     spent = allowances.redeem_tokens(stored.rows_of(redeemed), redeemed)
     change.append("redemptions", redeemed.withColumn("load_run", load_run))
     stored.store(spent.withColumn("load_run", load_run))
