@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.skew import near_ids
 from tallyhouse.sources.store import Transaction
+from tallyhouse.sources.tables import stored_bytes
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,10 @@ class Backlog:
         state, [key] = change.before, partners.columns
         if not state.folders(table):
             return cls(change, table, run_column, frozenset(), new)
-        claimed = state.read(table).where(near_ids(partners, key)).join(partners.hint("merge"), key, "left_semi")
+        waiting = state.read(table)
+        # A match lies in the id ranges of both sides. Finding them takes two scans, so the smaller side gives them.
+        is_near = near_ids(min(waiting, partners, key=stored_bytes), key)
+        claimed = waiting.where(is_near).join(partners.where(is_near).hint("merge"), key, "left_semi")
         runs = frozenset(str(run) for (run,) in claimed.select(run_column).distinct().collect())
         return cls(change, table, run_column, runs, new.unionByName(state.read(table, partitions=runs)))
 

@@ -85,11 +85,16 @@ def log_and_redeem(load: Load) -> None:
     # A download's start needs no delivery, so a request that had to wait has logged it already.
     is_new = f"came_in = {load.run} OR route != 'download' OR entry != concat(mode, '_start')"
     dated = {"event_date": utc_date("event_at"), "load_run": load_run}
-    for name, rows in events.log_entries(transfers).items():
+    # Most transfers are plays that only the event log lists. The rest is picked out once for all logs and the spending.
+    is_play = f"outcome = 'accepted' AND route IN {events.AUDIO_ROUTES} AND end_reason IS DISTINCT FROM 'error'"
+    plays, rest = transfers.where(is_play), materialize(transfers.where(f"NOT ({is_play})"))
+    entries, played = events.log_entries(rest), events.playback_events(plays).withColumnRenamed("event_tag", "entry")
+    entries["event"] = entries["event"].unionByName(played)
+    for name, rows in entries.items():
         change.append(f"{name}_log", rows.where(is_new).select(LOG_ENTRY).withColumns(dated), "event_date")
 
     # Few transfers spend a use, and finding, spending and listing their allowances reads them several times.
-    redeemed = materialize(events.redemptions(transfers).select("request_id", "token_id", "ended_at"))
+    redeemed = materialize(events.redemptions(rest).select("request_id", "token_id", "ended_at"))
     spent = allowances.redeem_tokens(stored.rows_of(redeemed), redeemed)
     change.append("redemptions", redeemed.withColumn("load_run", load_run))
     stored.store(spent.withColumn("load_run", load_run))

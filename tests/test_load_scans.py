@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from tallyhouse.plans import delivery
+from tallyhouse.plans.backlog import Backlog
 from tallyhouse.plans.media_loads import Load, run_load
 from tallyhouse.plans.stored_rules import TARGETS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tests.odd_tables import START
 from tests.support import frame, recorded_plans, scanned, settings, tuples, write_tables
@@ -83,3 +86,50 @@ def test_the_delivery_job_picks_its_redemptions_out_of_the_transfers_once(spark,
         job = delivery.delivery_job_from_landed_files(spark, folder, str(tmp_path / "landing"), store.root, "parquet")
     assert sum("Not(EqualTo(mode,viral_download))" in plan for plan in plans) == 1
     assert tuples(job.where("uses_left IS NOT NULL").select("request_id", "uses_left")) == [(1, 4)]
+
+
+@pytest.mark.parametrize(
+    ("waiting", "partners", "runs", "n_partner_scans"),
+    [
+        ([(7, 1), (7, 1), (None, 2), (-5, 3)], [None, 7, *range(5000)], {"1"}, 1),
+        ([(None, 1)], [None, *range(5000)], set(), 0),
+        ([(None, 1), (-5, 3), *((n, 2) for n in range(5000))], [None, 7, 7], {"2"}, 3),
+    ],
+    ids=["small backlog", "no waiting id", "small run"],
+)
+def test_reopening_a_backlog_scans_the_larger_side_once(spark, store, waiting, partners, runs, n_partner_scans):
+    rows = frame(spark, waiting, "request_id bigint, came_in int")
+    with store.transaction() as change:
+        change.append("waiting", rows, "came_in")
+    ids = materialize(frame(spark, zip(partners), "request_id bigint"))
+    with store.transaction() as change, recorded_plans(spark) as plans:
+        assert Backlog.reopen(change, "waiting", "came_in", rows.limit(0), ids).runs == runs
+    assert sum("/rows-" in plan for plan in plans) == n_partner_scans
+    assert min(sum(table in plan for plan in plans) for table in ("/rows-", "/waiting/")) <= 1
+
+
+def test_the_smaller_logs_do_not_read_the_plays(spark, store, folder, tmp_path):
+    asked = [request(n, sa="radio") for n in (1, 1, 2, 3, 4, None)]
+    asked += [request(5, d="bought"), request(6, trid="track", email="a@example.org"), request(7, sa="unknown")]
+    ends = {1: "eof", 2: "error", 3: None, 5: "eof", 6: "eof", 8: "error", None: "eof"}
+    delivered = [(n, START, START, reason, 0, START) for n, reason in ends.items()]
+    for log, rows in {"media_requests": asked, "media_deliveries": delivered * 2}.items():
+        write_tables(tmp_path / "landing" / log, {log: rows})
+    with recorded_plans(spark) as plans:
+        job = delivery.delivery_job_from_landed_files(spark, folder, str(tmp_path / "landing"), store.root, "parquet")
+    assert tuples(job.select("request_id", "log_name", "entry", "uses_left")) == [
+        (1, "event", "artist_radio_incomplete", None),
+        (1, "event", "artist_radio_start", None),
+        (2, "error", "delivery_failed", None),
+        (2, "event", "artist_radio_start", None),
+        (3, "event", "artist_radio_start", None),
+        (5, "event", "purchase_complete", 4),
+        (5, "event", "purchase_start", None),
+        (6, "viral", "a@example.org", None),
+        (7, "error", "bad_token", None),
+    ]
+    [pairing] = (plan for plan in plans if "FullOuter" in plan)
+    transfers = re.search(r"Arguments: \S+/(rows-\w+)", pairing)[1]
+    readers = [plan for plan in plans if transfers in plan]
+    assert any("/event_log/" in plan for plan in readers)
+    assert not any("/viral_log/" in plan or "/error_log/" in plan for plan in readers)
