@@ -124,12 +124,23 @@ def _first_arrivals(
     landed, times = LogTimes.while_storing(events.both_logs(requests, deliveries))
     rows = landed
     if receipts in change.before:
-        # The ids alone show when the copies were logged. Only the rows of that period are shuffled whole, and once.
-        key, journal = ["is_request", "request_id"], read_journal(change.before, receipts, times).hint("merge")
-        copies = LogTimes.of(landed.join(journal, key, "left_semi"))
-        may_be_copy = F.expr(f"(unix_micros(logged_at) BETWEEN {copies.first} AND {copies.last}) IS NOT FALSE")
-        checked = materialize(landed.where(may_be_copy).join(journal, key, "left_anti"))
-        rows = landed.where(~may_be_copy).unionByName(checked)
+        rows = _without_copies(landed, times, read_journal(change.before, receipts, times))
     write_journal(change, receipts, rows.select("is_request", "request_id", "logged_at"))
     asked, sent = rows.where("is_request"), rows.where("NOT is_request")
     return asked.select(requests.columns), sent.select(deliveries.columns), landed
+
+
+def _without_copies(landed: DataFrame, times: LogTimes, journal: DataFrame) -> DataFrame:
+    """The ``landed`` rows that the ``journal`` of their ``times`` lacks. Without a copy, nothing is read twice."""
+    if not journal.inputFiles():
+        return landed
+    # The ids alone show when the copies were logged. Only the rows of that period are shuffled whole, and once.
+    key, journal = ["is_request", "request_id"], journal.hint("merge")
+    # A copy without a time must be noticed too.
+    logged_at = f"coalesce(logged_at, timestamp_micros({times.first})) AS logged_at"
+    copies = LogTimes.of(landed.join(journal, key, "left_semi").selectExpr(logged_at))
+    if not copies.days:
+        return landed
+    may_be_copy = F.expr(f"(unix_micros(logged_at) BETWEEN {copies.first} AND {copies.last}) IS NOT FALSE")
+    checked = materialize(landed.where(may_be_copy).join(journal, key, "left_anti"))
+    return landed.where(~may_be_copy).unionByName(checked)

@@ -133,3 +133,28 @@ def test_the_smaller_logs_do_not_read_the_plays(spark, store, folder, tmp_path):
     readers = [plan for plan in plans if transfers in plan]
     assert any("/event_log/" in plan for plan in readers)
     assert not any("/viral_log/" in plan or "/error_log/" in plan for plan in readers)
+
+
+@pytest.mark.parametrize(
+    ("landed", "new", "joins"),
+    [
+        ([request(2, LATER), request(2, LATER), request(None, LATER)], [2, 2, None], []),
+        ([], [], []),
+        ([request(2), request(None)], [2, None], ["LeftSemi"]),
+        ([request(1), request(2)], [2], ["LeftSemi", "LeftAnti"]),
+        ([request(1, None), request(2), request(3, None)], [2, 3], ["LeftSemi", "LeftAnti"]),
+    ],
+    ids=["new day", "no rows", "known day", "copy", "copy without a time"],
+)
+def test_copies_are_sought_only_on_known_days_and_dropped_only_if_found(spark, store, folder, landed, new, joins):
+    seen = []
+
+    def apply(load: Load) -> None:
+        seen.append([request_id for (request_id,) in tuples(load.requests.select("request_id"))])
+
+    write_tables(folder, {"media_requests": [request(1), request(None)], "media_deliveries": [sent(2)]})
+    run_load(store, folder, "trial", None, apply)
+    with recorded_plans(spark) as plans:
+        run_load(store, write_tables(folder, {"media_requests": landed}), "trial", None, apply)
+    assert seen == [[1, None], new]
+    assert [join for join in ("LeftSemi", "LeftAnti") if any(join in plan for plan in plans)] == joins
