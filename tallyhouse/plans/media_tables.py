@@ -59,7 +59,13 @@ def add_events(load: Load) -> None:
 def add_promotions(load: Load) -> None:
     """Append a load's completed promotional downloads to the table ``promotional_log``."""
     asked = ["request_id", "route", "media_id", "mode", "outcome", "email", "visitor_cookie", "address"]
-    transfers = load.pair(load.authorize(load.requests).select(asked), "waiting_promotion", events.IS_PROMOTION)
+    # Few requests are on a route with promotions, and looking up their grants and judging them reads them three times.
+    may_promote = F.expr("route IN ('viral', 'download')")
+    judged = load.authorize(materialize(load.requests.where(may_promote))).select(asked)
+    # The other requests only claim their deliveries, which would otherwise wait for them.
+    others = load.requests.where(~may_promote).select("request_id")
+    claims = judged.unionByName(others, allowMissingColumns=True)
+    transfers = load.pair(claims, "waiting_promotion", events.IS_PROMOTION)
     dated = {"event_date": utc_date("downloaded_at"), "load_run": F.lit(load.run)}
     load.change.append("promotional_log", events.promotional_downloads(transfers).withColumns(dated), "event_date")
 

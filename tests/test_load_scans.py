@@ -158,3 +158,22 @@ def test_copies_are_sought_only_on_known_days_and_dropped_only_if_found(spark, s
         run_load(store, write_tables(folder, {"media_requests": landed}), "trial", None, apply)
     assert seen == [[1, None], new]
     assert [join for join in ("LeftSemi", "LeftAnti") if any(join in plan for plan in plans)] == joins
+
+
+def test_the_promotional_log_judges_only_links_and_downloads(spark, store, folder, monkeypatch):
+    asked = [request(1, d="gift"), request(2, trid="track", email="a@example.org"), request(3, d="bought")]
+    asked += [request(4, sa="radio"), request(5), request(None, d="gift"), request(6, LATER, sa="radio")]
+    delivered = [sent(1), sent(2, LATER), *map(sent, (3, 4, 5, 6, 7, None))]
+    write_tables(folder, {"media_requests": asked * 2, "media_deliveries": delivered * 2})
+    authorize, routes = Load.authorize, set()
+
+    def noting_routes(load: Load, requests):
+        routes.update(route for (route,) in tuples(requests.select("route")))
+        return authorize(load, requests)
+
+    monkeypatch.setattr(Load, "authorize", noting_routes)
+    logged = delivery.promotional_download_log(spark, folder, store.root, [str(LATER)])
+    assert tuples(logged.select("request_id", "route", "load_run")) == [(1, "download", 1), (2, "viral", 2)]
+    assert tuples(store.read("waiting_promotion_requests").select("request_id")) == [(None,)]
+    assert tuples(store.read("waiting_promotion_deliveries").select("request_id")) == [(7,), (None,)]
+    assert routes == {"download", "viral"}
